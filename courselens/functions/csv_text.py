@@ -2,8 +2,8 @@
 
 Spark's CSV source wants one dialect and one header for all its files, and ``from_csv`` reads a single record.
 Here the separator and header may differ from row to row. A double quote protects separators and line breaks only
-if it starts a field; inside, two quotes stand for one. The patterns are possessive, so matching takes linear
-time and no stack.
+if it starts a field; inside, two quotes stand for one. Records end at LF, CRLF or CR outside quotes, and empty
+ones are ignored. The patterns are possessive, so matching takes linear time and no stack.
 """
 
 from __future__ import annotations
@@ -17,39 +17,58 @@ MISSING_VALUE_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Written for commas; _pattern puts the actual separator in their place.
+# In these patterns <sep> stands for the separator and <most> for how many of them a record may have.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_ALL_QUOTES_CLOSED = rf"\A{_CLOSED_FIELD}(?:[,\r\n]{_CLOSED_FIELD})*+\z"
-_HEADER_SPLITS = rf"\A[\r\n]*+{_FIELD},"
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^<sep>\r\n]*+'
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^<sep>\r\n]*+'
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:<sep>{_FIELD})*+"
+_FITTING_OR_LONG_RECORD = rf"(?=[^\r\n])({_FIELD}(?:<sep>{_FIELD}){{0,<most>}}+)(?![^\r\n])|({_RECORD})"
+_SOUND_RECORD = rf"{_CLOSED_FIELD}(?:<sep>{_CLOSED_FIELD}){{0,<most>}}+"
+_ALL_RECORDS_SOUND = rf"\A{_SOUND_RECORD}(?:[\r\n]{_SOUND_RECORD})*+\z"
+_ALL_QUOTES_CLOSED = rf"\A{_CLOSED_FIELD}(?:[<sep>\r\n]{_CLOSED_FIELD})*+\z"
+_HEADER_SPLITS = rf"\A[\r\n]*+{_FIELD}<sep>"
 
 
 def detect_separator(text: Column) -> Column:
     """A comma if commas split the header, else a tab if tabs do, else null."""
-    return F.coalesce(*[F.when(text.rlike(_HEADER_SPLITS.replace(",", mark)), mark) for mark in ",\t"])
+    return F.coalesce(*[F.when(text.rlike(_HEADER_SPLITS.replace("<sep>", mark)), mark) for mark in ",\t"])
 
 
-def split_records(text: Column, separator: Column) -> Column:
-    """The non-empty records, which end at LF, CRLF or CR outside quotes."""
-    return F.regexp_extract_all(text, _pattern(_RECORD, separator), 0)
+def first_record(text: Column, separator: Column) -> Column:
+    """The first record; empty if there is none."""
+    return F.call_function("regexp_extract", text, _pattern(_RECORD, separator), F.lit(0))
 
 
-def first_record(text: Column, separator: Column) -> Column:
-    """The first non-empty record, or null."""
-    return F.regexp_substr(text, _pattern(_RECORD, separator))
+def after_first_record(text: Column, separator: Column) -> Column:
+    """What follows the line break that ends the first record; empty if that record does not end."""
+    return F.call_function("regexp_extract", text, _pattern(rf"(?s)\A[\r\n]*+{_RECORD}[\r\n](.*)", separator))
 
 
-def split_fields(record: Column, separator: Column) -> Column:
-    """The fields of one record, still in their quotes."""
-    minding_quotes = F.regexp_extract_all(F.concat(separator, record), _pattern(f",({_FIELD})", separator), 1)
-    return F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, separator))
+def records_within(text: Column, separator: Column, width: Column) -> Column:
+    """The records that have at most ``width`` fields."""
+    return F.array_remove(F.regexp_extract_all(text, _pattern(_FITTING_OR_LONG_RECORD, separator, width), 1), "")
+
+
+def records_beyond(text: Column, separator: Column, width: Column) -> Column:
+    """The records that have more than ``width`` fields."""
+    return F.array_remove(F.regexp_extract_all(text, _pattern(_FITTING_OR_LONG_RECORD, separator, width), 2), "")
+
+
+def is_well_formed(text: Column, separator: Column, width: Column) -> Column:
+    """Whether all quotes are closed and no record has more than ``width`` fields."""
+    # Unlike rlike, regexp_instr keeps its compiled pattern for as long as the rows bring the same one.
+    return F.regexp_instr(text, _pattern(_ALL_RECORDS_SOUND, separator, width)) > 0
 
 
 def ends_inside_quotes(text: Column, separator: Column) -> Column:
     """Whether the text stops before the closing quote of a field."""
-    return ~F.rlike(text, _pattern(_ALL_QUOTES_CLOSED, separator))
+    return text.contains('"') & (F.regexp_instr(text, _pattern(_ALL_QUOTES_CLOSED, separator)) == 0)
+
+
+def split_fields(record: Column, separator: Column) -> Column:
+    """The fields of one record, still in their quotes."""
+    minding_quotes = F.regexp_extract_all(F.concat(separator, record), _pattern(f"<sep>({_FIELD})", separator), 1)
+    return F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, separator))
 
 
 def unquote(field: Column) -> Column:
@@ -64,5 +83,6 @@ def null_if_missing(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_VALUE_TOKENS), cell)
 
 
-def _pattern(for_commas: str, separator: Column) -> Column:
-    return F.replace(F.lit(for_commas), F.lit(","), separator)
+def _pattern(template: str, separator: Column, width: Column | None = None) -> Column:
+    pattern = F.replace(F.lit(template), F.lit("<sep>"), separator)
+    return pattern if width is None else F.replace(pattern, F.lit("<most>"), (width - 1).cast("string"))

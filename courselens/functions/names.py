@@ -20,6 +20,11 @@ def department_of(course: Column | str) -> Column:
     return F.regexp_substr(course, F.lit(DEPARTMENT_PATTERN))
 
 
+def has_department(course: Column | str) -> Column:
+    """Whether a course code has a department; cheaper than extracting it, for filters that reach the raw rows."""
+    return F.rlike(course, F.lit(DEPARTMENT_PATTERN))
+
+
 def given_name_first(name: Column | str) -> Column:
     """Turns 'Last, First' into 'First Last', dropping anything after a second comma; strips other names."""
     family = F.substring_index(name, ",", 1)

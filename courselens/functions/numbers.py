@@ -14,8 +14,8 @@ _LARGEST_EXACT_INTEGER = float(2**53)
 def parse_number(text: Column) -> Column:
     """The finite decimal number in the text, or null if it holds anything else."""
     value = F.when(text.rlike(_DECIMAL), text).try_cast("double")
-    # Infinity times zero is NaN, so an overflowing exponent ends up as null too.
-    return F.nanvl(value * 0 + value, F.lit(None))
+    # Infinity less itself is NaN, so an overflowing exponent ends up as null without a second parse.
+    return F.nanvl(value - (value - value), F.lit(None))
 
 
 def parse_percentage(text: Column | str) -> Column:

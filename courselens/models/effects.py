@@ -50,7 +50,8 @@ def _solve_course_effects(observed: DataFrame, penalty: float, tolerance: float)
     carried = [column for column in state.columns if column != "course"]
     for _ in range(_MAX_STEPS):
         along = lookup(observed.drop("value"), state.selectExpr("course", "direction AS value"), ["course"])
-        merged = state.unionByName(_unexplained(along, penalty), allowMissingColumns=True)
+        penalised = state.withColumn("image", F.expr(f"{penalty}D * direction"))
+        merged = penalised.unionByName(_unexplained(along, penalty), allowMissingColumns=True)
         state = scratch_table(
             merged.groupBy("course").agg(*[F.expr(f"sum({column}) AS {column}") for column in (*carried, "image")]),
             "effects",

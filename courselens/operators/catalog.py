@@ -67,8 +67,7 @@ def pair_table(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def instructor_table(score_sums: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every surveyed instructor's overall score, tiered against all of them."""
-    scores = materialize(surveys.instructor_scores(score_sums).withColumn("peer_group", F.lit("all")))
-    return tiers.with_tiers(scores, ["peer_group"], ["score"], rules).drop("peer_group")
+    return tiers.with_tiers(surveys.instructor_scores(score_sums), [], ["score"], rules)
 
 
 def peer_group_cutoffs(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

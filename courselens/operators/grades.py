@@ -12,7 +12,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.names import department_of
+from courselens.functions.names import department_of, has_department
 from courselens.functions.numbers import parse_number, ratio
 from courselens.settings import DEFAULT_RULES, Rules
 
@@ -64,7 +64,7 @@ def grade_distributions(grade_rows: DataFrame) -> DataFrame:
 
 def letter_totals(distributions: DataFrame, *by: str) -> DataFrame:
     """Sums the five counts per group, leaving out rows that have no department or no instructor."""
-    keyed = distributions.where("dept IS NOT NULL AND instructor IS NOT NULL")
+    keyed = distributions.where(has_department("course") & F.isnotnull("instructor"))
     return keyed.groupBy(*by).agg(*[F.sum(column).alias(column) for column in LETTER_MEASURES])
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES_SETTING = "courselens.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 32 * 2**20
+from courselens.settings import MAX_BROADCAST_BYTES
+
 _SALTS = 64
 
 
@@ -46,6 +46,5 @@ def _splits_hot_keys(rows: DataFrame) -> bool:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit
+    return (size or 0) <= MAX_BROADCAST_BYTES.of(table.sparkSession)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.operators.joins import lookup
+from courselens.settings import SHUFFLE_PARTITIONS
 
 _FEW_NAMES = 48
 _LONG_NAME = 40
@@ -29,7 +30,7 @@ def near_names(left: DataFrame, right: DataFrame, within: Sequence[str], max_dis
     once, so pass stored or materialised frames.
     """
     sizes = right.groupBy(*within).agg(F.count("*").alias("names")).where(f"names > {_FEW_NAMES}")
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = SHUFFLE_PARTITIONS.of(left.sparkSession)
     keys = F.when(F.isnull("names"), F.array(F.lit(""))).otherwise(_keys(F.col("name"), max_distance))
 
     def keyed(side: DataFrame, alias: str) -> DataFrame:

@@ -9,11 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselens.operators.joins import lookup
+from courselens.settings import MAX_GROUP_ROWS
 from courselens.sources.scratch import materialize
 
-GROUP_ROWS_SETTING = "courselens.maxGroupRows"
-_DEFAULT_GROUP_ROWS = 200_000
-
 
 @dataclass(frozen=True)
 class Over:
@@ -39,10 +37,13 @@ def rows_up_to(*order: str) -> Over:
 def over_groups(rows: DataFrame, by: Sequence[str], **windows: Over) -> DataFrame:
     """Adds a column for each window aggregate, computed within the groups that ``by`` defines.
 
-    Groups of up to ``courselens.maxGroupRows`` rows go through a plain window. Larger ones are cut into ranges
-    that run in parallel. The rows are read more than once, so pass a stored or materialised frame.
+    Groups of up to ``MAX_GROUP_ROWS`` go through a plain window. Larger ones are cut into ranges
+    that run in parallel. The rows are read more than once, so pass a stored or materialised frame. Without ``by``,
+    all rows form one group and are materialised here.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
+    if not by:
+        return over_groups(materialize(rows.withColumn("_all", F.lit(0))), ["_all"], **windows).drop("_all")
+    limit = MAX_GROUP_ROWS.of(rows.sparkSession)
     hot_groups = rows.groupBy(*by).agg(F.count("*").alias("_size")).where(f"_size > {limit}").drop("_size")
     if hot_groups.isEmpty():
         return _over_whole_groups(rows, by, windows)

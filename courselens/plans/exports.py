@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courselens.sources import commits, exports
 from courselens.sources.csv_documents import GRADE_LAYOUT, SURVEY_LAYOUT, Layout
-from courselens.sources.files import read_files
+from courselens.sources.files import spread
 from courselens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -26,11 +26,11 @@ def load_exports(spark: SparkSession, source: str, output: str, layout: Layout)
     layout's columns adds nothing and is warned about. The files are parsed once: the same write stores the rows
     and, in partitions of their own, the rejections.
     """
-    records = exports.export_records(exports.parse_exports(read_files(spark, source), layout), layout)
+    records = exports.export_rows(exports.check_exports(exports.read_exports(spark, source), layout), layout)
     with commits.commit(spark, output, replace=True) as path:
         records.write.partitionBy("outcome").parquet(path)
     stored = spark.read.schema(records.schema).parquet(path)
-    for file in stored.where("outcome != 'loaded'").select("file_name", "missing").coalesce(1).toLocalIterator():
+    for file in stored.where("outcome != 'loaded'").select("file_name", "missing").distinct().toLocalIterator():
         reason = f"it lacks the columns {file.missing}" if file.missing else "it is not readable as CSV"
         log.warning("rejected export %s: %s", file.file_name, reason)
     return stored.where("outcome = 'loaded' AND record_no IS NOT NULL").select("file_id", "record_no", *layout)
@@ -42,15 +42,17 @@ def audit_exports(files: DataFrame, quarantine: str, layouts: Mapping[str, Layou
     Args:
         files: ``file_id``, ``dataset``, ``file_name`` and ``payload``.
     """
-    audits = [
-        exports.audit_exports(exports.parse_exports(files.where(F.col("dataset") == dataset), layout))
-        for dataset, layout in layouts.items()
-    ]
-    rejected_payload = F.when(F.col("outcome") != "loaded", F.col("payload"))
-    audit = materialize(reduce(DataFrame.union, audits).withColumn("payload", rejected_payload))
+    decoded = exports.decode_exports(spread(files))
+    checked = [exports.check_exports(decoded.where(F.col("dataset") == name), layouts[name]) for name in layouts]
+    report = ["file_id", "dataset", "outcome", "missing", "kept", "padded", "skipped"]
+    audit = materialize(
+        exports.count_records(reduce(DataFrame.union, checked)).selectExpr(
+            *report, "file_name", "skipped_records", "if(outcome = 'loaded', NULL, payload) AS payload"
+        )
+    )
     rejected_files = audit.where("outcome != 'loaded'").selectExpr("file_id", "file_name", "outcome AS reason", "payload")
     skipped_records = audit.selectExpr(
         "file_id", "file_name", "'too_many_fields' AS reason", "explode(skipped_records) AS record"
     )
     commits.append_rows(rejected_files.unionByName(skipped_records, allowMissingColumns=True), quarantine, replace=True)
-    return audit.select("file_id", "dataset", "outcome", "missing", "kept", "padded", "skipped")
+    return audit.select(*report)

@@ -10,7 +10,7 @@ from courselens.queries import inputs
 from courselens.queries.inputs import strip_sql
 from courselens.sources import master
 from courselens.sources.csv_documents import GRADE_LAYOUT
-from courselens.sources.exports import detect_dialects
+from courselens.sources.exports import decode_exports, detect_dialects
 from courselens.sources.files import spread
 from courselens.sources.scratch import scratch_folder
 from courselens.sources.tables import read_table, table_path
@@ -105,7 +105,7 @@ def upsert_pair_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding and separator of every export, and whether it can be read."""
-    return detect_dialects(read_table(spark, data_dir, "export_files"))
+    return detect_dialects(decode_exports(spread(read_table(spark, data_dir, "export_files"))))
 
 
 def export_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

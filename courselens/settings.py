@@ -1,9 +1,11 @@
-"""What an institution may want to change: the rating rules and the identity of its site."""
+"""What an institution may want to change: the rating rules, the identity of its site and the size limits."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -33,3 +35,22 @@ class Site:
 
 DEFAULT_RULES = Rules()
 DEFAULT_SITE = Site()
+
+
+@dataclass(frozen=True)
+class Limit:
+    """A size beyond which work is split up. The Spark setting of the same name overrides the default."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The limit in force in a session."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+MAX_GROUP_ROWS = Limit("spark.courselens.maxGroupRows", 200_000)
+MAX_BROADCAST_BYTES = Limit("spark.courselens.maxBroadcastBytes", 32 * 2**20)
+MAX_FILE_BYTES = Limit("spark.courselens.maxFileBytes", 8 * 2**20)
+MAX_SHARD_ENTRIES = Limit("spark.courselens.maxShardEntries", 20_000)
+SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -32,55 +32,42 @@ SURVEY_LAYOUT: Layout = {
 }
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Replaces ``text``, read with the row's ``separator``, by its structure.
-
-    Adds ``header`` (stripped names), ``records`` (the raw fields of each data record) and ``cut_short`` (the text
-    ends inside quotes).
-    """
-    text, separator, lines = F.col("text"), F.col("separator"), F.col("_lines")
-    header_fields = csv_text.split_fields(F.get(lines, 0), separator)
-    data_lines = F.slice(lines, 2, F.array_size(lines))
-    return (
-        documents.withColumn("_lines", csv_text.split_records(text, separator))
-        .withColumns(
-            {
-                "header": F.transform(header_fields, lambda field: strip(csv_text.unquote(field))),
-                "records": F.transform(data_lines, lambda line: csv_text.split_fields(line, separator)),
-                "cut_short": csv_text.ends_inside_quotes(F.try_element_at(lines, F.lit(-1)), separator),
-            }
-        )
-        .drop("text", "_lines")
+def with_header(documents: DataFrame) -> DataFrame:
+    """Adds ``header``: the stripped names in the first record of ``text``, read with the row's ``separator``."""
+    separator = F.col("separator")
+    fields = csv_text.split_fields(F.col("header"), separator)
+    return documents.withColumn("header", csv_text.first_record(F.col("text"), separator)).withColumn(
+        "header", F.transform(fields, lambda field: strip(csv_text.unquote(field)))
     )
 
 
-def fits_header(fields: Column) -> Column:
-    """Whether a record of a parsed document has at most as many fields as the header."""
-    return F.size(fields) <= F.size("header")
-
-
 def is_malformed() -> Column:
-    """Whether a parsed document is cut short or has an over-long record."""
-    return F.col("cut_short") | ~F.forall("records", fits_header)
-
+    """Whether a document ends inside quotes or has a record with more fields than its header."""
+    return ~csv_text.is_well_formed(F.col("text"), F.col("separator"), F.size("header"))
 
-def column_positions(layout: Layout) -> Column:
-    """Where each of the layout's names first stands in the header, from 0; -1 if it is absent."""
-    return F.array(*[(F.array_position("header", name) - 1).cast("int") for name in layout.values()]).alias("positions")
 
+def data_records() -> Column:
+    """The records below a document's header, without those that have more fields than it."""
+    records = csv_text.records_within(F.col("text"), F.col("separator"), F.size("header"))
+    return F.slice(records, 2, F.octet_length("text"))
 
-def read_cells(records: DataFrame, layout: Layout) -> DataFrame:
-    """Turns ``fields`` and their ``positions`` into the layout's text columns, null where nothing stands."""
-    cells = {
-        column: csv_text.unquote(F.expr(f"get(fields, positions[{index}])")) for index, column in enumerate(layout)
-    }
-    values = {column: csv_text.null_if_missing(F.col(column)) for column in layout}
-    return records.withColumns(cells).withColumns(values).drop("fields", "positions")
 
+def explode_rows(
+    documents: DataFrame, layout: Layout, keep: Sequence[str], accepted: Column, outer: bool = False
+) -> DataFrame:
+    """The layout's text columns for every data record of the accepted documents, numbered by ``record_no``.
 
-def explode_rows(parsed: DataFrame, layout: Layout, keep: Sequence[str], accepted: Column) -> DataFrame:
-    """One row per record of the accepted documents, numbered by ``record_no`` from 1 within each."""
-    records = parsed.select(
-        *keep, column_positions(layout), F.posexplode(F.when(accepted, F.col("records"))).alias("record_no", "fields")
+    A cell is null where it holds a missing value, the record is short or the header lacks the name. Of equal names
+    the first counts. With ``outer``, a document that yields no record leaves one row of nulls.
+    """
+    positions = F.array(*[F.array_position("header", name) for name in layout.values()]).cast("array<int>")
+    records = (F.posexplode_outer if outer else F.posexplode)(F.when(accepted, data_records()))
+    raw_cells = [f"get(fields, positions[{index}] - 1) AS `{column}`" for index, column in enumerate(layout)]
+    return (
+        documents.withColumn("positions", positions)
+        .select(*keep, "separator", "positions", records.alias("index", "record"))
+        .withColumn("fields", csv_text.split_fields(F.col("record"), F.col("separator")))
+        .selectExpr(*keep, "index + 1L AS record_no", *raw_cells)
+        .withColumns({column: csv_text.unquote(F.col(column)) for column in layout})
+        .withColumns({column: csv_text.null_if_missing(F.col(column)) for column in layout})
     )
-    return read_cells(records.withColumn("record_no", F.expr("record_no + 1L")), layout)

@@ -1,93 +1,96 @@
 """CSV exports of unknown encoding, separator and column order.
 
-Every function takes a table of files (``file_id``, ``payload``) and works on each file where it is scanned, so
-loading shuffles nothing.
+Each file is parsed where it is scanned, so loading shuffles nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselens.functions import csv_text, encodings
-from courselens.sources.csv_documents import Layout, column_positions, fits_header, parse_documents, read_cells
-from courselens.sources.files import spread
+from courselens.settings import MAX_FILE_BYTES
+from courselens.sources.csv_documents import Layout, explode_rows, with_header
+from courselens.sources.files import list_files, read_payloads, scan_files
+from courselens.sources.large_exports import split_exports
 
 _RECORDS_PER_FILE = 10**15
 
 
-def detect_dialects(files: DataFrame) -> DataFrame:
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The decoded exports of a folder, or a single one. Files over ``MAX_FILE_BYTES`` come in pieces."""
+    limit = MAX_FILE_BYTES.of(spark)
+    scan = scan_files(spark, path)
+    listing = list_files(scan)
+    whole = decode_exports(read_payloads(scan.where(f"length <= {limit}"), listing))
+    large = listing.where(f"length > {limit}")
+    if large.isEmpty():
+        return whole
+    pieces = split_exports(large, limit)
+    return whole.select(pieces.columns).union(pieces)
+
+
+def decode_exports(files: DataFrame) -> DataFrame:
+    """Adds each ``payload``'s ``encoding``, ``text`` and ``separator``, and whether it is ``cut_short`` in a quote."""
+    payload, text = F.col("payload"), F.col("text")
+    return (
+        files.withColumn("encoding", encodings.detect_encoding(payload))
+        .withColumn("text", encodings.decode_text(payload, F.col("encoding")))
+        .withColumns({"separator": csv_text.detect_separator(text), "records_before": F.expr("0L")})
+        .withColumn("cut_short", csv_text.ends_inside_quotes(text, F.col("separator")))
+    )
+
+
+def detect_dialects(decoded: DataFrame) -> DataFrame:
     """Each file's encoding, separator and number of columns, and whether it can be read at all."""
-    text, separator = F.col("text"), F.col("separator")
-    return _decode(files).select(
+    separator = F.col("separator")
+    header_fields = csv_text.split_fields(csv_text.first_record(F.col("text"), separator), separator)
+    return decoded.select(
         "file_id",
         "encoding",
         encodings.has_byte_order_mark(F.col("payload"), F.col("encoding")).alias("has_bom"),
         F.when(separator == ",", "comma").when(separator == "\t", "tab").alias("separator"),
-        F.array_size(csv_text.split_fields(csv_text.first_record(text, separator), separator)).alias("column_count"),
-        (separator.isNotNull() & ~csv_text.ends_inside_quotes(text, separator)).alias("readable"),
+        F.array_size(header_fields).alias("column_count"),
+        F.expr("separator IS NOT NULL AND NOT cut_short AS readable"),
     )
 
 
-def parse_exports(files: DataFrame, layout: Layout) -> DataFrame:
-    """Parses each file and adds its ``outcome``: 'unreadable', 'missing_columns' (see ``missing``) or 'loaded'."""
-    required = F.array(*map(F.lit, sorted(layout.values())))
-    missing = F.when(~F.col("cut_short"), F.array_except(required, "header"))
+def check_exports(decoded: DataFrame, layout: Layout) -> DataFrame:
+    """Adds each file's ``header`` and ``outcome``: 'unreadable', 'missing_columns' (see ``missing``) or 'loaded'."""
+    lacking = F.array_except(F.lit(sorted(layout.values())), "header")
     outcome = F.when(F.isnull("missing"), "unreadable").when(F.size("missing") > 0, "missing_columns")
     return (
-        parse_documents(_decode(files))
-        .withColumn("missing", missing)
+        with_header(decoded)
+        .withColumn("missing", F.when(F.expr("separator IS NOT NULL AND NOT cut_short"), lacking))
         .withColumn("outcome", outcome.otherwise("loaded"))
     )
 
 
-def export_records(parsed: DataFrame, layout: Layout) -> DataFrame:
-    """The rows of the loaded files, numbered per file by ``record_no``, and one empty row for each other file.
+def export_rows(checked: DataFrame, layout: Layout) -> DataFrame:
+    """The rows of the loaded files, numbered per file by ``record_no``, and an empty row for each other file.
 
-    Over-long records are skipped and short ones padded. ``outcome`` tells the rows from the rejected files, and
-    ``file_name`` and ``missing`` describe the latter.
+    ``outcome`` tells the rows from the rejected files, and ``file_name`` and ``missing`` describe the latter.
     """
-    rejected = F.col("outcome") != "loaded"
-    records = parsed.select(
-        "outcome",
-        *[F.when(rejected, F.col(detail)).alias(detail) for detail in ("file_name", "missing")],
-        "file_id",
-        column_positions(layout),
-        F.posexplode_outer(_loaded_records(fits_header)).alias("record_no", "fields"),
-    )
-    return read_cells(records.withColumn("record_no", F.expr("record_no + 1L")), layout)
-
-
-def audit_exports(parsed: DataFrame) -> DataFrame:
-    """Adds each file's numbers of ``kept``, ``padded`` and ``skipped`` records, and the text of the skipped ones."""
-    skipped = _loaded_records(lambda fields: ~fits_header(fields))
-    counted = {
-        "kept": _loaded_records(fits_header),
-        "padded": _loaded_records(lambda fields: F.size(fields) < F.size("header")),
-        "skipped": skipped,
+    loaded = F.col("outcome") == "loaded"
+    described = checked.withColumns({detail: F.when(~loaded, F.col(detail)) for detail in ("file_name", "missing")})
+    keep = ["outcome", "file_name", "missing", "file_id", "records_before"]
+    rows = explode_rows(described, layout, keep, loaded, outer=True)
+    return rows.withColumn("record_no", F.expr("records_before + record_no")).drop("records_before")
+
+
+def count_records(checked: DataFrame) -> DataFrame:
+    """Adds each file's numbers of ``kept``, ``padded`` and ``skipped`` records, and the ``skipped_records``."""
+    text, separator, width = F.expr("if(outcome = 'loaded', text, NULL)"), F.col("separator"), F.size("header")
+    counts = {
+        "kept": F.array_size(csv_text.records_within(text, separator, width)) - 1,
+        "padded": F.array_size(csv_text.records_within(text, separator, width - 1)),
+        "skipped": F.array_size("skipped_records"),
     }
-    return parsed.withColumns(
-        {
-            **{name: F.coalesce(F.array_size(records), F.lit(0)).cast("long") for name, records in counted.items()},
-            "skipped_records": F.transform(skipped, lambda fields: F.call_function("concat_ws", "separator", fields)),
-        }
-    ).drop("records", "header")
+    return checked.withColumn("skipped_records", csv_text.records_beyond(text, separator, width)).withColumns(
+        {name: F.coalesce(count, F.expr("0L")) for name, count in counts.items()}
+    )
 
 
 def with_source_order(rows: DataFrame) -> DataFrame:
     """Packs ``file_id`` and ``record_no`` into the ``src_seq`` by which the earliest row is told, without a sort."""
     return rows.withColumn("src_seq", F.col("file_id").cast("decimal(19,0)") * _RECORDS_PER_FILE + F.col("record_no"))
-
-
-def _decode(files: DataFrame) -> DataFrame:
-    payload = F.col("payload")
-    return (
-        spread(files)
-        .withColumn("encoding", encodings.detect_encoding(payload))
-        .withColumn("text", encodings.decode_text(payload, F.col("encoding")))
-        .withColumn("separator", csv_text.detect_separator(F.col("text")))
-    )
-
-
-def _loaded_records(wanted) -> Column:
-    return F.when(F.col("outcome") == "loaded", F.filter("records", wanted))

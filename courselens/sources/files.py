@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import logging
-import posixpath
 import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,32 +15,45 @@ from courselens.operators.windows import number_rows
 from courselens.sources import storage
 from courselens.sources.scratch import scratch_table
 from courselens.sources.tables import SCHEMAS, empty_table, is_table
+from courselens.sources.task_files import write_named
 
 log = logging.getLogger(__name__)
 
 _RECEIPT_NUMBER = re.compile(r"(-?[0-9]{1,19})_")
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder, or a single file, as ``file_id``, ``file_name`` and ``payload``.
+def scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """A scan of the whole files of a folder, or of a single file."""
+    return spark.read.format("binaryFile").load(path)
+
+
+def list_files(scan: DataFrame) -> DataFrame:
+    """The ``file_id``, ``file_name``, ``path`` and ``length`` of a scan's files; the last two are null if it is empty.
 
     If every name starts with a receipt number of its own, as in ``17_export.csv``, that is the id. Otherwise the
-    files are numbered from 1 by name.
+    files are numbered from 1 by name. The list is stored, so that Spark broadcasts it if its size allows.
     """
-    scan = spark.read.format("binaryFile").load(path)
-    listing = _numbered_listing(scan)
-    file_name = F.substring_index("path", "/", -1).alias("file_name")
-    filled = scan.select(file_name, F.col("content").alias("payload")).join(listing, "file_name")
-    # The scan passes over empty files, which still have to be reported.
-    empty = listing.join(scan.select(file_name), "file_name", "left_anti").withColumn("payload", F.lit(b""))
-    return filled.unionByName(empty).select("file_id", "file_name", "payload")
+    names = sorted(unquote(uri.rpartition("/")[2]) for uri in storage.scanned_files(scan))
+    numbers = [int(match[1]) for match in map(_RECEIPT_NUMBER.match, names) if match]
+    file_ids = numbers if len(set(numbers)) == len(names) else range(1, len(names) + 1)
+    numbered = pa.table({"file_id": pa.array(file_ids, pa.int64()), "file_name": pa.array(names, pa.string())})
+    sizes = scan.selectExpr("substring_index(path, '/', -1) AS file_name", "path", "length")
+    return scratch_table(scan.sparkSession.createDataFrame(numbered).join(sizes, "file_name", "left"), "listing")
+
+
+def read_payloads(scan: DataFrame, listing: DataFrame) -> DataFrame:
+    """``file_id``, ``file_name`` and ``payload`` of the scanned files and of the empty ones, which scans skip."""
+    filled = scan.join(listing, "path").selectExpr("file_id", "file_name", "content AS payload")
+    return filled.union(listing.where("path IS NULL").selectExpr("file_id", "file_name", "X''"))
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Saved pages as ``page_id`` and ``html``, from whole UTF-8 files or from a Parquet table of them."""
     if is_table(path):
         return spark.read.schema(SCHEMAS["filter_pages"]).parquet(path)
-    return read_files(spark, path).selectExpr("file_id AS page_id", "make_valid_utf8(CAST(payload AS string)) AS html")
+    scan = scan_files(spark, path)
+    files = read_payloads(scan, list_files(scan))
+    return files.selectExpr("file_id AS page_id", "make_valid_utf8(CAST(payload AS string)) AS html")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,27 +86,11 @@ def write_files(files: DataFrame, folder: str) -> int:
     Spark's own writers cannot name files. A repeated task writes the same bytes to the same names, so losing
     an executor does no harm.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(uri) if "://" in uri else (pyarrow.fs.LocalFileSystem(), uri)
         for batch in batches:
-            targets = [f"{root}/{path}" for path in batch["path"].to_pylist()]
-            for parent in set(map(posixpath.dirname, targets)):
-                file_system.create_dir(parent)
-            for target, content in zip(targets, batch["content"]):
-                with file_system.open_output_stream(target, compression=None) as stream:
-                    stream.write(content.as_buffer())
+            write_named(folder, batch["path"].to_pylist(), batch["content"].to_pylist())
             yield pa.RecordBatch.from_pydict({"written": [batch.num_rows]})
 
     written = files.selectExpr("path", "CAST(content AS binary) AS content").mapInArrow(write, "written long")
     return written.agg(F.sum("written")).first()[0] or 0
-
-
-def _numbered_listing(scan: DataFrame) -> DataFrame:
-    """The scan's own file list as a stored table, which Spark broadcasts if its size allows."""
-    names = sorted(unquote(uri.rpartition("/")[2]) for uri in storage.scanned_files(scan))
-    numbers = [int(match[1]) for match in map(_RECEIPT_NUMBER.match, names) if match]
-    file_ids = numbers if len(set(numbers)) == len(names) else range(1, len(names) + 1)
-    listing = pa.table({"file_id": pa.array(file_ids, pa.int64()), "file_name": pa.array(names, pa.string())})
-    return scratch_table(scan.sparkSession.createDataFrame(listing), "listing")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselens.operators.joins import lookup
-from courselens.operators.windows import number_rows
+from courselens.operators.windows import Over, over_groups
 from courselens.sources import commits
 from courselens.sources.csv_documents import GRADE_LAYOUT
+from courselens.sources.scratch import scratch_table
 from courselens.sources.tables import SCHEMAS
 
 # Appended rows also name the response or the downloaded file that they came from.
@@ -29,14 +30,19 @@ def seed_master(grade_rows: DataFrame, folder: str) -> None:
 def append_grades(rows: DataFrame, folder: str, origin: str) -> None:
     """Appends rows behind all others, in order of origin and ``record_no``, skipping origins appended before.
 
+    Only the origins are put in order; each row then takes its number from its origin's, so the rows are not sorted.
+
     Args:
+        rows: read twice, with ``record_no`` counting from 1 within each origin.
         origin: the column that tells where a row came from, 'response_id' or 'file_id'.
     """
     master = read_master(rows.sparkSession, folder)
-    appended = master.select(origin).dropna().distinct()
     last_seq = master.agg(F.max("src_seq")).first()[0] or 0
-    new_rows = lookup(rows, appended, [origin], "left_anti")
-    commits.append_rows(number_rows(new_rows, [origin, "record_no"], "src_seq", start=last_seq + 1), folder)
+    origins = rows.groupBy(origin).agg(F.max("record_no").alias("records"))
+    new_origins = origins.join(master.select(origin).dropna().distinct(), origin, "left_anti")
+    placed = over_groups(new_origins, [], through=Over(F.sum, "records", (origin,)))
+    starts = scratch_table(placed.select(origin, (F.expr("through - records") + last_seq).alias("src_seq")), "origins")
+    commits.append_rows(lookup(rows, starts, [origin], "inner").withColumn("src_seq", F.expr("src_seq + record_no")), folder)
 
 
 def write_grade_csv(grade_rows: DataFrame, path: str) -> None:

@@ -6,14 +6,19 @@ import os
 
 import pytest
 
-from courselens.operators.windows import GROUP_ROWS_SETTING
 from courselens.session import local_session
+from courselens.settings import MAX_GROUP_ROWS
 from tests import awkward_tables, support
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(4, "4g", {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Many short queries on little data finish sooner with a small young generation and quick compilation.
+        "spark.driver.extraJavaOptions": "-Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = local_session(4, "4g", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -62,4 +67,4 @@ def configure(spark):
 @pytest.fixture
 def tiny_tasks(configure):
     """Treats every group of more than three rows as hot, and keeps Spark from merging its ranges again."""
-    configure({GROUP_ROWS_SETTING: 3, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({MAX_GROUP_ROWS.setting: 3, "spark.sql.adaptive.coalescePartitions.enabled": "false"})

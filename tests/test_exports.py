@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from courselens.operators.catalog import catalog_entries
 from courselens.plans import exports, publish
 from courselens.queries import gathering
 from courselens.queries.catalog import CATALOG_ENTRIES_SQL
+from courselens.settings import MAX_FILE_BYTES
 from courselens.sources import commits, master
 from courselens.sources.csv_documents import GRADE_LAYOUT, SURVEY_LAYOUT
 from courselens.sources.tables import read_table
@@ -73,6 +76,22 @@ def test_loading_a_folder_warns_about_each_rejected_file(spark, data_dir, datase
     assert sorted(record.args[0] for record in caplog.records if record.levelname == "WARNING") == sorted(rejected)
 
 
+@pytest.mark.parametrize("block_bytes", [255, 300])
+def test_files_that_are_cut_into_pieces_give_the_same_rows(spark, awkward_dir, tmp_path, configure, block_bytes):
+    configure({MAX_FILE_BYTES.setting: block_bytes})
+    rng = random.Random(block_bytes)
+    # Made-up noise below a sound header, so that many cuts fall inside quotes and inside multi-byte characters.
+    noise = ['"', ',"', '"\n', '""', ",", "\n", "\r\n", "é", chr(0x10A), chr(0xFEFF), chr(0x1D10A), "x" * 400]
+    texts = [",".join(GRADE_LAYOUT.values()) + "\n" + "".join(rng.choices(noise, [*[9] * 11, 1], k=900)) for _ in range(9)]
+    payloads = [text.encode(encoding, "replace") for text in texts for encoding in ("utf-8", "utf-16", "latin1")]
+    payloads += [b"\xfe\xff" + texts[0].encode("utf-16-be"), texts[1].encode() + b"\xe9", payloads[1] + b"\n"]
+    files = _files(awkward_dir, "grades") + list(enumerate(payloads, 10_000))
+    loaded = exports.load_exports(spark, _folder(tmp_path / "in", files), str(tmp_path / "out"), GRADE_LAYOUT)
+    expected = brute_force.loaded_rows(files, GRADE_LAYOUT)
+    assert len({row[0] for row in expected if row[0] >= 10_000}) > 10
+    assert_same_rows(loaded, expected)
+
+
 def test_all_dialects_give_the_same_rows_under_configurable_headers(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for encoding in ("utf-8", "utf-8-sig", "utf-16", "latin1"):

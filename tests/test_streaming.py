@@ -12,9 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from courselens.operators import links
-from courselens.operators.joins import BROADCAST_BYTES_SETTING
 from courselens.queries import inputs, streams
 from courselens.queries.catalog import CATALOG_SPINE_SQL
+from courselens.settings import MAX_BROADCAST_BYTES
 from courselens.sources import commits, master
 from courselens.sources.csv_documents import GRADE_LAYOUT
 from courselens.sources.scratch import scratch_table
@@ -107,7 +107,7 @@ def test_fetch_health_counts_utc_hours_in_any_time_zone(spark, awkward_dir, tmp_
 
 
 def test_page_traffic_against_a_catalog_too_large_to_broadcast(spark, awkward_dir, tmp_path, configure):
-    configure({BROADCAST_BYTES_SETTING: 10, "spark.sql.session.timeZone": "America/New_York"})
+    configure({MAX_BROADCAST_BYTES.setting: 10, "spark.sql.session.timeZone": "America/New_York"})
     job, pages = str(tmp_path / "job"), scratch_table(links.site_pages(inputs.spine(spark, awkward_dir)), "pages")
     _in_instalments(
         spark, awkward_dir, tmp_path, ["link_requests"], lambda rows: traffic.start_page_traffic(rows, pages, job)
