@@ -6,6 +6,7 @@ the standard library's forgiving parser.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections import Counter
 from html.parser import HTMLParser
@@ -47,7 +48,9 @@ class Page(HTMLParser):
         self._texts: list[str] = []
         self._length = 0
         self.feed(html)
-        self.close()
+        # A tag or comment that the page's end cuts off is dropped, as in browsers, and not read as text.
+        if not re.match("<[A-Za-z/!?]", self.rawdata):
+            self.close()
         self._close_through(None)
         self.text = "".join(self._texts)
 

@@ -16,7 +16,7 @@ from courselens.sources.scratch import scratch_table
 _MAX_STEPS = 1_000
 
 
-def leniency_and_ease(pairs: DataFrame, penalty: float = 2.0, tolerance: float = 1e-7) -> DataFrame:
+def leniency_and_ease(pairs: DataFrame, penalty: float = 2.0, tolerance: float = 1e-9) -> DataFrame:
     """Every course's and instructor's ``adjusted_gpa``: the mean GPA plus its effect.
 
     Args:

@@ -10,7 +10,7 @@ from courselens.operators import grades
 from courselens.operators.joins import lookup
 from courselens.operators.windows import number_rows
 from courselens.settings import DEFAULT_RULES, Rules
-from courselens.sources.scratch import materialize
+from courselens.sources.scratch import materialize, scratch_table
 
 _GPA_WITHOUT_HISTORY = 3.0
 # A class of this size is half as telling as a very large one.
@@ -30,7 +30,7 @@ def forecast_latest_year(distributions: DataFrame, rules: Rules = DEFAULT_RULES)
     keyed = distributions.dropna(subset=["academic_year", "dept", "instructor"])
     offerings = materialize(grades.with_gpa(keyed, rules).where("graded > 0").drop(*grades.LETTER_MEASURES))
     years = number_rows(offerings.select("academic_year").distinct(), [F.desc("academic_year")], "years_ago", start=0)
-    offerings = lookup(offerings, years, ["academic_year"])
+    offerings = lookup(offerings, scratch_table(years, "years"), ["academic_year"])
     training = offerings.where("years_ago > 0")
     overall_gpa, trend = training.agg(grades.pooled_gpa(), F.regr_slope("gpa", "years_ago")).first()
     fallback = _GPA_WITHOUT_HISTORY if overall_gpa is None else overall_gpa

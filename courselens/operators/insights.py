@@ -146,7 +146,8 @@ def grading_gaps(pairs: DataFrame) -> DataFrame:
 def department_reach(grade_rows: DataFrame) -> DataFrame:
     """Estimated distinct instructors and pairs per department and year, with totals, to about 1%.
 
-    The rows are read once into HyperLogLog sketches, and every total is a union of those.
+    The rows are read once into HyperLogLog sketches, and every total is a union of those. Uniting a sketch with
+    itself makes it forget the order of its input, so that neither repeats nor partitioning move an estimate.
     """
     keyed = grade_rows.dropna(subset=["academic_year", "instructor", "measure_value"])
     counted = {"instructors": ["instructor"], "pairs": grades.PAIR_KEY}
@@ -163,9 +164,10 @@ def department_reach(grade_rows: DataFrame) -> DataFrame:
         .agg(
             F.expr("elt(CAST(grouping_id() AS int) + 1, 'dept_year', 'dept', 'year', 'all') AS level"),
             F.sum("row_count").alias("row_count"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+            *[F.hll_union_agg(name).alias(name) for name in counted],
         )
         .where("row_count > 0")
+        .withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted})
         .select("level", "dept", "academic_year", "row_count", *counted)
     )
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courselens.functions.csv_text import MISSING_VALUE_TOKENS
 from courselens.operators import responses, rosters
+from courselens.operators.windows import number_rows
 from courselens.plans import exports, gather, incremental
 from courselens.queries import inputs
 from courselens.queries.inputs import strip_sql
@@ -57,6 +59,20 @@ FROM (SELECT row_number() OVER (ORDER BY line_no) AS item_no, {strip_sql("line_t
 """
 
 
+def roster_file_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export requests for a fresh roster: from saved filter lists to the roster file, and from that to URLs."""
+    output = scratch_folder(spark, "roster")
+    gather.extract_roster(spark, table_path(data_dir, "filter_pages"), output)
+    return rosters.request_manifest(gather.read_roster(spark, output)).drop("in_batch")
+
+
+ROSTER_FILE_REQUESTS_SQL = f"""
+WITH names AS (SELECT item_no, string_split(instructor, chr(13)) AS lines FROM ({ROSTER_SQL})),
+roster_lines AS (SELECT [item_no, generate_subscripts(lines, 1)] AS line_no, unnest(lines) AS line_text FROM names)
+SELECT item_no, instructor, url FROM ({REQUEST_MANIFEST_SQL})
+"""
+
+
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every response, and whether an expired session invalidates it."""
     return _classified(spark, data_dir).select("response_id", "run_id", "item_no", "outcome", "discarded")
@@ -113,5 +129,19 @@ def export_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.audit_exports(read_table(spark, data_dir, "export_files"), scratch_folder(spark, "quarantine"))
 
 
+def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the master table as CSV and returns the rows that loading that CSV gives, in their order."""
+    folder = scratch_folder(spark, "master-csv")
+    master.write_grade_csv(inputs.grade_rows(spark, data_dir), f"{folder}/csv")
+    loaded = exports.load_exports(spark, f"{folder}/csv", f"{folder}/table", GRADE_LAYOUT)
+    return number_rows(loaded, ["file_id", "record_no"], "row_no").select("row_no", *GRADE_LAYOUT)
+
+
+_LOADED_CELLS_SQL = [f"if({column} IN {MISSING_VALUE_TOKENS}, NULL, {column}) AS {column}" for column in GRADE_LAYOUT]
+RELOADED_MASTER_SQL = f"""
+SELECT row_number() OVER (ORDER BY src_seq) AS row_no, {", ".join(_LOADED_CELLS_SQL)} FROM grade_rows
+"""
+
+
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.classify_responses(spread(read_table(spark, data_dir, "fetch_responses")))

@@ -1,8 +1,9 @@
 """Output folders that stay consistent when a job is interrupted.
 
 Every write goes to a new numbered subfolder and counts only once a marker file stands beside it. Readers never
-see half a write, a failed write can simply be repeated, and nothing is ever deleted or overwritten: expiring
-superseded subfolders is left to the storage's retention rules. A folder has one writer at a time.
+see half a write, a failed write can simply be repeated, and nothing is ever deleted or overwritten. Whatever is
+numbered below the latest ``.replaces`` marker is superseded and may be cleared away by the folder's owner. A folder
+has one writer at a time.
 """
 
 from __future__ import annotations

@@ -9,8 +9,8 @@ from courselens.operators.joins import lookup
 from courselens.operators.windows import Over, over_groups
 from courselens.sources import commits
 from courselens.sources.csv_documents import GRADE_LAYOUT
-from courselens.sources.scratch import scratch_table
-from courselens.sources.tables import SCHEMAS
+from courselens.sources.scratch import materialize, scratch_table
+from courselens.sources.tables import SCHEMAS, empty_table
 
 # Appended rows also name the response or the downloaded file that they came from.
 MASTER_SCHEMA = SCHEMAS["grade_rows"] + ", response_id bigint, file_id bigint, record_no bigint"
@@ -23,8 +23,10 @@ def read_master(spark: SparkSession, folder: str) -> DataFrame:
 
 def seed_master(grade_rows: DataFrame, folder: str) -> None:
     """Starts the master from existing grade rows, unless it has been started before."""
-    if not commits.live_commits(grade_rows.sparkSession, folder):
-        commits.append_rows(grade_rows, folder)
+    spark = grade_rows.sparkSession
+    if not commits.live_commits(spark, folder):
+        # Storing the origins as nulls lets Parquet's statistics rule these rows out when origins are looked for.
+        commits.append_rows(empty_table(spark, MASTER_SCHEMA).unionByName(grade_rows, allowMissingColumns=True), folder)
 
 
 def append_grades(rows: DataFrame, folder: str, origin: str) -> None:
@@ -36,13 +38,16 @@ def append_grades(rows: DataFrame, folder: str, origin: str) -> None:
         rows: read twice, with ``record_no`` counting from 1 within each origin.
         origin: the column that tells where a row came from, 'response_id' or 'file_id'.
     """
-    master = read_master(rows.sparkSession, folder)
-    last_seq = master.agg(F.max("src_seq")).first()[0] or 0
-    origins = rows.groupBy(origin).agg(F.max("record_no").alias("records"))
-    new_origins = origins.join(master.select(origin).dropna().distinct(), origin, "left_anti")
-    placed = over_groups(new_origins, [], through=Over(F.sum, "records", (origin,)))
-    starts = scratch_table(placed.select(origin, (F.expr("through - records") + last_seq).alias("src_seq")), "origins")
-    commits.append_rows(lookup(rows, starts, [origin], "inner").withColumn("src_seq", F.expr("src_seq + record_no")), folder)
+    spark = rows.sparkSession
+    origins = materialize(rows.groupBy(origin).agg(F.max("record_no").alias("records")))
+    lowest, highest = origins.agg(F.min(origin), F.max(origin)).first()
+    appended = read_master(spark, folder).where(F.col(origin).between(lowest, highest)).select(origin).distinct()
+    placed = over_groups(origins.join(appended, origin, "left_anti"), [], through=Over(F.sum, "records", (origin,)))
+    start = F.expr("through - records") + _last_seq(spark, folder)
+    starts = scratch_table(placed.select(origin, start.alias("src_seq")), "origins")
+    if not starts.isEmpty():
+        numbered = lookup(rows, starts, [origin], "inner").withColumn("src_seq", F.expr("src_seq + record_no"))
+        commits.append_rows(numbered, folder)
 
 
 def write_grade_csv(grade_rows: DataFrame, path: str) -> None:
@@ -51,3 +56,11 @@ def write_grade_csv(grade_rows: DataFrame, path: str) -> None:
     grade_rows.orderBy("src_seq").select(*named).write.csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+
+
+def _last_seq(spark: SparkSession, folder: str) -> int:
+    """No append is empty, so the latest one holds the highest number and the others need not be read."""
+    latest = commits.live_commits(spark, folder)[-1:]
+    if not latest:
+        return 0
+    return spark.read.schema(MASTER_SCHEMA).parquet(*latest).agg(F.max("src_seq")).first()[0] or 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,10 +34,13 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """This application's own subfolder of the session's checkpoint folder; only a local run may do without one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(_CHECKPOINT_SETTING, None)
-        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+    named, in_use = spark.conf.get(_CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if named and f"{urlsplit(named).path.rstrip('/')}/" not in in_use:
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="courselens-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="courselens-"))
     return context.getCheckpointDir()

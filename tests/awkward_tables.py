@@ -54,7 +54,7 @@ DASHBOARDS = [
     "<div role=checkbox><input><span>One,</span> Ada<script>,x</script></div><div class='a tab-tv-node'>Four, D&eacute;</div>",
     "<p> <!-- a, b -->late text</p><p>a < b\nc</p></i><img title=''><br aria-label><b role=\"button\"></b><i title=a title=b>",
     "<div title='long'>\n " + "word\n" * 30 + f"</div><u>{CLEF * 70}</u><u>{'x' * 58}   </u><u>{'x' * 58}   y</u>",
-    "<div><b>(All)</div><span>One, Ada</span><![odd]><span>Cut, Short",
+    "<div><b>(All)</div><span>One, Ada</span><![odd]><span>Cut, Short<b title='x",
 ]
 FILTER_TITLES = ["(All)", "Null", "null", " Null ", "", "Ada One", f"{NBSP}Ada One ", "A &amp;amp; B", "O&#39;Three", "x\ny", "x\ry"]
 START = datetime(2026, 8, 3, 23, 58, tzinfo=timezone.utc)

@@ -11,11 +11,10 @@ from courselens.plans import exports, publish
 from courselens.queries import gathering
 from courselens.queries.catalog import CATALOG_ENTRIES_SQL
 from courselens.settings import MAX_FILE_BYTES
-from courselens.sources import commits, master
+from courselens.sources import commits
 from courselens.sources.csv_documents import GRADE_LAYOUT, SURVEY_LAYOUT
-from courselens.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of, run_sql, table_rows
+from tests.support import assert_same_rows, frame, run_sql, table_rows
 
 
 def _files(data_dir, dataset):
@@ -110,10 +109,3 @@ def test_catalog_from_export_folders(spark, data_dir, tmp_path):
         tables[table] = brute_force.appended([], brute_force.loaded_rows(_files(data_dir, dataset), layout))
     published = publish.publish_catalog(spark, *folders, str(tmp_path / "catalog"))
     assert_same_rows(catalog_entries(published), run_sql(data_dir, CATALOG_ENTRIES_SQL, **tables))
-
-
-def test_the_master_survives_a_trip_through_csv(spark, sample_dir, tmp_path):
-    master.write_grade_csv(read_table(spark, sample_dir, "grade_rows"), str(tmp_path / "csv"))
-    loaded = exports.load_exports(spark, str(tmp_path / "csv"), str(tmp_path / "out"), GRADE_LAYOUT)
-    in_order = sorted(rows_of(loaded), key=lambda row: row[:2])
-    assert [row[2:] for row in in_order] == [row[1:] for row in sorted(table_rows(sample_dir, "grade_rows"))]

@@ -10,6 +10,7 @@ import pytest
 
 from courselens.models.linkage import link_instructors
 from courselens.models.profiles import cluster_profiles
+from courselens.operators.insights import department_reach
 from courselens.queries import catalog, insights, models
 from courselens.queries.inputs import DEPT_SQL
 from courselens.queries.metrics import GRADE_DISTRIBUTIONS_SQL, PAIR_GPA_SQL, SCORED_SURVEY_ROWS_SQL
@@ -28,7 +29,7 @@ def test_effects_equal_the_directly_solved_ridge_regression(spark, data_dir):
     gpas = np.array([row[2] for row in observed])
     solution = np.linalg.solve(design.T @ design + 2 * np.eye(len(counts)), design.T @ (gpas - gpas.mean()))
     expected = [(*effect, counts[effect], float(gpas.mean() + value)) for effect, value in zip(counts, solution)]
-    assert_same_rows(models.leniency_and_ease_effects(spark, data_dir), expected, tolerance=1e-7)
+    assert_same_rows(models.leniency_and_ease_effects(spark, data_dir), expected)
 
 
 def test_forecast_reports_the_actual_and_baseline_gpa(spark, data_dir):
@@ -145,6 +146,16 @@ def test_department_reach_is_within_a_few_percent(spark, data_dir):
     assert_same_rows(estimates, [(*row[:4], *map(float, row[4:])) for row in exact], tolerance=0.03)
 
 
+def test_repeating_and_reordering_rows_moves_no_estimate_of_reach(spark):
+    rows = spark.range(0, 30_000, 1, 1).selectExpr(
+        "'2024' AS academic_year", "'MAT ' || id % 7 AS course", "'1' AS measure_value", "'name ' || id AS instructor"
+    )
+    estimates = rows_of(department_reach(rows))
+    assert all(abs(row[4] - 30_000) < 900 for row in estimates)
+    doubled = [(*row[:3], 2 * row[3], *row[4:]) for row in estimates]
+    assert_same_rows(department_reach(rows.union(rows).repartition(5)), doubled)
+
+
 def test_linkage_recovers_planted_people(spark):
     rng = random.Random(6)
     # Made-up people. Each mention remembers who is behind it, which the model is not told.
