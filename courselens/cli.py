@@ -176,7 +176,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = [importlib.import_module(info.name) for info in pkgutil.iter_modules(queries.__path__, "courselens.queries.")]
+    modules = [
+        importlib.import_module(info.name) for info in pkgutil.iter_modules(queries.__path__, "courselens.queries.")
+    ]
     return {
         name: function
         for module in modules

@@ -25,8 +25,10 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:<sep>{_FIELD})*+"
 _FITTING_OR_LONG_RECORD = rf"(?=[^\r\n])({_FIELD}(?:<sep>{_FIELD}){{0,<most>}}+)(?![^\r\n])|({_RECORD})"
 _SOUND_RECORD = rf"{_CLOSED_FIELD}(?:<sep>{_CLOSED_FIELD}){{0,<most>}}+"
 _ALL_RECORDS_SOUND = rf"\A{_SOUND_RECORD}(?:[\r\n]{_SOUND_RECORD})*+\z"
-_ALL_QUOTES_CLOSED = rf"\A{_CLOSED_FIELD}(?:[<sep>\r\n]{_CLOSED_FIELD})*+\z"
+_ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|(?<=[^<sep>\r\n])"|"{_INSIDE_QUOTES}")*+\z'
 _HEADER_SPLITS = rf"\A[\r\n]*+{_FIELD}<sep>"
+# A quoted field is a run of adjoining quoted stretches, of which all but the first keep their opening quote.
+_QUOTED_STRETCH = r'(?:\A"|\G("))([^"]*+)"'
 
 
 def detect_separator(text: Column) -> Column:
@@ -73,9 +75,7 @@ def split_fields(record: Column, separator: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text of a field; what follows its closing quote is kept as it stands."""
-    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
+    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTED_STRETCH, "$1$2")).otherwise(field)
 
 
 def null_if_missing(cell: Column) -> Column:

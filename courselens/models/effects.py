@@ -44,7 +44,9 @@ def _solve_course_effects(observed: DataFrame, penalty: float, tolerance: float)
     scale = f"(pair_count + {penalty}D)"
     state = _unexplained(observed, penalty).groupBy("course").agg(F.count("*").alias("pair_count"), F.sum("image"))
     state = scratch_table(
-        state.toDF("course", "pair_count", "residual").selectExpr("*", "0D AS effect", f"residual / {scale} AS direction"),
+        state.toDF("course", "pair_count", "residual").selectExpr(
+            "*", "0D AS effect", f"residual / {scale} AS direction"
+        ),
         "effects",
     )
     carried = [column for column in state.columns if column != "course"]

@@ -39,7 +39,9 @@ def link_instructors(
     mentions = _mentions(spine, roster, rules)
     forms = materialize(
         mentions.groupBy("name").agg(
-            F.bool_or("on_roster").alias("on_roster"), F.count_if("in_grades").alias("graded"), F.lit(0).alias("everyone")
+            F.bool_or("on_roster").alias("on_roster"),
+            F.count_if("in_grades").alias("graded"),
+            F.lit(0).alias("everyone"),
         )
     )
     matches = materialize(_best_matches(forms, mentions, min_probability))
@@ -50,7 +52,9 @@ def link_instructors(
         )
     )
     spellings = linked.groupBy("root", "name", "instructor").agg(
-        F.bool_or("on_roster").alias("on_roster"), F.count_if("in_grades").alias("graded"), F.count("dept").alias("taught")
+        F.bool_or("on_roster").alias("on_roster"),
+        F.count_if("in_grades").alias("graded"),
+        F.count("dept").alias("taught"),
     )
     persons = materialize(
         spellings.groupBy("root")

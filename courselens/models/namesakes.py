@@ -50,8 +50,12 @@ def namesake_probabilities(teaching: DataFrame, persons: DataFrame, key: str) ->
 
 def _expected_namesakes(persons: DataFrame, key: str, people: int) -> DataFrame:
     """How many people would bear each name if given and family names combined at random."""
-    parts = persons.selectExpr(key, "substring_index(name, ' ', 1) AS given", "substring_index(name, ' ', -1) AS family")
+    parts = persons.selectExpr(
+        key, "substring_index(name, ' ', 1) AS given", "substring_index(name, ' ', -1) AS family"
+    )
     counted = parts
     for part in ("given", "family"):
         counted = lookup(counted, parts.groupBy(part).agg(F.count("*").alias(f"{part}_count")), [part])
-    return counted.select(key, (F.col("given_count") / max(people, 1) * F.col("family_count")).alias("expected_namesakes"))
+    return counted.select(
+        key, (F.col("given_count") / max(people, 1) * F.col("family_count")).alias("expected_namesakes")
+    )

@@ -29,7 +29,9 @@ def cluster_profiles(distributions: DataFrame, clusters: int = 5, seed: int = 7)
     there are fewer distinct profiles.
     """
     totals = grades.with_gpa(grades.letter_totals(distributions, "course")).where("graded > 0")
-    profiles = materialize(totals.selectExpr("course", *[f"{count} / graded AS {share}" for share, count in SHARES.items()]))
+    profiles = materialize(
+        totals.selectExpr("course", *[f"{count} / graded AS {share}" for share, count in SHARES.items()])
+    )
     if profiles.isEmpty():
         return profiles.selectExpr("*", "CAST(NULL AS int) AS cluster", "CAST(NULL AS double) AS distance")
     vectors = profiles.select(array_to_vector(F.array(*SHARES)).alias("features"))
@@ -64,7 +66,9 @@ def _settle(profiles: DataFrame, centres: Centres, clusters: int) -> tuple[Centr
 
 
 def _nearest(centres: Centres) -> Column:
-    choices = ", ".join(f"struct({_distance(centre)} AS distance, {index} AS index)" for index, centre in enumerate(centres))
+    choices = ", ".join(
+        f"struct({_distance(centre)} AS distance, {index} AS index)" for index, centre in enumerate(centres)
+    )
     return F.expr(f"array_min(array({choices}))")
 
 

@@ -41,7 +41,9 @@ def identity_clusters(spine: DataFrame) -> DataFrame:
     forms = pairs.select("course", "name").distinct()
     roots = component_roots(near_names(forms, forms, ["course"], 1).select("left_name", "right_name"))
     names = pairs.groupBy("instructor", F.col("name").alias("node")).agg(F.count_if("in_grades").alias("graded"))
-    members = materialize(lookup(names, roots, ["node"]).selectExpr("instructor", "graded", "coalesce(root, node) root"))
+    members = materialize(
+        lookup(names, roots, ["node"]).selectExpr("instructor", "graded", "coalesce(root, node) root")
+    )
     clusters = members.groupBy("root").agg(
         F.expr("min(struct(-graded, instructor)).instructor AS canonical"), F.count("*").alias("cluster_size")
     )

@@ -98,7 +98,9 @@ def best_instructor_choices(facts: DataFrame) -> DataFrame:
     Going down the GPAs, a pair is unbeaten exactly if it is the best so far by score and then GPA, so one running
     maximum replaces the comparison of all colleagues with each other.
     """
-    rated = materialize(_fully_rated(facts).selectExpr(*grades.PAIR_KEY, "gpa", "score", "total_graded", "-gpa AS descent"))
+    rated = materialize(
+        _fully_rated(facts).selectExpr(*grades.PAIR_KEY, "gpa", "score", "total_graded", "-gpa AS descent")
+    )
     merit = F.struct("score", "gpa")
     compared = over_groups(rated, ["course"], compared=rows_up_to(), best=Over(F.max, merit, ("descent",)))
     return compared.where(merit == F.col("best")).drop("descent", "best")

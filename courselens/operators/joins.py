@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.settings import MAX_BROADCAST_BYTES
@@ -23,21 +23,42 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     and beyond that size the key is salted.
 
     Args:
+        on: the key columns, which must have the same types on both sides.
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     table_keys = {key: f"_table_{key}" for key in on}
-    right = table.withColumnsRenamed(table_keys)
-    row_hash, table_hash = F.xxhash64(*on), F.xxhash64(*table_keys.values())
-    strategy = None
+    left = rows.withColumn("_row_hash", F.xxhash64(*on))
+    right = table.withColumn("_table_hash", F.xxhash64(*on)).withColumnsRenamed(table_keys)
     if not _splits_hot_keys(rows):
-        strategy = "broadcast" if _fits_broadcast(table) else "merge"
-    if strategy == "merge":
-        row_hash = F.xxhash64(row_hash, F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-        table_hash = F.explode(F.array(*[F.xxhash64(table_hash, F.lit(salt)) for salt in range(_SALTS)]))
-    right = right.withColumn("_table_hash", table_hash)
+        left, right = (left, F.broadcast(right)) if _fits_broadcast(table) else _salted(left, right)
     same_key = " AND ".join(["_row_hash = _table_hash", *(f"`{key}` <=> `{table_keys[key]}`" for key in on)])
-    joined = rows.withColumn("_row_hash", row_hash).join(right.hint(strategy) if strategy else right, F.expr(same_key), how)
-    return joined.drop("_row_hash", "_table_hash", *table_keys.values())
+    return left.join(right, F.expr(same_key), how).drop("_row_hash", "_table_hash", *table_keys.values())
+
+
+def join_back(
+    rows: DataFrame, by: Sequence[str], aggregates: Sequence[Column], having: str, row_id: str, how: str = "left"
+) -> DataFrame:
+    """Joins each row to the aggregates of its own group, for the groups that meet the ``having`` condition.
+
+    The rows are salted by their id. Each group notes in a bit mask which salts its rows drew and is copied for
+    those alone, so a hot group is spread at no cost to the many groups of one or two rows.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
+    groups = salted.groupBy(*by).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _salt)) AS _drawn")).where(having)
+    copies = groups.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))")).where(
+        "getbit(_drawn, _salt) = 1"
+    )
+    return lookup(salted, copies.drop("_drawn"), [*by, "_salt"], how).drop("_salt")
+
+
+def _salted(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Mixes one salt into the hash of each row, and every salt into a copy of each table row."""
+    row_salt = F.pmod(F.hash(*left.columns), F.lit(_SALTS))
+    every_hash = F.transform(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.xxhash64("_table_hash", salt))
+    return (
+        left.withColumn("_row_hash", F.xxhash64("_row_hash", row_salt)),
+        right.withColumn("_table_hash", F.explode(every_hash)).hint("merge"),
+    )
 
 
 def _splits_hot_keys(rows: DataFrame) -> bool:

@@ -8,11 +8,11 @@ from operator import add, or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselens.functions.names import department_of
+from courselens.functions.names import department_of, has_department
 from courselens.functions.numbers import parse_number, parse_percentage, round_to_millionths
 from courselens.functions.text import strip
 from courselens.operators.grades import GRADE_KEY, LETTER_MEASURES, valued_grades
-from courselens.operators.joins import lookup
+from courselens.operators.joins import join_back
 from courselens.operators.surveys import ANSWERS, named_surveys, title_usage
 from courselens.settings import DEFAULT_RULES, Rules
 
@@ -22,9 +22,10 @@ _PLAUSIBLE_TOTALS = (97, 103)
 
 def grade_fates(grade_rows: DataFrame) -> DataFrame:
     """Adds ``dept`` and ``fate``: 'counted' if the row reaches a GPA, and otherwise the first reason why not."""
-    earliest = valued_grades(grade_rows).groupBy(*GRADE_KEY).agg(F.min("src_seq").alias("kept_seq"), F.count("*").alias("n"))
-    # Only keys that occur again can supersede a row, and they are few enough to spare the rows a shuffle at times.
-    repeated = earliest.where("n > 1").drop("n")
+    # Only a key that occurs again can supersede a row, which keeps the other side of the join small.
+    repeats = [F.min("src_seq").alias("kept_seq"), F.count("*").alias("copies")]
+    valued = join_back(grade_rows.where("measure_value IS NOT NULL"), GRADE_KEY, repeats, "copies > 1", "src_seq")
+    rows = valued.unionByName(grade_rows.where("measure_value IS NULL"), allowMissingColumns=True)
     fate = (
         F.when(F.isnull("measure_value"), "no_value")
         .when(F.expr("src_seq > kept_seq"), "superseded")
@@ -34,8 +35,7 @@ def grade_fates(grade_rows: DataFrame) -> DataFrame:
         .when(parse_number(F.col("measure_value")).isNull(), "not_a_number")
         .otherwise("counted")
     )
-    rows = lookup(grade_rows, repeated, GRADE_KEY).withColumn("dept", department_of("course"))
-    return rows.withColumn("fate", fate).drop("kept_seq")
+    return rows.withColumn("dept", department_of("course")).withColumn("fate", fate).drop("kept_seq", "copies")
 
 
 def grade_conflicts(grade_rows: DataFrame) -> DataFrame:
@@ -47,10 +47,10 @@ def grade_conflicts(grade_rows: DataFrame) -> DataFrame:
     valued = valued_grades(grade_rows).withColumn("key_hash", F.xxhash64(*GRADE_KEY))
     # NaN sorts above all numbers and equals itself, so it can stand for the non-numbers.
     comparable = F.coalesce("value", F.lit(float("nan")))
-    suspects = valued.groupBy("key_hash").agg((F.min(comparable) < F.max(comparable)).alias("varies")).where("varies")
+    varies = (F.min(comparable) < F.max(comparable)).alias("varies")
     row = F.struct("src_seq", "measure_value")
     return (
-        lookup(valued, suspects, ["key_hash"], "left_semi")
+        join_back(valued, ["key_hash"], [varies], "varies", "src_seq", "left_semi")
         .groupBy(*GRADE_KEY)
         .agg(
             F.count("*").alias("row_count"),
@@ -73,7 +73,8 @@ def grade_conflicts(grade_rows: DataFrame) -> DataFrame:
 
 def survey_quality(survey_rows: DataFrame) -> DataFrame:
     """Per department, the survey rows that are repeated, nameless, unparsable or far from a total of 100."""
-    distinct = survey_rows.groupBy("course", "course_name", "instructor_raw", *ANSWERS).agg(F.count("*").alias("copies"))
+    content = ("course", "course_name", "instructor_raw", *ANSWERS)
+    distinct = survey_rows.groupBy(*content).agg(F.count("*").alias("copies"))
     shares = {f"{answer}_share": parse_percentage(answer) for answer in ANSWERS}
     total = round_to_millionths(reduce(add, (F.coalesce(share, F.lit(0.0)) for share in shares)))
     flaws = {
@@ -113,12 +114,12 @@ def reconcile_names(
     roster_lines: DataFrame, grade_rows: DataFrame, survey_rows: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How often each exact name occurs in the roster, the grades and the surveys, and whether it has a page."""
-    has_department = department_of("course").isNotNull()
+    catalogued = has_department("course")
     mentions = (
         roster_lines.select(strip("line_text").alias("instructor"), F.lit("roster").alias("source"), F.lit(False))
         .where("instructor != ''")
-        .union(grade_rows.select("instructor", F.lit("grade"), F.isnotnull("measure_value") & has_department))
-        .union(named_surveys(survey_rows, rules).select("instructor", F.lit("survey"), has_department))
+        .union(grade_rows.select("instructor", F.lit("grade"), F.isnotnull("measure_value") & catalogued))
+        .union(named_surveys(survey_rows, rules).select("instructor", F.lit("survey"), catalogued))
         .toDF("instructor", "source", "in_hierarchy")
     )
     counts = [F.expr(f"count_if(source = '{source}') AS {source}_count") for source in ("roster", "grade", "survey")]

@@ -50,7 +50,9 @@ def audit_exports(files: DataFrame, quarantine: str, layouts: Mapping[str, Layou
             *report, "file_name", "skipped_records", "if(outcome = 'loaded', NULL, payload) AS payload"
         )
     )
-    rejected_files = audit.where("outcome != 'loaded'").selectExpr("file_id", "file_name", "outcome AS reason", "payload")
+    rejected_files = audit.where("outcome != 'loaded'").selectExpr(
+        "file_id", "file_name", "outcome AS reason", "payload"
+    )
     skipped_records = audit.selectExpr(
         "file_id", "file_name", "'too_many_fields' AS reason", "explode(skipped_records) AS record"
     )

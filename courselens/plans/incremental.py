@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courselens.functions.numbers import parse_number
 from courselens.operators import catalog, grades, hierarchy, tiers
 from courselens.operators.grades import GRADE_KEY, PAIR_KEY
 from courselens.operators.joins import lookup
 from courselens.settings import DEFAULT_RULES, Rules
 from courselens.sources import commits
+from courselens.sources.csv_documents import with_source_order
 from courselens.sources.scratch import materialize, scratch_table
 
 CLEAN_GRADES_SCHEMA = (
@@ -40,13 +42,17 @@ def merge_grades(fetched_rows: DataFrame, folder: str) -> DataFrame:
 
     The stored table is only filtered by the fetched keys, so it is not shuffled as long as those are few.
     """
-    first = F.min(F.struct("response_id", "record_no", "value")).alias("first")
-    incoming = scratch_table(
-        grades.valued_grades(fetched_rows).groupBy(*GRADE_KEY).agg(first).select(*GRADE_KEY, "first.*"), "incoming"
+    earliest_valued = F.expr("if(measure_value IS NULL, NULL, src_seq)")
+    firsts = (
+        with_source_order(fetched_rows, "response_id")
+        .withColumn("value", parse_number(F.col("measure_value")))
+        .groupBy(*GRADE_KEY)
+        .agg(*[F.min_by(column, earliest_valued).alias(column) for column in ("value", "response_id")])
     )
+    incoming = scratch_table(firsts.where("response_id IS NOT NULL"), "incoming")
     keys = incoming.select(*GRADE_KEY)
     known = lookup(read_clean_grades(keys.sparkSession, folder).select(*GRADE_KEY), keys, GRADE_KEY, "left_semi")
-    commits.append_rows(lookup(incoming, known, GRADE_KEY, "left_anti").drop("record_no"), folder)
+    commits.append_rows(lookup(incoming, known, GRADE_KEY, "left_anti"), folder)
     return keys
 
 

@@ -22,4 +22,6 @@ def validate_grades(grade_rows: DataFrame, quarantine: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.min("src_seq").alias("first_seq"))
     )
     commits.append_rows(tally.where("faulty_row IS NOT NULL").select("faulty_row.*", "fate"), quarantine, replace=True)
-    return tally.groupBy("dept", "fate").agg(F.sum("row_count").alias("row_count"), F.min("first_seq").alias("first_seq"))
+    return tally.groupBy("dept", "fate").agg(
+        F.sum("row_count").alias("row_count"), F.min("first_seq").alias("first_seq")
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courselens.operators import catalog, hierarchy, surveys, tiers
 from courselens.plans import publish
@@ -152,7 +151,7 @@ def catalog_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = scratch_folder(spark, "missing")
     without_grades = _published_entries(spark, missing, table_path(data_dir, "survey_rows"))
     without_surveys = _published_entries(spark, table_path(data_dir, "grade_rows"), missing)
-    return without_grades.select(F.lit("grades").alias("lost"), "*").union(without_surveys.select(F.lit("surveys"), "*"))
+    return without_grades.selectExpr("'grades' AS lost", "*").union(without_surveys.selectExpr("'surveys'", "*"))
 
 
 FALLBACK_CATALOGS_SQL = f"""

@@ -94,7 +94,9 @@ def response_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.header_drift(_classified(spark, data_dir))
 
 
-def ingest_responses(spark: SparkSession, data_dir: str, start: int | None = None, stop: int | None = None) -> DataFrame:
+def ingest_responses(
+    spark: SparkSession, data_dir: str, start: int | None = None, stop: int | None = None
+) -> DataFrame:
     """Appends the fetched grades to a new master table and returns that table."""
     folder = scratch_folder(spark, "master")
     gather.ingest_responses(read_table(spark, data_dir, "fetch_responses"), folder, start, stop)

@@ -78,7 +78,9 @@ def instructor_course_lists(spark: SparkSession, data_dir: str, page_size: int |
 _COURSE_LIST_SQL = """count(*) AS course_count,
        list(struct_pack(dept, course, course_name, gpa, gpa_tier, score, score_tier, total_graded, a_pct, b_pct)
             ORDER BY place) AS courses"""
-INSTRUCTOR_COURSE_LISTS_SQL = f"SELECT instructor, {_COURSE_LIST_SQL} FROM ({INSTRUCTOR_REPORT_SQL}) GROUP BY instructor"
+INSTRUCTOR_COURSE_LISTS_SQL = f"""
+SELECT instructor, {_COURSE_LIST_SQL} FROM ({INSTRUCTOR_REPORT_SQL}) GROUP BY instructor
+"""
 
 
 def instructor_course_pages(spark: SparkSession, data_dir: str) -> DataFrame:

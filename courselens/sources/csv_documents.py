@@ -31,6 +31,8 @@ SURVEY_LAYOUT: Layout = {
     "poor": "Poor",
 }
 
+_RECORDS_PER_ORIGIN = 10**15
+
 
 def with_header(documents: DataFrame) -> DataFrame:
     """Adds ``header``: the stripped names in the first record of ``text``, read with the row's ``separator``."""
@@ -71,3 +73,8 @@ def explode_rows(
         .withColumns({column: csv_text.unquote(F.col(column)) for column in layout})
         .withColumns({column: csv_text.null_if_missing(F.col(column)) for column in layout})
     )
+
+
+def with_source_order(rows: DataFrame, origin: str) -> DataFrame:
+    """Packs a row's origin and ``record_no`` into the ``src_seq`` by which the earliest is told, without a sort."""
+    return rows.withColumn("src_seq", F.col(origin).cast("decimal(19,0)") * _RECORDS_PER_ORIGIN + F.col("record_no"))

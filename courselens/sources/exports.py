@@ -14,8 +14,6 @@ from courselens.sources.csv_documents import Layout, explode_rows, with_header
 from courselens.sources.files import list_files, read_payloads, scan_files
 from courselens.sources.large_exports import split_exports
 
-_RECORDS_PER_FILE = 10**15
-
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The decoded exports of a folder, or a single one. Files over ``MAX_FILE_BYTES`` come in pieces."""
@@ -89,8 +87,3 @@ def count_records(checked: DataFrame) -> DataFrame:
     return checked.withColumn("skipped_records", csv_text.records_beyond(text, separator, width)).withColumns(
         {name: F.coalesce(count, F.expr("0L")) for name, count in counts.items()}
     )
-
-
-def with_source_order(rows: DataFrame) -> DataFrame:
-    """Packs ``file_id`` and ``record_no`` into the ``src_seq`` by which the earliest row is told, without a sort."""
-    return rows.withColumn("src_seq", F.col("file_id").cast("decimal(19,0)") * _RECORDS_PER_FILE + F.col("record_no"))

@@ -6,8 +6,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from courselens.settings import MAX_BATCH_BYTES
+
 SCHEMAS = {
     "grade_rows": (
         "src_seq bigint, academic_year string, course string, measure_name string, measure_value string, "
@@ -48,11 +51,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in batches of so many files, or else of ``MAX_BATCH_BYTES``."""
+    # By default Spark ignores files that are a week older than the newest; here a late file counts like any other.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream, which takes up the files that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, SCHEMAS[name], files_per_batch)
     # A stream refuses the path of a single file but accepts a pattern that matches one.
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
     return reader.parquet(table_path(folder, f"{{{name}}}"))

@@ -34,7 +34,9 @@ def start_pair_gpa(
         courses = spark.read.schema("course string").parquet(written).distinct()
         offerings = commits.read_upserted(spark, offerings_folder, changed.schema, OFFERING_KEY, among=courses)
         pairs = materialize(grades.pair_gpa(offerings, rules).select(*PAIR_KEY, "dept", "graded", "gpa"))
-        commits.upsert_rows(tiers.with_tiers(pairs, ["course"], ["gpa"], rules), sinks.result_folder(job_folder), PAIR_KEY)
+        commits.upsert_rows(
+            tiers.with_tiers(pairs, ["course"], ["gpa"], rules), sinks.result_folder(job_folder), PAIR_KEY
+        )
 
     writer = grades.grade_distributions(grade_rows).writeStream.outputMode("update").foreachBatch(update)
     return sinks.start(writer, job_folder, every)

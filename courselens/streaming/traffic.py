@@ -85,7 +85,12 @@ def search_followups(
         links.parse_links(known_requests.dropDuplicates(["request_id", "requested_at"]))
         .where("kind != 'home'")
         .selectExpr(
-            "request_id", "visitor_id", "requested_at", "kind", "link_key", f"unix_micros(requested_at) div {span} AS slot"
+            "request_id",
+            "visitor_id",
+            "requested_at",
+            "kind",
+            "link_key",
+            f"unix_micros(requested_at) div {span} AS slot",
         )
     )
     return (

@@ -13,12 +13,14 @@ COURSES = [
 ]
 SURVEY_ONLY_COURSES = ["ZOO 9", "ZOO 1", "CAT 5", "MAT 0001", "MAT 0000"]
 NAMES = [
-    "Ada One", "Ada One ", "ADA ONE", "Ada  One", "Ada Onee", "Ada Oneee", "Bo Two", "Bo Two Jr", "Two, Bo", "Cy O'Three",
-    "Dé Four", f"De{ACUTE} Four", "Ed ~*Five/", 'Flo "<Six>" & Co', f"Gus {CLEF}", "Gus Ｗ", "Weiß", "nan", "", "X", None,
-    "Wolfeschlegelsteinhausen Bergerdorff the Elder", "Wolfeschlegelsteinhausen Bergerdorf the Eldar",
+    "Ada One", "Ada One ", "ADA ONE", "Ada  One", "Ada Onee", "Ada Oneee", "Bo Two", "Bo Two Jr", "Two, Bo",
+    "Cy O'Three", "Dé Four", f"De{ACUTE} Four", "Ed ~*Five/", 'Flo "<Six>" & Co', f"Gus {CLEF}", "Gus Ｗ", "Weiß",
+    "nan", "", "X", None, "Wolfeschlegelsteinhausen Bergerdorff the Elder",
+    "Wolfeschlegelsteinhausen Bergerdorf the Eldar",
 ]
 SURVEY_NAMES = [
-    "One, Ada", f" One ,Ada{NBSP}", "One, Adda", "Two, Bo, Jr", "Tow, Bo", "Two,", ",", "Four, De", "Seven, Hal", "\t", *NAMES
+    "One, Ada", f" One ,Ada{NBSP}", "One, Adda", "Two, Bo, Jr", "Tow, Bo", "Two,", ",", "Four, De", "Seven, Hal",
+    "\t", *NAMES,
 ]
 MEASURES = [*[f"{letter} Grades" for letter in "AABBCDF"], "Withdrawn", "a grades", "B Grades ", None]
 VALUES = [
@@ -26,40 +28,51 @@ VALUES = [
     "1d", "0x1p3", "inf", "NaN", "", f"{NBSP}3", "٣", "1 2", None, None,
 ]
 SHARES = [
-    *["0%"] * 5, "25%", "25%", "50%", "100%", "33.3%", "62.5", "6%2%%", " 12.5 % ", "1e1%", "-5%", "62,5%", "nan%", "", None
+    *["0%"] * 5, "25%", "25%", "50%", "100%", "33.3%", "62.5", "6%2%%", " 12.5 % ", "1e1%", "-5%", "62,5%", "nan%",
+    "", None,
+]
+TITLES = [
+    "Algebra", "Algebra", "Algebra II", " Algebra", "Straße & <Art>", 'Say "ah"\n', "aaaaaaaaaaaaaaaaaaab", "", None,
 ]
-TITLES = ["Algebra", "Algebra", "Algebra II", " Algebra", "Straße & <Art>", 'Say "ah"\n', "aaaaaaaaaaaaaaaaaaab", "", None]
 TERMS = [
-    "mat", " MAT ", "ma", "m", "", None, "mat 1001 - algebra", "algebra (mat", "ada", "a  o", "%", "%4", "_a", ".*", "*f",
-    "ss", "ß", "straße &", CLEF, "é", "dé f", "aaaaaaaaa", "aaaaaaaaaaaaaaaab", "zz", f"{NBSP}bo\t", "bergerdorff the elder",
-    "bergerdorff the elder!", "o ", "01",
+    "mat", " MAT ", "ma", "m", "", None, "mat 1001 - algebra", "algebra (mat", "ada", "a  o", "%", "%4", "_a", ".*",
+    "*f", "ss", "ß", "straße &", CLEF, "é", "dé f", "aaaaaaaaa", "aaaaaaaaaaaaaaaab", "zz", f"{NBSP}bo\t",
+    "bergerdorff the elder", "bergerdorff the elder!", "o ", "01",
 ]
 QUERY_STRINGS = [
-    "", "?", "#?dept=MAT", "?dept=MAT", "?dept=MAT#x&prof=X", "?dept=mat", "?dept", "?dept=", "?DEPT=MAT", "?xdept=MAT",
-    "?depts=MAT", "?dept=ZOO&dept=MAT", "?d%65pt=BIO", "?pr%6F%66=Ada+One", "??dept=MAT", "?a=dept=MAT", "?course=MAT1001",
-    "?course=MAT+1001", "?course=MAT2002L", "?course=mat2002l", "?course=BIO", "?course=+MAT1001%C2%A0", "?course=1MAT",
-    "?course=123", "?dept=MAT&course=nope", "?course=MAT1001&prof=", "?prof&prof=X", "?prof=ada%20one", "?prof=Bo+Two",
-    "?prof=D%C3%A9+Four", "?prof=Dé Four", "?prof=%", "?prof=%4", "?prof=%zz%41%-1", "?prof=%E9%C3", "?prof=%ED%A0%80",
-    "?prof=%F0%9D%84", "?prof=a=b", "?prof=weiss", "?prof=a\nb", "?&&prof=X&",
+    "", "?", "#?dept=MAT", "?dept=MAT", "?dept=MAT#x&prof=X", "?dept=mat", "?dept", "?dept=", "?DEPT=MAT",
+    "?xdept=MAT", "?depts=MAT", "?dept=ZOO&dept=MAT", "?d%65pt=BIO", "?pr%6F%66=Ada+One", "??dept=MAT", "?a=dept=MAT",
+    "?course=MAT1001", "?course=MAT+1001", "?course=MAT2002L", "?course=mat2002l", "?course=BIO",
+    "?course=+MAT1001%C2%A0", "?course=1MAT", "?course=123", "?dept=MAT&course=nope", "?course=MAT1001&prof=",
+    "?prof&prof=X", "?prof=ada%20one", "?prof=Bo+Two", "?prof=D%C3%A9+Four", "?prof=Dé Four", "?prof=%", "?prof=%4",
+    "?prof=%zz%41%-1", "?prof=%E9%C3", "?prof=%ED%A0%80", "?prof=%F0%9D%84", "?prof=a=b", "?prof=weiss", "?prof=a\nb",
+    "?&&prof=X&",
 ]
 CELLS = [
-    "2025-26", "MAT 1001", "A Grades", "7", "", "N/A", '"null"', " NA", '"a,b"', '"a\tb"', '"say ""hi"""', '"two\r\nlines"',
-    'mid"quote', '"closed"tail"', '""', "é", " ",
+    "2025-26", "MAT 1001", "A Grades", "7", "", "N/A", '"null"', " NA", '"a,b"', '"a\tb"', '"say ""hi"""',
+    '"two\r\nlines"', 'mid"quote', '"closed"tail"', '""', "é", " ",
 ]
 DASHBOARDS = [
     "",
     "no markup, at all",
     "<html><head><title>Sheet, one</title><style>p{}</style></head><body><script>x='<b title=1>'</script>",
     "<span>Early, Name</span><label>(All)<span>Inside, Label</span></label><p><SPAN>&nbsp;Two, Bo </SPAN><span>Plain",
-    "<div role=checkbox><input><span>One,</span> Ada<script>,x</script></div><div class='a tab-tv-node'>Four, D&eacute;</div>",
-    "<p> <!-- a, b -->late text</p><p>a < b\nc</p></i><img title=''><br aria-label><b role=\"button\"></b><i title=a title=b>",
+    "<div role=checkbox><input><span>One,</span> Ada<script>,x</script></div>"
+    "<div class='a tab-tv-node'>Four, D&eacute;</div>",
+    "<p> <!-- a, b -->late text</p><p>a < b\nc</p></i>"
+    "<img title=''><br aria-label><b role=\"button\"></b><i title=a title=b>",
     "<div title='long'>\n " + "word\n" * 30 + f"</div><u>{CLEF * 70}</u><u>{'x' * 58}   </u><u>{'x' * 58}   y</u>",
     "<div><b>(All)</div><span>One, Ada</span><![odd]><span>Cut, Short<b title='x",
 ]
-FILTER_TITLES = ["(All)", "Null", "null", " Null ", "", "Ada One", f"{NBSP}Ada One ", "A &amp;amp; B", "O&#39;Three", "x\ny", "x\ry"]
+FILTER_TITLES = [
+    "(All)", "Null", "null", " Null ", "", "Ada One", f"{NBSP}Ada One ", "A &amp;amp; B", "O&#39;Three", "x\ny",
+    "x\ry",
+]
 START = datetime(2026, 8, 3, 23, 58, tzinfo=timezone.utc)
 GRADE_HEADER = ["Academic Year", "Course Listing", "Measure Names", "Measure Values"]
-SURVEY_HEADER = ["Subject + Catalog", "Course Name", "Instructor Name", "Excellent", "Very Good", "Good", "Fair", "Poor"]
+SURVEY_HEADER = [
+    "Subject + Catalog", "Course Name", "Instructor Name", "Excellent", "Very Good", "Good", "Fair", "Poor",
+]
 
 
 def build(seed: int = 11) -> dict[str, list[tuple]]:
@@ -72,7 +85,9 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
         return [(number, *row()) for number in rng.sample(range(-20, 5 * count), count)]
 
     def grade() -> tuple:
-        return pick(["2022-23", "2023-24", "2024-25", "", None]), pick(COURSES), pick(MEASURES), pick(VALUES), pick(NAMES)
+        return pick(
+            ["2022-23", "2023-24", "2024-25", "", None]
+        ), pick(COURSES), pick(MEASURES), pick(VALUES), pick(NAMES)
 
     def survey() -> tuple:
         return pick(COURSES + SURVEY_ONLY_COURSES), pick(TITLES), pick(SURVEY_NAMES), *rng.choices(SHARES, k=5)
@@ -102,7 +117,9 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
 
     surveys = numbered(400, survey)
     searches = numbered(120, lambda: (pick([1, 2, 3, None]), moment(), pick(TERMS)))
-    requests = numbered(200, lambda: (pick([1, 2, 4, None]), moment(), "https://ratings.example/" + pick(QUERY_STRINGS)))
+    requests = numbered(
+        200, lambda: (pick([1, 2, 4, None]), moment(), "https://ratings.example/" + pick(QUERY_STRINGS))
+    )
     return {
         "grade_rows": numbered(1500, grade),
         "survey_rows": surveys + [(5000 + copy, *pick(surveys)[1:]) for copy in range(30)],
@@ -111,7 +128,8 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
         "dashboard_pages": [(7 * index % 11, html) for index, html in enumerate(DASHBOARDS)],
         "roster_lines": numbered(40, lambda: (pick(["", "\t"]) + pick([*names, "New Name"]) + pick(["", NBSP]),)),
         "fetch_responses": numbered(
-            90, lambda: (rng.randrange(6), rng.randrange(8), pick(names), moment(), pick([*[200] * 8, 500, None]), body())
+            90,
+            lambda: (rng.randrange(6), rng.randrange(8), pick(names), moment(), pick([*[200] * 8, 500, None]), body()),
         ),
         "landing_files": numbered(60, landed),
         "search_log": searches + rng.choices(searches, k=20),

@@ -59,7 +59,8 @@ class Export(NamedTuple):
 
 def read_export(payload: bytes) -> Export:
     marked = payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
-    encoding = "utf-8" if _decodes(payload, "utf-8") else "utf-16" if marked and _decodes(payload, "utf-16") else "latin1"
+    candidates = ["utf-8", "utf-16", "latin1"] if marked else ["utf-8", "latin1"]
+    encoding = next(candidate for candidate in candidates if _decodes(payload, candidate))
     has_bom = encoding == "utf-16" or (encoding == "utf-8" and payload.startswith(codecs.BOM_UTF8))
     text = payload.decode("utf-8-sig" if encoding == "utf-8" else encoding)
     for name, separator in (("comma", ","), ("tab", "\t")):
@@ -72,7 +73,10 @@ def read_export(payload: bytes) -> Export:
 def loaded_rows(files: list[tuple[int, bytes]], layout: Layout) -> list[tuple]:
     exports = [(file_id, read_export(payload)) for file_id, payload in sorted(files)]
     return [
-        (file_id, *row) for file_id, export in exports if export.missing(layout) == [] for row in cells(export.records, layout)
+        (file_id, *row)
+        for file_id, export in exports
+        if export.missing(layout) == []
+        for row in cells(export.records, layout)
     ]
 
 

@@ -72,7 +72,7 @@ def assert_same_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tup
     actual = sorted(rows_of(result) if isinstance(result, DataFrame) else result, key=_sort_key)
     wanted = sorted(expected, key=_sort_key)
     for got, want in zip(actual, wanted):
-        assert len(got) == len(want) and all(_agree(*values, tolerance) for values in zip(got, want)), f"{got} != {want}"
+        assert all(_agree(*values, tolerance) for values in zip(got, want, strict=True)), f"{got} != {want}"
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 

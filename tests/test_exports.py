@@ -57,7 +57,9 @@ def test_the_quarantine_holds_rejected_files_and_skipped_records(spark, tmp_path
         (3, "surveys", "wrong.csv", header.encode()),
     ]
     exports.audit_exports(frame(spark, "export_files", files), str(tmp_path))
-    quarantined = commits.read_rows(spark, str(tmp_path), "file_id bigint, reason string, record string, payload binary")
+    quarantined = commits.read_rows(
+        spark, str(tmp_path), "file_id bigint, reason string, record string, payload binary"
+    )
     expected = [
         (1, "too_many_fields", 'a,"b,",c,d,e,f', None),
         (2, "unreadable", None, files[1][3]),
@@ -81,7 +83,9 @@ def test_files_that_are_cut_into_pieces_give_the_same_rows(spark, awkward_dir, t
     rng = random.Random(block_bytes)
     # Made-up noise below a sound header, so that many cuts fall inside quotes and inside multi-byte characters.
     noise = ['"', ',"', '"\n', '""', ",", "\n", "\r\n", "é", chr(0x10A), chr(0xFEFF), chr(0x1D10A), "x" * 400]
-    texts = [",".join(GRADE_LAYOUT.values()) + "\n" + "".join(rng.choices(noise, [*[9] * 11, 1], k=900)) for _ in range(9)]
+    texts = [
+        ",".join(GRADE_LAYOUT.values()) + "\n" + "".join(rng.choices(noise, [*[9] * 11, 1], k=900)) for _ in range(9)
+    ]
     payloads = [text.encode(encoding, "replace") for text in texts for encoding in ("utf-8", "utf-16", "latin1")]
     payloads += [b"\xfe\xff" + texts[0].encode("utf-16-be"), texts[1].encode() + b"\xe9", payloads[1] + b"\n"]
     files = _files(awkward_dir, "grades") + list(enumerate(payloads, 10_000))

@@ -53,7 +53,9 @@ def test_name_match_candidates(spark, data_dir):
     for course, pairs in brute_force.grouped(run_sql(data_dir, CATALOG_SPINE_SQL), lambda row: row[0]).items():
         graded = [(row[1], fold(row[1])) for row in pairs if row[3]]
         for name, folded in ((row[1], fold(row[1])) for row in pairs if not row[3]):
-            near = sorted((distance, other) for other, form in graded if (distance := edit_distance(folded, form, 2)) <= 2)
+            near = sorted(
+                (distance, other) for other, form in graded if (distance := edit_distance(folded, form, 2)) <= 2
+            )
             expected += [(course, name, near[0][1], near[0][0], len(near))] if near else []
     assert expected
     assert_same_rows(quality.name_match_candidates(spark, data_dir), expected)
@@ -78,8 +80,12 @@ def test_identity_clusters(spark, data_dir):
 def test_similar_courses_misses_no_pair(spark, threshold):
     rng = random.Random(9)
     pool = [f"name {number}" for number in range(14)]
-    staff = {f"course {number:03}": set(rng.choices(pool, range(1, 15), k=rng.randrange(1, 14))) for number in range(150)}
-    pairs = frame(spark, "course string, instructor string", [(course, name) for course in staff for name in staff[course]])
+    staff = {
+        f"course {number:03}": set(rng.choices(pool, range(1, 15), k=rng.randrange(1, 14))) for number in range(150)
+    }
+    pairs = frame(
+        spark, "course string, instructor string", [(course, name) for course in staff for name in staff[course]]
+    )
     expected = [
         (a, b, len(staff[a] & staff[b]), similarity)
         for a, b in combinations([course for course in staff if len(staff[course]) >= 3], 2)

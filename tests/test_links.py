@@ -26,7 +26,9 @@ def test_parse(spark, data_dir):
 
 def test_parse_copes_with_any_mix_of_escapes(spark):
     rng = random.Random(3)
-    pieces = [*"%+&=#?Aaé 4", "prof", "%41", "%80", "%9f", "%A0", "%BF", "%C0", "%C3", "%E0", "%ed", "%F0", "%F4", "%FF"]
+    pieces = [
+        *"%+&=#?Aaé 4", "prof", "%41", "%80", "%9f", "%A0", "%BF", "%C0", "%C3", "%E0", "%ed", "%F0", "%F4", "%FF"
+    ]
     urls = {f"/?{rng.choice(['course', 'dept'])}=" + "".join(rng.choices(pieces, k=6)) for _ in range(20_000)}
     parsed = parse_links(frame(spark, "url string", [(url,) for url in urls]))
     assert_same_rows(parsed, [(url, *brute_force.parse_link(url)) for url in urls])

@@ -111,7 +111,9 @@ def _assert_settled_clusters(rows: list[tuple], count: int) -> None:
 def test_profile_clusters_are_settled(spark, data_dir):
     rows = rows_of(models.grade_profile_clusters(spark, data_dir))
     shares = ", ".join(f"sum({letter}_count) / sum(graded)" for letter in "abcdf")
-    expected = run_sql(data_dir, f"SELECT course, {shares} FROM ({PAIR_GPA_SQL}) GROUP BY course HAVING sum(graded) > 0")
+    expected = run_sql(
+        data_dir, f"SELECT course, {shares} FROM ({PAIR_GPA_SQL}) GROUP BY course HAVING sum(graded) > 0"
+    )
     assert_same_rows([row[:6] for row in rows], expected)
     _assert_settled_clusters(rows, 5)
 
@@ -188,7 +190,9 @@ def test_linkage_recovers_planted_people(spark):
     linked = link_instructors(spine, frame(spark, "instructor string", [(name,) for name in [*roster, "Only Listed"]]))
     found = {(row.instructor, row.dept): (row.person_name, row.home_dept) for row in linked.collect()}
     assert found.pop(("Only Listed", None)) == ("Only Listed", None) and found.keys() == truth.keys()
-    people, learned = ({frozenset(group) for group in brute_force.grouped(by, by.get).values()} for by in (truth, found))
+    people, learned = (
+        {frozenset(group) for group in brute_force.grouped(by, by.get).values()} for by in (truth, found)
+    )
     assert people == learned
 
 

@@ -15,14 +15,18 @@ from tests.support import frame, rows_of
 
 def test_only_finite_ascii_decimals_are_numbers(spark):
     numbers = {"12": 12, " 12\t\n": 12, ".5": 0.5, "5.": 5, "-1.2E+1": -12, "+007": 7, "1e-999": 0, "1e300": 1e300}
-    others = ["", ".", "-", "1,234", "1d", "1f", "0x1p3", "nan", "inf", "Infinity", "1e999", "1e", "1_0", "١٢", "\x001", None]
+    others = [
+        "", ".", "-", "1,234", "1d", "1f", "0x1p3", "nan", "inf", "Infinity", "1e999", "1e", "1_0", "١٢", "\x001", None
+    ]
     texts = frame(spark, "text string", [(text,) for text in [*numbers, *others]])
     assert dict(rows_of(texts.select("text", parse_number(F.col("text"))))) == {**numbers, **dict.fromkeys(others)}
 
 
 def test_display_rounds_the_exact_binary_value_half_to_even(spark):
     values = [number / 1000 for number in range(-100, 5000)] + [1234567.125, 1e15 + 0.5]
-    shown = frame(spark, "x double", [(value,) for value in values]).select(format_metric("x", 2), format_metric("x", 1, "%"))
+    shown = frame(spark, "x double", [(value,) for value in values]).select(
+        format_metric("x", 2), format_metric("x", 1, "%")
+    )
     assert rows_of(shown) == [(f"{value:.2f}", f"{value:.1f}%") for value in values]
 
 
@@ -49,7 +53,9 @@ def test_mean_scores_are_the_nearest_double_in_any_partitioning(spark):
 def test_the_mean_stays_exact_for_trillions_of_rows(spark):
     rng = random.Random(4)
     counts = [rng.randrange(10**8, 10**13) for _ in range(300)]
-    sums = [(float(rng.randrange(50 * count, 100 * count)), rng.randrange(-count, count) * 1000, count) for count in counts]
+    sums = [
+        (float(rng.randrange(50 * count, 100 * count)), rng.randrange(-count, count) * 1000, count) for count in counts
+    ]
     means = frame(spark, "a double, b bigint, n bigint", sums).select(exact_mean(*map(F.col, "abn")))
     assert rows_of(means) == [(float((int(units) + Fraction(rest, 10**6)) / count),) for units, rest, count in sums]
 

@@ -118,7 +118,9 @@ def test_written_pages_link_only_to_each_other(catalog, tmp_path):
     for entry in manifest:
         elements = Page((root / entry.path).read_text(encoding="utf-8"), ()).elements
         assert [element.own_texts for element in elements if element.tag == "title"] == [[entry.title]]
-        assert all((root / entry.kind / element.attributes["href"]).exists() for element in elements if element.tag == "a")
+        assert all(
+            (root / entry.kind / element.attributes["href"]).exists() for element in elements if element.tag == "a"
+        )
 
 
 def test_a_long_leaderboard_continues_in_order_on_further_pages(catalog, awkward_dir):
@@ -129,12 +131,16 @@ def test_a_long_leaderboard_continues_in_order_on_further_pages(catalog, awkward
         anchors = [element for element in page.elements if element.tag == "a"]
         names += [page.text[a.start : a.end] for a in anchors if a.attributes["href"].startswith("../prof/")]
         following += [a.attributes["href"] for a in anchors if a.attributes.get("rel") == "next"]
-    expected = run_sql(awkward_dir, f"SELECT instructor FROM ({COURSE_REPORT_SQL}) WHERE course = 'MAT 1001' ORDER BY place")
+    expected = run_sql(
+        awkward_dir, f"SELECT instructor FROM ({COURSE_REPORT_SQL}) WHERE course = 'MAT 1001' ORDER BY place"
+    )
     assert names == [name for (name,) in expected]
     assert len(rendered) > 3 and following == [f"../{row.path}" for row in rendered[1:]]
 
 
-def test_a_refresh_that_is_stopped_at_each_stage_ends_like_an_undisturbed_one(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_refresh_that_is_stopped_at_each_stage_ends_like_an_undisturbed_one(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     downloads = [file for file in table_rows(awkward_dir, "landing_files") if len(file[1]) < 60]
     (tmp_path / "inbox").mkdir()
     for file_id, instructor, file_name, _, payload in downloads:
@@ -154,10 +160,14 @@ def test_a_refresh_that_is_stopped_at_each_stage_ends_like_an_undisturbed_one(sp
     result = run()
 
     fetched = brute_force.fetched_rows(table_rows(awkward_dir, "fetch_responses"))
-    everything = brute_force.appended(table_rows(awkward_dir, "grade_rows"), fetched, brute_force.landed_rows(downloads))
+    everything = brute_force.appended(
+        table_rows(awkward_dir, "grade_rows"), fetched, brute_force.landed_rows(downloads)
+    )
     before = {row[:4]: row for row in run_sql(awkward_dir, CATALOG_ENTRIES_SQL)}
     after = run_sql(awkward_dir, CATALOG_ENTRIES_SQL, grade_rows=everything)
-    expected = [(*row, "new" if row[:4] not in before else "same" if before[row[:4]] == row else "changed") for row in after]
+    expected = [
+        (*row, "new" if row[:4] not in before else "same" if before[row[:4]] == row else "changed") for row in after
+    ]
     assert_same_rows(result, expected)
     assert_same_rows(master.read_master(spark, f"{tmp_path}/site/master").select(tables[0].columns), everything)
     sitemap = sitemap_xml.read_sitemap(spark, commits.current_release(spark, f"{tmp_path}/site/sitemap"))

@@ -30,7 +30,9 @@ def _merged(data_dir):
     stored, fetched = table_rows(data_dir, "grade_rows"), _fetched(data_dir)
     everything = brute_force.appended(stored, fetched)
     suppliers = {row[0]: origin[0] for row, origin in zip(everything[len(stored) :], fetched)}
-    return [(*row[:4], row[5], suppliers.get(row[4])) for row in run_sql(data_dir, CLEAN_GRADES_SQL, grade_rows=everything)]
+    return [
+        (*row[:4], row[5], suppliers.get(row[4])) for row in run_sql(data_dir, CLEAN_GRADES_SQL, grade_rows=everything)
+    ]
 
 
 def _upserted(data_dir):
@@ -108,7 +110,9 @@ def test_a_resumed_ingest_neither_loses_nor_repeats_a_row(spark, awkward_dir, tm
     for batch in (arrivals[:first_part], arrivals[first_part:]):
         assert batch == sorted(batch, key=lambda row: row[1:])
     kept = Counter(response.outcome for response in _classified(awkward_dir) if not response.discarded)
-    assert [counts["successes"], counts["skips"], counts["failures"]] == [kept["success"], kept["skipped"], kept["failed"]]
+    assert [counts["successes"], counts["skips"], counts["failures"]] == [
+        kept["success"], kept["skipped"], kept["failed"]
+    ]
 
 
 def test_merge(spark, data_dir):
