@@ -32,16 +32,18 @@ def given_name_first(name: Column | str) -> Column:
     return F.when(F.instr(name, ",") > 0, F.concat_ws(" ", strip(given), strip(family))).otherwise(strip(name))
 
 
-def fold_name(name: Column | str) -> Column:
+def fold_name(name: Column | str, keep_accents: bool = False) -> Column:
     """A name without its accents, case, extra white space and final 'Jr', 'II' or 'III'."""
 
+    def letters(text: str) -> str:
+        if keep_accents:
+            return unicodedata.normalize("NFC", text)
+        return "".join(char for char in unicodedata.normalize("NFD", text) if unicodedata.category(char) != "Mn")
+
     # Spark has no Unicode normalisation of its own.
     @F.pandas_udf("string")
-    def plain_letters(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFD").map(
-            lambda text: "".join(char for char in text if unicodedata.category(char) != "Mn").lower(),
-            na_action="ignore",
-        )
+    def normalized(names: pd.Series) -> pd.Series:
+        return names.map(lambda text: (text if text.isascii() else letters(text)).lower(), na_action="ignore")
 
-    spaced = F.trim(F.regexp_replace(plain_letters(name), r"\p{IsWhite_Space}+", " "))
+    spaced = F.trim(F.regexp_replace(normalized(name), r"\p{IsWhite_Space}+", " "))
     return F.regexp_replace(spaced, _GENERATION_SUFFIX, "")

@@ -8,7 +8,7 @@ labels are needed. Namesakes are then separated where a name's teaching history
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.functions.names import fold_name, given_name_first
@@ -36,26 +36,8 @@ def link_instructors(
     ``match_probability`` is how sure the merge of a misspelt name is, and ``namesake_probability`` how likely it
     is that this department's teaching belongs to somebody else of the same name.
     """
-    mentions = _mentions(spine, roster, rules)
-    forms = materialize(
-        mentions.groupBy("name").agg(
-            F.bool_or("on_roster").alias("on_roster"),
-            F.count_if("in_grades").alias("graded"),
-            F.lit(0).alias("everyone"),
-        )
-    )
-    matches = materialize(_best_matches(forms, mentions, min_probability))
-    roots = component_roots(matches.select("name", "match")).withColumnRenamed("node", "name")
-    linked = materialize(
-        lookup(lookup(mentions, roots, ["name"]), matches.drop("match"), ["name"]).withColumn(
-            "root", F.coalesce("root", "name")
-        )
-    )
-    spellings = linked.groupBy("root", "name", "instructor").agg(
-        F.bool_or("on_roster").alias("on_roster"),
-        F.count_if("in_grades").alias("graded"),
-        F.count("dept").alias("taught"),
-    )
+    linked = _merge_variants(_mentions(spine, roster, rules), min_probability)
+    spellings = linked.groupBy("root", "name", "instructor").agg(*_attestation(), F.count("dept").alias("taught"))
     persons = materialize(
         spellings.groupBy("root")
         .agg(F.expr("min(struct(NOT on_roster, -graded, -taught, instructor, name)) AS best"))
@@ -81,11 +63,34 @@ def link_instructors(
 
 
 def _mentions(spine: DataFrame, roster: DataFrame, rules: Rules) -> DataFrame:
-    """Every pair and every roster name, with the folded ``name``. Equal folded names count as one from here on."""
+    """Every pair and every roster entry, with the folded ``name`` under which it is compared from here on.
+
+    Accents are kept only where the roster itself tells two entries apart by them.
+    """
     listed = roster.selectExpr("instructor", "true AS on_roster").distinct()
     mentions = spine.drop("first_seq").unionByName(listed, allowMissingColumns=True).fillna(False)
-    named = mentions.where(~F.col("instructor").eqNullSafe(rules.unnamed_instructor))
-    return materialize(named.withColumn("name", fold_name(given_name_first("instructor"))))
+    spelling = given_name_first("instructor")
+    folded = materialize(
+        mentions.where(~F.col("instructor").eqNullSafe(rules.unnamed_instructor)).withColumns(
+            {"name": fold_name(spelling), "accented": fold_name(spelling, keep_accents=True)}
+        )
+    )
+    twins = folded.where("on_roster").groupBy("name").agg(F.expr("min(accented) < max(accented) AS twins"))
+    marked = lookup(folded, twins.where("twins"), ["name"])
+    return materialize(marked.withColumn("name", F.expr("if(twins, accented, name)")).drop("twins", "accented"))
+
+
+def _merge_variants(mentions: DataFrame, min_probability: float) -> DataFrame:
+    """Adds the ``root`` name that all variants of a name share, and the ``match_probability`` of each merge."""
+    forms = materialize(mentions.groupBy("name").agg(*_attestation(), F.lit(0).alias("everyone")))
+    matches = materialize(_best_matches(forms, mentions, min_probability))
+    roots = component_roots(matches.select("name", "match")).withColumnRenamed("node", "name")
+    linked = lookup(lookup(mentions, roots, ["name"]), matches.drop("match"), ["name"])
+    return materialize(linked.withColumn("root", F.coalesce("root", "name")))
+
+
+def _attestation() -> list[Column]:
+    return [F.bool_or("on_roster").alias("on_roster"), F.count_if("in_grades").alias("graded")]
 
 
 def _best_matches(forms: DataFrame, mentions: DataFrame, min_probability: float) -> DataFrame:

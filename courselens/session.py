@@ -13,8 +13,12 @@ _COMMON_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # The jobs run many small plans; these cut the fixed cost of building, compiling and describing each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # Stream state outgrows the heap on a cluster, so it is kept on the executors' disks there.
@@ -32,11 +36,12 @@ def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with one shuffle partition and one file-listing task per core."""
+    """A session on this machine, with small memory pages, and one shuffle partition and listing task per core."""
     return _session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             "spark.ui.showConsoleProgress": "false",

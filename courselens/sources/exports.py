@@ -1,7 +1,4 @@
-"""CSV exports of unknown encoding, separator and column order.
-
-Each file is parsed where it is scanned, so loading shuffles nothing.
-"""
+"""CSV exports of unknown encoding, separator and column order."""
 
 from __future__ import annotations
 
@@ -14,17 +11,21 @@ from courselens.sources.csv_documents import Layout, explode_rows, with_header
 from courselens.sources.files import list_files, read_payloads, scan_files
 from courselens.sources.large_exports import split_exports
 
+_SMALL_FILE_BYTES = 256 * 2**10
+
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The decoded exports of a folder, or a single one. Files over ``MAX_FILE_BYTES`` come in pieces."""
     limit = MAX_FILE_BYTES.of(spark)
     scan = scan_files(spark, path)
     listing = list_files(scan)
-    whole = decode_exports(read_payloads(scan.where(f"length <= {limit}"), listing))
-    large = listing.where(f"length > {limit}")
-    if large.isEmpty():
+    mean_length, max_length = listing.agg(F.avg("length"), F.max("length")).first()
+    payloads = read_payloads(scan.where(f"length <= {limit}"), listing)
+    # Spark gives a task only a few dozen files however small they are, which would leave as many tiny outputs.
+    whole = decode_exports(payloads.hint("rebalance") if (mean_length or 0) < _SMALL_FILE_BYTES else payloads)
+    if (max_length or 0) <= limit:
         return whole
-    pieces = split_exports(large, limit)
+    pieces = split_exports(listing.where(f"length > {limit}"), limit)
     return whole.select(pieces.columns).union(pieces)
 
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +17,7 @@ from courselens.sources.task_files import write_named
 
 log = logging.getLogger(__name__)
 
-_RECEIPT_NUMBER = re.compile(r"(-?[0-9]{1,19})_")
+_RECEIPT_NUMBER = r"^(-?\d+)_"
 
 
 def scan_files(spark: SparkSession, path: str) -> DataFrame:
@@ -33,12 +31,14 @@ def list_files(scan: DataFrame) -> DataFrame:
     If every name starts with a receipt number of its own, as in ``17_export.csv``, that is the id. Otherwise the
     files are numbered from 1 by name. The list is stored, so that Spark broadcasts it if its size allows.
     """
-    names = sorted(unquote(uri.rpartition("/")[2]) for uri in storage.scanned_files(scan))
-    numbers = [int(match[1]) for match in map(_RECEIPT_NUMBER.match, names) if match]
-    file_ids = numbers if len(set(numbers)) == len(names) else range(1, len(names) + 1)
-    numbered = pa.table({"file_id": pa.array(file_ids, pa.int64()), "file_name": pa.array(names, pa.string())})
+    uris = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(storage.scanned_files(scan), pa.string())}))
+    names = uris.selectExpr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name")
     sizes = scan.selectExpr("substring_index(path, '/', -1) AS file_name", "path", "length")
-    return scratch_table(scan.sparkSession.createDataFrame(numbered).join(sizes, "file_name", "left"), "listing")
+    receipt_number = F.regexp_extract("file_name", _RECEIPT_NUMBER, 1).try_cast("long")
+    listing = scratch_table(names.join(sizes, "file_name", "left").withColumn("file_id", receipt_number), "listing")
+    if listing.selectExpr("count(DISTINCT file_id) = count(*)").first()[0]:
+        return listing
+    return scratch_table(number_rows(listing, ["file_name"], "file_id"), "listing")
 
 
 def read_payloads(scan: DataFrame, listing: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ def write_lines(rows: DataFrame, line: Column | str, order: Sequence[str], path:
 def write_files(files: DataFrame, folder: str) -> int:
     """Writes each row's ``content`` to its relative ``path`` below the folder and returns the number of files.
 
-    Spark's own writers cannot name files. A repeated task writes the same bytes to the same names, so losing
-    an executor does no harm.
+    Spark's own writers cannot name files. Each file appears whole or not at all, and a repeated task writes the same
+    bytes to the same names, so losing an executor does no harm.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

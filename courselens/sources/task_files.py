@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import sys
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,16 +17,23 @@ from pyspark import cloudpickle
 _UTF16_UNITS = {b"\xff\xfe": "<u2", b"\xfe\xff": ">u2"}
 _LINE_BREAKS = (ord("\n"), ord("\r"))
 _SEARCH_BYTES = 1 << 16
+# The stores on which a file only becomes visible once it is complete.
+_ATOMIC_UPLOADS = ("s3", "gcs")
 
 
 def write_named(folder: str, paths: Sequence[str], contents: Sequence[bytes]) -> None:
-    """Writes each content to its path below the folder."""
+    """Writes each content to its path below the folder. An attempt that is killed leaves no file half written."""
     file_system, root = _locate(folder)
     for parent in set(map(posixpath.dirname, paths)):
         file_system.create_dir(posixpath.join(root, parent))
+    draft_name = f".draft-{uuid.uuid4().hex}"
     for path, content in zip(paths, contents):
-        with file_system.open_output_stream(f"{root}/{path}", compression=None) as stream:
+        target = posixpath.join(root, path)
+        draft = target if file_system.type_name in _ATOMIC_UPLOADS else f"{posixpath.dirname(target)}/{draft_name}"
+        with file_system.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
+        if draft != target:
+            file_system.move(draft, target)
 
 
 def read_whole_lines(uri: str, start: int, end: int) -> tuple[int, int, bytes]:

@@ -15,6 +15,7 @@ from courselens.queries import catalog, insights, models
 from courselens.queries.inputs import DEPT_SQL
 from courselens.queries.metrics import GRADE_DISTRIBUTIONS_SQL, PAIR_GPA_SQL, SCORED_SURVEY_ROWS_SQL
 from tests import brute_force
+from tests.awkward_tables import ACUTE
 from tests.support import assert_same_rows, frame, rows_of, run_sql, table_rows, write_tables
 
 
@@ -182,6 +183,9 @@ def test_linkage_recovers_planted_people(spark):
         elif number % 50 == 1:
             roster.add(name + "z")
             teach(f"lookalike of {name}", name + "z", (home + 11) % 40, courses)
+        elif number % 50 == 7:
+            roster.add(name + ACUTE)
+            teach(f"accented twin of {name}", name + ACUTE, (home + 17) % 40, courses[:1])
         elif number % 50 == 3:
             teach(f"namesake of {name}", name, (home + 13) % 40, courses[:5])
 
