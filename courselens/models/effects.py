@@ -7,13 +7,20 @@ preconditioned conjugate gradients in which every vector is a table and only inn
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from courselens.operators.joins import lookup
 from courselens.sources.scratch import scratch_table
 
 _MAX_STEPS = 1_000
+_MEASURES = (
+    "max(abs(residual)) AS worst",
+    "sum(residual * residual / scale) AS norm",
+    "sum(direction * image) AS curvature",
+    "sum(residual * image / scale) AS overlap",
+    "sum(image * image / scale) AS image_norm",
+)
 
 
 def leniency_and_ease(pairs: DataFrame, penalty: float = 2.0, tolerance: float = 1e-9) -> DataFrame:
@@ -40,46 +47,49 @@ def leniency_and_ease(pairs: DataFrame, penalty: float = 2.0, tolerance: float =
 
 
 def _solve_course_effects(observed: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """One stored table and one aggregation per step; the next residual's norm is predicted from inner products."""
-    scale = f"(pair_count + {penalty}D)"
-    state = _unexplained(observed, penalty).groupBy("course").agg(F.count("*").alias("pair_count"), F.sum("image"))
-    state = scratch_table(
-        state.toDF("course", "pair_count", "residual").selectExpr(
-            "*", "0D AS effect", f"residual / {scale} AS direction"
-        ),
-        "effects",
+    """Each step stores one table of the courses and takes all its inner products in one aggregation."""
+    state = (
+        _unexplained(observed, penalty)
+        .groupBy("course")
+        .agg(F.count("*").alias("pair_count"), F.sum("image").alias("residual"), F.lit(0.0).alias("effect"))
+        .withColumn("scale", F.col("pair_count") + float(penalty))
+        .withColumn("direction", F.expr("residual / scale"))
     )
-    carried = [column for column in state.columns if column != "course"]
+    state = scratch_table(state, "effects")
+    if state.isEmpty():
+        return state
     for _ in range(_MAX_STEPS):
-        along = lookup(observed.drop("value"), state.selectExpr("course", "direction AS value"), ["course"])
-        penalised = state.withColumn("image", F.expr(f"{penalty}D * direction"))
-        merged = penalised.unionByName(_unexplained(along, penalty), allowMissingColumns=True)
-        state = scratch_table(
-            merged.groupBy("course").agg(*[F.expr(f"sum({column}) AS {column}") for column in (*carried, "image")]),
-            "effects",
-        )
-        worst, norm, curvature, cross, image_norm = state.selectExpr(
-            "max(abs(residual))",
-            f"sum(residual * residual / {scale})",
-            "sum(direction * image)",
-            f"sum(residual * image / {scale})",
-            f"sum(image * image / {scale})",
-        ).first()
+        state = scratch_table(_with_image(state, observed, penalty), "effects")
+        measured = state.selectExpr(*_MEASURES).first()
         # The equations are diagonally dominant by the penalty, which turns the residual into a bound on the error.
-        if not worst or worst <= penalty * tolerance:
+        if measured["worst"] <= penalty * tolerance:
             return state
-        step = norm / curvature
-        turn = max(norm - 2 * step * cross + step * step * image_norm, 0.0) / norm
-        state = state.selectExpr(
-            "course",
-            "pair_count",
-            f"residual - ({step!r}D) * image AS residual",
-            f"effect + ({step!r}D) * direction AS effect",
-            f"(residual - ({step!r}D) * image) / {scale} + {turn!r}D * direction AS direction",
-        )
+        state = _advance(state, measured)
     raise ArithmeticError(f"the effects did not converge within {_MAX_STEPS} steps")
 
 
+def _with_image(state: DataFrame, observed: DataFrame, penalty: float) -> DataFrame:
+    """Adds ``image``: the matrix of the courses' equations times the ``direction``."""
+    along = lookup(observed.drop("value"), state.selectExpr("course", "direction AS value"), ["course"])
+    penalised = state.withColumn("image", F.col("direction") * penalty)
+    parts = penalised.unionByName(_unexplained(along, penalty), allowMissingColumns=True)
+    return parts.groupBy("course").agg(*[F.sum(column).alias(column) for column in parts.columns if column != "course"])
+
+
+def _advance(state: DataFrame, measured: Row) -> DataFrame:
+    """Moves along the direction and turns it. The next residual's norm is predicted, which saves a second pass."""
+    norm = measured["norm"]
+    step = norm / measured["curvature"]
+    turn = max(norm - 2 * step * measured["overlap"] + step * step * measured["image_norm"], 0.0) / norm
+    direction, residual = F.col("direction"), F.col("residual") - step * F.col("image")
+    moved = {
+        "effect": F.col("effect") + step * direction,
+        "residual": residual,
+        "direction": residual / F.col("scale") + turn * direction,
+    }
+    return state.withColumns(moved).drop("image")
+
+
 def _unexplained(observed: DataFrame, penalty: float) -> DataFrame:
     """What remains of each observation's ``value``, as ``image``, once its instructor's shrunken mean is taken off."""
     means = observed.groupBy("instructor").agg(F.expr(f"sum(value) / (count(*) + {penalty}D) AS explained"))

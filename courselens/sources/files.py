@@ -86,10 +86,11 @@ def write_files(files: DataFrame, folder: str) -> int:
     Spark's own writers cannot name files. Each file appears whole or not at all, and a repeated task writes the same
     bytes to the same names, so losing an executor does no harm.
     """
+    root = storage.qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            write_named(folder, batch["path"].to_pylist(), batch["content"].to_pylist())
+            write_named(root, batch["path"].to_pylist(), batch["content"].to_pylist())
             yield pa.RecordBatch.from_pydict({"written": [batch.num_rows]})
 
     written = files.selectExpr("path", "CAST(content AS binary) AS content").mapInArrow(write, "written long")

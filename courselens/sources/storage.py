@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which for a bare path is that of the cluster's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
@@ -19,7 +25,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
     # Fetching the array as one text, '{<folder>/a,<folder>/b}', saves several JVM calls per name.
     listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return [entry[:-1] for entry in listing.split(f"{file_system.makeQualified(location).toString()}/")[1:]]
+    return [entry[:-1] for entry in listing.split(f"{qualified(spark, folder)}/")[1:]]
 
 
 def scanned_files(scan: DataFrame) -> list[str]:

@@ -14,6 +14,7 @@ from courselens.operators import links
 from courselens.operators.search import search_query
 from courselens.sources import commits
 from courselens.streaming import sinks
+from courselens.streaming.repeats import first_deliveries
 
 PAGE_TRAFFIC_SCHEMA = "day date, kind string, id string, views bigint, visitors bigint"
 FOLLOWUPS_SCHEMA = "search_id bigint, request_id bigint, query string, kind string, link_key string, delay_us bigint"
@@ -37,8 +38,7 @@ def page_traffic(requests: DataFrame, pages: DataFrame, late_days: int | None =
     # The watermark runs on the starts of days, so a day has to stay open for itself and the late days after it.
     watermark_days = None if late_days is None else late_days + 1
     return (
-        _watermarked(marks.where("mark IS NOT NULL"), "day_start", watermark_days)
-        .dropDuplicates()
+        first_deliveries(marks.where("mark IS NOT NULL"), "day_start", watermark_days)
         .groupBy("day_start", "kind", "id")
         .agg(F.expr("count_if(is_view) AS views"), F.expr("count_if(NOT is_view) AS visitors"))
         .selectExpr(
@@ -72,29 +72,18 @@ def search_followups(
     compared only with the searches of its own slot and the one before.
     """
     span = within_seconds * 1_000_000
+    valid_searches = search_log.select("search_id", "visitor_id", "searched_at", search_query("term").alias("query"))
+    page_requests = links.parse_links(requests).select("request_id", "visitor_id", "requested_at", "kind", "link_key")
     searches = (
-        _watermarked(search_log.where("visitor_id IS NOT NULL"), "searched_at", late_days)
-        .dropDuplicates(["search_id", "searched_at"])
-        .withColumn("query", search_query("term"))
-        .where("query IS NOT NULL")
+        first_deliveries(valid_searches.dropna(subset=["visitor_id", "query"]), "searched_at", late_days)
         .withColumn("slot", F.expr(f"unix_micros(searched_at) div {span}"))
-        .selectExpr("search_id", "visitor_id", "searched_at", "query", "explode(array(slot, slot + 1)) AS slot")
+        .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
     )
-    known_requests = _watermarked(requests.where("visitor_id IS NOT NULL"), "requested_at", late_days)
-    asked = (
-        links.parse_links(known_requests.dropDuplicates(["request_id", "requested_at"]))
-        .where("kind != 'home'")
-        .selectExpr(
-            "request_id",
-            "visitor_id",
-            "requested_at",
-            "kind",
-            "link_key",
-            f"unix_micros(requested_at) div {span} AS slot",
-        )
+    asked = first_deliveries(
+        page_requests.where("visitor_id IS NOT NULL AND kind != 'home'"), "requested_at", late_days
     )
     return (
-        searches.join(asked, ["visitor_id", "slot"])
+        searches.join(asked.withColumn("slot", F.expr(f"unix_micros(requested_at) div {span}")), ["visitor_id", "slot"])
         .where(f"requested_at >= searched_at AND requested_at <= searched_at + INTERVAL {within_seconds} SECONDS")
         .selectExpr(
             "search_id",
@@ -118,7 +107,3 @@ def start_search_followups(
 def read_search_followups(spark: SparkSession, job_folder: str) -> DataFrame:
     """The table that :func:`start_search_followups` appends to."""
     return spark.read.schema(FOLLOWUPS_SCHEMA).parquet(sinks.result_folder(job_folder))
-
-
-def _watermarked(stream: DataFrame, event_time: str, days: int | None) -> DataFrame:
-    return stream if days is None else stream.withWatermark(event_time, f"{days} days")
