@@ -47,7 +47,8 @@ class Page(HTMLParser):
         self._node: list[str] = []
         self._texts: list[str] = []
         self._length = 0
-        self.feed(html)
+        # The parser raises on a numeric entity of thousands of digits; eight are already beyond Unicode.
+        self.feed(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
         # A tag or comment that the page's end cuts off is dropped, as in browsers, and not read as text.
         if not re.match("<[A-Za-z/!?]", self.rawdata):
             self.close()

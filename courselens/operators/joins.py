@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courselens.settings import MAX_BROADCAST_BYTES
 
+# As many as a long has bits.
 _SALTS = 64
 
 
@@ -45,10 +46,9 @@ def join_back(
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
     groups = salted.groupBy(*by).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _salt)) AS _drawn")).where(having)
-    copies = groups.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))")).where(
-        "getbit(_drawn, _salt) = 1"
-    )
-    return lookup(salted, copies.drop("_drawn"), [*by, "_salt"], how).drop("_salt")
+    every_salt = F.expr(f"explode(sequence(0, {_SALTS - 1}))")
+    copies = groups.withColumn("_salt", every_salt).where("getbit(_drawn, _salt) = 1").drop("_drawn")
+    return lookup(salted, copies, [*by, "_salt"], how).drop("_salt")
 
 
 def _salted(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:

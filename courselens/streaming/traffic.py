@@ -73,15 +73,13 @@ def search_followups(
     """
     span = within_seconds * 1_000_000
     valid_searches = search_log.select("search_id", "visitor_id", "searched_at", search_query("term").alias("query"))
-    page_requests = links.parse_links(requests).select("request_id", "visitor_id", "requested_at", "kind", "link_key")
     searches = (
         first_deliveries(valid_searches.dropna(subset=["visitor_id", "query"]), "searched_at", late_days)
         .withColumn("slot", F.expr(f"unix_micros(searched_at) div {span}"))
         .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
     )
-    asked = first_deliveries(
-        page_requests.where("visitor_id IS NOT NULL AND kind != 'home'"), "requested_at", late_days
-    )
+    page_requests = links.parse_links(requests).where("visitor_id IS NOT NULL AND kind != 'home'")
+    asked = first_deliveries(page_requests.drop("url", "dept", "course"), "requested_at", late_days)
     return (
         searches.join(asked.withColumn("slot", F.expr(f"unix_micros(requested_at) div {span}")), ["visitor_id", "slot"])
         .where(f"requested_at >= searched_at AND requested_at <= searched_at + INTERVAL {within_seconds} SECONDS")

@@ -136,6 +136,18 @@ def test_a_lateness_limit_gives_up_only_on_older_requests(spark, tmp_path):
     assert {row[0].day: row[3] for row in rows_of(traffic.read_page_traffic(spark, job))} == {1: 1, 9: 2, 10: 2}
 
 
+def test_a_lateness_limit_lets_go_of_the_join_state(spark, tmp_path):
+    for day in range(1, 7):
+        moment = datetime(2026, 8, 4 * day, tzinfo=timezone.utc)
+        deliver(tmp_path, "search_log", [(day, 1, moment, "mat")] * 3)
+        deliver(tmp_path, "link_requests", [(day, 1, moment, "/?dept=MAT")] * 3)
+    logs = [stream_table(spark, str(tmp_path), name, files_per_batch=3) for name in ("search_log", "link_requests")]
+    query = traffic.start_search_followups(*logs, str(tmp_path / "job"), late_days=1)
+    query.awaitTermination()
+    assert traffic.read_search_followups(spark, str(tmp_path / "job")).count() == 6
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 1, 3]
+
+
 def test_landing_folder_takes_each_finished_file_once(spark, data_dir, tmp_path):
     inbox, master_folder, job = tmp_path / "inbox", str(tmp_path / "master"), str(tmp_path / "job")
     inbox.mkdir()
