@@ -36,12 +36,13 @@ def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with small memory pages, and one shuffle partition and listing task per core."""
+    """A session on this machine, where files open cheaply and one task per core is enough for any step."""
     return _session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.buffer.pageSize": "1m",
+            "spark.sql.files.openCostInBytes": "512k",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             "spark.ui.showConsoleProgress": "false",

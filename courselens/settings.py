@@ -23,6 +23,14 @@ class Rules:
     tier_percentiles: tuple[int, int] = (30, 60)
     unnamed_instructor: str | None = "nan"
 
+    def __post_init__(self) -> None:
+        for name in ("grade_points", "answer_weights"):
+            if len(getattr(self, name)) != 5 or not any(getattr(self, name)):
+                raise ValueError(f"{name} takes five numbers, not all of them zero")
+        lower, upper = self.tier_percentiles
+        if not (isinstance(lower, int) and isinstance(upper, int) and 0 <= lower < upper <= 100):
+            raise ValueError("tier_percentiles takes two ascending whole percentages, such as (30, 60)")
+
 
 @dataclass(frozen=True)
 class Site:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courselens.functions import csv_text, encodings
 from courselens.settings import MAX_FILE_BYTES
 from courselens.sources.csv_documents import Layout, explode_rows, with_header
-from courselens.sources.files import list_files, read_payloads, scan_files
+from courselens.sources.files import read_files
 from courselens.sources.large_exports import split_exports
 
 _SMALL_FILE_BYTES = 256 * 2**10
@@ -17,10 +17,8 @@ _SMALL_FILE_BYTES = 256 * 2**10
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The decoded exports of a folder, or a single one. Files over ``MAX_FILE_BYTES`` come in pieces."""
     limit = MAX_FILE_BYTES.of(spark)
-    scan = scan_files(spark, path)
-    listing = list_files(scan)
+    payloads, listing = read_files(spark, path, limit)
     mean_length, max_length = listing.agg(F.avg("length"), F.max("length")).first()
-    payloads = read_payloads(scan.where(f"length <= {limit}"), listing)
     # Spark gives a task only a few dozen files however small they are, which would leave as many tiny outputs.
     whole = decode_exports(payloads.hint("rebalance") if (mean_length or 0) < _SMALL_FILE_BYTES else payloads)
     if (max_length or 0) <= limit:

@@ -4,55 +4,61 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courselens.functions.text import replace_all
 from courselens.operators.windows import number_rows
 from courselens.sources import storage
-from courselens.sources.scratch import scratch_table
+from courselens.sources.scratch import materialize, scratch_table
 from courselens.sources.tables import SCHEMAS, empty_table, is_table
 from courselens.sources.task_files import write_named
 
 log = logging.getLogger(__name__)
 
-_RECEIPT_NUMBER = r"^(-?\d+)_"
+_RECEIPT_NUMBER = r"/(-?\d+)_[^/]*\z"
 
 
-def scan_files(spark: SparkSession, path: str) -> DataFrame:
-    """A scan of the whole files of a folder, or of a single file."""
-    return spark.read.format("binaryFile").load(path)
+class Files(NamedTuple):
+    """Files with their ``file_id`` and ``file_name``.
+
+    Attributes:
+        payloads: the ``payload`` of each file that is within the size asked for.
+        listing: the ``path`` and ``length`` of every file.
+    """
+
+    payloads: DataFrame
+    listing: DataFrame
 
 
-def list_files(scan: DataFrame) -> DataFrame:
-    """The ``file_id``, ``file_name``, ``path`` and ``length`` of a scan's files; the last two are null if it is empty.
+def read_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> Files:
+    """The files of a folder or a pattern, or a single file.
 
     If every name starts with a receipt number of its own, as in ``17_export.csv``, that is the id. Otherwise the
-    files are numbered from 1 by name. The list is stored, so that Spark broadcasts it if its size allows.
+    files are numbered from 1 by path, which costs a join with their listing.
     """
-    uris = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(storage.scanned_files(scan), pa.string())}))
-    names = uris.selectExpr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name")
-    sizes = scan.selectExpr("substring_index(path, '/', -1) AS file_name", "path", "length")
-    receipt_number = F.regexp_extract("file_name", _RECEIPT_NUMBER, 1).try_cast("long")
-    listing = scratch_table(names.join(sizes, "file_name", "left").withColumn("file_id", receipt_number), "listing")
+    scan = spark.read.format("binaryFile").load(path).select("path", "length", F.col("content").alias("payload"))
+    wanted = scan.where(f"length <= {max_bytes}") if max_bytes else scan
+    receipt_number = F.regexp_extract("path", _RECEIPT_NUMBER, 1).try_cast("long")
+    listing = materialize(_listing(scan).withColumn("file_id", receipt_number))
     if listing.selectExpr("count(DISTINCT file_id) = count(*)").first()[0]:
-        return listing
-    return scratch_table(number_rows(listing, ["file_name"], "file_id"), "listing")
-
-
-def read_payloads(scan: DataFrame, listing: DataFrame) -> DataFrame:
-    """``file_id``, ``file_name`` and ``payload`` of the scanned files and of the empty ones, which scans skip."""
-    filled = scan.join(listing, "path").selectExpr("file_id", "file_name", "content AS payload")
-    return filled.union(listing.where("path IS NULL").selectExpr("file_id", "file_name", "X''"))
+        filled = wanted.withColumn("file_id", receipt_number)
+    else:
+        listing = scratch_table(number_rows(listing, ["path"], "file_id"), "listing")
+        filled = wanted.join(listing.drop("length"), "path")
+    payloads = filled.unionByName(listing.where("length = 0").withColumn("payload", F.lit(b"")))
+    file_name = F.substring_index("path", "/", -1).alias("file_name")
+    return Files(payloads.select("file_id", file_name, "payload"), listing.select("*", file_name))
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Saved pages as ``page_id`` and ``html``, from whole UTF-8 files or from a Parquet table of them."""
     if is_table(path):
         return spark.read.schema(SCHEMAS["filter_pages"]).parquet(path)
-    scan = scan_files(spark, path)
-    files = read_payloads(scan, list_files(scan))
+    files = read_files(spark, path).payloads
     return files.selectExpr("file_id AS page_id", "make_valid_utf8(CAST(payload AS string)) AS html")
 
 
@@ -95,3 +101,10 @@ def write_files(files: DataFrame, folder: str) -> int:
 
     written = files.selectExpr("path", "CAST(content AS binary) AS content").mapInArrow(write, "written long")
     return written.agg(F.sum("written")).first()[0] or 0
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """A scan yields no row for an empty file, so the paths are taken from the list that Spark made for it."""
+    uris = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(storage.scanned_files(scan), pa.string())}))
+    paths = uris.select(F.url_decode(replace_all("uri", {":///": ":/", "+": "%2B"})).alias("path"))
+    return paths.join(scan.drop("payload"), "path", "full").fillna({"length": 0})

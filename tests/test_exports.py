@@ -106,6 +106,15 @@ def test_all_dialects_give_the_same_rows_under_configurable_headers(spark, tmp_p
     assert_same_rows(loaded, [(file_id, *row) for file_id in range(1, 9) for row in rows])
 
 
+def test_files_of_the_same_name_in_several_folders_go_by_path(spark, tmp_path, caplog):
+    for folder, text in (("b+é", "x,y\n3,4"), ("a 50%", "x,y\n1,2"), ("a empty", "")):
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        (tmp_path / "in" / folder / "7_export.csv").write_text(text)
+    loaded = exports.load_exports(spark, f"{tmp_path}/in/*/*.csv", f"{tmp_path}/out", {"first": "x"})
+    assert_same_rows(loaded, [(1, 1, "1"), (3, 1, "3")])
+    assert caplog.text.count("rejected export") == 1
+
+
 def test_catalog_from_export_folders(spark, data_dir, tmp_path):
     folders, tables = [], {}
     for dataset, table, layout in (("grades", "grade_rows", GRADE_LAYOUT), ("surveys", "survey_rows", SURVEY_LAYOUT)):

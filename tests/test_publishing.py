@@ -93,6 +93,12 @@ def test_other_rules(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("mistake", [{"tier_percentiles": (0.3, 0.6)}, {"grade_points": (4, 3, 2, 1)}])
+def test_mistaken_rules_are_refused(mistake):
+    with pytest.raises(ValueError, match=next(iter(mistake))):
+        Rules(**mistake)
+
+
 def test_sitemap_files_are_bounded_valid_xml(spark, tmp_path):
     locs = [f"https://u.example/?course=A&B<{number}>é\t" for number in range(45)]
     urls = frame(spark, "url_no bigint, loc string", enumerate([*locs, "https://u.example/?course=A\x01"], 1))
