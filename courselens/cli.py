@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courselens import queries, session
 from courselens.operators import reports, rosters, search
-from courselens.plans import gather, publish, refresh
+from courselens.plans import exports, gather, publish, refresh
 from courselens.settings import DEFAULT_SITE, Site
 from courselens.sources import master
 from courselens.sources.tables import read_table
@@ -24,6 +24,7 @@ _ROWS_SHOWN = 50
 _OPTIONS = {
     "--grades": {"required": True, "help": "a *.parquet table, a master table, or CSV exports"},
     "--surveys": {"required": True, "help": "a *.parquet table or CSV exports"},
+    "--csv": {"required": True, "help": "a CSV file of grades, or a folder of them"},
     "--catalog": {"required": True, "help": "the folder of the published catalog"},
     "--pages": {"required": True, "help": "saved HTML files, or a *.parquet table of them"},
     "--roster": {"required": True, "help": "a text file of names, or the output of the roster command"},
@@ -79,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
         ("manifest", _manifest, "--roster", "--start", "--stop", "--export-url", "--save"),
         ("ingest", _ingest, "--data", "--master", "--start", "--stop"),
         ("watch", _watch, "--landing", "--master", "--job", "--every"),
+        ("import", _import, "--csv", "--master"),
         ("export", _export, "--master", "--output"),
         ("refresh", _refresh, "--data", "--landing", "--output", *_SITE_OPTIONS, "--save"),
         ("query", _query, "name", "--data", "--save"),
@@ -156,6 +158,11 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     landing.start_landing_ingest(downloads, options.master, options.job, options.every).awaitTermination()
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start the master table from grades kept as CSV."""
+    exports.import_master(spark, options.csv, options.master)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the master table as CSV."""
     master.write_grade_csv(master.read_master(spark, options.master), options.output)

@@ -9,10 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselens.sources import commits, exports
+from courselens.operators.windows import number_rows
+from courselens.sources import commits, exports, master
 from courselens.sources.csv_documents import GRADE_LAYOUT, SURVEY_LAYOUT, Layout
 from courselens.sources.files import spread
-from courselens.sources.scratch import materialize
+from courselens.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,14 @@ def load_exports(spark: SparkSession, source: str, output: str, layout: Layout)
     return stored.where("outcome = 'loaded' AND record_no IS NOT NULL").select("file_id", "record_no", *layout)
 
 
+def import_master(spark: SparkSession, source: str, master_folder: str, layout: Layout = GRADE_LAYOUT) -> None:
+    """Starts a master table from grades kept as CSV so far, in their order, so that new grades can be appended."""
+    if commits.live_commits(spark, master_folder):
+        raise FileExistsError(f"{master_folder} already holds a master table")
+    rows = load_exports(spark, source, scratch_folder(spark, "exports"), layout)
+    master.seed_master(number_rows(rows, ["file_id", "record_no"], "src_seq").select("src_seq", *layout), master_folder)
+
+
 def audit_exports(files: DataFrame, quarantine: str, layouts: Mapping[str, Layout] = DATASET_LAYOUTS) -> DataFrame:
     """Counts what loading keeps, pads and skips in each file, and quarantines rejected files and skipped records.
 
@@ -50,11 +59,8 @@ def audit_exports(files: DataFrame, quarantine: str, layouts: Mapping[str, Layou
             *report, "file_name", "skipped_records", "if(outcome = 'loaded', NULL, payload) AS payload"
         )
     )
-    rejected_files = audit.where("outcome != 'loaded'").selectExpr(
-        "file_id", "file_name", "outcome AS reason", "payload"
-    )
-    skipped_records = audit.selectExpr(
-        "file_id", "file_name", "'too_many_fields' AS reason", "explode(skipped_records) AS record"
-    )
+    file = ("file_id", "file_name")
+    rejected_files = audit.where("outcome != 'loaded'").selectExpr(*file, "outcome AS reason", "payload")
+    skipped_records = audit.selectExpr(*file, "'too_many_fields' AS reason", "explode(skipped_records) AS record")
     commits.append_rows(rejected_files.unionByName(skipped_records, allowMissingColumns=True), quarantine, replace=True)
     return audit.select(*report)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courselens.functions.csv_text import MISSING_VALUE_TOKENS
 from courselens.operators import responses, rosters
-from courselens.operators.windows import number_rows
 from courselens.plans import exports, gather, incremental
 from courselens.queries import inputs
 from courselens.queries.inputs import strip_sql
@@ -132,16 +131,16 @@ def export_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the master table as CSV and returns the rows that loading that CSV gives, in their order."""
+    """Writes the master table as CSV and returns the master that importing that CSV gives."""
     folder = scratch_folder(spark, "master-csv")
     master.write_grade_csv(inputs.grade_rows(spark, data_dir), f"{folder}/csv")
-    loaded = exports.load_exports(spark, f"{folder}/csv", f"{folder}/table", GRADE_LAYOUT)
-    return number_rows(loaded, ["file_id", "record_no"], "row_no").select("row_no", *GRADE_LAYOUT)
+    exports.import_master(spark, f"{folder}/csv", f"{folder}/master")
+    return master.read_master(spark, f"{folder}/master").select("src_seq", *GRADE_LAYOUT)
 
 
 _LOADED_CELLS_SQL = [f"if({column} IN {MISSING_VALUE_TOKENS}, NULL, {column}) AS {column}" for column in GRADE_LAYOUT]
 RELOADED_MASTER_SQL = f"""
-SELECT row_number() OVER (ORDER BY src_seq) AS row_no, {", ".join(_LOADED_CELLS_SQL)} FROM grade_rows
+SELECT row_number() OVER (ORDER BY grade_rows.src_seq) AS src_seq, {", ".join(_LOADED_CELLS_SQL)} FROM grade_rows
 """
 
 
