@@ -22,7 +22,7 @@ def department_of(course: Column | str) -> Column:
 
 def has_department(course: Column | str) -> Column:
     """Whether a course code has a department; cheaper than extracting it, for filters that reach the raw rows."""
-    return F.rlike(course, F.lit(DEPARTMENT_PATTERN))
+    return F.isnotnull(course) & F.rlike(course, F.lit(DEPARTMENT_PATTERN))
 
 
 def given_name_first(name: Column | str) -> Column:

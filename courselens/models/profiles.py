@@ -35,7 +35,8 @@ def cluster_profiles(distributions: DataFrame, clusters: int = 5, seed: int = 7)
     if profiles.isEmpty():
         return profiles.selectExpr("*", "CAST(NULL AS int) AS cluster", "CAST(NULL AS double) AS distance")
     vectors = profiles.select(array_to_vector(F.array(*SHARES)).alias("features"))
-    fitted = KMeans(k=clusters, seed=seed, maxIter=_MAX_STEPS, tol=_SETTLED_WITHIN / 2).fit(vectors)
+    # The default solver can crash when there are fewer distinct profiles than clusters.
+    fitted = KMeans(k=clusters, seed=seed, maxIter=_MAX_STEPS, tol=_SETTLED_WITHIN / 2, solver="row").fit(vectors)
     centres, means = _settle(profiles, [centre.tolist() for centre in fitted.clusterCenters()], clusters)
     by_a_share = sorted(means, reverse=True)
     nearest = _nearest(centres)["index"]

@@ -68,6 +68,14 @@ FILTER_TITLES = [
     "(All)", "Null", "null", " Null ", "", "Ada One", f"{NBSP}Ada One ", "A &amp;amp; B", "O&#39;Three", "x\ny",
     "x\ry",
 ]
+# Names and courses that occur once, so that whole groups consist of a null.
+LONE_GRADES = [
+    (9001, "2024-25", None, "A Grades", "1", "Graded Nowhere"),
+    (9002, "2024-25", "MAT 7", "A Grades", None, "Without Value"),
+    (9003, None, "MAT 8", None, "x", "Without Measure"),
+    (9004, "2024-25", "NOB 1", "A Grades", "1", None),
+]
+LONE_SURVEYS = [(9001, None, None, "Nowhere, Surveyed", *[None] * 5), (9002, "NUL 1", None, None, *[None] * 5)]
 START = datetime(2026, 8, 3, 23, 58, tzinfo=timezone.utc)
 GRADE_HEADER = ["Academic Year", "Course Listing", "Measure Names", "Measure Values"]
 SURVEY_HEADER = [
@@ -121,8 +129,8 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
         200, lambda: (pick([1, 2, 4, None]), moment(), "https://ratings.example/" + pick(QUERY_STRINGS))
     )
     return {
-        "grade_rows": numbered(1500, grade),
-        "survey_rows": surveys + [(5000 + copy, *pick(surveys)[1:]) for copy in range(30)],
+        "grade_rows": numbered(1500, grade) + LONE_GRADES,
+        "survey_rows": surveys + [(5000 + copy, *pick(surveys)[1:]) for copy in range(30)] + LONE_SURVEYS,
         "export_files": numbered(120, export),
         "filter_pages": numbered(6, filter_page),
         "dashboard_pages": [(7 * index % 11, html) for index, html in enumerate(DASHBOARDS)],

@@ -120,10 +120,11 @@ def test_profile_clusters_are_settled(spark, data_dir):
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])
-def test_few_distinct_profiles_among_many_copies(spark, distinct):
-    counts = [(1000, 0)] * 200 + [(1000, number) for number in range(distinct)]
+@pytest.mark.parametrize("copies", [0, 200])
+def test_few_distinct_profiles_with_and_without_copies(spark, distinct, copies):
+    counts = [(1000, b_count, 0, 0, 0) for b_count in [0] * copies + list(range(distinct))]
     schema = "course string, instructor string, " + ", ".join(f"{letter}_count double" for letter in "abcdf")
-    courses = frame(spark, schema, [(f"MAT {number}", "Ada", *pair, 0, 0, 0) for number, pair in enumerate(counts)])
+    courses = frame(spark, schema, [(f"MAT {number}", "Ada", *row) for number, row in enumerate(counts)])
     _assert_settled_clusters(rows_of(cluster_profiles(courses)), distinct)
 
 
