@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,6 +73,19 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return ranges.withColumn(name, number).drop("_range", "_id")
 
 
+def total_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Adds the sum of a whole-number column over all earlier rows, in a strict order.
+
+    Like :func:`number_rows`, it sorts by ranges and collects one total per range.
+    """
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = dict(ranges.groupBy("_range").agg(F.sum(value)).collect())
+    bases = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    base = F.expr(f"array({', '.join(f'{base}L' for base in bases)})[_range]")
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranges.withColumn(name, base + F.sum(value).over(so_far) - F.col(value)).drop("_range")
+
+
 def _over_whole_groups(rows: DataFrame, by: Sequence[str], windows: dict[str, Over]) -> DataFrame:
     group = Window.partitionBy(*by)
     return rows.withColumns(

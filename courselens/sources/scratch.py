@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 import tempfile
 import uuid
@@ -23,16 +24,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+def scratch_table(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, whose true size Spark knows when it plans a join.
 
     Loops need this form: a checkpoint inherits its plan's size estimate, which every join multiplies.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark free the shuffle files of finished steps now rather than at its next periodic garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """This application's own subfolder of the session's checkpoint folder; only a local run may do without one."""
     context = spark.sparkContext
