@@ -9,11 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courselens.llm.chat import format_chats
 from courselens.llm.corpus import read_corpus, whole_text
+from courselens.llm.mixing import mix_sources
+from courselens.llm.one_bit_search import build_index, search
 from courselens.llm.packing import pack_documents
 from courselens.llm.ragged import Ragged
+from courselens.llm.simhash import near_duplicate_groups
 from courselens.llm.suffix_dedup import find_repeats, kept_bytes
 from courselens.llm.token_counts import count_tokens
+from courselens.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +27,23 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash in hex, and the smallest id in its group of near duplicates."""
+    groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mix as large as the corpus, with flatter source weights and no source read more than four times."""
+    return mix_sources(read_corpus(spark, data_dir, "documents"))
+
+
+def one_bit_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest of all other embeddings, by inner product, to each one whose id is a multiple of 20."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def curve_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     pieces = pack_documents(read_corpus(spark, data_dir, "documents"))
@@ -29,6 +51,11 @@ def curve_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged conversations that no other continues or repeats, rendered for training."""
+    return format_chats(read_corpus(spark, data_dir, "conversations"))
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats an earlier one, and a digest of the bytes that remain."""
     found = find_repeats(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
@@ -41,6 +68,22 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of training so that it can test the model."""
+    scored = score_toxicity(read_corpus(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labelled documents teach, with a third of the labels held out."""
+    labels = read_corpus(spark, data_dir, "labels")
+    return train_toxicity(read_corpus(spark, data_dir, "documents"), labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def _ids_crc32(ids: Column) -> Column:
     @F.arrow_udf("long")
     def crc32(lists: pa.Array) -> pa.Array:
