@@ -38,7 +38,7 @@ class FactorizationMachine:
         errors, owners = (probabilities - labels) / len(labels), examples.owners
 
         def per_feature(per_example: np.ndarray) -> np.ndarray:
-            return np.bincount(examples.values, per_example[owners], len(self.weights))
+            return np.bincount(examples.values, per_example[owners], len(self.weights)).astype(np.float64)
 
         by_weight = per_feature(errors)
         by_factor = np.array([per_feature(errors * column) for column in pooled.T]).T.reshape(self.factors.shape)
@@ -55,33 +55,34 @@ class FactorizationMachine:
 def fit_machine(
     examples: Ragged,
     labels: np.ndarray,
-    features: int,
+    first_weights: np.ndarray,
+    sparsity: np.ndarray,
     rank: int = 8,
-    sparsity: float = 0.1,
     shrinkage: float = 2.0,
     seed: int = 0,
 ) -> FactorizationMachine:
     """Minimises the penalised log loss with Adam. Without examples, every probability is one half.
 
     Args:
+        first_weights: for each feature, the weight to start from.
+        sparsity: for each feature, the L1 penalty on its weight, against the loss summed over all examples.
         rank: the length of the vectors; 0 gives an additive model.
-        sparsity: the L1 penalty on the weights, against the loss summed over all examples.
         shrinkage: the L2 penalty on the vectors, likewise.
     """
     random, count = np.random.default_rng(seed), len(labels)
     prior = np.log([(labels.sum() + 1) / (count - labels.sum() + 1)])
-    parameters = [prior, np.zeros(features), random.normal(0, 0.02, (features, rank))]
+    parameters = [prior, first_weights.copy(), random.normal(0, 0.02, (len(first_weights), rank))]
     machine = FactorizationMachine(*parameters)
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
+    moments = [np.zeros((2, *values.shape)) for values in parameters]
 
     steps = max(_MIN_STEPS, _EPOCHS * count // _BATCH_EXAMPLES) if count else 0
     for step in range(1, steps + 1):
         batch = random.integers(count, size=_BATCH_EXAMPLES)
-        penalties = [0, sparsity * np.sign(machine.weights), shrinkage * machine.factors]
-        gradients = machine.gradients(examples.take(batch), labels[batch])
+        _, by_weight, by_factor = gradients = machine.gradients(examples.take(batch), labels[batch])
+        by_weight += sparsity * np.sign(machine.weights) / count
+        by_factor += shrinkage * machine.factors / count
         pace = (1 - step / (steps + 1)) * np.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
-        for values, gradient, penalty, mean, square, rate in zip(parameters, gradients, penalties, means, squares, _RATES):
-            gradient = gradient + penalty / count
+        for values, gradient, (mean, square), rate in zip(parameters, gradients, moments, _RATES):
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             values -= rate * pace * mean / (np.sqrt(square) + 1e-8)

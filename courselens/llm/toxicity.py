@@ -76,7 +76,8 @@ def train_toxicity(
     distinct = labelled.groupBy(F.make_valid_utf8("text").alias("text")).agg(F.max("toxic").alias("toxic"))
     hashed = distinct.select(F.xxhash64("text").alias("key"), "toxic", hashed_terms("text").alias("terms"))
     examples = scratch_table(hashed, "examples")
-    terms = _associated_terms(examples, max_terms, max_entries)
+    associated = _associated_terms(examples, max_terms, max_entries)
+    terms = associated["term"].to_numpy()
 
     @F.arrow_udf("array<int>")
     def features(lists: pa.Array) -> pa.Array:
@@ -84,7 +85,10 @@ def train_toxicity(
 
     reduced = examples.select("key", "toxic", features("terms").alias("features")).toArrow().sort_by("key")
     sets = Ragged.of_lists(reduced["features"].combine_chunks())
-    return ToxicityModel(terms, fit_machine(sets, reduced["toxic"].to_numpy(), len(terms), rank))
+    # An adaptive lasso: of a million terms many pass the test by chance, so weak evidence is penalised hardest.
+    doubt = _SIGNIFICANT / associated["evidence"].to_numpy()
+    first_weights, sparsity = associated["log_odds"].to_numpy() * (1 - doubt), 3 * doubt**4
+    return ToxicityModel(terms, fit_machine(sets, reduced["toxic"].to_numpy(), first_weights, sparsity, rank))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -101,21 +105,26 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _associated_terms(examples: DataFrame, max_terms: int, max_entries: int) -> np.ndarray:
-    """Ranks terms by the G test of independence between their presence and the label."""
-    total, toxic = (F.lit(count or 0) for count in examples.agg(F.count("*"), F.sum("toxic")).first())
-    occurrences = examples.select(F.explode("terms").alias("term"), "toxic")
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("holding"), F.sum("toxic").alias("toxic"))
-    holding, toxic_holding = F.col("holding"), F.col("toxic")
-    apart = _log_likelihood(toxic_holding, holding) + _log_likelihood(toxic - toxic_holding, total - holding)
-    tested = counts.withColumn("evidence", 2 * (apart - _log_likelihood(toxic, total)))
+def _associated_terms(examples: DataFrame, max_terms: int, max_entries: int) -> pa.Table:
+    """By ``term``, the ``evidence`` of the G test that its presence bears on the label, and its ``log_odds`` ratio."""
+    by_label = [F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")]
+    all_toxic, all_clean = map(F.lit, examples.agg(*by_label).first())
+    counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term").agg(*by_label)
+    present = F.col("toxic"), F.col("clean")
+    absent = all_toxic - F.col("toxic"), all_clean - F.col("clean")
+    gain = _log_likelihood(*present) + _log_likelihood(*absent) - _log_likelihood(all_toxic, all_clean)
+    tested = counts.withColumns({"evidence": 2 * gain, "log_odds": _log_odds(*present) - _log_odds(*absent)})
     best = tested.where(F.col("evidence") > _SIGNIFICANT).orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
-    return np.sort(best["term"].to_numpy()[np.cumsum(best["holding"].to_numpy()) <= max_entries])
+    return best.filter(np.cumsum(best["toxic"].to_numpy() + best["clean"].to_numpy()) <= max_entries).sort_by("term")
 
 
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    """Of so many hits in so many trials, at the rate that suits them best."""
-    return sum(F.when(count > 0, count * F.log(F.try_divide(count, trials))).otherwise(0) for count in (hits, trials - hits))
+def _log_likelihood(toxic: Column, clean: Column) -> Column:
+    """Of so many toxic and clean examples, at the rate that suits them best."""
+    return sum(F.when(n > 0, n * F.log(F.try_divide(n, toxic + clean))).otherwise(0) for n in (toxic, clean))
+
+
+def _log_odds(toxic: Column, clean: Column) -> Column:
+    return F.log((toxic + 0.5) / (clean + 0.5))
 
 
 def _hashed_terms(text: str | None) -> np.ndarray:
