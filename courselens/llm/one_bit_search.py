@@ -2,8 +2,8 @@
 
 A vector is centred and rotated, and only the signs of the result are kept, with three correction scalars. These
 give an unbiased estimate of any inner product and a bound on its error. A vector is scored exactly only if its
-estimate plus that bound could still reach the query's best matches. Blocks of queries meet shards of the index in
-tiles of bounded size, and a tile returns no more than ``k`` rows per query, however many vectors tie.
+estimate plus that bound could still reach the query's best matches so far. A task holds one block of queries and
+streams a shard of the index past it. It returns no more than ``k`` rows per query, however many vectors tie.
 """
 
 from __future__ import annotations
@@ -23,8 +23,11 @@ from courselens.sources.scratch import scratch_table
 _INDEX_SCHEMA = "vec_id long, vector array<double>, code binary, scale double, shift double, slack double"
 _MATCH_SCHEMA = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 128
-# How many times k vectors, those with the best estimates, set the score that the others must be able to reach.
+_ROUNDING = 1e-9
+# How many times k vectors, those with the best estimates, set the first score that others must be able to reach.
 _FIRST_RERANK = 3
+# A shard has to be long enough for that score to rule out most of it, and short enough to repeat after a failure.
+_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 1_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,8 @@ def build_index(vectors: DataFrame, min_bits: int = 256, sample_rows: int = 4096
     """
     usable = scratch_table(_usable(vectors), "vectors")
     dimension = usable.agg(F.max(F.size("vector"))).first()[0] or 1
-    sample = _matrix(usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"], dimension)
+    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+    sample = _matrix(drawn["vector"].combine_chunks(), dimension)
     bits = math.ceil(max(dimension, min_bits) / 8) * 8
     rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimension)))[0].T
     quantizer = Quantizer(sample.sum(axis=0) / max(len(sample), 1), rotation)
@@ -91,7 +95,9 @@ def build_index(vectors: DataFrame, min_bits: int = 256, sample_rows: int = 4096
     return CodeIndex(quantizer, scratch_table(usable.mapInArrow(encode, _INDEX_SCHEMA), "codes"))
 
 
-def search(index: CodeIndex, queries: DataFrame, k: int = 20, confidence: float = 2.5, block_rows: int = 8192) -> DataFrame:
+def search(
+    index: CodeIndex, queries: DataFrame, k: int = 20, confidence: float = 2.5, block_bytes: int = 32 << 20
+) -> DataFrame:
     """Each query's ``k`` largest inner products, or all if there are fewer, as ``query_id, rank, vec_id, score``.
 
     Queries are rows like those of :func:`build_index`, under the same rules. None is matched with the row of its own
@@ -99,45 +105,74 @@ def search(index: CodeIndex, queries: DataFrame, k: int = 20, confidence: float
 
     Args:
         confidence: the error bound in standard errors. At 2.5, less than one true neighbour in a hundred is missed.
-        block_rows: about how many queries, and how many indexed vectors, one task holds.
+        block_bytes: about how much memory a task gives to its queries. The index is sent once for each such block.
     """
-    if k < 1 or block_rows < 1:
-        raise ValueError("k and block_rows must be positive")
-    asked, quantizer = scratch_table(_usable(queries), "queries"), index.quantizer
-    blocks, shards = (max(1, math.ceil(rows.count() / block_rows)) for rows in (asked, index.rows))
-
-    def tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-        return dealt.withColumn(other, F.expr(f"explode(sequence(0, {other_count - 1}))")).groupBy("block", "shard")
-
-    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_tile(quantizer, block, shard, k, confidence)
-
-    met = tiles(asked, "block", blocks, "shard", shards).cogroup(tiles(index.rows, "shard", shards, "block", blocks))
+    if k < 1 or block_bytes < 1:
+        raise ValueError("k and block_bytes must be positive")
+    asked, quantizer, size = scratch_table(_usable(queries), "queries"), index.quantizer, index.rows.count()
+    blocks = max(1, math.ceil(asked.count() * 8 * (len(quantizer.centre) + 2 * k) / block_bytes))
+    spare_cores = asked.sparkSession.sparkContext.defaultParallelism // blocks
+    shards = max(1, math.ceil(size / _MAX_SHARD_ROWS), min(spare_cores, size // _MIN_SHARD_ROWS))
+
+    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
+        return placed.withColumn(other, F.expr(f"explode(sequence(0, {other_count - 1}))"))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The queries, which have no code, come first."""
+        held, block = [], None
+        for batch in batches:
+            first_coded = batch["code"].null_count
+            held += [batch[:first_coded]] if first_coded else []
+            if held and first_coded < len(batch):
+                block = block or _QueryBlock(quantizer, pa.concat_batches(held), k, confidence)
+                block.compare(batch[first_coded:])
+        if block:
+            yield block.matches()
+
+    tiles = dealt(index.rows, "shard", shards, "block", blocks).unionByName(
+        dealt(asked, "block", blocks, "shard", shards), allowMissingColumns=True
+    )
+    ordered = tiles.repartitionById(blocks * shards, F.col("block") * shards + F.col("shard"))
+    matches = ordered.sortWithinPartitions(F.isnotnull("code"), "vec_id").mapInArrow(scan, _MATCH_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
-    ranked = met.applyInArrow(search_tile, _MATCH_SCHEMA).select("query_id", rank, "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
-
-
-def _search_tile(quantizer: Quantizer, block: pa.Table, shard: pa.Table, k: int, confidence: float) -> pa.Table:
-    dimension, bits = quantizer.rotation.shape
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"], dimension)
-    query_ids, queries = block["vec_id"].to_numpy(), _matrix(block["vector"], dimension)
-    coded = {name: shard[name].to_numpy() for name in ("scale", "shift", "slack")}
-    coded["code"] = Ragged.of_bytes(shard["code"].combine_chunks()).values.reshape(-1, bits // 8)
-
-    matches = [(query_ids[:0], ids[:0], np.empty(0))]
-    for query_id, query, (estimates, errors) in zip(query_ids, queries, quantizer.estimate(queries, coded)):
-        rows = np.flatnonzero(ids != query_id)
-        if len(rows) > _FIRST_RERANK * k:
-            promising = rows[np.argpartition(-estimates[rows], _FIRST_RERANK * k)[: _FIRST_RERANK * k]]
-            to_reach = np.sort(_inner_products(vectors[promising], query))[-k]
-            upper_bounds = estimates + confidence * errors + 1e-9 * abs(to_reach)
-            rows = np.union1d(promising, rows[upper_bounds[rows] >= to_reach])
-        scores = _inner_products(vectors[rows], query)
-        best = np.lexsort((ids[rows], -scores))[:k]
-        matches.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*matches)], ["query_id", "vec_id", "score"])
+    return matches.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
+class _QueryBlock:
+    """Queries with the best matches that they have met so far."""
+
+    def __init__(self, quantizer: Quantizer, queries: pa.RecordBatch, k: int, confidence: float) -> None:
+        self._quantizer, self._k, self._confidence = quantizer, k, confidence
+        self._ids, self._vectors = queries["vec_id"].to_numpy(), _matrix(queries["vector"], len(quantizer.centre))
+        self._best_ids, self._best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+
+    def compare(self, indexed: pa.RecordBatch) -> None:
+        """Reranks those of some indexed rows that may beat a query's matches."""
+        ids, vectors = indexed["vec_id"].to_numpy(), _matrix(indexed["vector"], len(self._quantizer.centre))
+        coded = {name: indexed[name].to_numpy() for name in ("scale", "shift", "slack")}
+        coded["code"] = Ragged.of_bytes(indexed["code"]).values.reshape(len(indexed), -1)
+        for query, (estimates, errors) in enumerate(self._quantizer.estimate(self._vectors, coded)):
+            rows = np.flatnonzero(ids != self._ids[query])
+            if np.isinf(self._best_scores[query, -1]):
+                promising, rows = np.split(rows[np.argsort(-estimates[rows])], [_FIRST_RERANK * self._k])
+                self._rerank(query, ids[promising], vectors[promising])
+            to_reach = self._best_scores[query, -1]
+            upper_bounds = estimates + self._confidence * errors
+            rows = rows[upper_bounds[rows] >= to_reach - _ROUNDING * abs(to_reach)]
+            self._rerank(query, ids[rows], vectors[rows])
+
+    def matches(self) -> pa.RecordBatch:
+        """The best matches of all queries."""
+        found = np.nonzero(np.isfinite(self._best_scores))
+        columns = [self._ids[found[0]], self._best_ids[found], self._best_scores[found]]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    def _rerank(self, query: int, ids: np.ndarray, vectors: np.ndarray) -> None:
+        ids = np.concatenate([self._best_ids[query], ids])
+        scores = np.concatenate([self._best_scores[query], _inner_products(vectors, self._vectors[query])])
+        best = np.lexsort((ids, -scores))[: self._k]
+        self._best_ids[query], self._best_scores[query] = ids[best], scores[best]
 
 
 def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -152,9 +187,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     """Pads with zeros. What a query has beyond the index's dimension would only meet zeros, and is left out."""
-    lists = Ragged.of_lists(vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors)
+    lists = Ragged.of_lists(vectors)
     sizes = np.minimum(lists.sizes, dimension)
     matrix = np.zeros((len(lists), dimension))
     matrix[np.arange(dimension) < sizes[:, None]] = lists.values[joined_ranges(lists.offsets[:-1], sizes)]

@@ -39,13 +39,14 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     assert abs(misses.mean()) < 0.05 and 0.8 < misses.std() < 1.05 and (np.abs(misses) > 2.5).mean() < 0.02
 
 
-def test_recall_over_many_tiles_with_uneven_lengths(spark):
+def test_recall_over_many_tiles_with_uneven_lengths(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
     rng = np.random.default_rng(9)
     rows = list(enumerate((rng.normal(0.3, 1, (2400, 40)) * rng.lognormal(0, 0.4, (2400, 1))).tolist()))
     table = _vectors(spark, rows)
     index, asked = build_index(table), table.where("vec_id % 20 = 0")
-    for block_rows in (100, 5000):
-        assert _recall(rows_of(search(index, asked, 10, block_rows=block_rows)), rows, 10) > 0.99
+    for block_bytes in (10_000, 10**8):
+        assert _recall(rows_of(search(index, asked, 10, block_bytes=block_bytes)), rows, 10) > 0.99
 
 
 def test_odd_rows_and_ties(spark):
@@ -54,8 +55,8 @@ def test_odd_rows_and_ties(spark):
     table = _vectors(spark, rows)
     assert_same_rows(search(build_index(table), table), [(0, 1, 1, 3.0), (1, 1, 0, 3.0)])
 
-    copies = _vectors(spark, [(number, [0.5, 0.5]) for number in range(300)])
-    found = search(build_index(copies), copies.where("vec_id = 1"), 3, block_rows=100)
+    copies = _vectors(spark, [(number, [0.5, 0.5]) for number in range(3000)])
+    found = search(build_index(copies), copies.where("vec_id = 1"), 3)
     assert_same_rows(found, [(1, 1, 0, 0.5), (1, 2, 2, 0.5), (1, 3, 3, 0.5)])
     assert search(build_index(_vectors(spark, [])), table).collect() == []
 
