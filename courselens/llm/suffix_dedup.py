@@ -9,11 +9,15 @@ result is that of sorting every suffix; :mod:`courselens.llm.suffixes` tells why
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +30,17 @@ from courselens.sources.scratch import release_shuffles, scratch_table
 
 # A finding is a span known to be repeated or, if it has a window, one that another bucket may show to be.
 _FINDINGS_SCHEMA = "rank long, variant long, start int, end int, window binary"
+_PARCEL_SCHEMA = "target int, places binary, contexts binary"
 _DOCUMENT = ["rank", "variant"]
 _SAMPLES_PER_BUCKET = 64
 _WINDOWS_PER_SNIPPET = 128
 # Bounds the broadcast splitters, to 48 MiB for windows of 50 bytes. Beyond it the buckets grow instead.
 _MAX_SPLITTERS = 1 << 21
+_FAN_OUT = 512
 _WINDOWS_PER_BATCH = 1 << 17
 
+_Reader = Callable[[Iterator[pa.RecordBatch], Geometry], Iterator[Suffixes]]
+
 
 def find_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int = 250_000) -> DataFrame:
     """Adds ``spans``: the byte ranges of each text that repeat a document with a smaller ``doc_id``.
@@ -55,7 +63,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int = 25
     if not unique_ids:
         texts = scratch_table(texts.distinct(), "texts")
 
-    findings = scratch_table(_sort_suffixes(texts, Geometry(min_bytes), bucket_suffixes), "findings", "zstd")
+    findings = _sort_suffixes(texts, Geometry(min_bytes), bucket_suffixes)
     within_buckets = findings.where("window IS NULL").drop("window")
     across_buckets = scratch_table(_compare_across_boundaries(findings.where("window IS NOT NULL")), "findings")
     release_shuffles(docs.sparkSession)
@@ -74,8 +82,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int =
     is_cut = F.size("spans") > 0
     remainder = kept_bytes(whole_text(), F.col("spans"), whole_characters=True).cast("string")
     # A generator keeps the optimiser from computing the remainder once more for the filter.
-    cut = found.select("row", "spans", F.explode(F.array(F.when(is_cut, remainder).otherwise(F.col("text")))).alias("text"))
-    left = cut.where(~is_cut | (F.col("text") != ""))
+    text = F.explode(F.array(F.when(is_cut, remainder).otherwise(F.col("text"))))
+    left = found.select("row", "spans", text.alias("text")).where(~is_cut | (F.col("text") != ""))
     if "n_chars" not in docs.columns:
         return unboxed(left, "text")
     n_chars = F.when(is_cut, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
@@ -107,27 +115,44 @@ def _character_edge(data: Column, offset: Column, direction: int) -> Column:
 
 
 def _sort_suffixes(texts: DataFrame, geometry: Geometry, bucket_suffixes: int) -> DataFrame:
-    splitters = texts.sparkSession.sparkContext.broadcast(_draw_splitters(texts, geometry, bucket_suffixes))
+    """The stored findings of all buckets.
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[Suffixes] = []
-        for suffixes in _suffixes_of(batches, geometry):
-            held.append(suffixes)
-            if sum(map(len, held)) >= bucket_suffixes:
-                yield _parcels(Suffixes.joined(held), splitters.value)
-                held = []
-        if any(map(len, held)):
-            yield _parcels(Suffixes.joined(held), splitters.value)
+    A task deals its suffixes to at most ``_FAN_OUT`` ranges, since smaller parcels would not compress. With more
+    buckets than that, suffixes reach theirs in several hops, through ever narrower ranges. The ranges are then also
+    taken in as many waves as there are hops, so that the shuffle files on disk at one time stay the same.
+    """
+    spark = texts.sparkSession
+    splitters = spark.sparkContext.broadcast(_draw_splitters(texts, geometry, bucket_suffixes))
+    buckets = len(splitters.value) + 1
+    hops = next(hops for hops in count(1) if _FAN_OUT**hops >= buckets)
+    narrowing = math.ceil(buckets ** (1 / hops))
+
+    def deal(read: _Reader, width: int, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for suffixes in _gathered(read(batches, geometry), bucket_suffixes):
+            homes = np.searchsorted(_strings(splitters.value), _strings(suffixes.range_keys()))
+            rows = np.flatnonzero(homes // narrowing ** (hops - 1) % hops == wave)
+            # Any task of a range can pass suffixes on. Choosing it by the sender keeps a repeated task's output alike.
+            starts = homes[rows] // width * width
+            targets = starts + TaskContext.get().partitionId() % np.minimum(width, buckets - starts)
+            yield _parcels(suffixes, rows, targets)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = [parcel for batch in batches for parcel in batch.to_pylist()]
-        if parcels:
-            bucket = parcels[0]["bucket"]
-            suffixes = Suffixes.unpacked(geometry, [(parcel["places"], parcel["contexts"]) for parcel in parcels])
+        bucket = TaskContext.get().partitionId()
+        for suffixes in _gathered(_unpacked(batches, geometry), math.inf):
             yield from _findings(suffixes, splitters.value[max(bucket - 1, 0) : bucket + 1, : geometry.lead])
 
-    dealt = texts.mapInArrow(deal, "bucket int, places binary, contexts binary")
-    return dealt.repartitionById(len(splitters.value) + 1, "bucket").mapInArrow(compare, _FINDINGS_SCHEMA)
+    def run(wave: int) -> DataFrame:
+        rows, read = texts, _suffixes_of
+        for hops_left in reversed(range(hops)):
+            parcels = rows.mapInArrow(partial(deal, read, narrowing**hops_left, wave), _PARCEL_SCHEMA)
+            rows, read = parcels.repartitionById(buckets, "target"), _unpacked
+        return scratch_table(rows.mapInArrow(compare, _FINDINGS_SCHEMA), "findings", "zstd")
+
+    findings = []
+    for wave in range(hops):
+        findings.append(run(wave))
+        release_shuffles(spark)
+    return reduce(DataFrame.union, findings)
 
 
 def _draw_splitters(texts: DataFrame, geometry: Geometry, bucket_suffixes: int) -> np.ndarray:
@@ -157,14 +182,31 @@ def _suffixes_of(batches: Iterator[pa.RecordBatch], geometry: Geometry) -> Itera
         yield from anchored_suffixes(Ragged.of_bytes(batch["bytes"]), ranks, variants, geometry)
 
 
-def _parcels(suffixes: Suffixes, splitters: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket that gets some of the suffixes."""
-    buckets = np.searchsorted(_strings(splitters), _strings(suffixes.range_keys())).astype(np.int32)
-    order = np.argsort(buckets, kind="stable")
-    filled, starts = np.unique(buckets[order], return_index=True)
+def _unpacked(batches: Iterator[pa.RecordBatch], geometry: Geometry) -> Iterator[Suffixes]:
+    for batch in batches:
+        for places, contexts in zip(batch["places"], batch["contexts"]):
+            yield Suffixes.unpacked(geometry, places.as_py(), contexts.as_py())
+
+
+def _gathered(parts: Iterator[Suffixes], enough: float) -> Iterator[Suffixes]:
+    held, size = [], 0
+    for part in chain(parts, [None]):
+        if part:
+            held.append(part)
+            size += len(part)
+        if size and (size >= enough or part is None):
+            whole, held, size = Suffixes.joined(held), [], 0
+            yield whole
+
+
+def _parcels(suffixes: Suffixes, rows: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each task that gets some of the given suffixes."""
+    order = np.argsort(targets, kind="stable")
+    served, starts = np.unique(targets[order], return_index=True)
     compressor = zstandard.ZstdCompressor(level=2)
-    places, contexts = zip(*[suffixes.take(rows).packed(compressor) for rows in np.split(order, starts[1:])])
-    return pa.record_batch({"bucket": filled, "places": places, "contexts": contexts})
+    packed = [suffixes.take(some).packed(compressor) for some in np.split(rows[order], starts)[1:]]
+    places, contexts = (pa.array([parcel[part] for parcel in packed], pa.binary()) for part in range(2))
+    return pa.record_batch({"target": served.astype(np.int32), "places": places, "contexts": contexts})
 
 
 def _findings(suffixes: Suffixes, boundary_leads: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -172,10 +214,9 @@ def _findings(suffixes: Suffixes, boundary_leads: np.ndarray) -> Iterator[pa.Rec
     repeated = repeated_windows(suffixes)
 
     def finding(rows: np.ndarray, farthest: np.ndarray, nearest: np.ndarray, windows: pa.Array) -> pa.RecordBatch:
-        places = suffixes.places[rows]
-        span = {"start": places["anchor"] - farthest, "end": places["anchor"] - nearest + geometry.window}
-        columns = {name: np.ascontiguousarray(places[name]) for name in _DOCUMENT}
-        return pa.record_batch(columns | {name: edge.astype(np.int32) for name, edge in span.items()} | {"window": windows})
+        ranks, variants, anchors = (suffixes.places[name][rows] for name in (*_DOCUMENT, "anchor"))
+        starts, ends = np.array([anchors - farthest, anchors - nearest + geometry.window], np.int32)
+        return pa.record_batch({"rank": ranks, "variant": variants, "start": starts, "end": ends, "window": windows})
 
     # All windows of one suffix overlap in its lead, so the repeated ones form one span.
     hit = np.flatnonzero(repeated.any(axis=1))

@@ -8,7 +8,7 @@ windows that chose it. Every window thus reaches the bucket of its lead, and is
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,16 +61,13 @@ class Suffixes:
         return cls(parts[0].geometry, np.concatenate(places), np.concatenate(contexts))
 
     @classmethod
-    def unpacked(cls, geometry: Geometry, parcels: Iterable[tuple[bytes, bytes]]) -> Suffixes:
-        """All suffixes of :meth:`packed` parcels, with zeros around their contexts."""
-        parts = []
-        for packed_places, packed_contexts in parcels:
-            planes = np.frombuffer(zstandard.decompress(packed_places), np.uint8).reshape(_PLACE.itemsize, -1)
-            places = np.frombuffer(planes.T.tobytes(), _PLACE)
-            contexts = np.zeros((len(places), geometry.reach + geometry.window), np.uint8)
-            contexts[geometry.in_context(places)] = np.frombuffer(zstandard.decompress(packed_contexts), np.uint8)
-            parts.append(cls(geometry, places, contexts))
-        return cls.joined(parts)
+    def unpacked(cls, geometry: Geometry, packed_places: bytes, packed_contexts: bytes) -> Suffixes:
+        """Undoes :meth:`packed`, and leaves zeros around the contexts."""
+        planes = np.frombuffer(zstandard.decompress(packed_places), np.uint8).reshape(_PLACE.itemsize, -1)
+        places = np.frombuffer(planes.T.tobytes(), _PLACE)
+        contexts = np.zeros((len(places), geometry.reach + geometry.window), np.uint8)
+        contexts[geometry.in_context(places)] = np.frombuffer(zstandard.decompress(packed_contexts), np.uint8)
+        return cls(geometry, places, contexts)
 
     def __len__(self) -> int:
         return len(self.places)
@@ -97,7 +94,8 @@ class Suffixes:
     def has_window(self) -> np.ndarray:
         """For each suffix and each distance before the anchor, whether a window that chose it starts there."""
         backs = np.arange(self.geometry.reach + 1, dtype=np.int16)
-        return (backs <= self.places["before"][:, None]) & (self.geometry.window - backs <= self.places["after"][:, None])
+        before, after = self.places["before"][:, None], self.places["after"][:, None]
+        return (backs <= before) & (self.geometry.window - backs <= after)
 
     def windows(self, rows: np.ndarray, backs: np.ndarray) -> np.ndarray:
         """The windows that start so many bytes before the anchors of the given suffixes."""

@@ -52,6 +52,13 @@ def test_spans_do_not_depend_on_where_buckets_end(spark, size, bucket_suffixes):
     assert_same_rows(find_repeats(documents(spark, rows), size, bucket_suffixes), _with_spans(rows, size))
 
 
+@pytest.mark.parametrize("fan_out", [3, 5])
+def test_many_buckets_are_reached_in_hops_and_waves(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(suffix_dedup, "_FAN_OUT", fan_out)
+    rows = _patchwork(fan_out)
+    assert_same_rows(find_repeats(documents(spark, rows), bucket_suffixes=50), _with_spans(rows, 50))
+
+
 def test_odd_rows(spark):
     rng = random.Random(5)
     long_text, first, second = prose(rng, 45_000), prose(rng, 20), prose(rng, 20)
