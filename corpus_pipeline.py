@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the documents that the one before it kept. All but the last return the columns they were given.
+Each stage takes the documents that the one before it kept. All but the last return the columns they were given,
+extra ones included, take texts of any length whole, and turn no rows into no rows.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <output folder>
 """
@@ -23,27 +24,39 @@ from courselens.sources.scratch import release_shuffles, scratch_table
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that a model of the data folder's labels finds toxic."""
+    """Drops the documents that a model of the data folder's labels finds toxic. A null text is an empty one."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the earliest document of each group of copies and near copies."""
+    """Keeps the earliest document of each group of copies and near copies.
+
+    Repeated rows are copies, as are all null and blank texts. A null id counts as the latest.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out passages of 50 bytes or more that an earlier document holds, and drops documents with nothing left."""
+    """Cuts out passages of 50 bytes or more that an earlier document holds, and drops documents with nothing left.
+
+    Null and empty texts stay as they are, and rows with the same id take nothing from each other.
+    """
     return remove_repeats(docs, min_bytes=50)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thins out large sources and repeats small ones. A document has one row, under its own id, for each reading."""
-    return mix_sources(docs).to(docs.schema)
+    """Thins out large sources and repeats small ones. A document has one row, under its own id, for each reading.
+
+    A null source is a source of its own, and a source without a single word is left out.
+    """
+    return mix_sources(docs, annotate=False)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts the documents' token ids into the pieces of sequences of 1,024 tokens."""
+    """Cuts the documents' token ids into the pieces of sequences of 1,024 tokens.
+
+    A null or empty text is just the end token. The repetitions of a row are packed apart and told by ``copy``.
+    """
     return pack_documents(docs, sequence_length=1024)
 
 

@@ -53,6 +53,7 @@ def mix_sources(
     tokens: Column | None = None,
     block_docs: int = 256,
     seed: int = 0,
+    annotate: bool = True,
 ) -> DataFrame:
     """The documents of the mix, each once for every time it is read; the same seed gives the same mix.
 
@@ -64,10 +65,8 @@ def mix_sources(
         tokens: a document's size, null counting as 0. By default its words; pass the ``n_tokens`` column of
             :func:`courselens.llm.token_counts.count_tokens` to budget in a model's own tokens.
         block_docs: about how many documents are shuffled as one block.
-
-    Returns:
-        The input columns and, in place of any of these names: the source's ``weight``; the ``epoch``, from 0; and
-        ``mix_order``, from 0 to 1, by which to sort so that every stretch of the mix holds the sources by weight.
+        annotate: whether to add, or replace, the source's ``weight``; the ``epoch``, from 0; and ``mix_order``, from
+            0 to 1, by which to sort so that every stretch of the mix holds the sources by weight.
     """
     size = F.regexp_count(whole_text(), F.lit(r"\S+")) if tokens is None else F.greatest(tokens, F.lit(0))
     rows = boxed(docs, source=F.col("source"), key=F.xxhash64(F.lit(seed), "doc_id", "text"), tokens=size.cast("long"))
@@ -85,7 +84,8 @@ def mix_sources(
         .where("mix_order <= 1")
         .select("source", "key", "weight", "epoch", "mix_order")
     )
-    return unboxed(lookup(rows.drop("tokens"), reads, ["source", "key"], "inner"), "weight", "epoch", "mix_order")
+    mixed = lookup(rows.drop("tokens"), reads, ["source", "key"], "inner")
+    return unboxed(mixed, "weight", "epoch", "mix_order") if annotate else unboxed(mixed)
 
 
 def source_weights(sizes: DataFrame, target: MixTarget = DEFAULT_TARGET) -> DataFrame:
