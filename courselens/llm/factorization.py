@@ -56,7 +56,7 @@ def fit_machine(
     examples: Ragged,
     labels: np.ndarray,
     first_weights: np.ndarray,
-    sparsity: np.ndarray,
+    penalties: np.ndarray,
     rank: int = 8,
     shrinkage: float = 2.0,
     seed: int = 0,
@@ -65,7 +65,7 @@ def fit_machine(
 
     Args:
         first_weights: for each feature, the weight to start from.
-        sparsity: for each feature, the L1 penalty on its weight, against the loss summed over all examples.
+        penalties: for each feature, the L2 penalty on its weight, against the loss summed over all examples.
         rank: the length of the vectors; 0 gives an additive model.
         shrinkage: the L2 penalty on the vectors, likewise.
     """
@@ -79,7 +79,7 @@ def fit_machine(
     for step in range(1, steps + 1):
         batch = random.integers(count, size=_BATCH_EXAMPLES)
         _, by_weight, by_factor = gradients = machine.gradients(examples.take(batch), labels[batch])
-        by_weight += sparsity * np.sign(machine.weights) / count
+        by_weight += penalties * machine.weights / count
         by_factor += shrinkage * machine.factors / count
         pace = (1 - step / (steps + 1)) * np.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
         for values, gradient, (mean, square), rate in zip(parameters, gradients, moments, _RATES):

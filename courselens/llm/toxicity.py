@@ -85,10 +85,10 @@ def train_toxicity(
 
     reduced = examples.select("key", "toxic", features("terms").alias("features")).toArrow().sort_by("key")
     sets = Ragged.of_lists(reduced["features"].combine_chunks())
-    # An adaptive lasso: of a million terms many pass the test by chance, so weak evidence is penalised hardest.
+    # Of a million terms many pass the test by chance, so those with the weakest evidence are shrunk hardest.
     doubt = _SIGNIFICANT / associated["evidence"].to_numpy()
-    first_weights, sparsity = associated["log_odds"].to_numpy() * (1 - doubt), 3 * doubt**4
-    return ToxicityModel(terms, fit_machine(sets, reduced["toxic"].to_numpy(), first_weights, sparsity, rank))
+    first_weights, penalties = associated["log_odds"].to_numpy() * (1 - doubt), 0.4 * doubt**4
+    return ToxicityModel(terms, fit_machine(sets, reduced["toxic"].to_numpy(), first_weights, penalties, rank))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
