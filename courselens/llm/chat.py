@@ -67,8 +67,8 @@ def format_chats(log: DataFrame, template: ChatTemplate = CHAT_ML, part_turns: i
 
 def _digested(log: DataFrame) -> DataFrame:
     turns = log.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text")
-    unambiguous = F.concat_ws(":", F.length("role"), "role", "text")
-    return turns.fillna({"role": "unknown", "text": ""}).withColumn("digest", F.left(F.sha2(unambiguous, 256), F.lit(32)))
+    digest = F.left(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256), F.lit(32))
+    return turns.fillna({"role": "unknown", "text": ""}).withColumn("digest", digest)
 
 
 def _rolling_prefixes(turns: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ class Message:
 
 def format_record(headers: dict[str, str | None], block: bytes) -> bytes:
     """A whole record with those headers that have a value, and with its length."""
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items() if value), f"Content-Length: {len(block)}"]
+    fields = headers | {"Content-Length": str(len(block))}
+    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value)]
     return b"".join(["\r\n".join(lines).encode(), _RECORD_END, block, _RECORD_END])
 
 
@@ -88,8 +89,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def write_archives(records: DataFrame, path: str, compression: str = "gzip") -> None:
     """Writes the non-null records to a new folder, as one archive for each partition."""
     # Spark's text writer passes bytes through unchanged, and itself adds the line break that ends each record.
-    unended = records.where("record IS NOT NULL").select(F.expr("CAST(substring(record, 1, length(record) - 2) AS string)"))
-    unended.write.text(path, compression, lineSep="\r\n")
+    unended = F.expr("CAST(substring(record, 1, length(record) - 2) AS string)")
+    records.where("record IS NOT NULL").select(unended).write.text(path, compression, lineSep="\r\n")
 
 
 def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -109,7 +109,8 @@ def _envelope(source: Message, block: bytes, response: Message, payload_digest:
     if page:
         http["HTML-Metadata"] = {"Head": {"Title": page.title, "Metas": page.metas}, "Links": page.links}
     payload = {"Block-Digest": source.header("warc-block-digest") or digest_of(block), "HTTP-Response-Metadata": http}
-    return {"Envelope": {"Format": source.first_line, "WARC-Header-Metadata": source.headers, "Payload-Metadata": payload}}
+    envelope = {"Format": source.first_line, "WARC-Header-Metadata": source.headers, "Payload-Metadata": payload}
+    return {"Envelope": envelope}
 
 
 def _record_id(origin: str, kind: str) -> str:

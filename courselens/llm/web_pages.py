@@ -107,4 +107,4 @@ def _decoded(body: bytes, content_type: str) -> str:
         text = body.decode(named[1] if named else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\ufeff")

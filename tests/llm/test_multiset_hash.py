@@ -50,7 +50,7 @@ def test_order_is_ignored_and_edits_need_only_the_changed_paragraphs(spark):
 
 
 def test_likeness_follows_the_shared_paragraphs(spark):
-    pairs = [(_lines(range(60)), _lines(range(shift, 60 + shift)), (60 - shift) / (60 + shift)) for shift in (5, 20, 60)]
+    pairs = [(_lines(range(60)), _lines(range(by, 60 + by)), (60 - by) / (60 + by)) for by in (5, 20, 60)]
     exact = [("a\nb", "b\na", 1.0), (None, "", 1.0), ("", "a", 0.0)]
     table = frame(spark, "a string, b string, wanted double", pairs + exact)
     found = [row[0] for row in rows_of(table.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))))]
@@ -58,5 +58,6 @@ def test_likeness_follows_the_shared_paragraphs(spark):
 
 
 def test_a_corpus_has_one_fingerprint_however_it_is_cut(spark):
-    printed = multiset_hash.with_fingerprints(documents(spark, [(1, "a\nb"), (1, "c"), (2, "b"), (2, "c\na"), (2, None)]))
+    rows = [(1, "a\nb"), (1, "c"), (2, "b"), (2, "c\na"), (2, None)]
+    printed = multiset_hash.with_fingerprints(documents(spark, rows))
     assert_same_rows(multiset_hash.combine_fingerprints(printed, ["doc_id"]), [(n, _summed("a\nb\nc")) for n in (1, 2)])

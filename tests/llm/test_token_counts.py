@@ -18,7 +18,7 @@ from courselens.llm.token_counts import count_tokens
 from tests.llm.corpus import documents, prose, with_extras
 from tests.support import assert_same_rows, executed_plan, table_rows
 
-TRICKY = ["'", "s", "ll", "re", " ", "  ", "\n", "\xa0", "　", "\x1c", "\0", "a", "é", "中", "1", "٣", "!", "😀"]
+TRICKY = ["'", "s", "ll", "re", " ", "  ", "\n", "\xa0", "\u3000", "\x1c", "\0", "a", "é", "中", "1", "٣", "!", "😀"]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +61,7 @@ def test_odd_rows_keep_their_columns(spark, library_ids):
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, library_ids):
     # A text that is corrupted on purpose.
     (row,) = count_tokens(spark.sql("SELECT CAST(X'61FF62' AS string) AS text")).select("n_tokens").collect()
-    assert row.n_tokens == len(library_ids("a�b"))
+    assert row.n_tokens == len(library_ids("a\ufffdb"))
 
 
 def test_other_kinds_of_tokenizer_are_refused():

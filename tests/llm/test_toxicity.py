@@ -52,7 +52,8 @@ def test_interactions_catch_what_additive_weights_cannot(spark):
 
 def test_odd_rows(spark):
     rng = random.Random(13)
-    taught = [(number, prose(rng, 10) + " blarg" * (number % 5 == 0)) for number in range(300)] + [(None, "x"), (300, None)]
+    taught = [(number, prose(rng, 10) + " blarg" * (number % 5 == 0)) for number in range(300)]
+    taught += [(None, "x"), (300, None)]
     marks = [(number, int(number % 5 == 0)) for number in range(300)] + [(1, 0), (2, None), (None, 1), (300, 0)]
     model = train_toxicity(documents(spark, taught), frame(spark, LABELS, marks))
     book = prose(rng, 100_000)
