@@ -24,7 +24,8 @@ from courselens.sources.scratch import materialize
 #   history:  no course or department in common, or one that many, some or few other names have;
 #   sources:  both are on the roster, both have grades, or neither of these.
 _COMPARISONS = {"spelling": 2, "history": 4, "sources": 3}
-_FIT_STEPS = 200
+_MAX_STEPS = 100_000
+_TOLERANCE = 1e-7
 
 
 def link_instructors(
@@ -70,14 +71,12 @@ def _mentions(spine: DataFrame, roster: DataFrame, rules: Rules) -> DataFrame:
     listed = roster.selectExpr("instructor", "true AS on_roster").distinct()
     mentions = spine.drop("first_seq").unionByName(listed, allowMissingColumns=True).fillna(False)
     spelling = given_name_first("instructor")
-    folded = materialize(
-        mentions.where(~F.col("instructor").eqNullSafe(rules.unnamed_instructor)).withColumns(
-            {"name": fold_name(spelling), "accented": fold_name(spelling, keep_accents=True)}
-        )
-    )
-    twins = folded.where("on_roster").groupBy("name").agg(F.expr("min(accented) < max(accented) AS twins"))
-    marked = lookup(folded, twins.where("twins"), ["name"])
-    return materialize(marked.withColumn("name", F.expr("if(twins, accented, name)")).drop("twins", "accented"))
+    named = materialize(mentions.where(~F.col("instructor").eqNullSafe(rules.unnamed_instructor)))
+    forms = {"name": fold_name(spelling), "accented": fold_name(spelling, keep_accents=True)}
+    folded = materialize(named.groupBy("instructor").agg(F.bool_or("on_roster").alias("listed")).withColumns(forms))
+    twins = folded.where("listed").groupBy("name").agg(F.expr("min(accented) < max(accented) AS twins"))
+    names = lookup(folded, twins.where("twins"), ["name"]).selectExpr("instructor", "if(twins, accented, name) AS name")
+    return materialize(lookup(named, names, ["instructor"]))
 
 
 def _merge_variants(mentions: DataFrame, min_probability: float) -> DataFrame:
@@ -152,8 +151,10 @@ def _fit(pattern_counts: list) -> np.ndarray:
 
     match = np.full(similar.shape, 0.9)
     match[:, 0, :] = match[:, :, 0] = 0.1
-    for _ in range(_FIT_STEPS):
+    for _ in range(_MAX_STEPS):
         prior = ((similar * match).sum() + 1) / (similar.sum() + 2)
         if_same = prior * independent(similar * match)
-        match = if_same / (if_same + (1 - prior) * independent(similar * (1 - match) + strangers))
-    return match
+        before, match = match, if_same / (if_same + (1 - prior) * independent(similar * (1 - match) + strangers))
+        if np.abs(match - before).max() < _TOLERANCE:
+            return match
+    raise RuntimeError(f"the linkage model did not settle in {_MAX_STEPS} steps")

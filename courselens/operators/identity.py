@@ -51,4 +51,6 @@ def identity_clusters(spine: DataFrame) -> DataFrame:
 
 
 def _folded(spine: DataFrame) -> DataFrame:
-    return materialize(spine.select("course", "instructor", "in_grades", fold_name("instructor").alias("name")))
+    pairs = materialize(spine.select("course", "instructor", "in_grades"))
+    forms = pairs.select("instructor").distinct().withColumn("name", fold_name("instructor"))
+    return materialize(lookup(pairs, forms, ["instructor"]))

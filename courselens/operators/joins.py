@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselens.settings import MAX_BROADCAST_BYTES
+from courselens.settings import MAX_BROADCAST_BYTES, SHUFFLE_PARTITIONS
+from courselens.sources.scratch import scratch_table
 
 # As many as a long has bits.
 _SALTS = 64
+# What a word of a Bloom filter takes in a broadcast table.
+_BYTES_PER_WORD = 48
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -51,6 +54,45 @@ def join_back(
     return lookup(salted, copies, [*by, "_salt"], how).drop("_salt")
 
 
+def might_be_among(rows: DataFrame, keys: DataFrame, hashed: str) -> DataFrame:
+    """Drops, without a shuffle, most rows whose 64-bit hash is not among the keys, and none whose hash is.
+
+    The keys set two bits each in a Bloom filter, whose size is bounded by ``MAX_BROADCAST_BYTES`` however many
+    there are.
+    """
+    words = max(1, MAX_BROADCAST_BYTES.of(rows.sparkSession) // _BYTES_PER_WORD)
+    word = F.pmod(hashed, F.lit(words)).alias("_word")
+    own_bits = F.expr(f"shiftleft(1L, int({hashed} >> 58)) | shiftleft(1L, int({hashed} >> 52))")
+    bloom = keys.groupBy(word).agg(F.bit_or(own_bits).alias("_bits"))
+    tested = rows.select("*", word).join(F.broadcast(bloom), "_word")
+    return tested.where(own_bits.bitwiseAND(F.col("_bits")) == own_bits).select(rows.columns)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 500) -> DataFrame:
+    """An inner join whose keys may be frequent on both sides, so that one key yields a vast number of rows.
+
+    Adaptive execution goes by the size of the input and misses that. So both sides of such a key are dealt into
+    bands of about ``tile_rows``, and each combination of two bands is a key of its own. Both sides are read twice.
+    """
+
+    def bands(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias(name)).where(F.col(name) > 1)
+
+    grids = scratch_table(bands(left, "_left").join(bands(right, "_right"), list(on), "full"), "tiles")
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, grids, on)
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))
+            .repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), *on, "_left", "_right")
+        )
+
+    tiles = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), [*on, "_left", "_right"])
+    return tiles.drop("_left", "_right")
+
+
 def _salted(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Mixes one salt into the hash of each row, and every salt into a copy of each table row."""
     row_salt = F.pmod(F.hash(*left.columns), F.lit(_SALTS))

@@ -6,6 +6,8 @@ Names are given join keys such that any two within the distance share one, and w
   really are alike share a variant, so the work follows the number of matches.
 - A long name has too many variants. Cut into one piece more than there are edits, one of its pieces reappears
   unchanged, and nearly in place, in the other name.
+- A piece that many names hold, such as the start of a placeholder, tells nothing. Its holders are keyed by their
+  variants after all, or, if they are longer than about 120 characters, compared in tiles of bounded size.
 - A group of a few dozen names needs no finer key than itself, which is cheaper than either.
 """
 
@@ -16,8 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselens.operators.joins import lookup
+from courselens.operators.joins import lookup, tiled_join
 from courselens.settings import SHUFFLE_PARTITIONS
+from courselens.sources.scratch import scratch_table
 
 _FEW_NAMES = 48
 _LONG_NAME = 40
@@ -29,33 +32,40 @@ def near_names(left: DataFrame, right: DataFrame, within: Sequence[str], max_dis
     Both sides hold the ``within`` columns and a ``name`` that is unique in its group. They are read more than
     once, so pass stored or materialised frames.
     """
+    distance = F.levenshtein("left_name", "right_name", max_distance).alias("distance")
+    compared = candidate_names(left, right, within, max_distance).select(*within, "left_name", "right_name", distance)
+    return compared.where("distance >= 0").distinct()
+
+
+def candidate_names(left: DataFrame, right: DataFrame, within: Sequence[str], max_distance: int) -> DataFrame:
+    """The couples of names that :func:`near_names` compares, once for each key that they share."""
+    sides = [side.select(*within, "name") for side in (left, right)]
+    pieces = [_keyed(side.where(F.length("name") > _LONG_NAME), _pieces(F.col("name"), max_distance)) for side in sides]
+    piece_key = [*within, "key"]
+    crowded = pieces[1].where(F.length("key") <= _LONG_NAME).groupBy(*piece_key).count().where(f"count > {_FEW_NAMES}")
+    crowded = scratch_table(crowded, "crowded-pieces")
     sizes = right.groupBy(*within).agg(F.count("*").alias("names")).where(f"names > {_FEW_NAMES}")
-    partitions = SHUFFLE_PARTITIONS.of(left.sparkSession)
-    keys = F.when(F.isnull("names"), F.array(F.lit(""))).otherwise(_keys(F.col("name"), max_distance))
-
-    def keyed(side: DataFrame, alias: str) -> DataFrame:
-        return (
-            lookup(side.select(*within, "name"), sizes, within)
-            .repartition(partitions, *within, "name")
-            .select(*within, F.col("name").alias(alias), F.explode(keys).alias("key"))
-            .withColumn("key", F.xxhash64("key"))
-        )
-
-    distance = F.levenshtein("left_name", "right_name", max_distance)
-    return (
-        keyed(left, "left_name")
-        .join(keyed(right, "right_name").hint("merge"), ["key", *within])
-        .select(*within, "left_name", "right_name", distance.alias("distance"))
-        .where("distance >= 0")
-        .distinct()
-    )
-
-
-def _keys(name: Column, edits: int) -> Column:
-    length, nothing = F.length(name), F.array().cast("array<string>")
-    # Names near the length limit get both kinds of key, since their matches may lie on either side of it.
-    variants = F.when(length <= _LONG_NAME + edits, _deletion_variants(name, edits)).otherwise(nothing)
-    return F.concat(variants, F.when(length > _LONG_NAME, _pieces(name, edits)).otherwise(nothing))
+
+    by_variant, by_piece = [], []
+    for side, own_pieces, alias in zip(sides, pieces, ("left_name", "right_name")):
+        # Names near the length limit get both kinds of key, since their matches may lie on either side of it.
+        is_short = F.length("name") <= _LONG_NAME + max_distance
+        rekeyed = lookup(own_pieces.where(~is_short), crowded, piece_key, "left_semi").drop("key").distinct()
+        variants = _variant_keys(lookup(side.where(is_short).union(rekeyed), sizes, within), max_distance)
+        by_variant.append(variants.withColumnRenamed("name", alias))
+        by_piece.append(lookup(own_pieces, crowded, piece_key, "left_anti").withColumnRenamed("name", alias))
+    alike = by_variant[0].join(by_variant[1].hint("merge"), piece_key).drop("key")
+    return alike.unionByName(tiled_join(*by_piece, piece_key).drop("key"))
+
+
+def _keyed(names: DataFrame, keys: Column) -> DataFrame:
+    return names.withColumn("key", F.explode(keys))
+
+
+def _variant_keys(names: DataFrame, edits: int) -> DataFrame:
+    keys = F.when(F.isnull("names"), F.array(F.lit(""))).otherwise(_deletion_variants(F.col("name"), edits))
+    dealt = names.repartition(SHUFFLE_PARTITIONS.of(names.sparkSession), *names.columns)
+    return _keyed(dealt, keys).withColumn("key", F.xxhash64("key")).drop("names")
 
 
 def _deletion_variants(name: Column, edits: int) -> Column:

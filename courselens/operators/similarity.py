@@ -3,7 +3,8 @@
 This is an exact set-similarity join by prefix filtering (Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection", 2008). With every course's instructors ordered from the rarest to the most widespread, two
 similar courses must share one of their first few. A name that teaches everywhere comes last, so it brings two
-courses together only where such names make up most of one of them. No course's instructors are ever gathered.
+courses together only where such names make up most of one of them, and those courses meet in tiles of bounded size.
+No course's instructors are ever gathered.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselens.operators.joins import lookup
+from courselens.operators.joins import lookup, tiled_join
 from courselens.operators.windows import over_groups, rows_up_to
 from courselens.settings import DEFAULT_RULES, Rules
 from courselens.sources.scratch import materialize
@@ -63,7 +64,7 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     )
     larger = members.where(F.col("rest") >= (threshold - _ROUNDING_SLACK) * F.col("size"))
     return (
-        lookup(larger, smaller, ["instructor"], "inner")
+        tiled_join(larger, smaller, ["instructor"])
         .where("smaller_size < size OR (smaller_size = size AND smaller < course)")
         .where(F.least("rest", "smaller_rest") >= share * F.expr("size + smaller_size"))
         .selectExpr("smaller", "course AS larger", "size + smaller_size AS sizes")

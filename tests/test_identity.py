@@ -9,7 +9,7 @@ from itertools import combinations, product
 import pytest
 
 from courselens.operators.components import component_roots
-from courselens.operators.near_names import near_names
+from courselens.operators.near_names import candidate_names, near_names
 from courselens.operators.similarity import similar_courses
 from courselens.queries import quality
 from courselens.queries.catalog import CATALOG_SPINE_SQL
@@ -38,6 +38,18 @@ def test_near_names_of_every_length_in_large_and_small_groups(spark, limit):
     assert_same_rows(near_names(table, table, ["course"], limit), expected)
 
 
+def test_long_names_with_a_common_start_are_not_all_compared(spark):
+    rng = random.Random(3)
+    surnames = ["".join(rng.choices("abcdefghij", k=rng.randint(8, 14))) for _ in range(400)]
+    names = [f"Visiting Lecturer To Be Named, {surname}" for surname in surnames]
+    names += [name[:at] + name[at + 1 :] for at, name in enumerate(names[:35])]
+    table = frame(spark, "course string, name string", [("MAT 1", name) for name in names])
+    couples = candidate_names(table, table, ["course"], 1).where("left_name != right_name")
+    assert couples.count() < 5 * len(names)
+    expected = [("MAT 1", a, b, edits) for a, b in product(names, names) if (edits := edit_distance(a, b, 1)) <= 1]
+    assert_same_rows(near_names(table, table, ["course"], 1), expected)
+
+
 def test_components_of_long_chains_stars_and_cycles(spark):
     rng = random.Random(5)
     chain = rng.sample(range(300), 300)

@@ -160,8 +160,9 @@ def test_repeating_and_reordering_rows_moves_no_estimate_of_reach(spark):
     assert_same_rows(department_reach(rows.union(rows).repartition(5)), doubled)
 
 
-def test_linkage_recovers_planted_people(spark):
-    rng = random.Random(6)
+@pytest.mark.parametrize("seed", [6, 7, 8])
+def test_linkage_recovers_planted_people(spark, seed):
+    rng = random.Random(seed)
     # Made-up people. Each mention remembers who is behind it, which the model is not told.
     parts = ["".join(rng.choices("abcdefghijklmnop", k=7)).title() for _ in range(80)]
     names = rng.sample([f"{given} {family}" for given in parts[:30] for family in parts[30:]], 500)
