@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courselens import queries, session
 from courselens.operators import reports, rosters, search
-from courselens.plans import exports, gather, publish, refresh
+from courselens.plans import exports, gather, publish, refresh, static_site
 from courselens.settings import DEFAULT_SITE, Site
 from courselens.sources import master
 from courselens.sources.tables import read_table
@@ -22,16 +22,16 @@ from courselens.streaming import landing
 _ROWS_SHOWN = 50
 
 _OPTIONS = {
-    "--grades": {"required": True, "help": "a *.parquet table, a master table, or CSV exports"},
-    "--surveys": {"required": True, "help": "a *.parquet table or CSV exports"},
+    "--grades": {"required": True, "help": "a Parquet table, a master table, or CSV exports"},
+    "--surveys": {"required": True, "help": "a Parquet table or CSV exports"},
     "--csv": {"required": True, "help": "a CSV file of grades, or a folder of them"},
-    "--catalog": {"required": True, "help": "the folder of the published catalog"},
-    "--pages": {"required": True, "help": "saved HTML files, or a *.parquet table of them"},
+    "--catalog": {"required": True, "help": "the folder of the published catalog, or its JSON"},
+    "--pages": {"required": True, "help": "saved HTML files, or a Parquet table of them"},
     "--roster": {"required": True, "help": "a text file of names, or the output of the roster command"},
     "--data": {"required": True, "help": "the folder of the input tables"},
     "--master": {"required": True, "help": "the folder of the master table"},
     "--landing": {"required": True, "help": "the download folder"},
-    "--job": {"required": True, "help": "the folder for the stream's checkpoint and its rejected files"},
+    "--job": {"required": True, "help": "the folder for the stream's checkpoint and its account of the files"},
     "--output": {"required": True, "help": "the folder to publish in"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "--only": {"help": "one department, course or instructor instead of all"},
@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
         ("catalog", _catalog, "--grades", "--surveys", "--output"),
         ("sitemap", _sitemap, "--catalog", "--output", *_SITE_OPTIONS),
         ("pages", _pages, "--catalog", "--output", *_SITE_OPTIONS),
+        ("republish", _republish, "--catalog", "--output", *_SITE_OPTIONS, "--save"),
         ("report", _report, "kind", "--catalog", "--only", "--save"),
         ("search", _search, "terms", "--catalog", "--save"),
         ("roster", _roster, "--pages", "--output"),
@@ -104,7 +105,12 @@ def _sitemap(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _pages(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the reports of a catalog as static HTML."""
-    publish.publish_pages(publish.read_catalog(spark, options.catalog), options.output, _site(options))
+    static_site.publish_pages(publish.read_catalog(spark, options.catalog), options.output, _site(options))
+
+
+def _republish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rewrite just those static pages that a new catalog changes, and list their reports."""
+    return static_site.republish_pages(publish.read_catalog(spark, options.catalog), options.output, _site(options))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

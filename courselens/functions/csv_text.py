@@ -36,16 +36,16 @@ def detect_separator(text: Column) -> Column:
     return F.coalesce(*[F.when(text.rlike(_HEADER_SPLITS.replace("<sep>", mark)), mark) for mark in ",\t"])
 
 
+def ends_first_field(text: Column) -> Column:
+    """Whether the text goes on beyond any quotes of its first field."""
+    return ~text.rlike(rf'\A[\r\n]*+"{_INSIDE_QUOTES}\z')
+
+
 def first_record(text: Column, separator: Column) -> Column:
     """The first record; empty if there is none."""
     return F.call_function("regexp_extract", text, _pattern(_RECORD, separator), F.lit(0))
 
 
-def after_first_record(text: Column, separator: Column) -> Column:
-    """What follows the line break that ends the first record; empty if that record does not end."""
-    return F.call_function("regexp_extract", text, _pattern(rf"(?s)\A[\r\n]*+{_RECORD}[\r\n](.*)", separator))
-
-
 def records_within(text: Column, separator: Column, width: Column) -> Column:
     """The records that have at most ``width`` fields."""
     return F.array_remove(F.regexp_extract_all(text, _pattern(_FITTING_OR_LONG_RECORD, separator, width), 1), "")
@@ -78,6 +78,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTED_STRETCH, "$1$2")).otherwise(field)
 
 
+def null_if_empty(field: Column) -> Column:
+    """Null for a field with nothing in it."""
+    return F.when(field != "", field)
+
+
 def null_if_missing(cell: Column) -> Column:
     """Null for an empty cell and for the usual spellings of a missing value."""
     return F.when(~cell.isin(*MISSING_VALUE_TOKENS), cell)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from courselens.functions.display import format_metrics
 from courselens.operators import grades, hierarchy, surveys, tiers
 from courselens.operators.joins import lookup
+from courselens.operators.windows import fits_one_task
 from courselens.settings import DEFAULT_RULES, Rules
 from courselens.sources.scratch import materialize
 
@@ -39,11 +40,12 @@ class Catalog(NamedTuple):
 def build_catalog(grade_rows: DataFrame, survey_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Catalog:
     """Computes all four tables from one pass of aggregation over the two sources."""
     facts = materialize(hierarchy.pair_facts(grade_rows, survey_rows, rules))
+    small = fits_one_task(facts)
     return Catalog(
         departments=department_table(facts),
-        courses=course_table(facts, survey_rows, rules),
-        pairs=pair_table(facts, rules),
-        instructors=instructor_table(facts, rules),
+        courses=course_table(facts, survey_rows, rules, small),
+        pairs=pair_table(facts, rules, small),
+        instructors=instructor_table(facts, rules, small),
     )
 
 
@@ -52,22 +54,25 @@ def department_table(facts: DataFrame) -> DataFrame:
     return hierarchy.departments(facts, grades.pooled_gpa())
 
 
-def course_table(facts: DataFrame, survey_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def course_table(
+    facts: DataFrame, survey_rows: DataFrame, rules: Rules = DEFAULT_RULES, known_small: bool = False
+) -> DataFrame:
     """Every course with its title, GPA and survey score, tiered against the other courses of its department."""
     courses = hierarchy.with_titles(hierarchy.courses(facts, grades.pooled_gpa(), surveys.pooled_score()), survey_rows)
-    tiered = tiers.with_tiers(materialize(courses), ["dept"], ["gpa", "score"], rules)
+    peers = courses if known_small else materialize(courses)
+    tiered = tiers.with_tiers(peers, ["dept"], ["gpa", "score"], rules, known_small)
     return tiered.select(*hierarchy.COURSE_ORDER, "course_name", *COURSE_METRICS)
 
 
-def pair_table(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def pair_table(facts: DataFrame, rules: Rules = DEFAULT_RULES, known_small: bool = False) -> DataFrame:
     """Every pair with its metrics, tiered against the other instructors of its course."""
-    tiered = tiers.with_tiers(hierarchy.in_hierarchy(facts), ["course"], ["gpa", "score"], rules)
+    tiered = tiers.with_tiers(hierarchy.in_hierarchy(facts), ["course"], ["gpa", "score"], rules, known_small)
     return tiered.select(*grades.PAIR_KEY, "dept", *PAIR_METRICS)
 
 
-def instructor_table(score_sums: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def instructor_table(score_sums: DataFrame, rules: Rules = DEFAULT_RULES, known_small: bool = False) -> DataFrame:
     """Every surveyed instructor's overall score, tiered against all of them."""
-    return tiers.with_tiers(surveys.instructor_scores(score_sums), [], ["score"], rules)
+    return tiers.with_tiers(surveys.instructor_scores(score_sums), [], ["score"], rules, known_small)
 
 
 def peer_group_cutoffs(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

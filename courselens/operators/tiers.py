@@ -18,14 +18,16 @@ from courselens.settings import DEFAULT_RULES, Rules
 _SKETCH_ACCURACY = 10_000
 
 
-def with_tiers(rows: DataFrame, by: Sequence[str], metrics: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+def with_tiers(
+    rows: DataFrame, by: Sequence[str], metrics: Sequence[str], rules: Rules = DEFAULT_RULES, known_small: bool = False
+) -> DataFrame:
     """Adds ``<metric>_tier`` for each metric: 'A', 'B' or 'C' against the non-null values of the row's group.
 
     The tier is 'N/A' for a null value, and for all in a group with fewer than two distinct values.
     """
     windows = {name: over for metric in metrics for name, over in _standing(metric).items()}
     tiers = {f"{metric}_tier": _tier(metric, rules) for metric in metrics}
-    return over_groups(rows, by, **windows).withColumns(tiers).drop(*windows)
+    return over_groups(rows, by, known_small, **windows).withColumns(tiers).drop(*windows)
 
 
 def tier_cutoffs(values: DataFrame, by: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -35,13 +35,21 @@ def rows_up_to(*order: str) -> Over:
     return Over(F.sum, F.lit(1), order)
 
 
-def over_groups(rows: DataFrame, by: Sequence[str], **windows: Over) -> DataFrame:
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether a stored frame is so small that no group of it, or of its aggregates, can need splitting."""
+    return rows.count() <= MAX_GROUP_ROWS.of(rows.sparkSession)
+
+
+def over_groups(rows: DataFrame, by: Sequence[str], known_small: bool = False, **windows: Over) -> DataFrame:
     """Adds a column for each window aggregate, computed within the groups that ``by`` defines.
 
     Groups of up to ``MAX_GROUP_ROWS`` go through a plain window. Larger ones are cut into ranges
     that run in parallel. The rows are read more than once, so pass a stored or materialised frame. Without ``by``,
-    all rows form one group and are materialised here.
+    all rows form one group and are materialised here. ``known_small`` passes on what :func:`fits_one_task` has
+    found, which saves measuring the groups and storing the rows.
     """
+    if known_small:
+        return _over_whole_groups(rows, by, windows)
     if not by:
         return over_groups(materialize(rows.withColumn("_all", F.lit(0))), ["_all"], **windows).drop("_all")
     limit = MAX_GROUP_ROWS.of(rows.sparkSession)

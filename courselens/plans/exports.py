@@ -18,6 +18,8 @@ from courselens.sources.scratch import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 DATASET_LAYOUTS = {"grades": GRADE_LAYOUT, "surveys": SURVEY_LAYOUT}
+# How many rejected files the log names one by one.
+_NAMED_REJECTIONS = 10_000
 
 
 def load_exports(spark: SparkSession, source: str, output: str, layout: Layout) -> DataFrame:
@@ -27,14 +29,23 @@ def load_exports(spark: SparkSession, source: str, output: str, layout: Layout)
     layout's columns adds nothing and is warned about. The files are parsed once: the same write stores the rows
     and, in partitions of their own, the rejections.
     """
-    records = exports.export_rows(exports.check_exports(exports.read_exports(spark, source), layout), layout)
+    checked = exports.check_exports(exports.read_exports(spark, source), layout)
+    records = exports.export_rows(checked, layout, verbatim=master.is_own_export(spark, source))
     with commits.commit(spark, output, replace=True) as path:
         records.write.partitionBy("outcome").parquet(path)
     stored = spark.read.schema(records.schema).parquet(path)
-    for file in stored.where("outcome != 'loaded'").select("file_name", "missing").distinct().toLocalIterator():
+    rejected = stored.where("outcome != 'loaded'").select("file_id", "file_name", "missing").distinct()
+    for file in (named := rejected.orderBy("file_id").take(_NAMED_REJECTIONS)):
         reason = f"it lacks the columns {file.missing}" if file.missing else "it is not readable as CSV"
         log.warning("rejected export %s: %s", file.file_name, reason)
-    return stored.where("outcome = 'loaded' AND record_no IS NOT NULL").select("file_id", "record_no", *layout)
+    if len(named) == _NAMED_REJECTIONS:
+        log.warning("%d exports were rejected in all; %s lists every one", rejected.count(), path)
+    return loaded_rows(stored).select("file_id", "record_no", *layout)
+
+
+def loaded_rows(stored: DataFrame) -> DataFrame:
+    """The rows of a table that :func:`load_exports` wrote, without its entries for files that gave none."""
+    return stored.where("record_no IS NOT NULL")
 
 
 def import_master(spark: SparkSession, source: str, master_folder: str, layout: Layout = GRADE_LAYOUT) -> None:

@@ -13,8 +13,8 @@ from courselens.operators import catalog, grades, hierarchy, tiers
 from courselens.operators.grades import GRADE_KEY, PAIR_KEY
 from courselens.operators.joins import lookup
 from courselens.settings import DEFAULT_RULES, Rules
-from courselens.sources import commits
 from courselens.sources.csv_documents import with_source_order
+from courselens.sources.keyed_tables import KeyedTable
 from courselens.sources.scratch import materialize, scratch_table
 
 CLEAN_GRADES_SCHEMA = (
@@ -29,18 +29,18 @@ _GRADE_METRICS = ("dept", "gpa", "total_graded", "a_pct", "b_pct")
 
 def store_clean_grades(grade_rows: DataFrame, folder: str) -> None:
     """Stores the deduplicated master as the table into which :func:`merge_grades` merges."""
-    commits.append_rows(grades.dedupe_grades(grade_rows).drop("src_seq"), folder, replace=True)
+    _clean_grades(grade_rows.sparkSession, folder).replace(grades.dedupe_grades(grade_rows).drop("src_seq"))
 
 
 def read_clean_grades(spark: SparkSession, folder: str) -> DataFrame:
     """One value per grade key; ``response_id`` names the response that supplied a merged one."""
-    return commits.read_rows(spark, folder, CLEAN_GRADES_SCHEMA)
+    return _clean_grades(spark, folder).read()
 
 
 def merge_grades(fetched_rows: DataFrame, folder: str) -> DataFrame:
     """Inserts the first fetched value of each key that is not stored yet, and returns all fetched keys.
 
-    The stored table is only filtered by the fetched keys, so it is not shuffled as long as those are few.
+    Only the buckets of the fetched keys are read, and they are not shuffled as long as those keys are few.
     """
     earliest_valued = F.expr("if(measure_value IS NULL, NULL, src_seq)")
     firsts = (
@@ -50,21 +50,20 @@ def merge_grades(fetched_rows: DataFrame, folder: str) -> DataFrame:
         .agg(*[F.min_by(column, earliest_valued).alias(column) for column in ("value", "response_id")])
     )
     incoming = scratch_table(firsts.where("response_id IS NOT NULL"), "incoming")
-    keys = incoming.select(*GRADE_KEY)
-    known = lookup(read_clean_grades(keys.sparkSession, folder).select(*GRADE_KEY), keys, GRADE_KEY, "left_semi")
-    commits.append_rows(lookup(incoming, known, GRADE_KEY, "left_anti"), folder)
+    keys, table = incoming.select(*GRADE_KEY), _clean_grades(incoming.sparkSession, folder)
+    table.upsert(lookup(incoming, table.read(among=keys).select(*GRADE_KEY), GRADE_KEY, "left_anti"))
     return keys
 
 
 def store_pair_table(grade_rows: DataFrame, survey_rows: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> None:
     """Stores the tiered pairs as the table that :func:`upsert_pair_table` keeps current."""
     facts = materialize(hierarchy.pair_facts(grade_rows, survey_rows, rules))
-    commits.append_rows(catalog.pair_table(facts, rules), folder, replace=True)
+    _pairs(facts.sparkSession, folder).replace(catalog.pair_table(facts, rules))
 
 
 def read_pair_table(spark: SparkSession, folder: str, among: DataFrame | None = None) -> DataFrame:
     """The current row of every pair, or of the pairs of the courses in ``among``."""
-    return commits.read_upserted(spark, folder, PAIR_TABLE_SCHEMA, PAIR_KEY, among)
+    return _pairs(spark, folder).read(among)
 
 
 def upsert_pair_table(
@@ -76,17 +75,25 @@ def upsert_pair_table(
     """
     spark = fetched_rows.sparkSession
     touched = merge_grades(fetched_rows, grades_folder).select(*PAIR_KEY).distinct()
-    values = lookup(read_clean_grades(spark, grades_folder), touched, PAIR_KEY, "left_semi")
+    values = _clean_grades(spark, grades_folder).read(among=touched)
     regraded = scratch_table(
         grades.pair_gpa(grades.pivot_measures(values.withColumn("src_seq", F.lit(0))), rules), "regraded"
     )
     stored = read_pair_table(spark, pairs_folder, among=regraded.select("course").distinct())
     changes = materialize(_changed_pairs(stored, regraded, rules))
-    commits.upsert_rows(changes.drop("action"), pairs_folder, PAIR_KEY)
+    _pairs(spark, pairs_folder).upsert(changes.drop("action"))
     actions = changes.select(*PAIR_KEY, "action")
     return read_pair_table(spark, pairs_folder).join(actions, list(PAIR_KEY), "left").fillna({"action": "unchanged"})
 
 
+def _clean_grades(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, folder, CLEAN_GRADES_SCHEMA, GRADE_KEY, bucket_by=PAIR_KEY, insert_only=True)
+
+
+def _pairs(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, folder, PAIR_TABLE_SCHEMA, PAIR_KEY, bucket_by=["course"])
+
+
 def _changed_pairs(stored: DataFrame, regraded: DataFrame, rules: Rules) -> DataFrame:
     """The rows of the touched courses that differ from the stored ones, with the ``action`` to report."""
     metrics = [column for column in stored.columns if column not in PAIR_KEY]

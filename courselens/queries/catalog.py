@@ -9,6 +9,7 @@ from courselens.plans import publish
 from courselens.queries import inputs
 from courselens.queries.inputs import DEPT_SQL
 from courselens.queries.metrics import GPA_ROLLUP_SQL, PAIR_GPA_SQL, SCORED_SURVEY_ROWS_SQL, SURVEY_SCORE_ROLLUP_SQL
+from courselens.sources import catalog_json
 from courselens.sources.scratch import materialize, scratch_folder
 from courselens.sources.tables import table_path
 
@@ -146,6 +147,33 @@ SELECT 'instructor' AS level, instructor, {_SCORE_SQL}, score_tier FROM ({INSTRU
 """
 
 
+def publish_catalog_shards(spark: SparkSession, data_dir: str, entries_per_shard: int = 1000) -> DataFrame:
+    """Publishes the catalog in shards small enough for a web page, and returns their manifest with what each holds."""
+    folder = scratch_folder(spark, "catalog")
+    built = catalog.build_catalog(inputs.grade_rows(spark, data_dir), inputs.survey_rows(spark, data_dir))
+    release = publish.store_catalog(built, folder, entries_per_shard)
+    return catalog_json.describe_shards(spark, publish.json_folder(release))
+
+
+CATALOG_SHARDS_SQL = f"""
+WITH entries AS (
+    SELECT *, row_number() OVER (ORDER BY pair_no NULLS LAST, instructor) AS entry_no
+    FROM (SELECT pair_no, dept, course, instructor FROM ({CATALOG_SPINE_SQL})
+          UNION ALL SELECT NULL, NULL, NULL, instructor FROM ({INSTRUCTOR_TIERS_SQL}))
+), sharded AS (
+    SELECT *, (entry_no - 1) // 1000 + 1 AS shard_no,
+           entry_no = min(entry_no) OVER (PARTITION BY (entry_no - 1) // 1000, dept) AS opens_dept
+    FROM entries
+)
+SELECT shard_no, 'catalog-' || shard_no || '.json' AS file_name,
+       first(course ORDER BY entry_no) AS first_course, first(instructor ORDER BY entry_no) AS first_instructor,
+       last(course ORDER BY entry_no) AS last_course, last(instructor ORDER BY entry_no) AS last_instructor,
+       coalesce(list(dept ORDER BY entry_no) FILTER (opens_dept AND dept IS NOT NULL), []) AS depts,
+       count(DISTINCT course) AS course_count, count(course) AS pair_count, count(*) - count(course) AS instructor_count
+FROM sharded GROUP BY shard_no
+"""
+
+
 def catalog_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two catalogs that are published when the grades, or the surveys, are ``lost``."""
     missing = scratch_folder(spark, "missing")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courselens.functions.csv_text import MISSING_VALUE_TOKENS
 from courselens.operators import responses, rosters
 from courselens.plans import exports, gather, incremental
 from courselens.queries import inputs
@@ -135,13 +134,10 @@ def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "master-csv")
     master.write_grade_csv(inputs.grade_rows(spark, data_dir), f"{folder}/csv")
     exports.import_master(spark, f"{folder}/csv", f"{folder}/master")
-    return master.read_master(spark, f"{folder}/master").select("src_seq", *GRADE_LAYOUT)
+    return master.read_master(spark, f"{folder}/master").selectExpr("CAST(src_seq AS bigint)", *GRADE_LAYOUT)
 
 
-_LOADED_CELLS_SQL = [f"if({column} IN {MISSING_VALUE_TOKENS}, NULL, {column}) AS {column}" for column in GRADE_LAYOUT]
-RELOADED_MASTER_SQL = f"""
-SELECT row_number() OVER (ORDER BY grade_rows.src_seq) AS src_seq, {", ".join(_LOADED_CELLS_SQL)} FROM grade_rows
-"""
+RELOADED_MASTER_SQL = "SELECT * REPLACE (row_number() OVER (ORDER BY src_seq) AS src_seq) FROM grade_rows"
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from courselens.operators import links, surveys
 from courselens.plans import publish
 from courselens.queries import inputs
 from courselens.queries.catalog import COURSE_OUTLINE_SQL, INSTRUCTOR_TIERS_SQL
+from courselens.settings import DEFAULT_SITE
 from courselens.sources import commits, sitemap_xml
 from courselens.sources.scratch import materialize, scratch_folder
 from courselens.sources.tables import read_table, table_path
@@ -39,10 +40,7 @@ def sitemap_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_sitemap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the catalog, turns its JSON into sitemap XML, and returns the URLs of that XML."""
-    sources = table_path(data_dir, "grade_rows"), table_path(data_dir, "survey_rows")
-    output = scratch_folder(spark, "site")
-    publish.publish_sitemap(publish.publish_catalog(spark, *sources, f"{output}/catalog"), f"{output}/sitemap")
-    return sitemap_xml.read_sitemap(spark, commits.current_release(spark, f"{output}/sitemap"))
+    return sitemap_xml.read_sitemap(spark, _published_sitemap(spark, data_dir, sitemap_xml.URLS_PER_FILE))
 
 
 SITEMAP_URLS_SQL = f"""
@@ -59,5 +57,30 @@ FROM urls
 """
 
 
+def publish_sitemap_index(
+    spark: SparkSession, data_dir: str, urls_per_part: int = sitemap_xml.URLS_PER_FILE
+) -> DataFrame:
+    """Publishes the sitemap, and returns the parts that a crawler reaches from ``sitemap.xml`` with what each holds."""
+    return sitemap_xml.describe_parts(spark, _published_sitemap(spark, data_dir, urls_per_part), DEFAULT_SITE.base_url)
+
+
+_KIND_COUNTS_SQL = [
+    f"count(*) FILTER (loc LIKE 'https://ratings.example/?{kind}=%') AS {kind}_urls" for kind in sitemap_xml.PAGE_KINDS
+]
+SITEMAP_PARTS_SQL = f"""
+SELECT part_no, 'https://ratings.example/sitemap-' || part_no || '.xml' AS part_loc, count(*) AS url_count,
+       {", ".join(_KIND_COUNTS_SQL)}, arg_min(loc, url_no) AS first_loc, arg_max(loc, url_no) AS last_loc
+FROM (SELECT *, (url_no - 1) // 50000 + 1 AS part_no FROM ({SITEMAP_URLS_SQL})) GROUP BY part_no
+"""
+
+
+def _published_sitemap(spark: SparkSession, data_dir: str, urls_per_part: int) -> str:
+    sources = table_path(data_dir, "grade_rows"), table_path(data_dir, "survey_rows")
+    output = scratch_folder(spark, "site")
+    published = publish.publish_catalog(spark, *sources, f"{output}/catalog")
+    publish.publish_sitemap(published, f"{output}/sitemap", urls_per_file=urls_per_part)
+    return commits.current_release(spark, f"{output}/sitemap")
+
+
 def _distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "link_requests").select("request_id", "url").distinct()

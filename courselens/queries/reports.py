@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courselens.operators import catalog, pages, reports
-from courselens.plans import publish
+from courselens.functions.names import DEPARTMENT_PATTERN, department_of
+from courselens.operators import catalog, hierarchy, pages, reports
+from courselens.operators.windows import fits_one_task
+from courselens.plans import static_site
 from courselens.queries import inputs
 from courselens.queries.catalog import CATALOG_ENTRIES_SQL, CATALOG_SPINE_SQL, COURSE_OUTLINE_SQL
 from courselens.sources.scratch import materialize, scratch_folder
@@ -13,8 +18,8 @@ from courselens.sources.scratch import materialize, scratch_folder
 
 def department_report(spark: SparkSession, data_dir: str, dept: str | None = None) -> DataFrame:
     """The page of every department, or of one: its GPA and its courses with their metrics and badges."""
-    facts = materialize(inputs.facts(spark, data_dir))
-    courses = catalog.course_table(facts, inputs.survey_rows(spark, data_dir))
+    facts, survey_rows = _department_facts(spark, data_dir, dept)
+    courses = catalog.course_table(facts, survey_rows, known_small=fits_one_task(facts))
     return reports.department_report(catalog.department_table(facts), courses, dept)
 
 
@@ -33,9 +38,10 @@ JOIN (SELECT course, first_pair_no FROM ({COURSE_OUTLINE_SQL})) USING (course)
 
 def course_report(spark: SparkSession, data_dir: str, course: str | None = None) -> DataFrame:
     """The page of every course, or of one: its summary and the leaderboard of its instructors."""
-    facts = materialize(inputs.facts(spark, data_dir))
-    courses = catalog.course_table(facts, inputs.survey_rows(spark, data_dir))
-    return reports.course_report(courses, catalog.pair_table(facts), course)
+    facts, survey_rows = _department_facts(spark, data_dir, course)
+    small = fits_one_task(facts)
+    courses = catalog.course_table(facts, survey_rows, known_small=small)
+    return reports.course_report(courses, catalog.pair_table(facts, known_small=small), course)
 
 
 COURSE_REPORT_SQL = f"""
@@ -101,4 +107,13 @@ def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def prerender_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all reports as static HTML files for crawlers, and returns the manifest of addresses and files."""
     built = catalog.build_catalog(inputs.grade_rows(spark, data_dir), inputs.survey_rows(spark, data_dir))
-    return publish.publish_pages(built, scratch_folder(spark, "pages"))
+    return static_site.publish_pages(built, scratch_folder(spark, "pages"))
+
+
+def _department_facts(spark: SparkSession, data_dir: str, code: str | None) -> tuple[DataFrame, DataFrame]:
+    """The facts and surveys of all departments, or of the one that a code starts with, where all its peers are."""
+    sources = [inputs.grade_rows(spark, data_dir), inputs.survey_rows(spark, data_dir)]
+    if code is not None:
+        dept = match[0] if (match := re.match(DEPARTMENT_PATTERN, code)) else code
+        sources = [rows.where(F.col("course").startswith(dept) & (department_of("course") == dept)) for rows in sources]
+    return materialize(hierarchy.pair_facts(*sources)), sources[1]

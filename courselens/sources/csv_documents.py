@@ -55,24 +55,32 @@ def data_records() -> Column:
 
 
 def explode_rows(
-    documents: DataFrame, layout: Layout, keep: Sequence[str], accepted: Column, outer: bool = False
+    documents: DataFrame,
+    layout: Layout,
+    keep: Sequence[str],
+    accepted: Column,
+    outer: bool = False,
+    verbatim: bool = False,
 ) -> DataFrame:
     """The layout's text columns for every data record of the accepted documents, numbered by ``record_no``.
 
     A cell is null where it holds a missing value, the record is short or the header lacks the name. Of equal names
-    the first counts. With ``outer``, a document that yields no record leaves one row of nulls.
+    the first counts. With ``outer``, a document that yields no record leaves one row of nulls. With ``verbatim``,
+    the only missing value is a field with nothing in it, not even quotes.
     """
     positions = F.array(*[F.array_position("header", name) for name in layout.values()]).cast("array<int>")
     records = (F.posexplode_outer if outer else F.posexplode)(F.when(accepted, data_records()))
     raw_cells = [f"get(fields, positions[{index}] - 1) AS `{column}`" for index, column in enumerate(layout)]
-    return (
+    cells = (
         documents.withColumn("positions", positions)
         .select(*keep, "separator", "positions", records.alias("index", "record"))
         .withColumn("fields", csv_text.split_fields(F.col("record"), F.col("separator")))
         .selectExpr(*keep, "index + 1L AS record_no", *raw_cells)
-        .withColumns({column: csv_text.unquote(F.col(column)) for column in layout})
-        .withColumns({column: csv_text.null_if_missing(F.col(column)) for column in layout})
     )
+    steps = (csv_text.null_if_empty, csv_text.unquote) if verbatim else (csv_text.unquote, csv_text.null_if_missing)
+    for step in steps:
+        cells = cells.withColumns({column: step(F.col(column)) for column in layout})
+    return cells
 
 
 def with_source_order(rows: DataFrame, origin: str) -> DataFrame:

@@ -23,7 +23,7 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     whole = decode_exports(payloads.hint("rebalance") if (mean_length or 0) < _SMALL_FILE_BYTES else payloads)
     if (max_length or 0) <= limit:
         return whole
-    pieces = split_exports(listing.where(f"length > {limit}"), limit)
+    pieces = split_exports(path, listing.where(f"length > {limit}"), limit)
     return whole.select(pieces.columns).union(pieces)
 
 
@@ -63,7 +63,7 @@ def check_exports(decoded: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def export_rows(checked: DataFrame, layout: Layout) -> DataFrame:
+def export_rows(checked: DataFrame, layout: Layout, verbatim: bool = False) -> DataFrame:
     """The rows of the loaded files, numbered per file by ``record_no``, and an empty row for each other file.
 
     ``outcome`` tells the rows from the rejected files, and ``file_name`` and ``missing`` describe the latter.
@@ -71,7 +71,7 @@ def export_rows(checked: DataFrame, layout: Layout) -> DataFrame:
     loaded = F.col("outcome") == "loaded"
     described = checked.withColumns({detail: F.when(~loaded, F.col(detail)) for detail in ("file_name", "missing")})
     keep = ["outcome", "file_name", "missing", "file_id", "records_before"]
-    rows = explode_rows(described, layout, keep, loaded, outer=True)
+    rows = explode_rows(described, layout, keep, loaded, outer=True, verbatim=verbatim)
     return rows.withColumn("record_no", F.expr("records_before + record_no")).drop("records_before")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselens.functions.text import replace_all
-from courselens.operators.windows import number_rows
+from courselens.operators.windows import Over, number_rows, over_groups
 from courselens.sources import storage
 from courselens.sources.scratch import materialize, scratch_table
 from courselens.sources.tables import SCHEMAS, empty_table, is_table
@@ -19,7 +19,7 @@ from courselens.sources.task_files import write_named
 
 log = logging.getLogger(__name__)
 
-_RECEIPT_NUMBER = r"/(-?\d+)_[^/]*\z"
+_RECEIPT_NUMBER = r"/(-?\d{1,18})_[^/]*\z"
 
 
 class Files(NamedTuple):
@@ -37,18 +37,16 @@ class Files(NamedTuple):
 def read_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> Files:
     """The files of a folder or a pattern, or a single file.
 
-    If every name starts with a receipt number of its own, as in ``17_export.csv``, that is the id. Otherwise the
-    files are numbered from 1 by path, which costs a join with their listing.
+    Files go by the receipt number that starts their name, as in ``17_export.csv``, then by path; those without one
+    come last. A file's id is its receipt number or, if that is missing or taken, the next free number in this order.
     """
     scan = spark.read.format("binaryFile").load(path).select("path", "length", F.col("content").alias("payload"))
-    wanted = scan.where(f"length <= {max_bytes}") if max_bytes else scan
     receipt_number = F.regexp_extract("path", _RECEIPT_NUMBER, 1).try_cast("long")
+    filled = (scan.where(f"length <= {max_bytes}") if max_bytes else scan).withColumn("file_id", receipt_number)
     listing = materialize(_listing(scan).withColumn("file_id", receipt_number))
-    if listing.selectExpr("count(DISTINCT file_id) = count(*)").first()[0]:
-        filled = wanted.withColumn("file_id", receipt_number)
-    else:
-        listing = scratch_table(number_rows(listing, ["path"], "file_id"), "listing")
-        filled = wanted.join(listing.drop("length"), "path")
+    if listing.selectExpr("count(DISTINCT file_id) < count(*)").first()[0]:
+        listing = scratch_table(_with_free_ids(listing), "listing")
+        filled = filled.drop("file_id").join(listing.drop("length"), "path")
     payloads = filled.unionByName(listing.where("length = 0").withColumn("payload", F.lit(b"")))
     file_name = F.substring_index("path", "/", -1).alias("file_name")
     return Files(payloads.select("file_id", file_name, "payload"), listing.select("*", file_name))
@@ -56,7 +54,7 @@ def read_files(spark: SparkSession, path: str, max_bytes: int | None = None) ->
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Saved pages as ``page_id`` and ``html``, from whole UTF-8 files or from a Parquet table of them."""
-    if is_table(path):
+    if is_table(spark, path):
         return spark.read.schema(SCHEMAS["filter_pages"]).parquet(path)
     files = read_files(spark, path).payloads
     return files.selectExpr("file_id AS page_id", "make_valid_utf8(CAST(payload AS string)) AS html")
@@ -67,7 +65,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if not storage.exists(spark, path):
         log.warning("%s does not exist; reading it as empty", path)
         return empty_table(spark, SCHEMAS["roster_lines"])
-    if is_table(path):
+    if is_table(spark, path):
         return spark.read.schema(SCHEMAS["roster_lines"]).parquet(path)
     lines = spark.read.text(path).selectExpr(
         "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS id", "value AS line_text"
@@ -86,8 +84,22 @@ def write_lines(rows: DataFrame, line: Column | str, order: Sequence[str], path:
     rows.orderBy(*order).select(line).write.text(path)
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Writes each row's ``content`` to its relative ``path`` below the folder and returns the number of files.
+def write_index_file(lines: DataFrame, head: str, tail: str, folder: str, name: str) -> None:
+    """Streams the numbered lines that list a folder's other files into one file of a fixed name.
+
+    Args:
+        lines: two columns, the number and the text.
+    """
+    spark, draft = lines.sparkSession, f"{folder}/_{name}.draft"
+    ends = spark.sql("VALUES (0, 0L, ?), (2, 0L, ?) AS ends (section, number, line)", [head, tail])
+    document = ends.union(lines.select(F.lit(1), "*")).repartition(1).sortWithinPartitions("section", "number")
+    document.select("line").write.text(draft)
+    (written,) = (file for file in storage.list_names(spark, draft) if file.startswith("part-"))
+    storage.rename(spark, f"{draft}/{written}", f"{folder}/{name}")
+
+
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Writes each row's ``content`` to its relative ``path`` below the folder; returns the rows with their ``bytes``.
 
     Spark's own writers cannot name files. Each file appears whole or not at all, and a repeated task writes the same
     bytes to the same names, so losing an executor does no harm.
@@ -97,14 +109,25 @@ def write_files(files: DataFrame, folder: str) -> int:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             write_named(root, batch["path"].to_pylist(), batch["content"].to_pylist())
-            yield pa.RecordBatch.from_pydict({"written": [batch.num_rows]})
+            yield batch.drop_columns("content")
 
-    written = files.selectExpr("path", "CAST(content AS binary) AS content").mapInArrow(write, "written long")
-    return written.agg(F.sum("written")).first()[0] or 0
+    sized = files.withColumns({"content": F.col("content").cast("binary"), "bytes": F.octet_length("content")})
+    return scratch_table(sized.mapInArrow(write, sized.drop("content").schema), "written")
+
+
+def plain_path(uri: Column | str) -> Column:
+    """A file's URI without its percent-encoding, as the binary file source spells a ``path``."""
+    return F.url_decode(replace_all(uri, {":///": ":/", "+": "%2B"}))
 
 
 def _listing(scan: DataFrame) -> DataFrame:
     """A scan yields no row for an empty file, so the paths are taken from the list that Spark made for it."""
-    uris = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(storage.scanned_files(scan), pa.string())}))
-    paths = uris.select(F.url_decode(replace_all("uri", {":///": ":/", "+": "%2B"})).alias("path"))
-    return paths.join(scan.drop("payload"), "path", "full").fillna({"length": 0})
+    paths = storage.scanned_files(scan).select(plain_path("uri").alias("path"), F.lit(0).alias("length"))
+    return scan.drop("payload").union(paths).groupBy("path").agg(F.max("length").alias("length"))
+
+
+def _with_free_ids(listing: DataFrame) -> DataFrame:
+    """Makes each id at least one more than the one before it, which is its place plus a running maximum."""
+    placed = number_rows(listing, [F.asc_nulls_last("file_id"), "path"], "place")
+    ahead = over_groups(placed, [], ahead=Over(F.max, F.expr("file_id - place"), ("place",)))
+    return ahead.withColumn("file_id", F.expr("place + coalesce(ahead, 0)")).drop("place", "ahead")

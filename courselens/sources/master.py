@@ -1,19 +1,30 @@
-"""The master grade table: append-only, with the order of arrival stored as ``src_seq``."""
+"""The master grade table: append-only, with each row's precedence stored as ``src_seq``.
+
+The rows that the master was started from come first, then fetched responses by their ids, then downloads by their
+arrival numbers or, if they have none, their modification times. A row's ``src_seq`` follows from its own origin
+alone, so it does not matter in which batches, or in which order, rows are appended.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselens.operators.joins import lookup
-from courselens.operators.windows import Over, over_groups
-from courselens.sources import commits
+from courselens.sources import commits, storage
 from courselens.sources.csv_documents import GRADE_LAYOUT
-from courselens.sources.scratch import materialize, scratch_table
-from courselens.sources.tables import SCHEMAS, empty_table
+from courselens.sources.scratch import scratch_table
+from courselens.sources.tables import empty_table
 
 # Appended rows also name the response or the downloaded file that they came from.
-MASTER_SCHEMA = SCHEMAS["grade_rows"] + ", response_id bigint, file_id bigint, record_no bigint"
+MASTER_SCHEMA = (
+    f"src_seq decimal(38, 0), {', '.join(f'{column} string' for column in GRADE_LAYOUT)}, "
+    "response_id bigint, file_id bigint, path string, record_no bigint"
+)
+_RESPONSES, _NUMBERED_DOWNLOADS, _TIMED_DOWNLOADS = 1, 2, 3
+# The room in a src_seq for the records of one document, and for documents that arrive under the same number.
+_ROOM = 10**9
+_VERBATIM_MARKER = "_verbatim"
 
 
 def read_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,44 +34,59 @@ def read_master(spark: SparkSession, folder: str) -> DataFrame:
 
 def seed_master(grade_rows: DataFrame, folder: str) -> None:
     """Starts the master from existing grade rows, unless it has been started before."""
-    spark = grade_rows.sparkSession
-    if not commits.live_commits(spark, folder):
-        # Storing the origins as nulls lets Parquet's statistics rule these rows out when origins are looked for.
-        commits.append_rows(empty_table(spark, MASTER_SCHEMA).unionByName(grade_rows, allowMissingColumns=True), folder)
+    if not commits.live_commits(grade_rows.sparkSession, folder):
+        _store(grade_rows, folder)
 
 
-def append_grades(rows: DataFrame, folder: str, origin: str) -> None:
-    """Appends rows behind all others, in order of origin and ``record_no``, skipping origins appended before.
+def append_responses(rows: DataFrame, folder: str) -> None:
+    """Appends the rows of whole responses, with their ``response_id`` and ``record_no``, unless they are there."""
+    arrival = _arrival(F.lit(_RESPONSES), F.col("response_id"), F.lit(0))
+    _append(rows.withColumns({"arrival": arrival, "path": F.lit(None).cast("string")}), folder)
 
-    Only the origins are put in order; each row then takes its number from its origin's, so the rows are not sorted.
 
-    Args:
-        rows: read twice, with ``record_no`` counting from 1 within each origin.
-        origin: the column that tells where a row came from, 'response_id' or 'file_id'.
-    """
-    spark = rows.sparkSession
-    origins = materialize(rows.groupBy(origin).agg(F.max("record_no").alias("records")))
-    lowest, highest = origins.agg(F.min(origin), F.max(origin)).first()
-    appended = read_master(spark, folder).where(F.col(origin).between(lowest, highest)).select(origin).distinct()
-    placed = over_groups(origins.join(appended, origin, "left_anti"), [], through=Over(F.sum, "records", (origin,)))
-    start = F.expr("through - records") + _last_seq(spark, folder)
-    starts = scratch_table(placed.select(origin, start.alias("src_seq")), "origins")
-    if not starts.isEmpty():
-        numbered = lookup(rows, starts, [origin], "inner").withColumn("src_seq", F.expr("src_seq + record_no"))
-        commits.append_rows(numbered, folder)
+def append_downloads(rows: DataFrame, folder: str) -> None:
+    """Likewise for downloads, which have a ``path``, a ``modified_at`` and perhaps a ``file_id`` that others share."""
+    feed = F.when(F.isnull("file_id"), _TIMED_DOWNLOADS).otherwise(_NUMBERED_DOWNLOADS)
+    arrival = _arrival(feed, F.coalesce("file_id", F.unix_micros("modified_at")), F.pmod(F.xxhash64("path"), _ROOM))
+    _append(rows.withColumn("arrival", arrival).drop("modified_at"), folder)
 
 
 def write_grade_csv(grade_rows: DataFrame, path: str) -> None:
-    """Writes grade rows in their order as CSV exports, for spreadsheets and other tools that read no Parquet."""
+    """Writes grade rows in their order as CSV exports, for spreadsheets and other tools that read no Parquet.
+
+    Only a null is written as nothing at all. A marker in the folder says so, which lets loading keep texts such as
+    'N/A' that in other exports stand for a missing value.
+    """
     named = [F.col(column).alias(name) for column, name in GRADE_LAYOUT.items()]
     grade_rows.orderBy("src_seq").select(*named).write.csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    storage.create_marker(grade_rows.sparkSession, f"{path}/{_VERBATIM_MARKER}")
 
 
-def _last_seq(spark: SparkSession, folder: str) -> int:
-    """No append is empty, so the latest one holds the highest number and the others need not be read."""
-    latest = commits.live_commits(spark, folder)[-1:]
-    if not latest:
-        return 0
-    return spark.read.schema(MASTER_SCHEMA).parquet(*latest).agg(F.max("src_seq")).first()[0] or 0
+def is_own_export(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`write_grade_csv` wrote this folder, or the one in which this file lies."""
+    folders = (path, path.rpartition("/")[0] or ".")
+    return any(storage.exists(spark, f"{folder}/{_VERBATIM_MARKER}") for folder in folders)
+
+
+def _arrival(feed: Column, number: Column, tiebreak: Column) -> Column:
+    """The ``src_seq`` just before a document's first record."""
+    return ((feed * F.expr(f"{2**64}BD") + number) * _ROOM + tiebreak) * _ROOM
+
+
+def _append(rows: DataFrame, folder: str) -> None:
+    """Looks only for the first records within the batch's own range, which Parquet's statistics narrow down."""
+    spark = rows.sparkSession
+    if commits.live_commits(spark, folder):
+        lowest, highest = rows.agg(F.min("arrival") + 1, F.max("arrival") + 1).first()
+        nearby = read_master(spark, folder).where(F.col("src_seq").between(lowest, highest) & (F.col("record_no") == 1))
+        appended = scratch_table(nearby.selectExpr("src_seq - 1 AS arrival", "path"), "appended")
+        rows = lookup(rows, appended, ["arrival", "path"], "left_anti")
+    if not rows.isEmpty():
+        _store(rows.withColumn("src_seq", F.expr("arrival + record_no")).drop("arrival"), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> None:
+    every_column = empty_table(rows.sparkSession, MASTER_SCHEMA)
+    commits.append_rows(every_column.unionByName(rows, allowMissingColumns=True), folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,9 +30,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry[:-1] for entry in listing.split(f"{qualified(spark, folder)}/")[1:]]
 
 
-def scanned_files(scan: DataFrame) -> list[str]:
-    """The URIs of the files that Spark has listed for a scan, empty ones included."""
-    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles()).splitlines()
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan, empty ones included, handed out inside the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    strings = jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsc.sc().parallelize(listed, spark.sparkContext.defaultParallelism, strings.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """How a file begins, or the first file below a folder that Spark would read; nothing if there is none."""
+    file_system, location = _locate(spark, path)
+    for status in file_system.listStatus(location) if file_system.exists(location) else ():
+        entry = status.getPath()
+        if entry.getName().startswith(("_", ".")):
+            continue
+        if status.isFile():
+            with closing(file_system.open(entry)) as stream:
+                return bytes(stream.readNBytes(count))
+        if found := first_bytes(spark, entry.toString(), count):
+            return found
+    return b""
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Gives a file another path on the same file system."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from courselens.settings import MAX_BATCH_BYTES
+from courselens.sources import storage
 
 SCHEMAS = {
     "grade_rows": (
@@ -34,6 +35,7 @@ SCHEMAS = {
 }
 
 _TABLE_SUFFIX = ".parquet"
+_PARQUET_MAGIC = b"PAR1"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,9 +43,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}{_TABLE_SUFFIX}"
 
 
-def is_table(path: str) -> bool:
-    """Whether a path names a Parquet table rather than raw files."""
-    return path.rstrip("/").endswith(_TABLE_SUFFIX)
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds a Parquet table rather than raw files, by its name or else by its content."""
+    return path.rstrip("/").endswith(_TABLE_SUFFIX) or storage.first_bytes(spark, path, 4) == _PARQUET_MAGIC
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

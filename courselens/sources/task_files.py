@@ -1,4 +1,4 @@
-"""File access from inside tasks, for the two things that Spark's own readers and writers cannot do."""
+"""Writing files from inside tasks, since Spark's own writers cannot name them."""
 
 from __future__ import annotations
 
@@ -8,15 +8,9 @@ import sys
 import uuid
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
-# The code units of a file that starts with a UTF-16 byte-order mark; those of all others are single bytes.
-_UTF16_UNITS = {b"\xff\xfe": "<u2", b"\xfe\xff": ">u2"}
-_LINE_BREAKS = (ord("\n"), ord("\r"))
-_SEARCH_BYTES = 1 << 16
 # The stores on which a file only becomes visible once it is complete.
 _ATOMIC_UPLOADS = ("s3", "gcs")
 
@@ -36,40 +30,13 @@ def write_named(folder: str, paths: Sequence[str], contents: Sequence[bytes]) ->
             file_system.move(draft, target)
 
 
-def read_whole_lines(uri: str, start: int, end: int) -> tuple[int, int, bytes]:
-    """Moves both offsets forward to the start of a line, and returns them with the bytes between them.
-
-    Bytes from the middle of a file are led by its UTF-16 mark, if any, and by the line break before them, so that
-    they decode on their own just as they do in place.
-    """
-    file_system, path = _locate(uri)
-    with file_system.open_input_file(path) as file:
-        head = file.read_at(2, 0)
-        unit = np.dtype(_UTF16_UNITS.get(head, "u1"))
-        start, end = _line_start(file, start, unit), _line_start(file, end, unit)
-        mark = head if head in _UTF16_UNITS else b""
-        lead = mark + np.array(_LINE_BREAKS[:1], unit).tobytes() if start else b""
-        return start, end, lead + file.read_at(end - start, start)
-
-
-def _line_start(file: pa.NativeFile, offset: int, unit: np.dtype) -> int:
-    if offset == 0:
-        return 0
-    for position in range(offset - offset % unit.itemsize - unit.itemsize, file.size(), _SEARCH_BYTES):
-        data = file.read_at(_SEARCH_BYTES, position)
-        breaks = np.flatnonzero(np.isin(np.frombuffer(data, unit, len(data) // unit.itemsize), _LINE_BREAKS))
-        if breaks.size:
-            return position + (int(breaks[0]) + 1) * unit.itemsize
-    return file.size()
-
-
 def _locate(hadoop_path: str) -> tuple[FileSystem, str]:
     """Hadoop writes paths without percent-encoding, so only their scheme and authority are parsed as a URI."""
-    remote = re.fullmatch(r"(\w+://[^/]+)(.*)", re.sub(r"^s3[an]:", "s3:", hadoop_path))
-    if not remote:
-        return LocalFileSystem(), re.sub(r"^file:/+", "/", hadoop_path)
-    file_system, root = FileSystem.from_uri(remote[1])
-    return file_system, root.rstrip("/") + remote[2]
+    scheme, authority, path = re.fullmatch(r"(?s)(?:([\w+.-]+):(?://([^/]*))?)?(.*)", hadoop_path).groups("")
+    if scheme in ("", "file"):
+        return LocalFileSystem(), path
+    file_system, root = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority or '/'}")
+    return file_system, root.rstrip("/") + path
 
 
 # Sends this module along with the tasks that use it, so executors need no copy of the package.

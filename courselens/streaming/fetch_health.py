@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courselens.operators import responses
-from courselens.sources import commits
 from courselens.streaming import sinks
 
 FETCH_HEALTH_SCHEMA = (
@@ -38,4 +37,4 @@ def start_fetch_health(fetched: DataFrame, job_folder: str, every: str | None =
 
 def read_fetch_health(spark: SparkSession, job_folder: str) -> DataFrame:
     """The table that :func:`start_fetch_health` maintains."""
-    return commits.read_upserted(spark, sinks.result_folder(job_folder), FETCH_HEALTH_SCHEMA, _KEY)
+    return sinks.result_table(spark, job_folder, FETCH_HEALTH_SCHEMA, _KEY).read()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from courselens.operators import grades, surveys, tiers
 from courselens.operators.grades import OFFERING_KEY, PAIR_KEY
 from courselens.settings import DEFAULT_RULES, Rules
-from courselens.sources import commits
+from courselens.sources.keyed_tables import KeyedTable
 from courselens.sources.scratch import materialize
 from courselens.streaming import sinks
 
@@ -24,27 +24,26 @@ def start_pair_gpa(
     """Maintains each pair's GPA and its tier within the course.
 
     The state holds the earliest count of every letter per offering, so a row with a lower ``src_seq`` replaces
-    one that arrived before it. Tiers need whole peer groups, so each batch stores the offerings that it changed and
-    then recomputes just their courses.
+    one that arrived before it. Each batch sums the years of just the pairs that it changed. Tiers need whole peer
+    groups, so it then reads the stored totals of those pairs' courses, and writes the rows that differ.
     """
-    spark, offerings_folder = grade_rows.sparkSession, f"{job_folder}/offerings"
+    spark, distributions = grade_rows.sparkSession, grades.grade_distributions(grade_rows)
+    offerings = KeyedTable(spark, f"{job_folder}/offerings", distributions.schema, OFFERING_KEY, bucket_by=PAIR_KEY)
+    pairs = _pair_gpa_table(spark, job_folder)
 
     def update(changed: DataFrame, _: int) -> None:
-        written = commits.upsert_rows(changed, offerings_folder, OFFERING_KEY)
-        courses = spark.read.schema("course string").parquet(written).distinct()
-        offerings = commits.read_upserted(spark, offerings_folder, changed.schema, OFFERING_KEY, among=courses)
-        pairs = materialize(grades.pair_gpa(offerings, rules).select(*PAIR_KEY, "dept", "graded", "gpa"))
-        commits.upsert_rows(
-            tiers.with_tiers(pairs, ["course"], ["gpa"], rules), sinks.result_folder(job_folder), PAIR_KEY
-        )
+        touched = materialize(offerings.upsert(changed).select(*PAIR_KEY).distinct())
+        regraded = grades.pair_gpa(offerings.read(among=touched), rules).select(*PAIR_KEY, "dept", "graded", "gpa")
+        peers = materialize(pairs.read(among=touched.select("course").distinct()))
+        current = regraded.unionByName(peers.join(touched, list(PAIR_KEY), "left_anti").drop("gpa_tier"))
+        pairs.upsert(tiers.with_tiers(materialize(current), ["course"], ["gpa"], rules).subtract(peers))
 
-    writer = grades.grade_distributions(grade_rows).writeStream.outputMode("update").foreachBatch(update)
-    return sinks.start(writer, job_folder, every)
+    return sinks.start(distributions.writeStream.outputMode("update").foreachBatch(update), job_folder, every)
 
 
 def read_pair_gpa(spark: SparkSession, job_folder: str) -> DataFrame:
     """The table that :func:`start_pair_gpa` maintains."""
-    return commits.read_upserted(spark, sinks.result_folder(job_folder), PAIR_GPA_SCHEMA, PAIR_KEY)
+    return _pair_gpa_table(spark, job_folder).read()
 
 
 def start_survey_scores(
@@ -58,4 +57,8 @@ def start_survey_scores(
 
 def read_survey_scores(spark: SparkSession, job_folder: str) -> DataFrame:
     """The table that :func:`start_survey_scores` maintains."""
-    return commits.read_upserted(spark, sinks.result_folder(job_folder), SURVEY_SCORES_SCHEMA, PAIR_KEY)
+    return sinks.result_table(spark, job_folder, SURVEY_SCORES_SCHEMA, PAIR_KEY).read()
+
+
+def _pair_gpa_table(spark: SparkSession, job_folder: str) -> KeyedTable:
+    return KeyedTable(spark, sinks.result_folder(job_folder), PAIR_GPA_SCHEMA, PAIR_KEY, bucket_by=["course"])

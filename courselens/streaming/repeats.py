@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_deliveries(stream: DataFrame, event_time: str, late_days: int | None) -> DataFrame:
-    """Each distinct row once. With ``late_days``, rows later than that are dropped and older state is let go.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once.
 
     Spark's stateful deduplication has no partial step, so all copies of a row would meet in one task. Removing
     the repeats within each Arrow batch first leaves that task one copy per several thousand rows.
@@ -19,7 +19,4 @@ def first_deliveries(stream: DataFrame, event_time: str, late_days: int | None)
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if late_days is not None:
-        thinned = thinned.withWatermark(event_time, f"{late_days} days")
-    return thinned.dropDuplicates()
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()

@@ -1,7 +1,7 @@
 """What visitors do: page views, and the pages they ask for after a search.
 
-Both logs deliver at least once and at times days late. By default nothing is ever too late, which means that
-every id stays in the state store. ``late_days`` bounds the state instead, by giving up on rows later than that.
+Both logs deliver at least once and at times days late. Nothing is ever too late, which means that every id stays
+in the state store.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courselens.operators import links
 from courselens.operators.search import search_query
-from courselens.sources import commits
 from courselens.streaming import sinks
 from courselens.streaming.repeats import first_deliveries
 
@@ -22,50 +21,38 @@ _TRAFFIC_KEY = ("day", "kind", "id")
 _DAY_SECONDS = 86_400
 
 
-def page_traffic(requests: DataFrame, pages: DataFrame, late_days: int | None = None) -> DataFrame:
+def page_traffic(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """The views and exact distinct visitors of every page per UTC day; all dead links count as one page.
 
     A stream cannot count distinct values, and a popular page's visitors must not become one state entry. So each
     request leaves two marks, its own id and its visitor's, and the marks that are new are counted.
     """
-    seconds = "unix_seconds(requested_at)"
     marks = links.resolve_links(requests, pages).selectExpr(
-        f"timestamp_seconds({seconds} - pmod({seconds}, {_DAY_SECONDS})) AS day_start",
+        f"date_from_unix_date(CAST(floor(unix_seconds(requested_at) / {_DAY_SECONDS}) AS int)) AS day",
         "if(resolved, kind, 'dead') AS kind",
         "coalesce(id, '') AS id",
         "stack(2, true, request_id, false, visitor_id) AS (is_view, mark)",
     )
-    # The watermark runs on the starts of days, so a day has to stay open for itself and the late days after it.
-    watermark_days = None if late_days is None else late_days + 1
     return (
-        first_deliveries(marks.where("mark IS NOT NULL"), "day_start", watermark_days)
-        .groupBy("day_start", "kind", "id")
+        first_deliveries(marks.where("mark IS NOT NULL"))
+        .groupBy(*_TRAFFIC_KEY)
         .agg(F.expr("count_if(is_view) AS views"), F.expr("count_if(NOT is_view) AS visitors"))
-        .selectExpr(
-            f"date_from_unix_date(CAST(unix_seconds(day_start) div {_DAY_SECONDS} AS int)) AS day",
-            "kind",
-            "id",
-            "views",
-            "visitors",
-        )
     )
 
 
 def start_page_traffic(
-    requests: DataFrame, pages: DataFrame, job_folder: str, every: str | None = None, late_days: int | None = None
+    requests: DataFrame, pages: DataFrame, job_folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keeps :func:`page_traffic` in a stored table. ``pages`` is read for every batch, so pass a stored frame."""
-    return sinks.start_upserts(page_traffic(requests, pages, late_days), _TRAFFIC_KEY, job_folder, every)
+    return sinks.start_upserts(page_traffic(requests, pages), _TRAFFIC_KEY, job_folder, every)
 
 
 def read_page_traffic(spark: SparkSession, job_folder: str) -> DataFrame:
     """The table that :func:`start_page_traffic` maintains."""
-    return commits.read_upserted(spark, sinks.result_folder(job_folder), PAGE_TRAFFIC_SCHEMA, _TRAFFIC_KEY)
+    return sinks.result_table(spark, job_folder, PAGE_TRAFFIC_SCHEMA, _TRAFFIC_KEY).read()
 
 
-def search_followups(
-    search_log: DataFrame, requests: DataFrame, within_seconds: int = 60, late_days: int | None = None
-) -> DataFrame:
+def search_followups(search_log: DataFrame, requests: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Each search with every page that the same visitor asks for within the given time after it.
 
     The join key includes a time slot of that length, so a crawler's requests spread over the cluster and each is
@@ -74,12 +61,12 @@ def search_followups(
     span = within_seconds * 1_000_000
     valid_searches = search_log.select("search_id", "visitor_id", "searched_at", search_query("term").alias("query"))
     searches = (
-        first_deliveries(valid_searches.dropna(subset=["visitor_id", "query"]), "searched_at", late_days)
+        first_deliveries(valid_searches.dropna(subset=["visitor_id", "query"]))
         .withColumn("slot", F.expr(f"unix_micros(searched_at) div {span}"))
         .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
     )
     page_requests = links.parse_links(requests).where("visitor_id IS NOT NULL AND kind != 'home'")
-    asked = first_deliveries(page_requests.drop("url", "dept", "course"), "requested_at", late_days)
+    asked = first_deliveries(page_requests.drop("url", "dept", "course"))
     return (
         searches.join(asked.withColumn("slot", F.expr(f"unix_micros(requested_at) div {span}")), ["visitor_id", "slot"])
         .where(f"requested_at >= searched_at AND requested_at <= searched_at + INTERVAL {within_seconds} SECONDS")
@@ -95,10 +82,10 @@ def search_followups(
 
 
 def start_search_followups(
-    search_log: DataFrame, requests: DataFrame, job_folder: str, every: str | None = None, late_days: int | None = None
+    search_log: DataFrame, requests: DataFrame, job_folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Appends each match of :func:`search_followups` to a stored table exactly once."""
-    writer = search_followups(search_log, requests, late_days=late_days).writeStream.format("parquet")
+    writer = search_followups(search_log, requests).writeStream.format("parquet")
     return sinks.start(writer.option("path", sinks.result_folder(job_folder)), job_folder, every)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from courselens.session import local_session
 from courselens.settings import MAX_GROUP_ROWS
@@ -26,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of about fifty thousand grade rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -68,3 +71,22 @@ def configure(spark):
 def tiny_tasks(configure):
     """Treats every group of more than three rows as hot, and keeps Spark from merging its ranges again."""
     configure({MAX_GROUP_ROWS.setting: 3, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """Gathers the physical plan of every intermediate result that is checkpointed or written during a test."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint, parquet = frame_type.checkpoint, DataFrameWriter.parquet
+
+    def noted_checkpoint(rows):
+        plans.append(support.physical_plan(rows))
+        return checkpoint(rows)
+
+    def noted_parquet(writer, *arguments, **options):
+        plans.append(support.physical_plan(writer._df))
+        return parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(frame_type, "checkpoint", noted_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_parquet)
+    return plans

@@ -79,7 +79,11 @@ def assert_same_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tup
 def executed_plan(result: DataFrame) -> str:
     """Runs the query and returns the physical plan that Spark ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _sort_key(row: tuple) -> str:

@@ -77,7 +77,7 @@ def test_loading_a_folder_warns_about_each_rejected_file(spark, data_dir, datase
     assert sorted(record.args[0] for record in caplog.records if record.levelname == "WARNING") == sorted(rejected)
 
 
-@pytest.mark.parametrize("block_bytes", [255, 300])
+@pytest.mark.parametrize("block_bytes", [255, 1500])
 def test_files_that_are_cut_into_pieces_give_the_same_rows(spark, awkward_dir, tmp_path, configure, block_bytes):
     configure({MAX_FILE_BYTES.setting: block_bytes})
     rng = random.Random(block_bytes)
@@ -111,7 +111,7 @@ def test_files_of_the_same_name_in_several_folders_go_by_path(spark, tmp_path, c
         (tmp_path / "in" / folder).mkdir(parents=True)
         (tmp_path / "in" / folder / "7_export.csv").write_text(text)
     loaded = exports.load_exports(spark, f"{tmp_path}/in/*/*.csv", f"{tmp_path}/out", {"first": "x"})
-    assert_same_rows(loaded, [(1, 1, "1"), (3, 1, "3")])
+    assert_same_rows(loaded, [(7, 1, "1"), (9, 1, "3")])
     assert caplog.text.count("rejected export") == 1
 
 
@@ -122,3 +122,39 @@ def test_catalog_from_export_folders(spark, data_dir, tmp_path):
         tables[table] = brute_force.appended([], brute_force.loaded_rows(_files(data_dir, dataset), layout))
     published = publish.publish_catalog(spark, *folders, str(tmp_path / "catalog"))
     assert_same_rows(catalog_entries(published), run_sql(data_dir, CATALOG_ENTRIES_SQL, **tables))
+
+
+def test_loaded_exports_are_a_source_like_the_exports_themselves(spark, awkward_dir, tmp_path):
+    sources, tables = [], {}
+    for dataset, table, layout in (("grades", "grade_rows", GRADE_LAYOUT), ("surveys", "survey_rows", SURVEY_LAYOUT)):
+        sources.append(str(tmp_path / table))
+        exports.load_exports(spark, _folder(tmp_path / dataset, _files(awkward_dir, dataset)), sources[-1], layout)
+        tables[table] = brute_force.appended([], brute_force.loaded_rows(_files(awkward_dir, dataset), layout))
+    published = publish.publish_catalog(spark, *sources, str(tmp_path / "catalog"))
+    assert_same_rows(catalog_entries(published), run_sql(awkward_dir, CATALOG_ENTRIES_SQL, **tables))
+
+
+def test_parquet_is_recognised_without_its_suffix(spark, tmp_path):
+    rows = [(1, "y", "MAT 1", "A Grades", "3", "Ada")]
+    frame(spark, "grade_rows", rows).write.parquet(f"{tmp_path}/grades")
+    assert_same_rows(publish.source_or_empty(spark, f"{tmp_path}/grades", "grade_rows", GRADE_LAYOUT), rows)
+
+
+def test_a_stray_file_moves_no_other(spark, tmp_path):
+    folder = _folder(tmp_path / "in", [(2, b"x,y\nsecond,"), (10, b"x,y\ntenth,")])
+    (tmp_path / "in" / "0 notes.txt").write_text("x,y\nstray,")
+    loaded = exports.load_exports(spark, folder, f"{tmp_path}/out", {"first": "x"})
+    assert_same_rows(loaded, [(2, 1, "second"), (10, 1, "tenth"), (11, 1, "stray")])
+
+
+def test_a_late_or_broken_header_is_found_in_any_piece(spark, tmp_path, configure):
+    configure({MAX_FILE_BYTES.setting: 1000})
+    layout, records = {"first": "x", "second": "y"}, "".join(f"\n,{number},é" for number in range(200))
+    texts = ["\r\n" * 900 + "w,x,y" + records, '"w' + "\n," * 30 + '",x,y' + records, "\n" * 2000]
+    texts.append(texts[1].replace(",", "\t"))
+    payloads = [text.encode(encoding) for text in texts for encoding in ("utf-8", "utf-8-sig", "utf-16", "latin1")]
+    files = list(enumerate(payloads))
+    loaded = exports.load_exports(spark, _folder(tmp_path / "in", files), f"{tmp_path}/out", layout)
+    expected = brute_force.loaded_rows(files, layout)
+    assert len(expected) == 12 * 200
+    assert_same_rows(loaded, expected)

@@ -13,15 +13,17 @@ import pytest
 
 from courselens.functions.markup import Page
 from courselens.operators import pages
-from courselens.operators.catalog import catalog_entries
-from courselens.plans import publish, refresh
+from courselens.operators.catalog import build_catalog, catalog_entries
+from courselens.plans import publish, refresh, static_site
 from courselens.queries.catalog import CATALOG_ENTRIES_SQL, CATALOG_SPINE_SQL, PAIR_TIERS_SQL
 from courselens.queries.reports import COURSE_REPORT_SQL, prerender_report_pages
 from courselens.settings import MAX_SHARD_ENTRIES, Rules
 from courselens.sources import commits, master, sitemap_xml
+from courselens.sources.catalog_json import BrokenCatalog
 from courselens.sources.tables import read_table, table_path
 from courselens.streaming import landing
 from tests import brute_force
+from tests.report_changes import changed_reports
 from tests.support import assert_same_rows, frame, rows_of, run_sql, table_rows, write_tables
 
 
@@ -45,15 +47,30 @@ def test_shards_are_bounded_keep_the_order_and_read_back_whole(spark, awkward_di
     published = publish.publish_catalog(spark, *_sources(awkward_dir), str(tmp_path))
     assert_same_rows(catalog_entries(published), run_sql(awkward_dir, CATALOG_ENTRIES_SQL))
 
-    shards = [json.loads(line) for file in tmp_path.rglob("*.json") for line in file.read_bytes().splitlines()]
-    written = []
-    for shard in sorted(shards, key=lambda shard: shard["shard"]):
+    folder, written = tmp_path / "commit=1" / "json", []
+    for entry in json.loads((folder / "manifest.json").read_bytes()):
+        shard = json.loads((folder / entry["file_name"]).read_bytes())
+        assert list(shard) == ["departments", "professors"]
         courses = [item for dept in shard["departments"].values() for item in dept["courses"].items()]
         pairs = [(course, name) for course, fields in courses for name in fields["professors"]]
         assert len(pairs) + len(shard["professors"]) <= 7
         written += pairs
     assert written == [row[:2] for row in sorted(run_sql(awkward_dir, CATALOG_SPINE_SQL), key=lambda row: row[-1])]
 
+    for path in (folder, folder / "manifest.json", folder / "catalog-2.json"):
+        assert publish.read_catalog(spark, str(path)).pairs.count() == len(written)
+    for damage in (lambda shard: shard.write_bytes(shard.read_bytes()[:-5]), Path.unlink):
+        damage(folder / "catalog-3.json")
+        with pytest.raises(BrokenCatalog, match="catalog-3.json"):
+            publish.read_catalog(spark, str(folder))
+
+
+@pytest.mark.parametrize("text", ['{"departments": {}}\n{"departments": {}}', '{"departments": {', ""])
+def test_a_file_that_is_not_one_document_is_refused(spark, tmp_path, text):
+    (tmp_path / "old.json").write_text(text)
+    with pytest.raises(BrokenCatalog):
+        publish.read_catalog(spark, f"{tmp_path}/old.json")
+
 
 def test_a_rerun_replaces_the_catalog_even_with_both_sources_lost(spark, awkward_dir, tmp_path, caplog):
     output = str(tmp_path / "catalog")
@@ -70,7 +87,7 @@ def test_a_rerun_replaces_the_catalog_even_with_both_sources_lost(spark, awkward
     assert re.search("without grade_rows: .* not readable", caplog.text)
     assert re.search("without survey_rows: .* no usable export", caplog.text)
     (file,) = Path(commits.current_release(spark, output)).rglob("*.json")
-    assert json.loads(file.read_text()) == {"shard": 0, "departments": {}, "professors": {}}
+    assert json.loads(file.read_text()) == []
 
 
 def test_a_missing_map_counts_as_empty(spark, tmp_path):
@@ -102,12 +119,18 @@ def test_mistaken_rules_are_refused(mistake):
 def test_sitemap_files_are_bounded_valid_xml(spark, tmp_path):
     locs = [f"https://u.example/?course=A&B<{number}>é\t" for number in range(45)]
     urls = frame(spark, "url_no bigint, loc string", enumerate([*locs, "https://u.example/?course=A\x01"], 1))
-    sitemap_xml.write_sitemap(urls, f"{tmp_path}/sitemap", urls_per_file=4)
-    roots = [ElementTree.parse(file).getroot() for file in tmp_path.rglob("part-*.xml")]
+    sitemap_xml.write_sitemap(urls, f"{tmp_path}/sitemap", "https://u.example/", urls_per_file=4)
+    index = ElementTree.parse(tmp_path / "sitemap" / "sitemap.xml").getroot()
+    names = [entry[0].text.removeprefix("https://u.example/") for entry in index]
+    assert index.tag == f"{{{sitemap_xml.NAMESPACE}}}sitemapindex"
+    assert names == [f"sitemap-{n}.xml" for n in range(1, 13)]
+    roots = [ElementTree.parse(tmp_path / "sitemap" / name).getroot() for name in names]
     assert {root.tag for root in roots} == {f"{{{sitemap_xml.NAMESPACE}}}urlset"}
-    assert sorted(map(len, roots)) == [2] + [4] * 11
+    assert list(map(len, roots)) == [4] * 11 + [2]
     expected = [(number, loc, "weekly") for number, loc in enumerate([*locs, "https://u.example/?course=A%01"], 1)]
     assert_same_rows(sitemap_xml.read_sitemap(spark, f"{tmp_path}/sitemap"), expected)
+    parts = sorted(rows_of(sitemap_xml.describe_parts(spark, f"{tmp_path}/sitemap", "https://u.example/")))
+    assert parts[9] == (10, "https://u.example/sitemap-10.xml", 4, 0, 4, 0, locs[36], locs[39]) and len(parts) == 12
 
 
 def test_every_address_gets_a_page_with_all_its_rows(spark, sample_dir):
@@ -118,19 +141,22 @@ def test_every_address_gets_a_page_with_all_its_rows(spark, sample_dir):
 
 
 def test_written_pages_link_only_to_each_other(catalog, tmp_path):
-    manifest = publish.publish_pages(catalog, str(tmp_path)).collect()
+    manifest = static_site.publish_pages(catalog, str(tmp_path)).collect()
     root = tmp_path / "commit=1" / "pages"
     assert {root / page.path for page in manifest} == set(root.rglob("*.html")) and len(manifest) > 50
     for entry in manifest:
         elements = Page((root / entry.path).read_text(encoding="utf-8"), ()).elements
         assert [element.own_texts for element in elements if element.tag == "title"] == [[entry.title]]
+        shared = {element.attributes.get("property"): element.attributes.get("content") for element in elements}
+        assert shared["og:title"] == entry.title and entry.id in shared["og:description"]
         assert all(
             (root / entry.kind / element.attributes["href"]).exists() for element in elements if element.tag == "a"
         )
 
 
 def test_a_long_leaderboard_continues_in_order_on_further_pages(catalog, awkward_dir):
-    rendered = pages.render_pages(catalog, rows_per_page=6).where("id = 'MAT 1001'").orderBy("page_no").collect()
+    rendered = pages.render_pages(pages.report_rows(catalog).where("id = 'MAT 1001'"), rows_per_page=6)
+    rendered = rendered.orderBy("page_no").collect()
     names, following = [], []
     for row in rendered:
         page = Page(row.html, ())
@@ -144,6 +170,33 @@ def test_a_long_leaderboard_continues_in_order_on_further_pages(catalog, awkward
     assert len(rendered) > 3 and following == [f"../{row.path}" for row in rendered[1:]]
 
 
+def test_republishing_rewrites_just_the_changed_reports(spark, tmp_path, monkeypatch):
+    old = [(n, "y", f"{['MAT', 'ART'][n % 2]} {n % 4}", "B Grades", "5", f"name {n % 6}") for n in range(12)]
+    new = [*old, (20, "y", "MAT 0", "A Grades", "5", "name 0"), (21, "y", "MAT 9", "C Grades", "1", "newcomer")]
+    data_dir = write_tables(tmp_path / "data", grade_rows=old)
+    no_surveys = frame(spark, "survey_rows", [])
+    before, after = (build_catalog(frame(spark, "grade_rows", rows), no_surveys) for rows in (old, new))
+    site, root = f"{tmp_path}/site", tmp_path / "site" / "commit=1" / "pages"
+    static_site.publish_pages(before, site, rows_per_page=2)
+    first_written = {file: file.stat().st_mtime_ns for file in root.rglob("*.html")}
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(static_site, "_store_state", stop)
+        static_site.republish_pages(after, site, rows_per_page=2)
+    expected = changed_reports(data_dir, new)
+    assert_same_rows(static_site.republish_pages(after, site, rows_per_page=2), expected)
+
+    whole = pages.render_pages(pages.report_rows(after), rows_per_page=2).collect()
+    assert {root / page.path: page.html for page in whole} == {file: file.read_text() for file in root.rglob("*.html")}
+    assert_same_rows(static_site.read_manifest(spark, site).select("path"), [(page.path,) for page in whole])
+    untouched = {file for file, written in first_written.items() if file.stat().st_mtime_ns == written}
+    assert untouched == {root / page.path for page in whole if page[:2] not in [row[:2] for row in expected]} != set()
+    assert static_site.republish_pages(after, site, rows_per_page=2).isEmpty()
+
+
 def test_a_refresh_that_is_stopped_at_each_stage_ends_like_an_undisturbed_one(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
@@ -175,7 +228,8 @@ def test_a_refresh_that_is_stopped_at_each_stage_ends_like_an_undisturbed_one(
         (*row, "new" if row[:4] not in before else "same" if before[row[:4]] == row else "changed") for row in after
     ]
     assert_same_rows(result, expected)
-    assert_same_rows(master.read_master(spark, f"{tmp_path}/site/master").select(tables[0].columns), everything)
+    stored = master.read_master(spark, f"{tmp_path}/site/master").orderBy("src_seq").select(tables[0].columns[1:])
+    assert rows_of(stored) == [row[1:] for row in sorted(everything)]
     sitemap = sitemap_xml.read_sitemap(spark, commits.current_release(spark, f"{tmp_path}/site/sitemap"))
     assert sitemap.count() == 1 + sum(row[0] != "pair" for row in after)
     assert_same_rows(run(), [(*row, "same") for row in after])

@@ -13,6 +13,7 @@ from courselens.queries.catalog import PAIR_TIERS_SQL
 from courselens.queries.metrics import CLEAN_GRADES_SQL
 from courselens.sources import commits, master
 from courselens.sources.csv_documents import DOWNLOAD_LAYOUT, GRADE_LAYOUT
+from courselens.sources.keyed_tables import KeyedTable
 from courselens.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows
@@ -105,10 +106,8 @@ def test_a_resumed_ingest_neither_loses_nor_repeats_a_row(spark, awkward_dir, tm
     stored = master.read_master(spark, folder)
     assert_same_rows(stored.select("response_id", "record_no", *GRADE_LAYOUT), _fetched(awkward_dir))
     arrivals = sorted(rows_of(stored.select("src_seq", "response_id", "record_no")))
-    assert [row[0] for row in arrivals] == list(range(1, len(arrivals) + 1))
-    assert 0 < first_part < len(arrivals)
-    for batch in (arrivals[:first_part], arrivals[first_part:]):
-        assert batch == sorted(batch, key=lambda row: row[1:])
+    assert 0 < first_part < len(arrivals) == len({row[0] for row in arrivals})
+    assert arrivals == sorted(arrivals, key=lambda row: row[1:])
     kept = Counter(response.outcome for response in _classified(awkward_dir) if not response.discarded)
     assert [counts["successes"], counts["skips"], counts["failures"]] == [
         kept["success"], kept["skipped"], kept["failed"]
@@ -141,13 +140,17 @@ def test_an_interrupted_upsert_can_be_run_again(spark, awkward_dir, tmp_path, mo
     incremental.store_pair_table(grade_rows, read_table(spark, awkward_dir, "survey_rows"), pairs_folder)
     rows = responses.fetched_grades(responses.classify_responses(read_table(spark, awkward_dir, "fetch_responses")))
 
-    def write_half_and_fail(changes, folder, key):
-        with commits.commit(spark, folder) as path:
+    upsert = KeyedTable.upsert
+
+    def write_half_and_fail(table, changes):
+        if table.folder != pairs_folder:
+            return upsert(table, changes)
+        with commits.commit(spark, table.folder) as path:
             changes.limit(3).write.parquet(path)
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(commits, "upsert_rows", write_half_and_fail)
+        patch.setattr(KeyedTable, "upsert", write_half_and_fail)
         incremental.upsert_pair_table(rows, grades_folder, pairs_folder)
 
     expected = _upserted(awkward_dir)

@@ -6,7 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from courselens.sources import commits, scratch
+from courselens.sources import commits, keyed_tables, scratch
+from courselens.sources.keyed_tables import KeyedTable
+from courselens.sources.task_files import write_named
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "key string, value bigint"
@@ -24,14 +26,40 @@ def test_an_unfinished_write_is_invisible(spark, tmp_path):
     assert_same_rows(commits.read_rows(spark, folder, SCHEMA), [("a", 1), ("b", 2)])
 
 
-def test_upserts_keep_the_latest_version_through_a_compaction(spark, tmp_path):
-    latest = {}
-    for number in range(45):
+def test_upserts_keep_the_latest_version_through_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "_VERSIONS_BEFORE_COMPACTION", 2)
+    table, latest = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["key"]), {}
+    for number in range(14):
         key = [None, "a", f"once {number}"][number % 3]
         latest[key] = number
-        commits.upsert_rows(frame(spark, SCHEMA, [(key, number)]), str(tmp_path), ["key"])
-    assert len(commits.live_commits(spark, str(tmp_path))) < 20
-    assert_same_rows(commits.read_upserted(spark, str(tmp_path), SCHEMA, ["key"]), latest.items())
+        table.upsert(frame(spark, SCHEMA, [(key, number)]))
+    assert max(map(len, table.versions().values())) <= 2
+    assert_same_rows(table.read(), latest.items())
+
+
+def test_a_batch_of_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(keyed_tables, "_VERSIONS_BEFORE_COMPACTION", 2)
+    table, rows = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["key"]), {f"MAT {n}": n for n in range(40)}
+    table.replace(frame(spark, SCHEMA, rows.items()))
+    before = table.versions()
+    configure({"spark.sql.shuffle.partitions": 7})
+    for value in (100, 101):
+        table.upsert(frame(spark, SCHEMA, [("MAT 3", value)]))
+
+    ((own, compacted),) = [item for item in table.versions().items() if item[1] != before[item[0]]]
+    found = table.read(among=frame(spark, "key string", [("MAT 3",)]))
+    assert len(before) == 4 and len(compacted) == 1
+    assert {file.split("/")[-2] for file in found.inputFiles()} == {f"bucket={own}"}
+    assert_same_rows(found, [("MAT 3", 101)])
+    assert_same_rows(table.read(), (rows | {"MAT 3": 101}).items())
+
+
+def test_only_bare_and_file_paths_are_local_to_a_task(tmp_path):
+    for number, folder in enumerate([tmp_path, f"file:{tmp_path}", f"file://{tmp_path}"]):
+        write_named(str(folder), [f"{number}.txt"], [b"x"])
+    with pytest.raises((OSError, ValueError)):
+        write_named(f"remote:{tmp_path}", ["3.txt"], [b"x"])
+    assert len(list(tmp_path.iterdir())) == 3
 
 
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 from urllib.parse import quote
 
 import pytest
@@ -15,13 +15,14 @@ from courselens.operators import links
 from courselens.queries import inputs, streams
 from courselens.queries.catalog import CATALOG_SPINE_SQL
 from courselens.settings import MAX_BROADCAST_BYTES
-from courselens.sources import commits, master
+from courselens.sources import master
 from courselens.sources.csv_documents import GRADE_LAYOUT
+from courselens.sources.keyed_tables import KeyedTable
 from courselens.sources.scratch import scratch_table
 from courselens.sources.tables import stream_table
 from courselens.streaming import fetch_health, landing, ratings, traffic
 from tests import brute_force
-from tests.support import assert_same_rows, deliver, frame, rows_of, run_sql, table_rows
+from tests.support import assert_same_rows, deliver, rows_of, run_sql, table_rows
 
 
 def _in_instalments(spark, data_dir, inbox, names, start) -> None:
@@ -80,7 +81,7 @@ def test_pair_gpa(spark, awkward_dir, tmp_path):
 
 
 def test_survey_scores_with_a_batch_that_fails_after_writing(spark, awkward_dir, tmp_path, monkeypatch):
-    job, upsert = str(tmp_path / "job"), commits.upsert_rows
+    job, upsert = str(tmp_path / "job"), KeyedTable.upsert
 
     def write_and_fail(*arguments):
         upsert(*arguments)
@@ -88,7 +89,7 @@ def test_survey_scores_with_a_batch_that_fails_after_writing(spark, awkward_dir,
 
     def crash_then_restart(rows):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(commits, "upsert_rows", write_and_fail)
+            patch.setattr(KeyedTable, "upsert", write_and_fail)
             ratings.start_survey_scores(rows, job).awaitTermination()
         return ratings.start_survey_scores(rows, job)
 
@@ -115,37 +116,40 @@ def test_page_traffic_against_a_catalog_too_large_to_broadcast(spark, awkward_di
     assert_same_rows(traffic.read_page_traffic(spark, job), _page_traffic(awkward_dir))
 
 
-@pytest.mark.parametrize("late_days", [None, 1])
-def test_search_followups(spark, awkward_dir, tmp_path, late_days):
-    job = str(tmp_path / "job")
-
-    def start(searches, requests):
-        return traffic.start_search_followups(searches, requests, job, late_days=late_days)
-
-    _in_instalments(spark, awkward_dir, tmp_path, ["search_log", "link_requests"], start)
+def test_search_followups(spark, awkward_dir, tmp_path):
+    job, logs = str(tmp_path / "job"), ["search_log", "link_requests"]
+    _in_instalments(spark, awkward_dir, tmp_path, logs, lambda *both: traffic.start_search_followups(*both, job))
     assert_same_rows(traffic.read_search_followups(spark, job), _followups(awkward_dir))
 
 
-def test_a_lateness_limit_gives_up_only_on_older_requests(spark, tmp_path):
-    job, pages = str(tmp_path / "job"), frame(spark, "kind string, id string, dept string", [("dept", "MAT", "MAT")])
-    for arrivals in ([(1, 1), (2, 9), (3, 10)], [(4, 10)], [(5, 1), (6, 9), (2, 9)]):
-        rows = [(number, 1, datetime(2026, 8, day, 12, tzinfo=timezone.utc), "/") for number, day in arrivals]
-        deliver(tmp_path, "link_requests", rows)
-        requests = stream_table(spark, str(tmp_path), "link_requests")
-        traffic.start_page_traffic(requests, pages, job, late_days=1).awaitTermination()
-    assert {row[0].day: row[3] for row in rows_of(traffic.read_page_traffic(spark, job))} == {1: 1, 9: 2, 10: 2}
-
-
-def test_a_lateness_limit_lets_go_of_the_join_state(spark, tmp_path):
-    for day in range(1, 7):
-        moment = datetime(2026, 8, 4 * day, tzinfo=timezone.utc)
-        deliver(tmp_path, "search_log", [(day, 1, moment, "mat")] * 3)
-        deliver(tmp_path, "link_requests", [(day, 1, moment, "/?dept=MAT")] * 3)
-    logs = [stream_table(spark, str(tmp_path), name, files_per_batch=3) for name in ("search_log", "link_requests")]
-    query = traffic.start_search_followups(*logs, str(tmp_path / "job"), late_days=1)
-    query.awaitTermination()
-    assert traffic.read_search_followups(spark, str(tmp_path / "job")).count() == 6
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 1, 3]
+def test_browser_names_reused_numbers_and_empty_files_are_all_accounted_for(spark, tmp_path, caplog, configure):
+    configure({"spark.sql.streaming.fileSource.log.compactInterval": 2})
+    inbox, master_folder, job = tmp_path / "inbox", str(tmp_path / "master"), str(tmp_path / "job")
+    deliveries = [
+        {"1@Ada@a.csv": b"Measure Values\n1", "instructor=C+y%2F/today/sheet (1).csv": b"Measure Values\n4\n5"},
+        {"1@Bo@a.csv": b"Measure Values\n2", "instructor=C+y%2F/sheet (1).csv": b"Measure Values\n3"},
+        {"instructor=Di/no bytes.csv": b""},
+    ]
+    for age, files in enumerate(deliveries):
+        for name, payload in files.items():
+            (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+            (inbox / name).write_bytes(payload)
+            os.utime(inbox / name, (0, 10**9 - age))
+        downloads = landing.stream_landing_folder(spark, str(inbox))
+        landing.start_landing_ingest(downloads, master_folder, job).awaitTermination()
+
+    stored = rows_of(master.read_master(spark, master_folder).orderBy("src_seq").select("instructor", "measure_value"))
+    assert sorted(stored[:2]) + stored[2:] == [("Ada", "1"), ("Bo", "2"), ("C+y/", "3"), ("C+y/", "4"), ("C+y/", "5")]
+    assert "share arrival numbers, such as 1" in caplog.text
+    assert_same_rows(
+        landing.summarise_downloads(landing.read_download_account(spark, job)),
+        [
+            ("Ada", "a.csv", "appended", 1, 1),
+            ("Bo", "a.csv", "appended", 1, 1),
+            ("C+y/", "sheet (1).csv", "appended", 2, 3),
+            ("Di", "no bytes.csv", "blank", 1, 0),
+        ],
+    )
 
 
 def test_landing_folder_takes_each_finished_file_once(spark, data_dir, tmp_path):
@@ -168,6 +172,7 @@ def test_landing_folder_takes_each_finished_file_once(spark, data_dir, tmp_path)
 
     stored = master.read_master(spark, master_folder)
     assert_same_rows(stored.select("file_id", "record_no", *GRADE_LAYOUT), brute_force.landed_rows(files))
-    problems = {problem for _, _, problem in rows_of(landing.read_rejected_downloads(spark, job))}
-    assert {"unlabelled", "malformed"} <= problems
+    account = landing.read_download_account(spark, job).collect()
+    assert {"unlabelled", "malformed"} <= {entry.outcome for entry in account}
+    assert len(account) == len(list(inbox.glob("*.csv"))) and sum(entry.records for entry in account) == stored.count()
     assert len(list(inbox.iterdir())) == len(files) + 1
