@@ -34,7 +34,7 @@ _PARCEL_SCHEMA = "target int, places binary, contexts binary"
 _DOCUMENT = ["rank", "variant"]
 _SAMPLES_PER_BUCKET = 64
 _WINDOWS_PER_SNIPPET = 128
-# Bounds the broadcast splitters, to 48 MiB for windows of 50 bytes. Beyond it the buckets grow instead.
+# Bounds the broadcast splitters, to 48 MiB for windows of 50 bytes. From some 8 TB of text on, buckets grow instead.
 _MAX_SPLITTERS = 1 << 21
 _FAN_OUT = 512
 _WINDOWS_PER_BATCH = 1 << 17
@@ -68,7 +68,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int = 25
     across_buckets = scratch_table(_compare_across_boundaries(findings.where("window IS NOT NULL")), "findings")
     release_shuffles(docs.sparkSession)
 
-    found = rows.join(_maximal_spans(within_buckets.unionByName(across_buckets)), _DOCUMENT, "left")
+    found = lookup(rows, _maximal_spans(within_buckets.unionByName(across_buckets)), _DOCUMENT)
     return unboxed(found.withColumn("spans", F.coalesce("spans", F.array())), "spans")
 
 
