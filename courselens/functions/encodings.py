@@ -37,15 +37,6 @@ def decode_text(payload: Column, encoding: Column) -> Column:
     )
 
 
-def byte_length(text: Column, encoding: Column) -> Column:
-    """How many bytes the text takes in the encoding."""
-    return (
-        F.when(encoding == "utf-8", F.octet_length(text))
-        .when(encoding == "utf-16", F.octet_length(F.encode(text, "UTF-16BE")))
-        .otherwise(F.length(text))
-    )
-
-
 def without_byte_order_mark(text: Column) -> Column:
     """Drops one leading byte-order mark."""
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

@@ -58,18 +58,19 @@ def element_inventory(pages: DataFrame) -> DataFrame:
     )
 
 
-def list_items(pages: DataFrame) -> DataFrame:
-    """The ``text`` of every element that may be an item of an opened list, and its ``position`` in the page."""
+def list_items(pages: DataFrame, containing: str = "") -> DataFrame:
+    """The ``text`` and ``position`` of every element that may be an item of an opened list and contains a string."""
 
     def items(page: Page) -> Iterator[tuple]:
         heads = (element.followers_from for element in page.elements if _LIST_HEAD in element.own_texts)
         list_start = min(heads, default=len(page.elements))
         for position, element in enumerate(page.elements):
-            if (
+            is_item = (
                 element.attributes.get("role") == _LIST_ITEM_ROLE
                 or (element.tag == "div" and _LIST_ITEM_CLASS in element.attributes.get("class", ""))
                 or (element.tag == "span" and position >= list_start)
-            ):
+            )
+            if is_item and page.text.find(containing, element.start, element.end) >= 0:
                 yield position, page.text[element.start : element.end]
 
     return _explode_pages(pages, ("script", "style"), items, {"position": "int", "text": "string"})
