@@ -63,6 +63,8 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Minimises the penalised log loss with Adam. Without examples, every probability is one half.
 
+    Weights and vectors are kept non-negative, so that no further feature can lower an example's probability.
+
     Args:
         first_weights: for each feature, the weight to start from.
         penalties: for each feature, the L2 penalty on its weight, against the loss summed over all examples.
@@ -71,7 +73,8 @@ def fit_machine(
     """
     random, count = np.random.default_rng(seed), len(labels)
     prior = np.log([(labels.sum() + 1) / (count - labels.sum() + 1)])
-    parameters = [prior, first_weights.copy(), random.normal(0, 0.02, (len(first_weights), rank))]
+    # Non-negative vectors that start out alike stay alike, so each starts with only a few sizeable entries.
+    parameters = [prior, first_weights.copy(), 0.3 * random.random((len(first_weights), rank)) ** 4]
     machine = FactorizationMachine(*parameters)
     moments = [np.zeros((2, *values.shape)) for values in parameters]
 
@@ -86,4 +89,6 @@ def fit_machine(
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             values -= rate * pace * mean / (np.sqrt(square) + 1e-8)
+        for values in (machine.weights, machine.factors):
+            np.maximum(values, 0, out=values)
     return machine

@@ -1,8 +1,8 @@
 """Scoring documents for toxicity with a factorization machine over hashed terms.
 
 Some words are abusive alone, others only beside the mention of a group. Additive weights cannot tell the two apart,
-so the model also learns an interaction for every pair of terms. A document is the set of its terms, unweighted, so
-that one abusive sentence counts as much in a book as in a comment. Nothing but the text enters a score.
+so the model also learns an interaction for every pair of terms. A document is the set of its terms, unweighted, and
+no term counts in its favour, so abuse cannot be hidden in harmless text. Nothing but the text enters a score.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fits a model on the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Executors count every term of the examples and keep those that are associated with the label; a term that tells
+    Executors count every term of the examples and keep those that go with toxicity; a term that tells
     nothing by itself is not kept for its interactions. Null ids and labels are ignored. Copies of a text are one
     example, toxic if any of them is labelled so. Without examples, every score is one half.
 
@@ -114,7 +114,8 @@ def _associated_terms(examples: DataFrame, max_terms: int, max_entries: int) ->
     absent = all_toxic - F.col("toxic"), all_clean - F.col("clean")
     gain = _log_likelihood(*present) + _log_likelihood(*absent) - _log_likelihood(all_toxic, all_clean)
     tested = counts.withColumns({"evidence": 2 * gain, "log_odds": _log_odds(*present) - _log_odds(*absent)})
-    best = tested.where(F.col("evidence") > _SIGNIFICANT).orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    telling = tested.where(f"evidence > {_SIGNIFICANT} AND log_odds > 0")
+    best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
     return best.filter(np.cumsum(best["toxic"].to_numpy() + best["clean"].to_numpy()) <= max_entries).sort_by("term")
 
 

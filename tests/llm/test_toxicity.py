@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from courselens.llm import queries
-from courselens.llm.factorization import FactorizationMachine
+from courselens.llm.factorization import FactorizationMachine, fit_machine
 from courselens.llm.ragged import Ragged
 from courselens.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import documents, prose, with_extras
@@ -64,13 +64,24 @@ def test_odd_rows(spark):
     assert {row[-2:] for row in score_toxicity(documents(spark, clean), untaught).collect()} == {(0.5, 0)}
 
 
-def test_held_out_accuracy_with_a_few_thousand_labels(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_further_features_never_lower_a_score():
+    rng = np.random.default_rng(15)
+    present = rng.random((400, 12)) < 0.3
+    labels = (present[:, 0] & ~present[:, 1]).astype(int)
+    more = present | present[::-1]
+    sets, padded = (Ragged.of_sizes(rows.nonzero()[1], rows.sum(axis=1)) for rows in (present, more))
+    machine = fit_machine(sets, labels, np.zeros(12), np.full(12, 0.1))
+    assert (machine.probabilities(padded) >= machine.probabilities(sets) - 1e-12).all()
+
+
+@pytest.mark.parametrize("tables, min_recall", [("sf0.01", 0.6), ("sf0.1", 0.85)])
+def test_held_out_accuracy_grows_with_the_labels(spark, tables, min_recall):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     scored = queries.toxicity_scores(spark, data_dir).collect()
     assert sorted(row.doc_id for row in scored) == sorted(row[0] for row in table_rows(data_dir, "documents"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)
     truth = {row[0]: row[2] for row in table_rows(data_dir, "labels")}
     tested = [(truth[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in truth]
-    assert np.mean([predicted for toxic, predicted in tested if toxic]) >= 0.85
+    assert np.mean([predicted for toxic, predicted in tested if toxic]) >= min_recall
     assert np.mean([predicted for toxic, predicted in tested if not toxic]) <= 0.01
