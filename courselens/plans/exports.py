@@ -27,12 +27,12 @@ def load_exports(spark: SparkSession, source: str, output: str, layout: Layout)
 
     Rows keep their source order as ``file_id`` and ``record_no``. A file that is unreadable or lacks one of the
     layout's columns adds nothing and is warned about. The files are parsed once: the same write stores the rows
-    and, in partitions of their own, the rejections.
+    and the rejections, which ``outcome`` tells apart.
     """
     checked = exports.check_exports(exports.read_exports(spark, source), layout)
     records = exports.export_rows(checked, layout, verbatim=master.is_own_export(spark, source))
     with commits.commit(spark, output, replace=True) as path:
-        records.write.partitionBy("outcome").parquet(path)
+        records.write.parquet(path)
     stored = spark.read.schema(records.schema).parquet(path)
     rejected = stored.where("outcome != 'loaded'").select("file_id", "file_name", "missing").distinct()
     for file in (named := rejected.orderBy("file_id").take(_NAMED_REJECTIONS)):
