@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from courselens.operators.joins import lookup
 from courselens.operators.windows import Over, over_groups, rows_up_to
-from courselens.sources.scratch import scratch_table
+from courselens.sources.scratch import release_shuffles, scratch_table
 
 _TURN = ["conv_id", "turn", "digest"]
+_DIGEST_BYTES = 16
 _PREFIX_LANES = ["prefix_high", "prefix_low"]
 
 
@@ -60,6 +61,7 @@ def format_chats(log: DataFrame, template: ChatTemplate = CHAT_ML, part_turns: i
     # Hardly any turn lies beyond the first part, so this table is seldom large enough to make the texts move.
     continued = prefixes.select(*_TURN, last_part.alias("part")).where("part > 0").hint("rebalance")
     in_parts = lookup(turns, scratch_table(continued, "continued-turns"), _TURN).fillna(0, "part")
+    release_shuffles(log.sparkSession)
     ordered = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns")
     kept = in_parts.join(parts, ["conv_id", "part"]).groupBy("conv_id", "part", "copies").agg(ordered)
     return kept.select("conv_id", "part", "copies", F.size("turns").alias("n_turns"), *_rendered(template))
@@ -67,7 +69,7 @@ def format_chats(log: DataFrame, template: ChatTemplate = CHAT_ML, part_turns: i
 
 def _digested(log: DataFrame) -> DataFrame:
     turns = log.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text")
-    digest = F.left(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256), F.lit(32))
+    digest = F.substring(F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)), 1, _DIGEST_BYTES)
     return turns.fillna({"role": "unknown", "text": ""}).withColumn("digest", digest)
 
 
