@@ -5,12 +5,14 @@ from __future__ import annotations
 import gc
 import re
 import tempfile
+import time
 import uuid
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_HANDOVER_SECONDS = 3
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,9 +36,14 @@ def scratch_table(rows: DataFrame, label: str, compression: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Lets Spark free the shuffle files of finished steps now rather than at its next periodic garbage collection."""
+def release_shuffles(spark: SparkSession, including_latest: bool = False) -> None:
+    """Lets Spark free the shuffle files of finished steps now rather than at its next periodic garbage collection.
+
+    The JVM hears only after a moment that Python has dropped a plan, so including the latest step means a short wait.
+    """
     gc.collect()
+    if including_latest:
+        time.sleep(_HANDOVER_SECONDS)
     spark._jvm.System.gc()
 
 
