@@ -151,7 +151,7 @@ def _sort_suffixes(texts: DataFrame, geometry: Geometry, bucket_suffixes: int) -
     findings = []
     for wave in range(hops):
         findings.append(run(wave))
-        release_shuffles(spark)
+        release_shuffles(spark, including_latest=hops > 1)
     return reduce(DataFrame.union, findings)
 
 
