@@ -7,24 +7,24 @@ no term counts in its favour, so abuse cannot be hidden in harmless text. Nothin
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.llm.factorization import FactorizationMachine, fit_machine
 from courselens.llm.ragged import Ragged
+from courselens.llm.terms import term_sets
 from courselens.sources.scratch import scratch_table
 
-_WORD = re.compile(r"\w+")
-# The beginning of a word is a term as well, which lets its inflected forms share their evidence.
-_STEM_LETTERS = 5
 # The G statistic that a term unrelated to the label exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# The L2 penalty on the weight of a term that barely passes that test.
+_MAX_PENALTY = 2.0
+_UNDECIDED_SCORES = (0.1, 0.9)
 
 
 @dataclass(frozen=True)
@@ -39,8 +39,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            examples = (_features(_hashed_terms(text.as_py()), self.terms) for text in texts)
-            return pa.array(self.machine.probabilities(Ragged.of_lists(pa.array(examples, pa.list_(pa.int32())))))
+            scores = [self.machine.probabilities(_features(sets, self.terms)) for sets in term_sets(texts)]
+            return pa.array(np.concatenate(scores))
 
         return toxicity(F.make_valid_utf8(text))
 
@@ -55,9 +55,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fits a model on the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Executors count every term of the examples and keep those that go with toxicity; a term that tells
-    nothing by itself is not kept for its interactions. Null ids and labels are ignored. Copies of a text are one
-    example, toxic if any of them is labelled so. Without examples, every score is one half.
+    Executors count every term of the examples and keep those that go with toxicity. The mention of a group may tell
+    nothing by itself, so the examples that a first fit leaves undecided are searched again, and the terms that
+    settle them join a second fit. Null ids and labels are ignored. Copies of a text are one example, toxic if any
+    of them is labelled so. Without examples, every score is one half.
 
     Args:
         rank: the length of each term's vector of interactions.
@@ -67,28 +68,18 @@ def train_toxicity(
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-
-    @F.arrow_udf("array<int>")
-    def hashed_terms(texts: pa.Array) -> pa.Array:
-        return pa.array((_hashed_terms(text.as_py()) for text in texts), pa.list_(pa.int32()))
-
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     distinct = labelled.groupBy(F.make_valid_utf8("text").alias("text")).agg(F.max("toxic").alias("toxic"))
-    hashed = distinct.select(F.xxhash64("text").alias("key"), "toxic", hashed_terms("text").alias("terms"))
-    examples = scratch_table(hashed, "examples")
-    associated = _associated_terms(examples, max_terms, max_entries)
-    terms = associated["term"].to_numpy()
+    examples = scratch_table(distinct, "examples", "zstd")
+    count = examples.count()
 
-    @F.arrow_udf("array<int>")
-    def features(lists: pa.Array) -> pa.Array:
-        return pa.array((_features(hashes.values.to_numpy(), terms) for hashes in lists), pa.list_(pa.int32()))
-
-    reduced = examples.select("key", "toxic", features("terms").alias("features")).toArrow().sort_by("key")
-    sets = Ragged.of_lists(reduced["features"].combine_chunks())
-    # Of a million terms many pass the test by chance, so those with the weakest evidence are shrunk hardest.
-    doubt = _SIGNIFICANT / associated["evidence"].to_numpy()
-    first_weights, penalties = associated["log_odds"].to_numpy() * (1 - doubt), 0.4 * doubt**4
-    return ToxicityModel(terms, fit_machine(sets, reduced["toxic"].to_numpy(), first_weights, penalties, rank))
+    telling = _affordable(_associated_terms(examples, count, max_terms), max_terms, max_entries)
+    model = _fit(examples, telling, rank)
+    undecided = scratch_table(examples.where(model.score(F.col("text")).between(*_UNDECIDED_SCORES)), "undecided")
+    settling = _associated_terms(undecided, count, max_terms)
+    new = settling.filter(~np.isin(settling["term"].to_numpy(), model.terms))
+    both = _affordable(pa.concat_tables([telling, new]), max_terms, max_entries)
+    return _fit(examples, both, rank) if len(both) > len(telling) else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -105,18 +96,52 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _associated_terms(examples: DataFrame, max_terms: int, max_entries: int) -> pa.Table:
-    """By ``term``, the ``evidence`` of the G test that its presence bears on the label, and its ``log_odds`` ratio."""
+def _associated_terms(examples: DataFrame, all_examples: int, max_terms: int) -> pa.Table:
+    """The terms that go with toxicity in some of all examples, by falling ``evidence`` of the G test.
+
+    With each ``term`` come its ``log_odds`` ratio and, as ``entries``, how many of all examples hold it at most.
+    """
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch["toxic"].to_numpy().astype(np.int8)
+            for sets in term_sets(batch["text"]):
+                own, labels = np.split(labels, [len(sets)])
+                yield pa.record_batch({"term": sets.values, "toxic": np.repeat(own, sets.sizes)})
+
     by_label = [F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")]
     all_toxic, all_clean = map(F.lit, examples.agg(*by_label).first())
-    counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term").agg(*by_label)
+    counts = examples.mapInArrow(occurrences, "term long, toxic byte").groupBy("term").agg(*by_label)
     present = F.col("toxic"), F.col("clean")
     absent = all_toxic - F.col("toxic"), all_clean - F.col("clean")
     gain = _log_likelihood(*present) + _log_likelihood(*absent) - _log_likelihood(all_toxic, all_clean)
     tested = counts.withColumns({"evidence": 2 * gain, "log_odds": _log_odds(*present) - _log_odds(*absent)})
     telling = tested.where(f"evidence > {_SIGNIFICANT} AND log_odds > 0")
-    best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
-    return best.filter(np.cumsum(best["toxic"].to_numpy() + best["clean"].to_numpy()) <= max_entries).sort_by("term")
+    best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms)
+    return best.select("term", "evidence", "log_odds", (all_examples - sum(absent)).alias("entries")).toArrow()
+
+
+def _affordable(associated: pa.Table, max_terms: int, max_entries: int) -> pa.Table:
+    return associated.filter(np.cumsum(associated["entries"].to_numpy()) <= max_entries)[:max_terms]
+
+
+def _fit(examples: DataFrame, associated: pa.Table, rank: int) -> ToxicityModel:
+    """Executors reduce each example to the few given terms that it holds, and only those are collected."""
+    associated = associated.sort_by("term")
+    terms = associated["term"].to_numpy()
+
+    @F.arrow_udf("array<int>")
+    def features(texts: pa.Array) -> pa.Array:
+        found = (_features(sets, terms) for sets in term_sets(texts))
+        return pa.concat_arrays([pa.ListArray.from_arrays(some.offsets, some.values) for some in found])
+
+    keyed = examples.select(F.xxhash64("text").alias("key"), "toxic", features("text").alias("features"))
+    reduced = keyed.toArrow().sort_by("key")
+    sets = Ragged.of_lists(reduced["features"].combine_chunks())
+    # Of a million terms many pass the test by chance, so those with the weakest evidence are shrunk hardest.
+    doubt = _SIGNIFICANT / associated["evidence"].to_numpy()
+    first_weights, penalties = associated["log_odds"].to_numpy() * (1 - doubt), _MAX_PENALTY * doubt**4
+    return ToxicityModel(terms, fit_machine(sets, reduced["toxic"].to_numpy(), first_weights, penalties, rank))
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
@@ -128,14 +153,8 @@ def _log_odds(toxic: Column, clean: Column) -> Column:
     return F.log((toxic + 0.5) / (clean + 0.5))
 
 
-def _hashed_terms(text: str | None) -> np.ndarray:
-    words = set(_WORD.findall((text or "").casefold()))
-    terms = words.union([f"{word[:_STEM_LETTERS]}-" for word in words if len(word) >= _STEM_LETTERS])
-    return np.unique(np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, terms)), np.uint32).view(np.int32))
-
-
-def _features(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """The positions in ``terms`` of those hashes that it holds."""
-    positions = np.searchsorted(terms, hashes)
-    inside = positions < len(terms)
-    return positions[inside][terms[positions[inside]] == hashes[inside]].astype(np.int32)
+def _features(sets: Ragged, terms: np.ndarray) -> Ragged:
+    """For each set, the positions in ``terms`` of those members that it holds."""
+    positions = np.searchsorted(terms, sets.values)
+    is_known = np.append(terms, -1)[positions] == sets.values
+    return Ragged.of_sizes(positions[is_known].astype(np.int32), Ragged(is_known, sets.offsets).sums())

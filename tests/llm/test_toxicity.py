@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
+from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from courselens.llm import queries
 from courselens.llm.factorization import FactorizationMachine, fit_machine
 from courselens.llm.ragged import Ragged
+from courselens.llm.terms import term_sets
 from courselens.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import documents, prose, with_extras
 from tests.support import assert_same_rows, frame, table_rows
@@ -19,6 +24,25 @@ from tests.support import assert_same_rows, frame, table_rows
 LABELS = "doc_id bigint, toxic int"
 
 
+def _plain_terms(text):
+    words = re.findall(r"[^\W_]+", (text or "").casefold())
+    counts = Counter(f"{word}." for word in words)
+    counts.update(word[:letters] for word in words for letters in range(3, min(len(word), 7) + 1))
+    return {(term, occurrence) for term, count in counts.items() for occurrence in range(min(count, 3))}
+
+
+def test_hashed_terms_are_shared_just_as_the_spelt_ones_are():
+    rng = random.Random(16)
+    book = prose(rng, 40_000)
+    texts = [None, "", "?!", "a", "a a", "A, a_a; a", "Straße", "STRASSEN\0x", "🙂 ab", book, book[3:], "ab" * 70_000]
+    texts += [prose(rng, 300) for _ in range(40)]
+    hashed = [terms for sets in term_sets(pa.array(texts)) for terms in np.split(sets.values, sets.offsets[1:-1])]
+    assert all((np.diff(terms) > 0).all() for terms in hashed)
+    both = [(set(terms.tolist()), _plain_terms(text)) for terms, text in zip(hashed, texts, strict=True)]
+    for (left, plain_left), (right, plain_right) in combinations_with_replacement(both, 2):
+        assert len(left & right) == len(plain_left & plain_right)
+
+
 def test_gradients_against_finite_differences():
     rng = np.random.default_rng(11)
     parameters = [rng.normal(size=1), rng.normal(size=5), rng.normal(0, 0.5, (5, 3))]
@@ -50,6 +74,17 @@ def test_interactions_catch_what_additive_weights_cannot(spark):
     assert held_out_accuracy(8) > 0.97 and held_out_accuracy(0) < 0.8
 
 
+def test_a_mention_that_tells_nothing_alone_still_counts_beside_an_insult(spark):
+    rng = random.Random(17)
+    # The group is named in exactly half of the toxic texts and half of the clean ones.
+    kinds = [("blarg zorks", 1), ("snerf", 1), ("blarg", 0), *[("zorks", 0)] * 4, *[("", 0)] * 3] * 150
+    docs = documents(spark, [(number, f"{prose(rng, 8)} {words}") for number, (words, _) in enumerate(kinds)])
+    labels = frame(spark, LABELS, [(number, toxic) for number, (_, toxic) in enumerate(kinds[:1000])])
+    scored = score_toxicity(docs.where("doc_id >= 1000"), train_toxicity(docs, labels)).collect()
+    assert np.mean([row.predicted == kinds[row.doc_id][1] for row in scored]) > 0.99
+    assert len(train_toxicity(docs, labels, max_terms=9).terms) == 9
+
+
 def test_odd_rows(spark):
     rng = random.Random(13)
     taught = [(number, prose(rng, 10) + " blarg" * (number % 5 == 0)) for number in range(300)]
