@@ -148,8 +148,12 @@ class _QueryBlock:
         self._best_ids, self._best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
 
     def compare(self, indexed: pa.RecordBatch) -> None:
-        """Reranks those of some indexed rows that may beat a query's matches."""
-        ids, vectors = indexed["vec_id"].to_numpy(), _matrix(indexed["vector"], len(self._quantizer.centre))
+        """Reranks those of some indexed rows, ascending by id, that may beat a query's matches."""
+        vectors = _matrix(indexed["vector"], len(self._quantizer.centre))
+        # Copies tie, so only the first k can be anyone's matches, and one more if the query is among them.
+        eligible = _first_copies(vectors, self._k + 1)
+        indexed, vectors = indexed.take(eligible), vectors[eligible]
+        ids = indexed["vec_id"].to_numpy()
         coded = {name: indexed[name].to_numpy() for name in ("scale", "shift", "slack")}
         coded["code"] = Ragged.of_bytes(indexed["code"]).values.reshape(len(indexed), -1)
         for query, (estimates, errors) in enumerate(self._quantizer.estimate(self._vectors, coded)):
@@ -175,6 +179,14 @@ class _QueryBlock:
         self._best_ids[query], self._best_scores[query] = ids[best], scores[best]
 
 
+def _first_copies(vectors: np.ndarray, copies: int) -> np.ndarray:
+    """The ascending numbers of the rows that have fewer than ``copies`` equal rows before them."""
+    wholes = vectors.view(f"S{vectors.shape[1] * vectors.itemsize}").ravel()
+    order = np.argsort(wholes, kind="stable")
+    later = order[copies:]
+    return np.sort(np.concatenate([order[:copies], later[wholes[later] != wholes[order[:-copies]]]]))
+
+
 def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Sums from left to right, so that equal vectors tie exactly wherever they stand."""
     return np.cumsum(vectors * query, axis=1)[:, -1]
