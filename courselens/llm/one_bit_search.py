@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from courselens.llm.ragged import Ragged, joined_ranges
 from courselens.sources.scratch import scratch_table
 
-_INDEX_SCHEMA = "vec_id long, vector array<double>, code binary, scale double, shift double, slack double"
+_INDEX_SCHEMA = "vec_id long, vector {}, code binary, scale double, shift double, slack double"
 _MATCH_SCHEMA = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 128
 _ROUNDING = 1e-9
@@ -92,7 +92,8 @@ def build_index(vectors: DataFrame, min_bits: int = 256, sample_rows: int = 4096
             codes = pa.array(map(bytes, coded["code"]), pa.binary())
             yield pa.record_batch({"vec_id": batch["vec_id"], "vector": batch["vector"], **coded, "code": codes})
 
-    return CodeIndex(quantizer, scratch_table(usable.mapInArrow(encode, _INDEX_SCHEMA), "codes"))
+    coded = usable.mapInArrow(encode, _INDEX_SCHEMA.format(_vector_type(vectors)))
+    return CodeIndex(quantizer, scratch_table(coded, "codes"))
 
 
 def search(
@@ -192,8 +193,14 @@ def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.cumsum(vectors * query, axis=1)[:, -1]
 
 
+def _vector_type(vectors: DataFrame) -> str:
+    """Single-precision vectors are stored and sent as they are; tasks widen them, which is exact."""
+    return "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    vector = F.col("embedding").cast(_vector_type(vectors))
+    typed = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
     usable = typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
