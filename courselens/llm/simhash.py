@@ -22,6 +22,7 @@ from courselens.sources.scratch import scratch_table
 
 _HASH_SEED = 42
 _SHINGLES_PER_VOTE = 1 << 15
+_DOCUMENT = ["rank", "content"]
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -48,8 +49,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Repeated rows each get their row, and other columns are ignored.
     """
     members = _group_members(docs, shingle_words, max_distance)
-    headed = lookup(members, _group_heads(members), ["root"])
-    return headed.select("doc_id", "fingerprint", F.col("head.doc_id").alias("component_id"))
+    names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return lookup(members, names, ["root"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -57,11 +58,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Among rows that share this id, a hash of the text decides.
     """
-    heads = _group_heads(_group_members(docs, shingle_words, max_distance)).select("head.rank", "head.content")
+    members = _group_members(docs, shingle_words, max_distance)
+    versions = members.groupBy("root", id_rank().alias("rank"), "content").agg(F.count("*").alias("repeats"))
+    firsts = versions.groupBy("root").agg(F.min(F.struct(*_DOCUMENT, "repeats")).alias("head"))
+    heads = scratch_table(firsts.select("head.*"), "heads")
     rows = boxed(docs, rank=id_rank(), content=F.xxhash64("text"))
-    repetition = F.row_number().over(Window.partitionBy("rank", "content").orderBy(F.xxhash64(F.to_json("row"))))
+    if heads.where("repeats > 1").isEmpty():
+        return unboxed(lookup(rows, heads, _DOCUMENT, "left_semi"))
+    # Only if a row that stays is repeated do the rows have to be sorted, to pick one of its repetitions.
+    repetition = F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy(F.xxhash64(F.to_json("row"))))
     distinct = rows.withColumn("repetition", repetition).where("repetition = 1")
-    return unboxed(distinct.join(heads, ["rank", "content"], "left_semi"))
+    return unboxed(distinct.join(heads, _DOCUMENT, "left_semi"))
 
 
 def _group_members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -73,10 +80,6 @@ def _group_members(docs: DataFrame, shingle_words: int, max_distance: int) -> Da
     return lookup(prints, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _group_heads(members: DataFrame) -> DataFrame:
-    return members.groupBy("root").agg(F.min(F.struct(id_rank().alias("rank"), "content", "doc_id")).alias("head"))
-
-
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*[words[skip:] for skip in range(min(shingle_words, len(words)))]))

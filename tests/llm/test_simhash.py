@@ -13,7 +13,7 @@ from courselens.llm.hamming_trie import close_pairs, hamming_links
 from courselens.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.brute_force import components
 from tests.llm.corpus import documents, prose, simhash_of, with_extras
-from tests.support import assert_same_rows, frame, rows_of, table_rows
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, table_rows
 
 
 def _wandering(seed: int, count: int) -> list[int]:
@@ -64,6 +64,13 @@ def test_odd_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_texts_are_not_ranked_when_only_dropped_rows_repeat(spark):
+    rows = [(1, "said once"), (None, "no id"), *[(2, "Said ONCE")] * 50]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert "Window" not in physical_plan(kept)
+    assert_same_rows(kept, with_extras(rows[:2]))
+
+
 def test_the_whole_table(spark, sample_dir):
     expected = [(doc_id, f"{key:016x}", group) for doc_id, key, group in _groups(table_rows(sample_dir, "documents"))]
     assert_same_rows(queries.simhash_groups(spark, sample_dir), expected)
