@@ -61,6 +61,15 @@ def test_odd_rows_and_ties(spark):
     assert search(build_index(_vectors(spark, [])), table).collect() == []
 
 
+def test_a_single_precision_index_with_many_copies_scores_in_double_precision(spark):
+    rows = [(number, [0.7, 0.1] if number % 3 == 0 else [0.1, 1 / number]) for number in range(300)]
+    index = build_index(_vectors(spark, rows).selectExpr("vec_id", "CAST(embedding AS array<float>) AS embedding"))
+    assert dict(index.rows.dtypes)["vector"] == "array<float>" and index.rows.count() == len(rows)
+    score = float(np.float32(0.7)) * 0.3
+    found = search(index, _vectors(spark, [(3, [0.3, 0.0])]), 3)
+    assert_same_rows(found, [(3, 1, 0, score), (3, 2, 6, score), (3, 3, 9, score)])
+
+
 def test_recall_on_the_whole_table(spark, sample_dir):
     found = rows_of(queries.one_bit_neighbours(spark, sample_dir))
     assert _recall(found, table_rows(sample_dir, "embeddings"), 20) > 0.99
