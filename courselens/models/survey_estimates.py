@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from courselens.functions.names import fold_name, given_name_first
 from courselens.models import shrinkage
 from courselens.operators import hierarchy
+from courselens.operators.joins import lookup
+from courselens.sources.scratch import materialize
 
 _SCORE_WITHOUT_SURVEYS = 50.0
 # The mean of this many survey rows is half as telling as that of very many.
@@ -24,10 +26,12 @@ def estimate_scores(facts: DataFrame, test_every: int = 5) -> DataFrame:
     'test' and are kept out of the fit; the others are 'train' or 'unrated'.
     """
     role = F.when(F.isnull("score"), "unrated").when(F.col("survey_count") % test_every == 0, "test").otherwise("train")
-    pairs = hierarchy.in_hierarchy(facts).select(
+    taught = materialize(hierarchy.in_hierarchy(facts).select("course", "instructor", "gpa", "score", "survey_count"))
+    people = taught.select("instructor").distinct().withColumn("person", fold_name(given_name_first("instructor")))
+    pairs = lookup(taught, people, ["instructor"]).select(
         "course",
         "instructor",
-        fold_name(given_name_first("instructor")).alias("person"),
+        "person",
         "gpa",
         role.alias("role"),
         "score",
