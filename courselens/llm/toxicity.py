@@ -24,6 +24,8 @@ from courselens.sources.scratch import scratch_table
 _SIGNIFICANT = 10.83
 # The L2 penalty on the weight of a term that barely passes that test.
 _MAX_PENALTY = 2.0
+# In a large sample everyday words pass the test too, if toxic texts are a little longer; their effect stays small.
+_MIN_ODDS_RATIO = 2
 _UNDECIDED_SCORES = (0.1, 0.9)
 
 
@@ -116,7 +118,7 @@ def _associated_terms(examples: DataFrame, all_examples: int, max_terms: int) ->
     absent = all_toxic - F.col("toxic"), all_clean - F.col("clean")
     gain = _log_likelihood(*present) + _log_likelihood(*absent) - _log_likelihood(all_toxic, all_clean)
     tested = counts.withColumns({"evidence": 2 * gain, "log_odds": _log_odds(*present) - _log_odds(*absent)})
-    telling = tested.where(f"evidence > {_SIGNIFICANT} AND log_odds > 0")
+    telling = tested.where(f"evidence > {_SIGNIFICANT} AND log_odds > ln({_MIN_ODDS_RATIO})")
     best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms)
     return best.select("term", "evidence", "log_odds", (all_examples - sum(absent)).alias("entries")).toArrow()
 

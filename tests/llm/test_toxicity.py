@@ -109,7 +109,7 @@ def test_further_features_never_lower_a_score():
     assert (machine.probabilities(padded) >= machine.probabilities(sets) - 1e-12).all()
 
 
-@pytest.mark.parametrize("tables, min_recall", [("sf0.01", 0.6), ("sf0.1", 0.85)])
+@pytest.mark.parametrize("tables, min_recall", [("sf0.01", 0.6), ("sf0.1", 0.9)])
 def test_held_out_accuracy_grows_with_the_labels(spark, tables, min_recall):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     scored = queries.toxicity_scores(spark, data_dir).collect()
