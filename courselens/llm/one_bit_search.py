@@ -24,7 +24,7 @@ _INDEX_SCHEMA = "vec_id long, vector {}, code binary, scale double, shift double
 _MATCH_SCHEMA = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 128
 _ROUNDING = 1e-9
-# How many times k vectors, those with the best estimates, set the first score that others must be able to reach.
+# How many times k vectors, those with the highest bounds, set the first score that others must be able to reach.
 _FIRST_RERANK = 3
 # A shard has to be long enough for that score to rule out most of it, and short enough to repeat after a failure.
 _MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 1_000, 1_000_000
@@ -48,16 +48,19 @@ class Quantizer:
         code = np.packbits(rotated > 0, axis=1)
         return {"code": code, "scale": scale, "shift": residuals @ self.centre, "slack": slack}
 
-    def estimate(self, queries: np.ndarray, coded: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, its estimated inner products with the coded vectors and their standard errors at most."""
-        signs = np.unpackbits(coded["code"], axis=1).astype(np.float32).T * 2 - 1
+    def estimate(self, queries: np.ndarray, coded: dict[str, np.ndarray], margin: float = 0.0) -> Iterator[np.ndarray]:
+        """For each query, its estimated inner products with the coded vectors, raised by ``margin`` standard errors.
+
+        The signs are rotated back once for all queries, so a pair costs one short product however long the code is.
+        """
+        signs = np.unpackbits(coded["code"], axis=1) * 2.0 - 1
+        decoded = signs @ self.rotation.T * coded["scale"][:, None]
+        terms = np.column_stack([decoded, coded["slack"], coded["shift"], np.ones(len(signs))]).T
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             some = queries[start : start + _QUERIES_AT_ONCE]
-            norms = np.linalg.norm(some - self.centre, axis=1)
-            directions = (some - self.centre) / np.where(norms > 0, norms, 1)[:, None]
-            agreements = (directions @ self.rotation).astype(np.float32) @ signs
-            for base, norm, agreement in zip(some @ self.centre, norms, agreements):
-                yield base + coded["shift"] + norm * coded["scale"] * agreement, norm * coded["slack"]
+            residuals = some - self.centre
+            margins = margin * np.linalg.norm(residuals, axis=1)
+            yield from np.column_stack([residuals, margins, np.ones(len(some)), some @ self.centre]) @ terms
 
 
 @dataclass(frozen=True)
@@ -157,15 +160,18 @@ class _QueryBlock:
         ids = indexed["vec_id"].to_numpy()
         coded = {name: indexed[name].to_numpy() for name in ("scale", "shift", "slack")}
         coded["code"] = Ragged.of_bytes(indexed["code"]).values.reshape(len(indexed), -1)
-        for query, (estimates, errors) in enumerate(self._quantizer.estimate(self._vectors, coded)):
-            rows = np.flatnonzero(ids != self._ids[query])
+        first = min(_FIRST_RERANK * self._k, len(ids))
+        for query, upper_bounds in enumerate(self._quantizer.estimate(self._vectors, coded, self._confidence)):
+            is_open = ids != self._ids[query]
             if np.isinf(self._best_scores[query, -1]):
-                promising, rows = np.split(rows[np.argsort(-estimates[rows])], [_FIRST_RERANK * self._k])
+                promising = np.argpartition(upper_bounds, -first)[-first:]
+                promising = promising[is_open[promising]]
+                is_open[promising] = False
                 self._rerank(query, ids[promising], vectors[promising])
             to_reach = self._best_scores[query, -1]
-            upper_bounds = estimates + self._confidence * errors
-            rows = rows[upper_bounds[rows] >= to_reach - _ROUNDING * abs(to_reach)]
-            self._rerank(query, ids[rows], vectors[rows])
+            rows = np.flatnonzero(is_open & (upper_bounds >= to_reach - _ROUNDING * abs(to_reach)))
+            if len(rows):
+                self._rerank(query, ids[rows], vectors[rows])
 
     def matches(self) -> pa.RecordBatch:
         """The best matches of all queries."""

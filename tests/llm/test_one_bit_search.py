@@ -34,8 +34,10 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     rng = np.random.default_rng(8)
     vectors, asked = rng.normal(1, 2, (2000, 48)), rng.normal(1, 2, (40, 48))
     quantizer = Quantizer(vectors.mean(axis=0), np.linalg.qr(rng.normal(size=(128, 48)))[0].T)
-    estimates, errors = map(np.array, zip(*quantizer.estimate(asked, quantizer.encode(vectors))))
-    misses = (estimates - asked @ vectors.T) / errors
+    coded = quantizer.encode(vectors)
+    estimates, raised = (np.array(list(quantizer.estimate(asked, coded, margin))) for margin in (0, 1))
+    misses = (estimates - asked @ vectors.T) / (raised - estimates)
+    assert (raised > estimates).all()
     assert abs(misses.mean()) < 0.05 and 0.8 < misses.std() < 1.05 and (np.abs(misses) > 2.5).mean() < 0.02
 
 
