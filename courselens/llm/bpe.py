@@ -55,7 +55,7 @@ class Vocabulary:
         triples = np.array([(ids[left], ids[right], ids[left + right]) for left, right in merges], np.int32)
         lefts, rights, merged_ids = triples.reshape(-1, 3).T
         specials = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        byte_ids = np.array([ids[letter] for letter in _byte_letters()], np.int32)
+        byte_ids = np.array([ids[letter] for letter in byte_letters()], np.int32)
         size = max([*ids.values(), *specials.values()]) + 1
         return cls(byte_ids, _packed(lefts, rights), merged_ids.copy(), specials, size)
 
@@ -153,7 +153,7 @@ def _packed(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
     return lefts.astype(np.int64) * 2_654_435_761 + rights
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The character that spells each byte in a vocabulary: itself if printable, else the next one beyond Latin-1."""
     alphabet = set(ByteLevel.alphabet())
     substitutes = iter(sorted(letter for letter in alphabet if ord(letter) > 255))

@@ -9,8 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courselens.llm.alignment import TokenizerPair, align_tokens, count_links, score_links
 from courselens.llm.chat import format_chats
 from courselens.llm.corpus import read_corpus, whole_text
+from courselens.llm.infilling import fill_in_middle, restore_text
+from courselens.llm.licenses import COMMON_NOTICES, labels_of, scan_licenses
 from courselens.llm.mixing import mix_sources
 from courselens.llm.one_bit_search import build_index, search
 from courselens.llm.packing import pack_documents
@@ -19,6 +22,7 @@ from courselens.llm.simhash import near_duplicate_groups
 from courselens.llm.suffix_dedup import find_repeats, kept_bytes
 from courselens.llm.token_counts import count_tokens
 from courselens.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from courselens.sources.scratch import scratch_table
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +84,87 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train_toxicity(read_corpus(spark, data_dir, "documents"), labels.where(~_held_out()))
 
 
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of its output and of that restored."""
+    infilled = fill_in_middle(read_corpus(spark, data_dir, "documents"))
+    restored = restore_text(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")]
+    return infilled.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+INFILLED_TEXTS_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, length(body) AS n,
+           [('0x' || substr(sha256('1:' || doc_id), start, 8))::BIGINT FOR start IN [1, 9, 17, 25]] AS draws
+    FROM documents
+), cut AS (
+    SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+           greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+                WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           '<P>' || substr(body, 1, low) AS p, '<S>' || substr(body, high + 1) AS s,
+           '<M>' || substr(body, low + 1, high - low) AS m
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+       if(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and where it names one of the four commonest."""
+    scanned = scan_licenses(read_corpus(spark, data_dir, "documents"))
+    common = F.filter("findings", lambda found: found["phrase"].isin(*COMMON_NOTICES))
+    return scanned.withColumn("common", common).select(
+        "doc_id",
+        "n_words",
+        F.size("common").cast("long").alias("n_base"),
+        F.array_min("common.word").alias("first_word"),
+        F.array_max("common.word").alias("last_word"),
+        F.array_join(labels_of(F.col("common")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "terms",
+    )
+
+
+# The first six columns of the licence scan; SQL cannot evaluate the tags that the others also depend on.
+COMMON_NOTICES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, generate_subscripts(words, 1) - 1 AS place, unnest(words) AS word FROM split
+), ahead AS (
+    SELECT doc_id, place,
+           concat_ws(' ', word, lead(word) OVER later, lead(word, 2) OVER later, lead(word, 3) OVER later, '') AS run
+    FROM placed WINDOW later AS (PARTITION BY doc_id ORDER BY place)
+), found AS (
+    FROM ahead JOIN (VALUES ('gnu general public license ', 'gpl'), ('apache license ', 'apache'), ('cc by ', 'cc-by'),
+                            ('mit license ', 'mit')) AS notices (phrase, label) ON starts_with(run, phrase)
+)
+SELECT doc_id, n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM (SELECT doc_id, len(words) AS n_words FROM split) LEFT JOIN found USING (doc_id)
+GROUP BY ALL
+"""
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual its links are in the corpus."""
+    tokenizers, sizes = TokenizerPair.load(), ["n_a", "n_b", "n_groups"]
+    aligned = align_tokens(read_corpus(spark, data_dir, "documents"), tokenizers, [*sizes, "groups", "links"])
+    digested = aligned.select("doc_id", *sizes, "links", F.expr("if(groups = '', '', sha2(groups, 256)) groups_sha256"))
+    stored = scratch_table(digested, "aligned")
+    scored = score_links(stored, count_links(stored, tokenizers), tokenizers)
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
