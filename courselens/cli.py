@@ -12,10 +12,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courselens import queries, session
-from courselens.operators import reports, rosters, search
-from courselens.plans import exports, gather, publish, refresh, static_site
+from courselens.operators import reports, rosters
+from courselens.plans import downloads, exports, gather, lookups, publish, refresh, releases, revisions, static_site
 from courselens.settings import DEFAULT_SITE, Site
 from courselens.sources import master
+from courselens.sources.csv_documents import GRADE_LAYOUT, SURVEY_LAYOUT
 from courselens.sources.tables import read_table
 from courselens.streaming import landing
 
@@ -38,11 +39,14 @@ _OPTIONS = {
     "--start": {"type": int, "help": "the first roster item"},
     "--stop": {"type": int, "help": "the last roster item"},
     "--every": {"help": "keep running at this interval, such as '30 seconds'"},
+    "--keep": {"type": int, "default": 2, "help": "how many releases to keep"},
+    "--year": {"help": "show only what held in this academic year"},
+    "--names": {"required": True, "help": "a Parquet table of each instructor and its canonical name"},
     "--export-url": {"default": rosters.DEFAULT_EXPORT_URL},
     "--base-url": {"default": DEFAULT_SITE.base_url},
     "--school": {"default": DEFAULT_SITE.school},
     "--site-name": {"default": DEFAULT_SITE.name},
-    "kind": {"choices": ["department", "course", "instructor"]},
+    "kind": {"choices": list(reports.REPORT_KEYS)},
     "terms": {"nargs": "+"},
     "name": {"help": "a function of courselens.queries"},
 }
@@ -70,6 +74,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, run, *option_names in (
         ("catalog", _catalog, "--grades", "--surveys", "--output"),
+        ("index", _index, "--catalog"),
+        ("merge", _merge, "--grades", "--surveys", "--names", "--output", *_SITE_OPTIONS),
+        ("history", _history, "--grades", "--output", "--year", "--save"),
+        ("release", _release, "--catalog", "--output", "--keep", *_SITE_OPTIONS),
+        ("rollback", _rollback, "--output"),
         ("sitemap", _sitemap, "--catalog", "--output", *_SITE_OPTIONS),
         ("pages", _pages, "--catalog", "--output", *_SITE_OPTIONS),
         ("republish", _republish, "--catalog", "--output", *_SITE_OPTIONS, "--save"),
@@ -81,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
         ("manifest", _manifest, "--roster", "--start", "--stop", "--export-url", "--save"),
         ("ingest", _ingest, "--data", "--master", "--start", "--stop"),
         ("watch", _watch, "--landing", "--master", "--job", "--every"),
+        ("reconcile", _reconcile, "--landing", "--job", "--save"),
         ("import", _import, "--csv", "--master"),
         ("export", _export, "--master", "--output"),
         ("refresh", _refresh, "--data", "--landing", "--output", *_SITE_OPTIONS, "--save"),
@@ -98,6 +108,35 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
     publish.publish_catalog(spark, options.grades, options.surveys, options.output)
 
 
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add lookup tables to a published catalog, which searches and single reports then use."""
+    lookups.index_catalog(spark, options.catalog)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the catalog with variant spellings merged, and the redirects for the names that go."""
+    grade_rows = publish.source_or_empty(spark, options.grades, "grade_rows", GRADE_LAYOUT)
+    survey_rows = publish.source_or_empty(spark, options.surveys, "survey_rows", SURVEY_LAYOUT)
+    names = spark.read.parquet(options.names)
+    revisions.publish_merged_catalog(grade_rows, survey_rows, names, options.output, site=_site(options))
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store and list the GPAs and tiers that the catalog would have shown in each academic year."""
+    revisions.backfill_history(publish.read_source(spark, options.grades, "grade_rows", GRADE_LAYOUT), options.output)
+    return revisions.read_history(spark, options.output, options.year)
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish a catalog and its sitemap together, behind the site's fixed address."""
+    releases.publish_release(publish.read_catalog(spark, options.catalog), options.output, _site(options), options.keep)
+
+
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Point the site's fixed address at the release before the current one."""
+    releases.roll_back(spark, options.output)
+
+
 def _sitemap(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the sitemap of a catalog."""
     publish.publish_sitemap(publish.read_catalog(spark, options.catalog), options.output, _site(options))
@@ -109,26 +148,21 @@ def _pages(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _republish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Rewrite just those static pages that a new catalog changes, and list their reports."""
-    return static_site.republish_pages(publish.read_catalog(spark, options.catalog), options.output, _site(options))
+    """Bring the static pages in line with a new catalog, and list the reports that it has changed."""
+    catalog = publish.read_catalog(spark, options.catalog)
+    return static_site.update_pages(catalog, options.output, _site(options)).changed
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Report on departments, courses or instructors."""
-    catalog = publish.read_catalog(spark, options.catalog)
-    if options.kind == "department":
-        return reports.department_report(catalog.departments, catalog.courses, options.only).orderBy("dept", "place")
-    if options.kind == "course":
-        return reports.course_report(catalog.courses, catalog.pairs, options.only).orderBy("course", "place")
-    report = reports.instructor_report(catalog.courses, catalog.pairs, catalog.instructors, options.only)
-    return report.orderBy("instructor", "place")
+    rows = lookups.published_report(spark, options.catalog, options.kind, options.only)
+    return rows.orderBy(reports.REPORT_KEYS[options.kind], "place")
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Search a catalog as the search box does."""
-    catalog = publish.read_catalog(spark, options.catalog)
     terms = spark.createDataFrame([(term,) for term in options.terms], "term string")
-    return search.search_top_k(search.search_index(catalog.courses, catalog.pairs), terms).orderBy("query", "place")
+    return lookups.published_search(options.catalog, terms).orderBy("query", "place")
 
 
 def _roster(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -164,6 +198,11 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     landing.start_landing_ingest(downloads, options.master, options.job, options.every).awaitTermination()
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare a download folder with its account, and write the list of the files that are safe to delete."""
+    return downloads.summarise_clearing(downloads.plan_clearing(spark, options.landing, options.job))
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start the master table from grades kept as CSV."""
     exports.import_master(spark, options.csv, options.master)

@@ -8,6 +8,8 @@ ones are ignored. The patterns are possessive, so matching takes linear time and
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,17 +20,26 @@ MISSING_VALUE_TOKENS = (
 )
 
 # In these patterns <sep> stands for the separator and <most> for how many of them a record may have.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^<sep>\r\n]*+'
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^<sep>\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:<sep>{_FIELD})*+"
-_FITTING_OR_LONG_RECORD = rf"(?=[^\r\n])({_FIELD}(?:<sep>{_FIELD}){{0,<most>}}+)(?![^\r\n])|({_RECORD})"
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+[^<sep>\r\n]*+'
+_CLOSED_FIELD = rf'(?:"{INSIDE_QUOTES}"|(?!"))[^<sep>\r\n]*+'
+RECORD = rf"(?=[^\r\n]){_FIELD}(?:<sep>{_FIELD})*+"
+_FITTING_OR_LONG_RECORD = rf"(?=[^\r\n])({_FIELD}(?:<sep>{_FIELD}){{0,<most>}}+)(?![^\r\n])|({RECORD})"
 _SOUND_RECORD = rf"{_CLOSED_FIELD}(?:<sep>{_CLOSED_FIELD}){{0,<most>}}+"
 _ALL_RECORDS_SOUND = rf"\A{_SOUND_RECORD}(?:[\r\n]{_SOUND_RECORD})*+\z"
-_ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|(?<=[^<sep>\r\n])"|"{_INSIDE_QUOTES}")*+\z'
+_ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|(?<=[^<sep>\r\n])"|"{INSIDE_QUOTES}")*+\z'
 _HEADER_SPLITS = rf"\A[\r\n]*+{_FIELD}<sep>"
 # A quoted field is a run of adjoining quoted stretches, of which all but the first keep their opening quote.
 _QUOTED_STRETCH = r'(?:\A"|\G("))([^"]*+)"'
+# The characters that ``from_csv`` may lose, because they have these meanings to it.
+_END_OF_LINE, _END_OF_INPUT, _BYTE_ORDER_MARK = map(chr, (0xFFFF, 0, 0xFEFF))
+
+
+class Dialect(NamedTuple):
+    """What Spark's own CSV parser has to be told in advance: the separator and the number of fields."""
+
+    separator: str
+    width: int
 
 
 def detect_separator(text: Column) -> Column:
@@ -36,14 +47,9 @@ def detect_separator(text: Column) -> Column:
     return F.coalesce(*[F.when(text.rlike(_HEADER_SPLITS.replace("<sep>", mark)), mark) for mark in ",\t"])
 
 
-def ends_first_field(text: Column) -> Column:
-    """Whether the text goes on beyond any quotes of its first field."""
-    return ~text.rlike(rf'\A[\r\n]*+"{_INSIDE_QUOTES}\z')
-
-
 def first_record(text: Column, separator: Column) -> Column:
     """The first record; empty if there is none."""
-    return F.call_function("regexp_extract", text, _pattern(_RECORD, separator), F.lit(0))
+    return F.call_function("regexp_extract", text, _pattern(RECORD, separator), F.lit(0))
 
 
 def records_within(text: Column, separator: Column, width: Column) -> Column:
@@ -73,6 +79,18 @@ def split_fields(record: Column, separator: Column) -> Column:
     return F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, separator))
 
 
+def parse_tidy(record: Column, dialect: Dialect) -> Column:
+    """The unquoted fields, as a struct, of a record that has quotes only around whole fields.
+
+    This is Spark's own CSV parser, which is several times faster than patterns. A field with nothing in it, not
+    even quotes, is null. So is the whole struct for a record that this parser cannot read.
+    """
+    options = {"sep": dialect.separator, "escape": '"', "nullValue": _END_OF_LINE, "maxColumns": str(dialect.width + 1)}
+    fields = ", ".join(f"field_{number} string" for number in range(dialect.width))
+    is_unsafe = record.contains(_END_OF_LINE) | record.contains(_END_OF_INPUT) | record.startswith(_BYTE_ORDER_MARK)
+    return F.when(~is_unsafe, F.from_csv(record, fields, options))
+
+
 def unquote(field: Column) -> Column:
     """The text of a field; what follows its closing quote is kept as it stands."""
     return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTED_STRETCH, "$1$2")).otherwise(field)

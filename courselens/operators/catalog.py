@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from courselens.functions.display import format_metrics
 from courselens.operators import grades, hierarchy, surveys, tiers
 from courselens.operators.joins import lookup
-from courselens.operators.windows import fits_one_task
+from courselens.operators.windows import materialize_sized
 from courselens.settings import DEFAULT_RULES, Rules
 from courselens.sources.scratch import materialize
 
@@ -39,13 +39,18 @@ class Catalog(NamedTuple):
 
 def build_catalog(grade_rows: DataFrame, survey_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Catalog:
     """Computes all four tables from one pass of aggregation over the two sources."""
-    facts = materialize(hierarchy.pair_facts(grade_rows, survey_rows, rules))
-    small = fits_one_task(facts)
+    return catalog_of(hierarchy.titled_facts(grade_rows, survey_rows, rules), rules)
+
+
+def catalog_of(titled_facts: DataFrame, rules: Rules = DEFAULT_RULES) -> Catalog:
+    """Stores the facts and derives all four tables from them. Few facts are aggregated without a shuffle."""
+    facts, small = materialize_sized(titled_facts)
+    gathered = facts.coalesce(1) if small else facts
     return Catalog(
-        departments=department_table(facts),
-        courses=course_table(facts, survey_rows, rules, small),
+        departments=department_table(gathered),
+        courses=course_table(facts, rules, small),
         pairs=pair_table(facts, rules, small),
-        instructors=instructor_table(facts, rules, small),
+        instructors=instructor_table(gathered, rules, small),
     )
 
 
@@ -54,12 +59,13 @@ def department_table(facts: DataFrame) -> DataFrame:
     return hierarchy.departments(facts, grades.pooled_gpa())
 
 
-def course_table(
-    facts: DataFrame, survey_rows: DataFrame, rules: Rules = DEFAULT_RULES, known_small: bool = False
-) -> DataFrame:
+def course_table(titled_facts: DataFrame, rules: Rules = DEFAULT_RULES, known_small: bool = False) -> DataFrame:
     """Every course with its title, GPA and survey score, tiered against the other courses of its department."""
-    courses = hierarchy.with_titles(hierarchy.courses(facts, grades.pooled_gpa(), surveys.pooled_score()), survey_rows)
-    peers = courses if known_small else materialize(courses)
+    metrics = hierarchy.first_title(), grades.pooled_gpa(), surveys.pooled_score()
+    if known_small:
+        peers = hierarchy.courses(titled_facts.coalesce(1), *metrics)
+    else:
+        peers, known_small = materialize_sized(hierarchy.courses(titled_facts, *metrics))
     tiered = tiers.with_tiers(peers, ["dept"], ["gpa", "score"], rules, known_small)
     return tiered.select(*hierarchy.COURSE_ORDER, "course_name", *COURSE_METRICS)
 

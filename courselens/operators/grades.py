@@ -85,12 +85,17 @@ def pair_gpa(distributions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         "graded",
         "points",
         "gpa",
-        F.when(graded > 0, graded.try_cast("long")).alias("total_graded"),
+        total_graded(),
         (ratio(F.col("a_count"), graded) * 100).alias("a_pct"),
         (ratio(F.col("b_count"), graded) * 100).alias("b_pct"),
     )
 
 
+def total_graded() -> Column:
+    """The whole number of students ``graded``; null if there are none."""
+    return F.when(F.col("graded") > 0, F.col("graded").try_cast("long")).alias("total_graded")
+
+
 def pooled_gpa() -> Column:
     """Aggregates ``points`` and ``graded`` to a GPA that is weighted by head count, never a mean of GPAs."""
     return ratio(F.sum("points"), F.sum("graded")).alias("gpa")

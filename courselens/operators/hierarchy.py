@@ -22,13 +22,23 @@ PAIR_ORDER = (*COURSE_ORDER, "instructor")
 
 
 def pair_facts(grade_rows: DataFrame, survey_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Everything that either source says about each course and instructor; the last step that reads them.
+    """Everything that either source says about each course and instructor; the last step that reads them."""
+    return join_facts(grade_rows, surveys.pair_score_sums(survey_rows, rules).drop("last_seq"), rules)
+
+
+def titled_facts(grade_rows: DataFrame, survey_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The same with each pair's first ``course_name``, so that titles need no second scan of the surveys."""
+    scored = surveys.score_surveys(survey_rows, rules, keep=["course_name"])
+    return join_facts(grade_rows, surveys.titled_score_sums(scored), rules)
+
+
+def join_facts(grade_rows: DataFrame, surveyed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Joins each pair's grade totals to its sums of survey scores.
 
     Both sides arrive partitioned by the pair, so the join adds no shuffle. Surveys of courses without a
     department keep their rows, with a null ``dept``.
     """
     graded = grades.pair_gpa(grades.grade_distributions(grade_rows), rules).drop("dept", *grades.LETTER_MEASURES)
-    surveyed = surveys.pair_score_sums(survey_rows, rules).drop("last_seq")
     return (
         graded.withColumn("in_grades", F.lit(True))
         .join(surveyed, list(PAIR_KEY), "full")
@@ -65,6 +75,11 @@ def courses(pairs: DataFrame, *metrics: Column) -> DataFrame:
     return lookup(own, departments(pairs), ["dept"])
 
 
+def first_title() -> Column:
+    """Aggregates :func:`titled_facts` to the title in a course's first survey row; empty if there is none."""
+    return F.expr("coalesce(min_by(course_name, first_seq), '') AS course_name")
+
+
 def with_titles(course_rows: DataFrame, survey_rows: DataFrame) -> DataFrame:
     """Adds ``course_name`` to a table of courses; it is empty for an untitled one."""
     return course_rows.join(surveys.course_titles(survey_rows), "course", "left").fillna({"course_name": ""})

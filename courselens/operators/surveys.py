@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -14,6 +15,7 @@ from courselens.operators.grades import PAIR_KEY
 from courselens.settings import DEFAULT_RULES, Rules
 
 ANSWERS = ("excellent", "very_good", "good", "fair", "poor")
+_SUMS = ("survey_count", "score_units", "score_millionths")
 
 
 def named_surveys(survey_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -24,13 +26,13 @@ def named_surveys(survey_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return survey_rows.withColumn("instructor", name)
 
 
-def score_surveys(survey_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def score_surveys(survey_rows: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """Cleans every row and weighs its five shares into a score; a share that is no number counts as 0."""
     weighted = reduce(add, (F.col(answer) * weight for answer, weight in zip(ANSWERS, rules.answer_weights) if weight))
     shares = [F.coalesce(parse_percentage(answer), F.lit(0.0)).alias(answer) for answer in ANSWERS]
     return (
         named_surveys(survey_rows, rules)
-        .select("src_seq", department_of("course").alias("dept"), *PAIR_KEY, *shares)
+        .select("src_seq", department_of("course").alias("dept"), *PAIR_KEY, *shares, *keep)
         .withColumn("score", round_to_millionths(weighted))
     )
 
@@ -40,18 +42,20 @@ def pair_score_sums(survey_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 
     Rows without a course stay, because they count towards their instructor's overall score.
     """
-    units, millionths = split_millionths(F.col("score"))
-    return (
-        score_surveys(survey_rows, rules)
-        .groupBy(*PAIR_KEY)
-        .agg(
-            F.count("*").alias("survey_count"),
-            F.sum(units).alias("score_units"),
-            F.sum(millionths).alias("score_millionths"),
-            F.min("src_seq").alias("first_seq"),
-            F.max("src_seq").alias("last_seq"),
-        )
-    )
+    sums = score_surveys(survey_rows, rules).groupBy(*PAIR_KEY)
+    return sums.agg(*_exact_sums(), F.min("src_seq").alias("first_seq"), F.max("src_seq").alias("last_seq"))
+
+
+def titled_score_sums(scored: DataFrame) -> DataFrame:
+    """The same sums of rows that are scored already, with the ``course_name`` in each pair's first row.
+
+    Choosing a text takes a sort, so the rows are first reduced by hash with their title as part of the key.
+    """
+    first_seq = F.min("src_seq").alias("src_seq")
+    per_title = scored.groupBy(*PAIR_KEY, "course_name").agg(*_exact_sums(), first_seq)
+    first_title = F.min_by("course_name", "src_seq").alias("course_name")
+    sums = per_title.groupBy(*PAIR_KEY).agg(*[F.sum(name).alias(name) for name in _SUMS], first_seq, first_title)
+    return sums.withColumnRenamed("src_seq", "first_seq")
 
 
 def mean_score() -> Column:
@@ -93,3 +97,8 @@ def title_usage(survey_rows: DataFrame) -> DataFrame:
 def course_titles(survey_rows: DataFrame) -> DataFrame:
     """The title in each course's first survey row, even if that is null."""
     return title_usage(survey_rows).groupBy("course").agg(F.min_by("course_name", "first_seq").alias("course_name"))
+
+
+def _exact_sums() -> list[Column]:
+    totals = [F.count("*"), *map(F.sum, split_millionths(F.col("score")))]
+    return [total.alias(name) for total, name in zip(totals, _SUMS)]

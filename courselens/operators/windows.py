@@ -6,12 +6,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courselens.operators.joins import lookup
 from courselens.settings import MAX_GROUP_ROWS
-from courselens.sources.scratch import materialize
+from courselens.sources.scratch import materialize, observing
+
+# A frequency sketch that has room for every partition counts their rows exactly.
+_MAX_PARTITIONS = 1_000_000
+# The bits in which ``monotonically_increasing_id`` counts the rows of a partition.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -35,9 +40,21 @@ def rows_up_to(*order: str) -> Over:
     return Over(F.sum, F.lit(1), order)
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether a stored frame is so small that no group of it, or of its aggregates, can need splitting."""
-    return rows.count() <= MAX_GROUP_ROWS.of(rows.sparkSession)
+def fits_one_task(spark: SparkSession, count: int) -> bool:
+    """Whether rows are so few that no group of them, or of their aggregates, can need splitting."""
+    return count <= MAX_GROUP_ROWS.of(spark)
+
+
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialises the rows, and tells from that same pass whether they fit one task."""
+    stored, totals = observing(rows, materialize)
+    return stored, fits_one_task(rows.sparkSession, totals["count"])
+
+
+def store_over_groups(rows: DataFrame, by: Sequence[str], **windows: Over) -> DataFrame:
+    """Applies :func:`over_groups` to rows that have yet to be materialised."""
+    stored, small = materialize_sized(rows)
+    return over_groups(stored, by, small, **windows)
 
 
 def over_groups(rows: DataFrame, by: Sequence[str], known_small: bool = False, **windows: Over) -> DataFrame:
@@ -45,13 +62,13 @@ def over_groups(rows: DataFrame, by: Sequence[str], known_small: bool = False, *
 
     Groups of up to ``MAX_GROUP_ROWS`` go through a plain window. Larger ones are cut into ranges
     that run in parallel. The rows are read more than once, so pass a stored or materialised frame. Without ``by``,
-    all rows form one group and are materialised here. ``known_small`` passes on what :func:`fits_one_task` has
-    found, which saves measuring the groups and storing the rows.
+    all rows form one group and are materialised here. ``known_small`` passes on what :func:`materialize_sized`
+    has found, which saves measuring the groups and storing the rows.
     """
     if known_small:
         return _over_whole_groups(rows, by, windows)
     if not by:
-        return over_groups(materialize(rows.withColumn("_all", F.lit(0))), ["_all"], **windows).drop("_all")
+        return store_over_groups(rows.withColumn("_all", F.lit(0)), ["_all"], **windows).drop("_all")
     limit = MAX_GROUP_ROWS.of(rows.sparkSession)
     hot_groups = rows.groupBy(*by).agg(F.count("*").alias("_size")).where(f"_size > {limit}").drop("_size")
     if hot_groups.isEmpty():
@@ -61,39 +78,50 @@ def over_groups(rows: DataFrame, by: Sequence[str], known_small: bool = False, *
     return ordinary.unionByName(_over_split_groups(materialize(lookup(rows, hot_groups, by, "left_semi")), by, windows))
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Numbers all rows without gaps, in a strict order.
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, known_small: bool = False
+) -> DataFrame:
+    """Numbers all rows without gaps, in a strict order. Rows that are known to fit one task are numbered by one."""
+    if known_small:
+        return rows.coalesce(1).withColumn(name, F.row_number().over(Window.orderBy(*order)) + F.expr(f"{start - 1}L"))
+    return number_and_count(rows, order, name, start)[0]
+
+
+def number_and_count(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+) -> tuple[DataFrame, int]:
+    """The numbered rows, and how many they are.
 
-    Each sorted range is numbered by its own task. Only the ranges' sizes, one number per partition, are
-    collected to work out where each begins.
+    Each sorted range is numbered by its own task. The ranges' sizes, one number per partition, are observed while
+    they are stored, and tell where each begins.
     """
-    ranges = materialize(
+    ranges, totals = observing(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id() % 2**_ROW_BITS}),
+        materialize,
+        sizes=F.expr(f"approx_top_k(_range, {_MAX_PARTITIONS}, {_MAX_PARTITIONS})"),
     )
-    extents = sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
-    shifts = [0] * (extents[-1][0] + 1 if extents else 1)
-    for index, first_id, size in extents:
-        shifts[index] = start - first_id
-        start += size
-    number = F.expr(f"_id + array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
-    return ranges.withColumn(name, number).drop("_range", "_id")
+    number = _range_start(dict(totals["sizes"]), start) + F.col("_id")
+    return ranges.withColumn(name, number).drop("_range", "_id"), totals["count"]
 
 
 def total_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Adds the sum of a whole-number column over all earlier rows, in a strict order.
 
-    Like :func:`number_rows`, it sorts by ranges and collects one total per range.
+    Like :func:`number_rows`, it sorts by ranges; one total per range is collected.
     """
     ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = dict(ranges.groupBy("_range").agg(F.sum(value)).collect())
-    bases = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
-    base = F.expr(f"array({', '.join(f'{base}L' for base in bases)})[_range]")
+    base = _range_start(dict(ranges.groupBy("_range").agg(F.sum(value)).collect()), 0)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ranges.withColumn(name, base + F.sum(value).over(so_far) - F.col(value)).drop("_range")
 
 
+def _range_start(totals: dict[int, int], initial: int) -> Column:
+    starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=initial)
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")
+
+
 def _over_whole_groups(rows: DataFrame, by: Sequence[str], windows: dict[str, Over]) -> DataFrame:
     group = Window.partitionBy(*by)
     return rows.withColumns(

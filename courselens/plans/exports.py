@@ -13,7 +13,7 @@ from courselens.operators.windows import number_rows
 from courselens.sources import commits, exports, master
 from courselens.sources.csv_documents import GRADE_LAYOUT, SURVEY_LAYOUT, Layout
 from courselens.sources.files import spread
-from courselens.sources.scratch import materialize, scratch_folder
+from courselens.sources.scratch import materialize, observing, scratch_folder, temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -29,17 +29,13 @@ def load_exports(spark: SparkSession, source: str, output: str, layout: Layout)
     layout's columns adds nothing and is warned about. The files are parsed once: the same write stores the rows
     and the rejections, which ``outcome`` tells apart.
     """
-    checked = exports.check_exports(exports.read_exports(spark, source), layout)
-    records = exports.export_rows(checked, layout, verbatim=master.is_own_export(spark, source))
+    records = exports.read_exports(spark, source, layout, verbatim=master.is_own_export(spark, source))
+    is_rejected = F.col("outcome") != "loaded"
     with commits.commit(spark, output, replace=True) as path:
-        records.write.parquet(path)
+        _, totals = observing(records, lambda rows: rows.write.parquet(path), any_rejected=F.bool_or(is_rejected))
     stored = spark.read.schema(records.schema).parquet(path)
-    rejected = stored.where("outcome != 'loaded'").select("file_id", "file_name", "missing").distinct()
-    for file in (named := rejected.orderBy("file_id").take(_NAMED_REJECTIONS)):
-        reason = f"it lacks the columns {file.missing}" if file.missing else "it is not readable as CSV"
-        log.warning("rejected export %s: %s", file.file_name, reason)
-    if len(named) == _NAMED_REJECTIONS:
-        log.warning("%d exports were rejected in all; %s lists every one", rejected.count(), path)
+    if totals["any_rejected"]:
+        _warn_of_rejections(stored.where(is_rejected).select("file_id", "file_name", "missing").distinct(), path)
     return loaded_rows(stored).select("file_id", "record_no", *layout)
 
 
@@ -50,10 +46,12 @@ def loaded_rows(stored: DataFrame) -> DataFrame:
 
 def import_master(spark: SparkSession, source: str, master_folder: str, layout: Layout = GRADE_LAYOUT) -> None:
     """Starts a master table from grades kept as CSV so far, in their order, so that new grades can be appended."""
-    if commits.live_commits(spark, master_folder):
+    if master.is_started(spark, master_folder):
         raise FileExistsError(f"{master_folder} already holds a master table")
-    rows = load_exports(spark, source, scratch_folder(spark, "exports"), layout)
-    master.seed_master(number_rows(rows, ["file_id", "record_no"], "src_seq").select("src_seq", *layout), master_folder)
+    with temporary_scratch(spark):
+        rows = load_exports(spark, source, scratch_folder(spark, "exports"), layout)
+        numbered = number_rows(rows, ["file_id", "record_no"], "src_seq")
+        master.seed_master(numbered.select("src_seq", *layout), master_folder)
 
 
 def audit_exports(files: DataFrame, quarantine: str, layouts: Mapping[str, Layout] = DATASET_LAYOUTS) -> DataFrame:
@@ -75,3 +73,11 @@ def audit_exports(files: DataFrame, quarantine: str, layouts: Mapping[str, Layou
     skipped_records = audit.selectExpr(*file, "'too_many_fields' AS reason", "explode(skipped_records) AS record")
     commits.append_rows(rejected_files.unionByName(skipped_records, allowMissingColumns=True), quarantine, replace=True)
     return audit.select(*report)
+
+
+def _warn_of_rejections(rejected: DataFrame, table: str) -> None:
+    for file in (named := rejected.orderBy("file_id").take(_NAMED_REJECTIONS)):
+        reason = f"it lacks the columns {file.missing}" if file.missing else "it is not readable as CSV"
+        log.warning("rejected export %s: %s", file.file_name, reason)
+    if len(named) == _NAMED_REJECTIONS:
+        log.warning("%d exports were rejected in all; %s lists every one", rejected.count(), table)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courselens.operators import catalog, hierarchy, surveys, tiers
+from courselens.operators.windows import materialize_sized
 from courselens.plans import publish
 from courselens.queries import inputs
 from courselens.queries.inputs import DEPT_SQL
@@ -41,7 +42,8 @@ FROM sortable
 """
 
 
-def _tier_sql(metric: str, peers: str) -> str:
+def tier_sql(metric: str, peers: str) -> str:
+    """SQL for the tier of a metric within a window of peers."""
     return f"""
     CASE WHEN {metric} IS NULL OR count(DISTINCT {metric}) OVER ({peers}) < 2 THEN 'N/A'
          WHEN {metric} >= quantile_cont({metric}, 0.6) OVER ({peers}) - 1e-12 THEN 'A'
@@ -51,12 +53,13 @@ def _tier_sql(metric: str, peers: str) -> str:
 
 def pair_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's grade and survey metrics, tiered against the other instructors of the course."""
-    return catalog.pair_table(materialize(inputs.facts(spark, data_dir)))
+    facts, small = materialize_sized(inputs.facts(spark, data_dir))
+    return catalog.pair_table(facts, known_small=small)
 
 
 PAIR_TIERS_SQL = f"""
-SELECT course, instructor, dept, gpa, {_tier_sql("gpa", "PARTITION BY course")},
-       score, {_tier_sql("score", "PARTITION BY course")}, total_graded, a_pct, b_pct
+SELECT course, instructor, dept, gpa, {tier_sql("gpa", "PARTITION BY course")},
+       score, {tier_sql("score", "PARTITION BY course")}, total_graded, a_pct, b_pct
 FROM ({CATALOG_SPINE_SQL})
 LEFT JOIN ({PAIR_GPA_SQL}) USING (course, instructor, dept)
 LEFT JOIN (FROM ({SURVEY_SCORE_ROLLUP_SQL}) WHERE level = 'pair') USING (course, instructor)
@@ -65,7 +68,8 @@ LEFT JOIN (FROM ({SURVEY_SCORE_ROLLUP_SQL}) WHERE level = 'pair') USING (course,
 
 def course_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every course's title, GPA and survey score, tiered against the other courses of the department."""
-    courses = catalog.course_table(materialize(inputs.facts(spark, data_dir)), inputs.survey_rows(spark, data_dir))
+    facts, small = materialize_sized(inputs.titled_facts(spark, data_dir))
+    courses = catalog.course_table(facts, known_small=small)
     return courses.select("course", "dept", "course_name", *catalog.COURSE_METRICS)
 
 
@@ -75,8 +79,8 @@ FROM (SELECT course, dept, min(pair_no) AS first_pair_no FROM ({CATALOG_SPINE_SQ
 LEFT JOIN (SELECT course, first(course_name ORDER BY src_seq) AS title FROM survey_rows GROUP BY course) USING (course)
 """
 COURSE_TIERS_SQL = f"""
-SELECT course, dept, course_name, gpa, {_tier_sql("gpa", "PARTITION BY dept")},
-       score, {_tier_sql("score", "PARTITION BY dept")}
+SELECT course, dept, course_name, gpa, {tier_sql("gpa", "PARTITION BY dept")},
+       score, {tier_sql("score", "PARTITION BY dept")}
 FROM ({COURSE_OUTLINE_SQL})
 LEFT JOIN (SELECT course, gpa FROM ({GPA_ROLLUP_SQL}) WHERE level = 'course') USING (course)
 LEFT JOIN (SELECT course, score FROM ({SURVEY_SCORE_ROLLUP_SQL}) WHERE level = 'course') USING (course)
@@ -89,7 +93,7 @@ def instructor_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INSTRUCTOR_TIERS_SQL = f"""
-SELECT instructor, survey_count, score, {_tier_sql("score", "")}
+SELECT instructor, survey_count, score, {tier_sql("score", "")}
 FROM ({SURVEY_SCORE_ROLLUP_SQL}) WHERE level = 'instructor'
 """
 
@@ -126,15 +130,16 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_entries(spark, table_path(data_dir, "grade_rows"), table_path(data_dir, "survey_rows"))
 
 
-def _shown_sql(metric: str, pattern: str) -> str:
+def shown_sql(metric: str, pattern: str) -> str:
+    """SQL for a metric as published text."""
     return f"coalesce(printf('{pattern}', {metric}), 'N/A') AS {metric}"
 
 
-_GPA_SQL, _SCORE_SQL = _shown_sql("gpa", "%.2f"), _shown_sql("score", "%.1f%%")
+_GPA_SQL, _SCORE_SQL = shown_sql("gpa", "%.2f"), shown_sql("score", "%.1f%%")
 CATALOG_ENTRIES_SQL = f"""
 WITH tiered_courses AS ({COURSE_TIERS_SQL})
 SELECT 'pair' AS level, dept, course, instructor, NULL AS course_name, {_GPA_SQL}, gpa_tier, {_SCORE_SQL}, score_tier,
-       {_shown_sql("total_graded", "%d")}, {_shown_sql("a_pct", "%.1f%%")}, {_shown_sql("b_pct", "%.1f%%")}
+       {shown_sql("total_graded", "%d")}, {shown_sql("a_pct", "%.1f%%")}, {shown_sql("b_pct", "%.1f%%")}
 FROM ({PAIR_TIERS_SQL})
 UNION ALL BY NAME
 SELECT 'course' AS level, dept, course, course_name, {_GPA_SQL}, gpa_tier, {_SCORE_SQL}, score_tier FROM tiered_courses
@@ -149,18 +154,16 @@ SELECT 'instructor' AS level, instructor, {_SCORE_SQL}, score_tier FROM ({INSTRU
 
 def publish_catalog_shards(spark: SparkSession, data_dir: str, entries_per_shard: int = 1000) -> DataFrame:
     """Publishes the catalog in shards small enough for a web page, and returns their manifest with what each holds."""
-    folder = scratch_folder(spark, "catalog")
-    built = catalog.build_catalog(inputs.grade_rows(spark, data_dir), inputs.survey_rows(spark, data_dir))
-    release = publish.store_catalog(built, folder, entries_per_shard)
-    return catalog_json.describe_shards(spark, publish.json_folder(release))
+    return catalog_json.describe_shards(spark, _published_json(spark, data_dir, entries_per_shard))
 
 
+_NUMBERED_ENTRIES_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY pair_no NULLS LAST, instructor) AS entry_no
+FROM (SELECT pair_no, dept, course, instructor FROM ({CATALOG_SPINE_SQL})
+      UNION ALL SELECT NULL, NULL, NULL, instructor FROM ({INSTRUCTOR_TIERS_SQL}))
+"""
 CATALOG_SHARDS_SQL = f"""
-WITH entries AS (
-    SELECT *, row_number() OVER (ORDER BY pair_no NULLS LAST, instructor) AS entry_no
-    FROM (SELECT pair_no, dept, course, instructor FROM ({CATALOG_SPINE_SQL})
-          UNION ALL SELECT NULL, NULL, NULL, instructor FROM ({INSTRUCTOR_TIERS_SQL}))
-), sharded AS (
+WITH entries AS ({_NUMBERED_ENTRIES_SQL}), sharded AS (
     SELECT *, (entry_no - 1) // 1000 + 1 AS shard_no,
            entry_no = min(entry_no) OVER (PARTITION BY (entry_no - 1) // 1000, dept) AS opens_dept
     FROM entries
@@ -174,6 +177,22 @@ FROM sharded GROUP BY shard_no
 """
 
 
+def catalog_key_directory(spark: SparkSession, data_dir: str, entries_per_shard: int = 1000) -> DataFrame:
+    """Publishes those shards, and returns the directory that tells a web page which of them hold each key."""
+    return catalog_json.read_keys(spark, _published_json(spark, data_dir, entries_per_shard))
+
+
+KEY_DIRECTORY_SQL = f"""
+WITH entries AS ({_NUMBERED_ENTRIES_SQL}), keys (kind, id, entry_no) AS (
+    SELECT 'dept', dept, entry_no FROM entries WHERE dept IS NOT NULL
+    UNION ALL SELECT 'course', course, entry_no FROM entries WHERE dept IS NOT NULL
+    UNION ALL SELECT 'prof', instructor, entry_no FROM entries WHERE dept IS NULL
+)
+SELECT kind, id, (min(entry_no) - 1) // 1000 + 1 AS first_shard, (max(entry_no) - 1) // 1000 + 1 AS last_shard
+FROM keys GROUP BY kind, id
+"""
+
+
 def catalog_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two catalogs that are published when the grades, or the surveys, are ``lost``."""
     missing = scratch_folder(spark, "missing")
@@ -192,3 +211,8 @@ SELECT 'surveys', * FROM (WITH survey_rows AS (FROM main.survey_rows LIMIT 0) FR
 def _published_entries(spark: SparkSession, grades: str, survey_source: str) -> DataFrame:
     published = publish.publish_catalog(spark, grades, survey_source, scratch_folder(spark, "catalog"))
     return catalog.catalog_entries(published)
+
+
+def _published_json(spark: SparkSession, data_dir: str, entries_per_shard: int) -> str:
+    built = catalog.build_catalog(inputs.grade_rows(spark, data_dir), inputs.survey_rows(spark, data_dir))
+    return publish.json_folder(publish.store_catalog(built, scratch_folder(spark, "catalog"), entries_per_shard))

@@ -29,6 +29,11 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.pair_facts(grade_rows(spark, data_dir), survey_rows(spark, data_dir))
 
 
+def titled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with every pair's first course title."""
+    return hierarchy.titled_facts(grade_rows(spark, data_dir), survey_rows(spark, data_dir))
+
+
 def spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of the hierarchy."""
     return hierarchy.spine(grade_rows(spark, data_dir), survey_rows(spark, data_dir))
@@ -36,8 +41,9 @@ def spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outline(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The titled courses and the pairs of the catalog, without the cost of its metrics."""
-    pairs = materialize(spine(spark, data_dir))
-    return materialize(hierarchy.with_titles(hierarchy.courses(pairs), survey_rows(spark, data_dir))), pairs
+    known = hierarchy.in_hierarchy(titled_facts(spark, data_dir))
+    pairs = materialize(known.select(*grades.PAIR_KEY, "dept", "in_grades", "first_seq", "course_name"))
+    return materialize(hierarchy.courses(pairs, hierarchy.first_title())), pairs
 
 
 def strip_sql(text: str) -> str:

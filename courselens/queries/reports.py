@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselens.functions.names import DEPARTMENT_PATTERN, department_of
-from courselens.operators import catalog, hierarchy, pages, reports
-from courselens.operators.windows import fits_one_task
-from courselens.plans import static_site
+from courselens.operators import catalog, hierarchy, links, pages, reports
+from courselens.operators.windows import materialize_sized
+from courselens.plans import lookups, static_site
 from courselens.queries import inputs
 from courselens.queries.catalog import CATALOG_ENTRIES_SQL, CATALOG_SPINE_SQL, COURSE_OUTLINE_SQL
-from courselens.sources.scratch import materialize, scratch_folder
+from courselens.sources.scratch import scratch_folder
+from courselens.sources.tables import read_table
 
 
 def department_report(spark: SparkSession, data_dir: str, dept: str | None = None) -> DataFrame:
     """The page of every department, or of one: its GPA and its courses with their metrics and badges."""
-    facts, survey_rows = _department_facts(spark, data_dir, dept)
-    courses = catalog.course_table(facts, survey_rows, known_small=fits_one_task(facts))
+    facts, small = _department_facts(spark, data_dir, dept)
+    courses = catalog.course_table(facts, known_small=small)
     return reports.department_report(catalog.department_table(facts), courses, dept)
 
 
@@ -38,9 +39,8 @@ JOIN (SELECT course, first_pair_no FROM ({COURSE_OUTLINE_SQL})) USING (course)
 
 def course_report(spark: SparkSession, data_dir: str, course: str | None = None) -> DataFrame:
     """The page of every course, or of one: its summary and the leaderboard of its instructors."""
-    facts, survey_rows = _department_facts(spark, data_dir, course)
-    small = fits_one_task(facts)
-    courses = catalog.course_table(facts, survey_rows, known_small=small)
+    facts, small = _department_facts(spark, data_dir, course)
+    courses = catalog.course_table(facts, known_small=small)
     return reports.course_report(courses, catalog.pair_table(facts, known_small=small), course)
 
 
@@ -74,11 +74,18 @@ LEFT JOIN (FROM entries WHERE level = 'instructor') i ON i.instructor = p.instru
 """
 
 
+def requested_instructor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores all instructor pages for lookup by name, and serves from that store the ones that visitors asked for."""
+    folder = scratch_folder(spark, "reports")
+    lookups.store_reports(catalog.catalog_of(inputs.titled_facts(spark, data_dir)), "instructor", folder)
+    requests = read_table(spark, data_dir, "link_requests").select("request_id", "url").distinct()
+    return lookups.requested_reports(links.parse_links(requests), folder)
+
+
 def instructor_course_lists(spark: SparkSession, data_dir: str, page_size: int | None = None) -> DataFrame:
     """One nested record per instructor that lists all courses taught."""
-    facts = materialize(inputs.facts(spark, data_dir))
-    courses = catalog.course_table(facts, inputs.survey_rows(spark, data_dir))
-    return reports.instructor_course_lists(courses, catalog.pair_table(facts), page_size)
+    built = catalog.catalog_of(inputs.titled_facts(spark, data_dir))
+    return reports.instructor_course_lists(built.courses, built.pairs, page_size)
 
 
 _COURSE_LIST_SQL = """count(*) AS course_count,
@@ -110,10 +117,10 @@ def prerender_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return static_site.publish_pages(built, scratch_folder(spark, "pages"))
 
 
-def _department_facts(spark: SparkSession, data_dir: str, code: str | None) -> tuple[DataFrame, DataFrame]:
-    """The facts and surveys of all departments, or of the one that a code starts with, where all its peers are."""
+def _department_facts(spark: SparkSession, data_dir: str, code: str | None) -> tuple[DataFrame, bool]:
+    """The stored facts of all departments, or of the one that a code starts with, and whether they are few."""
     sources = [inputs.grade_rows(spark, data_dir), inputs.survey_rows(spark, data_dir)]
     if code is not None:
         dept = match[0] if (match := re.match(DEPARTMENT_PATTERN, code)) else code
         sources = [rows.where(F.col("course").startswith(dept) & (department_of("course") == dept)) for rows in sources]
-    return materialize(hierarchy.pair_facts(*sources)), sources[1]
+    return materialize_sized(hierarchy.titled_facts(*sources))

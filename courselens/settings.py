@@ -61,5 +61,7 @@ MAX_GROUP_ROWS = Limit("spark.courselens.maxGroupRows", 200_000)
 MAX_BROADCAST_BYTES = Limit("spark.courselens.maxBroadcastBytes", 32 * 2**20)
 MAX_FILE_BYTES = Limit("spark.courselens.maxFileBytes", 8 * 2**20)
 MAX_SHARD_ENTRIES = Limit("spark.courselens.maxShardEntries", 20_000)
+MAX_MANIFEST_ENTRIES = Limit("spark.courselens.maxManifestEntries", 1000)
+LOOKUP_GROUP_ROWS = Limit("spark.courselens.lookupGroupRows", 20_000)
 MAX_BATCH_BYTES = Limit("spark.courselens.maxBatchBytes", 256 * 2**30)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -61,26 +61,30 @@ def explode_rows(
     accepted: Column,
     outer: bool = False,
     verbatim: bool = False,
+    tidy: csv_text.Dialect | None = None,
 ) -> DataFrame:
     """The layout's text columns for every data record of the accepted documents, numbered by ``record_no``.
 
     A cell is null where it holds a missing value, the record is short or the header lacks the name. Of equal names
     the first counts. With ``outer``, a document that yields no record leaves one row of nulls. With ``verbatim``,
-    the only missing value is a field with nothing in it, not even quotes.
+    the only missing value is a field with nothing in it, not even quotes. If all documents have one dialect and
+    quotes only around whole fields, naming that as ``tidy`` gives the same rows sooner.
     """
     positions = F.array(*[F.array_position("header", name) for name in layout.values()]).cast("array<int>")
-    records = (F.posexplode_outer if outer else F.posexplode)(F.when(accepted, data_records()))
-    raw_cells = [f"get(fields, positions[{index}] - 1) AS `{column}`" for index, column in enumerate(layout)]
-    cells = (
-        documents.withColumn("positions", positions)
-        .select(*keep, "separator", "positions", records.alias("index", "record"))
-        .withColumn("fields", csv_text.split_fields(F.col("record"), F.col("separator")))
-        .selectExpr(*keep, "index + 1L AS record_no", *raw_cells)
+    exploded = (F.posexplode_outer if outer else F.posexplode)(F.when(accepted, data_records()))
+    records = documents.withColumn("positions", positions).select(
+        *keep, "separator", "positions", exploded.alias("index", "record")
     )
-    steps = (csv_text.null_if_empty, csv_text.unquote) if verbatim else (csv_text.unquote, csv_text.null_if_missing)
-    for step in steps:
-        cells = cells.withColumns({column: step(F.col(column)) for column in layout})
-    return cells
+    fields, is_raw = csv_text.split_fields(F.col("record"), F.col("separator")), F.lit(True)
+    if tidy:
+        records, is_raw = records.withColumn("parsed", csv_text.parse_tidy(F.col("record"), tidy)), F.isnull("parsed")
+        fields = F.when(is_raw, fields).otherwise(F.expr("array(parsed.*)"))
+    picked = {column: F.expr(f"get(fields, positions[{index}] - 1)") for index, column in enumerate(layout)}
+    cells = records.withColumn("fields", fields).withColumns({"record_no": F.expr("index + 1L"), **picked})
+    for step in (csv_text.null_if_empty, csv_text.unquote) if verbatim else (csv_text.unquote,):
+        cells = cells.withColumns({name: F.when(is_raw, step(F.col(name))).otherwise(F.col(name)) for name in layout})
+    values = layout if verbatim else [csv_text.null_if_missing(F.col(name)).alias(name) for name in layout]
+    return cells.select(*keep, "record_no", *values)
 
 
 def with_source_order(rows: DataFrame, origin: str) -> DataFrame:

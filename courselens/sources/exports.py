@@ -11,20 +11,18 @@ from courselens.sources.csv_documents import Layout, explode_rows, with_header
 from courselens.sources.files import read_files
 from courselens.sources.large_exports import split_exports
 
-_SMALL_FILE_BYTES = 256 * 2**10
 
+def read_exports(spark: SparkSession, path: str, layout: Layout, verbatim: bool = False) -> DataFrame:
+    """The :func:`export_rows` of a folder of exports, or of a single one.
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The decoded exports of a folder, or a single one. Files over ``MAX_FILE_BYTES`` come in pieces."""
+    Files over ``MAX_FILE_BYTES`` are read in pieces, which changes neither their rows nor whether they are rejected.
+    """
     limit = MAX_FILE_BYTES.of(spark)
-    payloads, listing = read_files(spark, path, limit)
-    mean_length, max_length = listing.agg(F.avg("length"), F.max("length")).first()
-    # Spark gives a task only a few dozen files however small they are, which would leave as many tiny outputs.
-    whole = decode_exports(payloads.hint("rebalance") if (mean_length or 0) < _SMALL_FILE_BYTES else payloads)
-    if (max_length or 0) <= limit:
-        return whole
-    pieces = split_exports(path, listing.where(f"length > {limit}"), limit)
-    return whole.select(pieces.columns).union(pieces)
+    opened, oversized, oversized_bytes = read_files(spark, path, limit)
+    rows = export_rows(check_exports(decode_exports(opened), layout), layout, verbatim)
+    for dialect, pieces in split_exports(oversized, oversized_bytes, limit).items() if oversized_bytes else ():
+        rows = rows.union(export_rows(check_exports(pieces, layout), layout, verbatim, dialect))
+    return rows
 
 
 def decode_exports(files: DataFrame) -> DataFrame:
@@ -63,7 +61,9 @@ def check_exports(decoded: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def export_rows(checked: DataFrame, layout: Layout, verbatim: bool = False) -> DataFrame:
+def export_rows(
+    checked: DataFrame, layout: Layout, verbatim: bool = False, tidy: csv_text.Dialect | None = None
+) -> DataFrame:
     """The rows of the loaded files, numbered per file by ``record_no``, and an empty row for each other file.
 
     ``outcome`` tells the rows from the rejected files, and ``file_name`` and ``missing`` describe the latter.
@@ -71,7 +71,7 @@ def export_rows(checked: DataFrame, layout: Layout, verbatim: bool = False) -> D
     loaded = F.col("outcome") == "loaded"
     described = checked.withColumns({detail: F.when(~loaded, F.col(detail)) for detail in ("file_name", "missing")})
     keep = ["outcome", "file_name", "missing", "file_id", "records_before"]
-    rows = explode_rows(described, layout, keep, loaded, outer=True, verbatim=verbatim)
+    rows = explode_rows(described, layout, keep, loaded, outer=True, verbatim=verbatim, tidy=tidy)
     return rows.withColumn("record_no", F.expr("records_before + record_no")).drop("records_before")
 
 

@@ -4,59 +4,65 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselens.functions.text import replace_all
-from courselens.operators.windows import Over, number_rows, over_groups
+from courselens.operators.windows import Over, fits_one_task, number_rows, over_groups
 from courselens.sources import storage
-from courselens.sources.scratch import materialize, scratch_table
+from courselens.sources.listing import list_files, with_payloads
+from courselens.sources.scratch import materialize, observing, scratch_table
 from courselens.sources.tables import SCHEMAS, empty_table, is_table
-from courselens.sources.task_files import write_named
+from courselens.sources.task_files import TaskFiles
 
 log = logging.getLogger(__name__)
 
-_RECEIPT_NUMBER = r"/(-?\d{1,18})_[^/]*\z"
+_RECEIPT_NUMBER = r"\A(-?\d{1,19})_"
+# What tools leave beside data: hidden folders, and hidden files such as markers and checksums that are no documents.
+_HOUSEKEEPING = r"(?i)(?:\A|/)[._][^/]*+(?:/|(?<!\.(?:csv|tsv|txt|html?))\z)"
 
 
 class Files(NamedTuple):
-    """Files with their ``file_id`` and ``file_name``.
+    """Files with their ``file_id``, ``file_name``, ``path`` and ``length``.
 
     Attributes:
-        payloads: the ``payload`` of each file that is within the size asked for.
-        listing: the ``path`` and ``length`` of every file.
+        opened: those within the size asked for, with their ``payload``.
+        oversized: the others.
+        oversized_bytes: the sum of their lengths.
     """
 
-    payloads: DataFrame
-    listing: DataFrame
+    opened: DataFrame
+    oversized: DataFrame
+    oversized_bytes: int
 
 
 def read_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> Files:
-    """The files of a folder or a pattern, or a single file.
+    """The files below a folder or a pattern, or a single file. They are listed and read by the executors.
 
     Files go by the receipt number that starts their name, as in ``17_export.csv``, then by path; those without one
     come last. A file's id is its receipt number or, if that is missing or taken, the next free number in this order.
     """
-    scan = spark.read.format("binaryFile").load(path).select("path", "length", F.col("content").alias("payload"))
-    receipt_number = F.regexp_extract("path", _RECEIPT_NUMBER, 1).try_cast("long")
-    filled = (scan.where(f"length <= {max_bytes}") if max_bytes else scan).withColumn("file_id", receipt_number)
-    listing = materialize(_listing(scan).withColumn("file_id", receipt_number))
-    if listing.selectExpr("count(DISTINCT file_id) < count(*)").first()[0]:
-        listing = scratch_table(_with_free_ids(listing), "listing")
-        filled = filled.drop("file_id").join(listing.drop("length"), "path")
-    payloads = filled.unionByName(listing.where("length = 0").withColumn("payload", F.lit(b"")))
-    file_name = F.substring_index("path", "/", -1).alias("file_name")
-    return Files(payloads.select("file_id", file_name, "payload"), listing.select("*", file_name))
+    fits = F.col("length") <= max_bytes if max_bytes else F.lit(True)
+    sizes = {"bytes": F.sum(F.when(fits, F.col("length"))), "oversized": F.sum(F.when(~fits, F.col("length")))}
+    documents = list_files(spark, path).where(~F.col("relative_path").rlike(_HOUSEKEEPING))
+    named = documents.selectExpr("substring_index(path, '/', -1) AS file_name", "path", "length")
+    listing, totals = observing(named, materialize, **sizes)
+    if not totals["count"] and not storage.exists(spark, path):
+        raise FileNotFoundError(f"there is nothing at {path}")
+    numbered = _with_file_ids(listing, fits_one_task(spark, totals["count"]))
+    opened = with_payloads(numbered.where(fits), totals["count"], totals["bytes"] or 0)
+    vanished = F.raise_error(F.concat("path", F.lit(" has vanished while it was being loaded")))
+    payloads = opened.withColumn("payload", F.coalesce("payload", vanished))
+    return Files(payloads, numbered.where(~fits), totals["oversized"] or 0)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Saved pages as ``page_id`` and ``html``, from whole UTF-8 files or from a Parquet table of them."""
     if is_table(spark, path):
         return spark.read.schema(SCHEMAS["filter_pages"]).parquet(path)
-    files = read_files(spark, path).payloads
+    files = read_files(spark, path).opened
     return files.selectExpr("file_id AS page_id", "make_valid_utf8(CAST(payload AS string)) AS html")
 
 
@@ -79,55 +85,47 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores)
 
 
-def write_lines(rows: DataFrame, line: Column | str, order: Sequence[str], path: str) -> None:
-    """Writes a line of UTF-8 per row; the part files, taken by name, hold the lines in order."""
-    rows.orderBy(*order).select(line).write.text(path)
+def write_lines(rows: DataFrame, line: Column | str, order: Sequence[str], path: str) -> int:
+    """Writes a line of UTF-8 per row and returns their number. The part files, taken by name, are in order."""
+    _, totals = observing(rows.orderBy(*order).select(line), lambda lines: lines.write.text(path))
+    return totals["count"]
 
 
-def write_index_file(lines: DataFrame, head: str, tail: str, folder: str, name: str) -> None:
-    """Streams the numbered lines that list a folder's other files into one file of a fixed name.
-
-    Args:
-        lines: two columns, the number and the text.
-    """
-    spark, draft = lines.sparkSession, f"{folder}/_{name}.draft"
-    ends = spark.sql("VALUES (0, 0L, ?), (2, 0L, ?) AS ends (section, number, line)", [head, tail])
-    document = ends.union(lines.select(F.lit(1), "*")).repartition(1).sortWithinPartitions("section", "number")
-    document.select("line").write.text(draft)
-    (written,) = (file for file in storage.list_names(spark, draft) if file.startswith("part-"))
-    storage.rename(spark, f"{draft}/{written}", f"{folder}/{name}")
-
-
-def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Writes each row's ``content`` to its relative ``path`` below the folder; returns the rows with their ``bytes``.
+def write_files(files: DataFrame, folder: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Writes each row's ``content`` to its relative ``path`` below the folder.
 
     Spark's own writers cannot name files. Each file appears whole or not at all, and a repeated task writes the same
     bytes to the same names, so losing an executor does no harm.
+
+    Returns:
+        The rows with their ``bytes`` in place of their content, and their ``count`` and other totals.
     """
     root = storage.qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = TaskFiles()
         for batch in batches:
-            write_named(root, batch["path"].to_pylist(), batch["content"].to_pylist())
+            store.write(root, batch["path"].to_pylist(), batch["content"].to_pylist())
             yield batch.drop_columns("content")
 
     sized = files.withColumns({"content": F.col("content").cast("binary"), "bytes": F.octet_length("content")})
-    return scratch_table(sized.mapInArrow(write, sized.drop("content").schema), "written")
+    written = sized.mapInArrow(write, sized.drop("content").schema)
+    return observing(written, lambda rows: scratch_table(rows, "written"), **totals)
 
 
-def plain_path(uri: Column | str) -> Column:
-    """A file's URI without its percent-encoding, as the binary file source spells a ``path``."""
-    return F.url_decode(replace_all(uri, {":///": ":/", "+": "%2B"}))
+def write_small_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Writes or replaces one short file in a single step, so that a reader finds the old text or the new."""
+    TaskFiles().write(storage.qualified(spark, folder), [name], [text.encode()])
 
 
-def _listing(scan: DataFrame) -> DataFrame:
-    """A scan yields no row for an empty file, so the paths are taken from the list that Spark made for it."""
-    paths = storage.scanned_files(scan).select(plain_path("uri").alias("path"), F.lit(0).alias("length"))
-    return scan.drop("payload").union(paths).groupBy("path").agg(F.max("length").alias("length"))
+def read_small_file(spark: SparkSession, folder: str, name: str) -> str:
+    """The text of one short file."""
+    return TaskFiles().read(f"{storage.qualified(spark, folder)}/{name}").decode()
 
 
-def _with_free_ids(listing: DataFrame) -> DataFrame:
+def _with_file_ids(listing: DataFrame, known_small: bool) -> DataFrame:
     """Makes each id at least one more than the one before it, which is its place plus a running maximum."""
-    placed = number_rows(listing, [F.asc_nulls_last("file_id"), "path"], "place")
-    ahead = over_groups(placed, [], ahead=Over(F.max, F.expr("file_id - place"), ("place",)))
+    receipts = listing.withColumn("file_id", F.regexp_extract("file_name", _RECEIPT_NUMBER, 1).try_cast("long"))
+    placed = number_rows(receipts, [F.asc_nulls_last("file_id"), "path"], "place", known_small=known_small)
+    ahead = over_groups(placed, [], known_small, ahead=Over(F.max, F.expr("file_id - place"), ("place",)))
     return ahead.withColumn("file_id", F.expr("place + coalesce(ahead, 0)")).drop("place", "ahead")

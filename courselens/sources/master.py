@@ -3,6 +3,9 @@
 The rows that the master was started from come first, then fetched responses by their ids, then downloads by their
 arrival numbers or, if they have none, their modification times. A row's ``src_seq`` follows from its own origin
 alone, so it does not matter in which batches, or in which order, rows are appended.
+
+Appended rows are partitioned by feed and range of arrival. To pass over what is there already, an append opens only
+the batches whose range overlaps its own, and new arrivals overlap none.
 """
 
 from __future__ import annotations
@@ -11,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselens.operators.joins import lookup
-from courselens.sources import commits, storage
+from courselens.sources import arrivals, commits, storage
+from courselens.sources.arrivals import Span
 from courselens.sources.csv_documents import GRADE_LAYOUT
-from courselens.sources.scratch import scratch_table
 from courselens.sources.tables import empty_table
 
 # Appended rows also name the response or the downloaded file that they came from.
@@ -21,7 +24,8 @@ MASTER_SCHEMA = (
     f"src_seq decimal(38, 0), {', '.join(f'{column} string' for column in GRADE_LAYOUT)}, "
     "response_id bigint, file_id bigint, path string, record_no bigint"
 )
-_RESPONSES, _NUMBERED_DOWNLOADS, _TIMED_DOWNLOADS = 1, 2, 3
+# The feeds, in order of precedence.
+FEEDS = RESPONSES, NUMBERED_DOWNLOADS, TIMED_DOWNLOADS = "responses", "numbered-downloads", "timed-downloads"
 # The room in a src_seq for the records of one document, and for documents that arrive under the same number.
 _ROOM = 10**9
 _VERBATIM_MARKER = "_verbatim"
@@ -29,26 +33,50 @@ _VERBATIM_MARKER = "_verbatim"
 
 def read_master(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of the master; none if it does not exist yet."""
-    return commits.read_rows(spark, folder, MASTER_SCHEMA)
+    return arrivals.read(spark, [*commits.live_commits(spark, folder), _appended(folder)], MASTER_SCHEMA)
+
+
+def read_arrivals(spark: SparkSession, folder: str, span: Span) -> DataFrame:
+    """The rows that one feed brought within a range of arrival numbers. No other batch is opened."""
+    rows = arrivals.read(spark, arrivals.batches_within(spark, _appended(folder), span), MASTER_SCHEMA)
+    lowest, highest = (_arrival(span.feed, F.lit(number), F.lit(0)) for number in (span.first, span.last))
+    return rows.where(F.col("src_seq").between(lowest, highest + _ROOM**2 - 1))
+
+
+def has_appends(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds a master that a feed has been appended to."""
+    return any(storage.exists(spark, f"{_appended(folder)}/{feed}") for feed in FEEDS)
+
+
+def is_started(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds a master."""
+    return has_appends(spark, folder) or bool(commits.live_commits(spark, folder))
 
 
 def seed_master(grade_rows: DataFrame, folder: str) -> None:
     """Starts the master from existing grade rows, unless it has been started before."""
-    if not commits.live_commits(grade_rows.sparkSession, folder):
-        _store(grade_rows, folder)
+    if not is_started(grade_rows.sparkSession, folder):
+        commits.append_rows(_with_every_column(grade_rows), folder)
 
 
-def append_responses(rows: DataFrame, folder: str) -> None:
-    """Appends the rows of whole responses, with their ``response_id`` and ``record_no``, unless they are there."""
-    arrival = _arrival(F.lit(_RESPONSES), F.col("response_id"), F.lit(0))
-    _append(rows.withColumns({"arrival": arrival, "path": F.lit(None).cast("string")}), folder)
+def append_responses(rows: DataFrame, folder: str, span: Span) -> int:
+    """Appends the rows of whole responses unless they are there, and returns how many rows were new.
+
+    Args:
+        rows: grade rows with their ``response_id`` and ``record_no``.
+        span: the range of those ids in the feed ``RESPONSES``. A row outside it fails the append.
+    """
+    return _append(rows.withColumn("path", F.lit(None).cast("string")), folder, span, F.col("response_id"), F.lit(0))
 
 
-def append_downloads(rows: DataFrame, folder: str) -> None:
+def append_downloads(rows: DataFrame, folder: str, span: Span) -> int:
     """Likewise for downloads, which have a ``path``, a ``modified_at`` and perhaps a ``file_id`` that others share."""
-    feed = F.when(F.isnull("file_id"), _TIMED_DOWNLOADS).otherwise(_NUMBERED_DOWNLOADS)
-    arrival = _arrival(feed, F.coalesce("file_id", F.unix_micros("modified_at")), F.pmod(F.xxhash64("path"), _ROOM))
-    _append(rows.withColumn("arrival", arrival).drop("modified_at"), folder)
+    return _append(rows, folder, span, download_number(span.feed), F.pmod(F.xxhash64("path", "modified_at"), _ROOM))
+
+
+def download_number(feed: str) -> Column:
+    """A download's arrival number in a feed; null if it belongs to the other."""
+    return F.col("file_id") if feed == NUMBERED_DOWNLOADS else F.when(F.isnull("file_id"), F.unix_micros("modified_at"))
 
 
 def write_grade_csv(grade_rows: DataFrame, path: str) -> None:
@@ -70,23 +98,26 @@ def is_own_export(spark: SparkSession, path: str) -> bool:
     return any(storage.exists(spark, f"{folder}/{_VERBATIM_MARKER}") for folder in folders)
 
 
-def _arrival(feed: Column, number: Column, tiebreak: Column) -> Column:
+def _appended(folder: str) -> str:
+    return f"{folder}/appended"
+
+
+def _arrival(feed: str, number: Column, tiebreak: Column) -> Column:
     """The ``src_seq`` just before a document's first record."""
-    return ((feed * F.expr(f"{2**64}BD") + number) * _ROOM + tiebreak) * _ROOM
+    return ((F.expr(f"{(FEEDS.index(feed) + 1) * 2**64}BD") + number) * _ROOM + tiebreak) * _ROOM
 
 
-def _append(rows: DataFrame, folder: str) -> None:
-    """Looks only for the first records within the batch's own range, which Parquet's statistics narrow down."""
+def _append(rows: DataFrame, folder: str, span: Span, number: Column, tiebreak: Column) -> int:
     spark = rows.sparkSession
-    if commits.live_commits(spark, folder):
-        lowest, highest = rows.agg(F.min("arrival") + 1, F.max("arrival") + 1).first()
-        nearby = read_master(spark, folder).where(F.col("src_seq").between(lowest, highest) & (F.col("record_no") == 1))
-        appended = scratch_table(nearby.selectExpr("src_seq - 1 AS arrival", "path"), "appended")
-        rows = lookup(rows, appended, ["arrival", "path"], "left_anti")
-    if not rows.isEmpty():
-        _store(rows.withColumn("src_seq", F.expr("arrival + record_no")).drop("arrival"), folder)
-
-
-def _store(rows: DataFrame, folder: str) -> None:
-    every_column = empty_table(rows.sparkSession, MASTER_SCHEMA)
-    commits.append_rows(every_column.unionByName(rows, allowMissingColumns=True), folder)
+    checked = F.when(number.between(span.first, span.last), number).otherwise(F.raise_error(f"a row is outside {span}"))
+    rows = rows.withColumn("arrival", _arrival(span.feed, checked, tiebreak)).drop("modified_at")
+    if arrivals.batches_within(spark, _appended(folder), span):
+        first_records = read_arrivals(spark, folder, span).where("record_no = 1")
+        present = first_records.selectExpr("src_seq - 1 AS arrival", "path")
+        rows = lookup(rows, present, present.columns, "left_anti")
+    new_rows = rows.withColumn("src_seq", F.expr("arrival + record_no")).drop("arrival")
+    return arrivals.append(_with_every_column(new_rows), _appended(folder), span)
+
+
+def _with_every_column(rows: DataFrame) -> DataFrame:
+    return empty_table(rows.sparkSession, MASTER_SCHEMA).unionByName(rows, allowMissingColumns=True)

@@ -7,23 +7,60 @@ import re
 import tempfile
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any, TypeVar
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from courselens.sources import storage
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _HANDOVER_SECONDS = 3
+_Written = TypeVar("_Written")
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes the rows once and cuts their lineage, for a result that is read several times."""
+    if _temporary_folder.get():
+        return scratch_table(rows, "rows")
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def observing(
+    rows: DataFrame, write: Callable[[DataFrame], _Written], **totals: Column
+) -> tuple[_Written, dict[str, Any]]:
+    """Writes the rows, and returns with the outcome their ``count`` and further aggregates, taken during the write.
+
+    The write must not shuffle the rows, since only in a job's last stage does Spark count a repeated task once.
+    """
+    observation = Observation()
+    metrics = [total.alias(name) for name, total in {"count": F.count("*"), **totals}.items()]
+    return write(rows.observe(observation, *metrics)), observation.get
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keeps whatever this thread stores during a block in one new folder, and removes that folder afterwards.
+
+    Frames that were stored within the block cannot be read after it.
+    """
+    with storage.temporary_folder(spark, scratch_folder(spark, "temporary")) as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, still absent folder that every executor can reach."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_table(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# How to remove each folder that this run has made. The library can remove nothing else.
+_removers: dict[str, Callable[[], bool]] = {}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -30,15 +34,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry[:-1] for entry in listing.split(f"{qualified(spark, folder)}/")[1:]]
 
 
-def scanned_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark has listed for a scan, empty ones included, handed out inside the JVM."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    strings = jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    uris = spark._jsc.sc().parallelize(listed, spark.sparkContext.defaultParallelism, strings.clsTag())
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
-
-
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """How a file begins, or the first file below a folder that Spark would read; nothing if there is none."""
     file_system, location = _locate(spark, path)
@@ -55,12 +50,37 @@ def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Gives a file another path on the same file system."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    """Gives a file or folder a path on the same file system that is still free."""
+    (file_system, location), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if not (file_system.mkdirs(destination.getParent()) and file_system.rename(location, destination)):
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Makes a folder that this run may remove again, and returns its path. Fails if something is there already."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise FileExistsError(f"cannot make a new folder {path}")
+    _removers[qualified(spark, path)] = lambda: file_system.delete(location, True)
+    return path
+
+
+def discard_if_own(spark: SparkSession, path: str) -> bool:
+    """Removes a folder if :func:`make_folder` made it in this run, and tells whether it did. Any other path stays."""
+    remove = _removers.pop(qualified(spark, path), None)
+    return remove is not None and remove()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Makes a new folder for the length of a block."""
+    make_folder(spark, path)
+    try:
+        yield path
+    finally:
+        discard_if_own(spark, path)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Creates an empty file, failing if it exists."""
     file_system, location = _locate(spark, path)

@@ -1,4 +1,4 @@
-"""Writing files from inside tasks, since Spark's own writers cannot name them."""
+"""Files as tasks see them: Spark's own readers pass over some names and its writers cannot name files at all."""
 
 from __future__ import annotations
 
@@ -6,37 +6,97 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # The stores on which a file only becomes visible once it is complete.
 _ATOMIC_UPLOADS = ("s3", "gcs")
+# What a task hands back to Spark at one time.
+_BATCH_ROWS, _BATCH_BYTES = 10_000, 4 * 2**20
 
 
-def write_named(folder: str, paths: Sequence[str], contents: Sequence[bytes]) -> None:
-    """Writes each content to its path below the folder. An attempt that is killed leaves no file half written."""
-    file_system, root = _locate(folder)
-    for parent in set(map(posixpath.dirname, paths)):
-        file_system.create_dir(posixpath.join(root, parent))
-    draft_name = f".draft-{uuid.uuid4().hex}"
-    for path, content in zip(paths, contents):
-        target = posixpath.join(root, path)
-        draft = target if file_system.type_name in _ATOMIC_UPLOADS else f"{posixpath.dirname(target)}/{draft_name}"
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        if draft != target:
-            file_system.move(draft, target)
-
-
-def _locate(hadoop_path: str) -> tuple[FileSystem, str]:
-    """Hadoop writes paths without percent-encoding, so only their scheme and authority are parsed as a URI."""
-    scheme, authority, path = re.fullmatch(r"(?s)(?:([\w+.-]+):(?://([^/]*))?)?(.*)", hadoop_path).groups("")
-    if scheme in ("", "file"):
-        return LocalFileSystem(), path
-    file_system, root = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority or '/'}")
-    return file_system, root.rstrip("/") + path
+class TaskFiles:
+    """Reaches files by their Hadoop paths, with one connection per store."""
+
+    def __init__(self) -> None:
+        self._stores: dict[tuple[str, str], tuple[FileSystem, str]] = {}
+
+    def entries(self, path: str) -> Iterator[dict]:
+        """What lies directly in a folder, or the file at the path. A subfolder has no ``length``."""
+        store, location = self._locate(path)
+        own = store.get_file_info(location)
+        for found in [own] if own.is_file else store.get_file_info(FileSelector(location, allow_not_found=True)):
+            full_path = path if own.is_file else posixpath.join(path, found.base_name)
+            if found.is_file:
+                yield {"path": full_path, "length": found.size, "modified_at": (found.mtime_ns or 0) // 1000}
+            elif found.type == FileType.Directory:
+                yield {"path": full_path, "length": None, "modified_at": None}
+
+    def open(self, path: str) -> pa.NativeFile:
+        """A file for reading at any offset. Its bytes come as they are stored, whatever its name ends in."""
+        store, location = self._locate(path)
+        return store.open_input_file(location)
+
+    def read(self, path: str) -> bytes:
+        """All bytes of a file."""
+        with self.open(path) as file:
+            return file.read()
+
+    def write(self, folder: str, paths: Sequence[str], contents: Sequence[bytes]) -> None:
+        """Writes each content to its path below the folder. An attempt that is killed leaves no file half written."""
+        store, root = self._locate(folder)
+        for parent in set(map(posixpath.dirname, paths)):
+            store.create_dir(posixpath.join(root, parent))
+        draft_name = f".draft-{uuid.uuid4().hex}"
+        for path, content in zip(paths, contents):
+            target = posixpath.join(root, path)
+            draft = target if store.type_name in _ATOMIC_UPLOADS else f"{posixpath.dirname(target)}/{draft_name}"
+            with store.open_output_stream(draft, compression=None) as stream:
+                stream.write(content)
+            if draft != target:
+                store.move(draft, target)
+
+    def _locate(self, hadoop_path: str) -> tuple[FileSystem, str]:
+        """Hadoop writes paths without percent-encoding, so only their scheme and authority are parsed as a URI."""
+        scheme, authority, path = re.fullmatch(r"(?s)(?:([\w+.-]+):(?://([^/]*))?)?(.*)", hadoop_path).groups("")
+        if scheme in ("", "file"):
+            return LocalFileSystem(), path
+        if (scheme, authority) not in self._stores:
+            uri = f"{re.sub('^s3[an]$', 's3', scheme)}://{authority or '/'}"
+            self._stores[scheme, authority] = FileSystem.from_uri(uri)
+        store, root = self._stores[scheme, authority]
+        return store, root.rstrip("/") + path
+
+
+def visit_files(rows: DataFrame, visit: Callable[[TaskFiles, dict], Iterable[dict]], added: str = "") -> DataFrame:
+    """Replaces each row, which names a file or a folder, by one copy for every finding that a visit there yields.
+
+    Args:
+        visit: yields the values that differ from the row's. Its module must be registered for pickling by value.
+        added: the schema of those that are new columns.
+    """
+    fields = [*rows.schema, *(StructType.fromDDL(added) if added else ())]
+    schema = StructType(fields).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, held, size = TaskFiles(), [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for finding in visit(files, row):
+                held.append(row | finding)
+                size += sum(len(value) for value in finding.values() if isinstance(value, (str, bytes)))
+                if len(held) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                    held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return rows.mapInArrow(visit_all, schema)
 
 
 # Sends this module along with the tasks that use it, so executors need no copy of the package.

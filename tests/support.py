@@ -49,6 +49,16 @@ def deliver(folder: Path, name: str, rows: Iterable[tuple]) -> None:
     pq.write_table(arrow_table(SCHEMAS[name], rows), table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
+def lay_out(folder: Path, files: dict[str, bytes]) -> None:
+    for name, payload in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(payload)
+
+
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*"))
+
+
 def table_rows(data_dir: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(table_path(data_dir, name)).to_pylist()]
 
@@ -82,6 +92,13 @@ def executed_plan(result: DataFrame) -> str:
     return physical_plan(result)
 
 
+def rows_scanned(filtered: DataFrame) -> int:
+    """Runs a filtered scan, and returns the number of rows in those row groups that Parquet could not skip."""
+    fresh = filtered.select("*")
+    fresh.collect()
+    return fresh._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 
 import pytest
@@ -13,8 +14,10 @@ from courselens.queries.catalog import CATALOG_ENTRIES_SQL
 from courselens.settings import MAX_FILE_BYTES
 from courselens.sources import commits
 from courselens.sources.csv_documents import GRADE_LAYOUT, SURVEY_LAYOUT
+from courselens.sources.files import read_files
+from courselens.sources.large_exports import split_exports
 from tests import brute_force
-from tests.support import assert_same_rows, frame, run_sql, table_rows
+from tests.support import assert_same_rows, frame, lay_out, rows_of, run_sql, table_rows
 
 
 def _files(data_dir, dataset):
@@ -158,3 +161,47 @@ def test_a_late_or_broken_header_is_found_in_any_piece(spark, tmp_path, configur
     expected = brute_force.loaded_rows(files, layout)
     assert len(expected) == 12 * 200
     assert_same_rows(loaded, expected)
+
+
+@pytest.mark.parametrize("max_bytes", [1000, 10**6])
+def test_a_files_name_and_size_decide_nothing(spark, tmp_path, configure, caplog, max_bytes):
+    configure({MAX_FILE_BYTES.setting: max_bytes})
+    plain = "".join(f"{number * number},y\n" for number in range(900)).replace("0,", "x,", 1).encode()
+    # Made up for the test: a sound archive, a deliberately damaged one, and plain text under misleading names.
+    files = {"1_a.csv.gz": gzip.compress(plain), "2_old.csv.gz": gzip.compress(plain)[:-200], "3_b.gz": plain}
+    lay_out(tmp_path / "in", {**files, "_c.csv": plain})
+    loaded = exports.load_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out", {"first": "x"})
+    assert_same_rows(loaded, [(file_id, n, str(n * n)) for file_id in (3, 4) for n in range(1, 900)])
+    assert min(map(len, files.values())) > 1000
+    assert [record.args[0] for record in caplog.records if record.levelname == "WARNING"] == list(files)[:2]
+
+
+def test_a_file_is_cut_at_its_own_line_ending_whatever_that_is(spark, tmp_path):
+    text = "x,y" + "\n1,é" * 2000
+    variants = [text.replace("\n", end).encode(code) for end in ("\r", "\r\n", "\n") for code in ("latin1", "utf-16")]
+    _, oversized, total_bytes = read_files(spark, _folder(tmp_path / "in", enumerate(variants)), 500)
+    scans = split_exports(oversized, total_bytes, 500)
+    pieces = rows_of(scans[",", 2].selectExpr("file_id", "length(text)", "regexp_count(text, 'é')"))
+    assert scans[None].isEmpty() and max(piece[1] for piece in pieces) < 520
+    assert all(sum(piece[2] for piece in pieces if piece[0] == file_id) == 2000 for file_id in range(6))
+
+
+@pytest.mark.parametrize("marker", ["_SUCCESS", "_verbatim"])
+def test_sparks_own_parser_reads_tidy_pieces_as_the_patterns_do(spark, tmp_path, configure, marker):
+    rng, layout = random.Random(7), {"first": "x", "last": "z"}
+    scraps = ["a", " ", "\t", ",", "\\", "#", "\0", "é", "NA", "'", '"', "\n", "\r", "\r\n", chr(0xFEFF), chr(0x2028)]
+
+    def field(separator: str) -> str:
+        text = "".join(rng.choices([*scraps, chr(0xFFFF)], [*[9] * len(scraps), 1], k=rng.randrange(4)))
+        needs_quotes = set(text) & {separator, '"', "\n", "\r"} or rng.random() < 0.2
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    def export(separator: str) -> bytes:
+        records = [[field(separator) for _ in range(rng.choice([1, 2, 3, 3, 3, 4]))] for _ in range(4000)]
+        return "\n".join(map(separator.join, ["xyz", *records])).encode()
+
+    lay_out(tmp_path / "in", {"1_a.csv": export(","), "2_b.csv": export("\t"), marker: b""})
+    whole = rows_of(exports.load_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out", layout))
+    configure({MAX_FILE_BYTES.setting: 3000})
+    assert_same_rows(exports.load_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out", layout), whole)
+    assert len(whole) > 6000 and split_exports(*read_files(spark, f"{tmp_path}/in", 3000)[1:], 3000)[None].isEmpty()

@@ -86,8 +86,9 @@ def test_a_rerun_replaces_the_catalog_even_with_both_sources_lost(spark, awkward
     assert catalog_entries(nothing).isEmpty() and publish.read_catalog(spark, output).pairs.isEmpty()
     assert re.search("without grade_rows: .* not readable", caplog.text)
     assert re.search("without survey_rows: .* no usable export", caplog.text)
-    (file,) = Path(commits.current_release(spark, output)).rglob("*.json")
-    assert json.loads(file.read_text()) == []
+    files = Path(commits.current_release(spark, output)).rglob("*.json")
+    assert {file.name: json.loads(file.read_text()) for file in files} == {"manifest.json": [], "keys.json": []}
+    assert json.loads(Path(output, "current.json").read_text())["catalog"] == "commit=2/json/manifest.json"
 
 
 def test_a_missing_map_counts_as_empty(spark, tmp_path):
@@ -185,16 +186,16 @@ def test_republishing_rewrites_just_the_changed_reports(spark, tmp_path, monkeyp
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(static_site, "_store_state", stop)
-        static_site.republish_pages(after, site, rows_per_page=2)
+        static_site.update_pages(after, site, rows_per_page=2)
     expected = changed_reports(data_dir, new)
-    assert_same_rows(static_site.republish_pages(after, site, rows_per_page=2), expected)
+    assert_same_rows(static_site.update_pages(after, site, rows_per_page=2).changed, expected)
 
     whole = pages.render_pages(pages.report_rows(after), rows_per_page=2).collect()
     assert {root / page.path: page.html for page in whole} == {file: file.read_text() for file in root.rglob("*.html")}
     assert_same_rows(static_site.read_manifest(spark, site).select("path"), [(page.path,) for page in whole])
     untouched = {file for file, written in first_written.items() if file.stat().st_mtime_ns == written}
     assert untouched == {root / page.path for page in whole if page[:2] not in [row[:2] for row in expected]} != set()
-    assert static_site.republish_pages(after, site, rows_per_page=2).isEmpty()
+    assert static_site.update_pages(after, site, rows_per_page=2).changed.isEmpty()
 
 
 def test_a_refresh_that_is_stopped_at_each_stage_ends_like_an_undisturbed_one(

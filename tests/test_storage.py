@@ -8,7 +8,7 @@ import pytest
 
 from courselens.sources import commits, keyed_tables, scratch
 from courselens.sources.keyed_tables import KeyedTable
-from courselens.sources.task_files import write_named
+from courselens.sources.task_files import TaskFiles
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "key string, value bigint"
@@ -56,9 +56,9 @@ def test_a_batch_of_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path,
 
 def test_only_bare_and_file_paths_are_local_to_a_task(tmp_path):
     for number, folder in enumerate([tmp_path, f"file:{tmp_path}", f"file://{tmp_path}"]):
-        write_named(str(folder), [f"{number}.txt"], [b"x"])
+        TaskFiles().write(str(folder), [f"{number}.txt"], [b"x"])
     with pytest.raises((OSError, ValueError)):
-        write_named(f"remote:{tmp_path}", ["3.txt"], [b"x"])
+        TaskFiles().write(f"remote:{tmp_path}", ["3.txt"], [b"x"])
     assert len(list(tmp_path.iterdir())) == 3
 
 

@@ -122,8 +122,7 @@ def test_search_followups(spark, awkward_dir, tmp_path):
     assert_same_rows(traffic.read_search_followups(spark, job), _followups(awkward_dir))
 
 
-def test_browser_names_reused_numbers_and_empty_files_are_all_accounted_for(spark, tmp_path, caplog, configure):
-    configure({"spark.sql.streaming.fileSource.log.compactInterval": 2})
+def test_browser_names_reused_numbers_and_empty_files_are_all_accounted_for(spark, tmp_path, caplog):
     inbox, master_folder, job = tmp_path / "inbox", str(tmp_path / "master"), str(tmp_path / "job")
     deliveries = [
         {"1@Ada@a.csv": b"Measure Values\n1", "instructor=C+y%2F/today/sheet (1).csv": b"Measure Values\n4\n5"},
@@ -159,8 +158,8 @@ def test_landing_folder_takes_each_finished_file_once(spark, data_dir, tmp_path)
     files = [file for file in table_rows(data_dir, "landing_files") if len(file[1]) < 60]
 
     def ingest(job_folder):
-        downloads = landing.stream_landing_folder(spark, str(inbox), files_per_batch=len(files) // 3)
-        landing.start_landing_ingest(downloads, master_folder, job_folder).awaitTermination()
+        downloads = landing.stream_landing_folder(spark, str(inbox))
+        landing.start_landing_ingest(downloads, master_folder, job_folder, None, len(files) // 3).awaitTermination()
 
     for age_in_years, arrivals in enumerate((files[::2], files[1::2])):
         for file_id, instructor, file_name, modified_at, payload in arrivals:
