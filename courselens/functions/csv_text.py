@@ -82,8 +82,8 @@ def split_fields(record: Column, separator: Column) -> Column:
 def parse_tidy(record: Column, dialect: Dialect) -> Column:
     """The unquoted fields, as a struct, of a record that has quotes only around whole fields.
 
-    This is Spark's own CSV parser, which is several times faster than patterns. A field with nothing in it, not
-    even quotes, is null. So is the whole struct for a record that this parser cannot read.
+    This is Spark's own CSV parser, which is faster than patterns. A field with nothing in it, not even quotes, is
+    null. So is the whole struct for a record that this parser cannot read.
     """
     options = {"sep": dialect.separator, "escape": '"', "nullValue": _END_OF_LINE, "maxColumns": str(dialect.width + 1)}
     fields = ", ".join(f"field_{number} string" for number in range(dialect.width))

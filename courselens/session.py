@@ -14,6 +14,8 @@ _COMMON_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # The JVM would only interpret a generated method of more bytes, such as parsing wide CSV records gives.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The jobs run many small plans; these cut the fixed cost of building, compiling and describing each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

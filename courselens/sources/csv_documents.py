@@ -75,16 +75,17 @@ def explode_rows(
     records = documents.withColumn("positions", positions).select(
         *keep, "separator", "positions", exploded.alias("index", "record")
     )
-    fields, is_raw = csv_text.split_fields(F.col("record"), F.col("separator")), F.lit(True)
+    fields = csv_text.split_fields(F.col("record"), F.col("separator"))
+    unquoting = [csv_text.null_if_empty, csv_text.unquote] if verbatim else [csv_text.unquote]
     if tidy:
-        records, is_raw = records.withColumn("parsed", csv_text.parse_tidy(F.col("record"), tidy)), F.isnull("parsed")
-        fields = F.when(is_raw, fields).otherwise(F.expr("array(parsed.*)"))
-    picked = {column: F.expr(f"get(fields, positions[{index}] - 1)") for index, column in enumerate(layout)}
-    cells = records.withColumn("fields", fields).withColumns({"record_no": F.expr("index + 1L"), **picked})
-    for step in (csv_text.null_if_empty, csv_text.unquote) if verbatim else (csv_text.unquote,):
-        cells = cells.withColumns({name: F.when(is_raw, step(F.col(name))).otherwise(F.col(name)) for name in layout})
-    values = layout if verbatim else [csv_text.null_if_missing(F.col(name)).alias(name) for name in layout]
-    return cells.select(*keep, "record_no", *values)
+        records = records.withColumn("parsed", csv_text.parse_tidy(F.col("record"), tidy))
+        by_pattern = F.transform(fields, lambda field: csv_text.unquote(csv_text.null_if_empty(field)))
+        fields, unquoting = F.when(F.isnull("parsed"), by_pattern).otherwise(F.expr("array(parsed.*)")), []
+    raw_cells = [f"get(fields, positions[{index}] - 1) AS `{column}`" for index, column in enumerate(layout)]
+    cells = records.withColumn("fields", fields).selectExpr(*keep, "index + 1L AS record_no", *raw_cells)
+    for step in unquoting if verbatim else [*unquoting, csv_text.null_if_missing]:
+        cells = cells.withColumns({column: step(F.col(column)) for column in layout})
+    return cells
 
 
 def with_source_order(rows: DataFrame, origin: str) -> DataFrame:
