@@ -24,6 +24,16 @@ _TERM_BITS, _OCCURRENCE_BITS = 40, 2
 _BASE = 0x9E3779B97F4A7C15
 _PASSAGE_SIZE = 1 << 16
 _PASSAGE = re.compile(rf".{{1,{_PASSAGE_SIZE}}}\w*", re.DOTALL)
+_REST_OF_WORD = re.compile(r"[^\W_]*")
+
+
+def overlapping_passages(text: str, size: int) -> Iterator[str]:
+    """Covers a text with passages of about so many characters, which end between words and overlap by a quarter."""
+    start = 0
+    while (end := _REST_OF_WORD.match(text, start + size).end()) < len(text):
+        yield text[start:end]
+        start = _REST_OF_WORD.match(text, start + size - size // 4).end()
+    yield text[start:]
 
 
 def term_sets(texts: pa.Array) -> Iterator[Ragged]:

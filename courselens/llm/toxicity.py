@@ -1,24 +1,27 @@
 """Scoring documents for toxicity with a factorization machine over hashed terms.
 
 Some words are abusive alone, others only beside the mention of a group. Additive weights cannot tell the two apart,
-so the model also learns an interaction for every pair of terms. A document is the set of its terms, unweighted, and
-no term counts in its favour, so abuse cannot be hidden in harmless text. Nothing but the text enters a score.
+so the model also learns an interaction for every pair of terms. A passage is the set of its terms, unweighted, and
+no term counts in its favour. A document scores as its worst passage does, so abuse cannot be hidden in harmless
+text, and harmless passages cannot add up to abuse however many there are. Nothing but the text enters a score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselens.llm.factorization import FactorizationMachine, fit_machine
-from courselens.llm.ragged import Ragged
-from courselens.llm.terms import term_sets
-from courselens.sources.scratch import scratch_table
+from courselens.llm.ragged import Ragged, bounded_slices, running_totals
+from courselens.llm.terms import overlapping_passages, term_sets
+from courselens.sources.scratch import observing, scratch_table
 
 # The G statistic that a term unrelated to the label exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -27,6 +30,9 @@ _MAX_PENALTY = 2.0
 # In a large sample everyday words pass the test too, if toxic texts are a little longer; their effect stays small.
 _MIN_ODDS_RATIO = 2
 _UNDECIDED_SCORES = (0.1, 0.9)
+# The machine's fixed width. If more terms matter than this, several share each feature.
+_FEATURES = 1 << 16
+_CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -36,24 +42,29 @@ class ToxicityModel:
     terms: np.ndarray
     machine: FactorizationMachine
 
-    def score(self, text: Column) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts score like any without a known term."""
+    def score(self, text: Column, passage_chars: int = 4000) -> Column:
+        """The highest probability of being toxic among overlapping passages that cover a whole text.
+
+        Null and empty texts score like any without a known term.
+        """
 
         @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            scores = [self.machine.probabilities(_features(sets, self.terms)) for sets in term_sets(texts)]
-            return pa.array(np.concatenate(scores))
+        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), _CHUNK_BYTES):
+                    yield pa.array(self._worst_passages(texts[rows].to_pylist(), passage_chars))
 
         return toxicity(F.make_valid_utf8(text))
 
+    def _worst_passages(self, texts: list[str | None], passage_chars: int) -> np.ndarray:
+        covers = [list(overlapping_passages(text or "", passage_chars)) for text in texts]
+        all_sets = term_sets(pa.array(chain.from_iterable(covers), pa.large_string()))
+        scores = np.concatenate([self.machine.probabilities(_features(sets, self.terms)) for sets in all_sets])
+        return np.maximum.reduceat(scores, running_totals(list(map(len, covers)))[:-1])
+
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    rank: int = 8,
-    max_examples: int = 100_000,
-    max_terms: int = 50_000,
-    max_entries: int = 20_000_000,
+    docs: DataFrame, labels: DataFrame, rank: int = 8, max_examples: int = 100_000, max_entries: int = 20_000_000
 ) -> ToxicityModel:
     """Fits a model on the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
@@ -65,23 +76,21 @@ def train_toxicity(
     Args:
         rank: the length of each term's vector of interactions.
         max_examples: the bound on the sample of labelled ids, which is drawn by hash and broadcast.
-        max_terms: the bound on the model's terms; the most strongly associated are kept.
-        max_entries: the bound on the occurrences of kept terms in the examples, which are collected for the fit.
+        max_entries: a second bound on the rows, for the fit: only as many examples are collected, again by hash, as
+            hold about so many occurrences of kept terms. No term is ever dropped to save room.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     distinct = labelled.groupBy(F.make_valid_utf8("text").alias("text")).agg(F.max("toxic").alias("toxic"))
-    examples = scratch_table(distinct, "examples", "zstd")
-    count = examples.count()
+    examples, sizes = _stored_examples(distinct)
 
-    telling = _affordable(_associated_terms(examples, count, max_terms), max_terms, max_entries)
-    model = _fit(examples, telling, rank)
-    undecided = scratch_table(examples.where(model.score(F.col("text")).between(*_UNDECIDED_SCORES)), "undecided")
-    settling = _associated_terms(undecided, count, max_terms)
+    telling = _associated_terms(examples, sizes, sizes["count"])
+    model = _fit(examples, telling, rank, max_entries)
+    undecided = _stored_examples(examples.where(model.score(F.col("text")).between(*_UNDECIDED_SCORES)))
+    settling = _associated_terms(*undecided, sizes["count"])
     new = settling.filter(~np.isin(settling["term"].to_numpy(), model.terms))
-    both = _affordable(pa.concat_tables([telling, new]), max_terms, max_entries)
-    return _fit(examples, both, rank) if len(both) > len(telling) else model
+    return _fit(examples, pa.concat_tables([telling, new]), rank, max_entries) if len(new) else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -98,8 +107,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _associated_terms(examples: DataFrame, all_examples: int, max_terms: int) -> pa.Table:
-    """The terms that go with toxicity in some of all examples, by falling ``evidence`` of the G test.
+def _by_label() -> dict[str, Column]:
+    return {"toxic": F.count_if(F.col("toxic") == 1), "clean": F.count_if(F.col("toxic") == 0)}
+
+
+def _stored_examples(examples: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    return observing(examples, lambda rows: scratch_table(rows, "examples", "zstd"), **_by_label())
+
+
+def _associated_terms(examples: DataFrame, sizes: dict[str, int], all_examples: int) -> pa.Table:
+    """All terms that go with toxicity in some of the sample's examples, and their ``evidence`` in the G test.
 
     With each ``term`` come its ``log_odds`` ratio and, as ``entries``, how many of all examples hold it at most.
     """
@@ -111,23 +128,18 @@ def _associated_terms(examples: DataFrame, all_examples: int, max_terms: int) ->
                 own, labels = np.split(labels, [len(sets)])
                 yield pa.record_batch({"term": sets.values, "toxic": np.repeat(own, sets.sizes)})
 
-    by_label = [F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")]
-    all_toxic, all_clean = map(F.lit, examples.agg(*by_label).first())
+    by_label = [count.alias(name) for name, count in _by_label().items()]
+    all_toxic, all_clean = F.lit(sizes["toxic"]), F.lit(sizes["clean"])
     counts = examples.mapInArrow(occurrences, "term long, toxic byte").groupBy("term").agg(*by_label)
     present = F.col("toxic"), F.col("clean")
     absent = all_toxic - F.col("toxic"), all_clean - F.col("clean")
     gain = _log_likelihood(*present) + _log_likelihood(*absent) - _log_likelihood(all_toxic, all_clean)
     tested = counts.withColumns({"evidence": 2 * gain, "log_odds": _log_odds(*present) - _log_odds(*absent)})
     telling = tested.where(f"evidence > {_SIGNIFICANT} AND log_odds > ln({_MIN_ODDS_RATIO})")
-    best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return best.select("term", "evidence", "log_odds", (all_examples - sum(absent)).alias("entries")).toArrow()
-
-
-def _affordable(associated: pa.Table, max_terms: int, max_entries: int) -> pa.Table:
-    return associated.filter(np.cumsum(associated["entries"].to_numpy()) <= max_entries)[:max_terms]
+    return telling.select("term", "evidence", "log_odds", (all_examples - sum(absent)).alias("entries")).toArrow()
 
 
-def _fit(examples: DataFrame, associated: pa.Table, rank: int) -> ToxicityModel:
+def _fit(examples: DataFrame, associated: pa.Table, rank: int, max_entries: int) -> ToxicityModel:
     """Executors reduce each example to the few given terms that it holds, and only those are collected."""
     associated = associated.sort_by("term")
     terms = associated["term"].to_numpy()
@@ -137,13 +149,16 @@ def _fit(examples: DataFrame, associated: pa.Table, rank: int) -> ToxicityModel:
         found = (_features(sets, terms) for sets in term_sets(texts))
         return pa.concat_arrays([pa.ListArray.from_arrays(some.offsets, some.values) for some in found])
 
-    keyed = examples.select(F.xxhash64("text").alias("key"), "toxic", features("text").alias("features"))
+    share = min(1, max_entries / max(1, associated["entries"].to_numpy().sum()))
+    drawn = examples.where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < int(share * 2**32))
+    keyed = drawn.select(F.xxhash64("text").alias("key"), "toxic", features("text").alias("features"))
     reduced = keyed.toArrow().sort_by("key")
     sets = Ragged.of_lists(reduced["features"].combine_chunks())
     # Of a million terms many pass the test by chance, so those with the weakest evidence are shrunk hardest.
     doubt = _SIGNIFICANT / associated["evidence"].to_numpy()
     first_weights, penalties = associated["log_odds"].to_numpy() * (1 - doubt), _MAX_PENALTY * doubt**4
-    return ToxicityModel(terms, fit_machine(sets, reduced["toxic"].to_numpy(), first_weights, penalties, rank))
+    machine = fit_machine(sets, reduced["toxic"].to_numpy(), first_weights[:_FEATURES], penalties[:_FEATURES], rank)
+    return ToxicityModel(terms, machine)
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
@@ -156,7 +171,7 @@ def _log_odds(toxic: Column, clean: Column) -> Column:
 
 
 def _features(sets: Ragged, terms: np.ndarray) -> Ragged:
-    """For each set, the positions in ``terms`` of those members that it holds."""
+    """For each set, the features of those of its members that are among the ``terms``."""
     positions = np.searchsorted(terms, sets.values)
     is_known = np.append(terms, -1)[positions] == sets.values
-    return Ragged.of_sizes(positions[is_known].astype(np.int32), Ragged(is_known, sets.offsets).sums())
+    return Ragged.of_sizes((positions[is_known] % _FEATURES).astype(np.int32), Ragged(is_known, sets.offsets).sums())

@@ -7,17 +7,19 @@ import random
 import re
 import zlib
 from collections import Counter
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from courselens.llm import queries
+from courselens.llm import queries, toxicity
+from courselens.llm.corpus import read_corpus
 from courselens.llm.factorization import FactorizationMachine, fit_machine
 from courselens.llm.ragged import Ragged
-from courselens.llm.terms import term_sets
-from courselens.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from courselens.llm.terms import overlapping_passages, term_sets
+from courselens.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import documents, prose, with_extras
 from tests.support import assert_same_rows, frame, table_rows
 
@@ -82,7 +84,56 @@ def test_a_mention_that_tells_nothing_alone_still_counts_beside_an_insult(spark)
     labels = frame(spark, LABELS, [(number, toxic) for number, (_, toxic) in enumerate(kinds[:1000])])
     scored = score_toxicity(docs.where("doc_id >= 1000"), train_toxicity(docs, labels)).collect()
     assert np.mean([row.predicted == kinds[row.doc_id][1] for row in scored]) > 0.99
-    assert len(train_toxicity(docs, labels, max_terms=9).terms) == 9
+
+
+def test_tight_bounds_cost_examples_but_never_a_term(spark, monkeypatch):
+    rng = random.Random(18)
+    slurs = ["".join(rng.choices("bcdfgjqvwxz", k=6)) for _ in range(10)]
+    rows = [(number, prose(rng, 8) + f" {slurs[number // 4 % 10]}" * (number % 4 == 0)) for number in range(1200)]
+    docs, labels = documents(spark, rows), frame(spark, LABELS, [(number, int(number % 4 == 0)) for number, _ in rows])
+    monkeypatch.setattr(toxicity, "_FEATURES", 16)
+    model = train_toxicity(docs, labels, max_entries=800)
+    assert len(model.terms) >= 50 and len(model.machine.weights) == 16
+    assert {row.doc_id % 4 for row in drop_toxic(docs, model).collect()} == {1, 2, 3}
+
+
+def test_a_score_is_the_explicit_sum_over_pairs_in_the_worst_passage(spark):
+    rng, draws = random.Random(19), np.random.default_rng(19)
+    rows = [(number, prose(rng, 3 * number)) for number in range(25)]
+
+    def terms_of(text):
+        return next(term_sets(pa.array([text]))).values
+
+    terms = np.sort(draws.choice(terms_of(rows[-1][1]), 60, replace=False))
+    machine = FactorizationMachine(np.array([-4.0]), draws.random(60) / 2, draws.random((60, 3)) / 4)
+
+    def probability(passage):
+        present = np.flatnonzero(np.isin(terms, terms_of(passage)))
+        pairs = sum(machine.factors[one] @ machine.factors[other] for one, other in combinations(present, 2))
+        return 1 / (1 + np.exp(4 - machine.weights[present].sum() - pairs))
+
+    scored = documents(spark, rows).select("doc_id", ToxicityModel(terms, machine).score(F.col("text"), 100))
+    assert_same_rows(scored, [(row[0], max(map(probability, overlapping_passages(row[1], 100)))) for row in rows])
+
+
+def test_passages_cover_a_text_with_whole_words_and_keep_neighbours_together():
+    words = [f"w{number}" for number in range(2000)]
+    passages = [passage.split() for passage in overlapping_passages(" ".join(words), 200)]
+    runs = {tuple(passage[at : at + 5]) for passage in passages for at in range(len(passage) - 4)}
+    assert runs == {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+
+def test_length_alone_makes_no_text_toxic_and_hides_no_abuse(spark):
+    data_dir, rng = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), random.Random(20)
+    model = queries.toxicity_model(spark, data_dir)
+    labelled = read_corpus(spark, data_dir, "documents").join(read_corpus(spark, data_dir, "labels"), "doc_id")
+    held_out = sorted(score_toxicity(labelled.where("crc32(string(doc_id)) % 3 = 1"), model).collect())
+    clean = [row.text for row in held_out if not row.toxic and row.score < 0.1]
+    toxic = [row.text for row in held_out if row.toxic and row.predicted and len(row.text) < 1000]
+    books = [rng.sample(clean, 300) for _ in range(30)]
+    spoilt = [rng.sample([*book, rng.choice(toxic)], 301) for book in books[:10]]
+    scored = score_toxicity(documents(spark, enumerate(map("\n".join, books + spoilt))), model)
+    assert_same_rows(scored.select("doc_id", "predicted"), enumerate([0] * 30 + [1] * 10))
 
 
 def test_odd_rows(spark):
