@@ -13,6 +13,9 @@ numbers, which may have gaps: null first, and ties in the order of their digests
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,26 +48,43 @@ CHAT_ML = ChatTemplate()
 def format_chats(log: DataFrame, template: ChatTemplate = CHAT_ML, part_turns: int = 1000) -> DataFrame:
     """Renders the conversations that are no prefix of a longer one; of equal ones, that with the smallest id.
 
-    A conversation of more than ``part_turns`` turns goes on in further rows, so that none is gathered whole.
-    Texts are rendered whole and as they are. An empty log gives no rows.
+    Texts are rendered whole and as they are. An empty log gives no rows. So that no task has to gather a whole
+    conversation, a transcript of more than ``part_turns`` turns comes in several rows. Those are plain pieces of one
+    text, not examples of their own, and :func:`join_parts` gives the same transcripts whatever their size was.
 
     Returns:
         ``conv_id``; ``part``, from 0; ``copies``, how often the conversation was logged in full; the part's
-        ``n_turns`` and ``text``; and ``trained_spans``, the ``(start, end)`` in code points, from 0 and without the
-        end, of the trained role's texts with their closings.
+        ``n_turns`` and ``text``; ``trained_spans``, the ``(start, end)`` in code points, from 0 and without the
+        end, of the trained role's texts with their closings; ``has_markers``, which warns that a turn itself holds
+        the template's markers and could pass for several; the part's ``offset`` in its transcript; and ``is_last``.
     """
     turns = _digested(log)
-    prefixes = _rolling_prefixes(turns)
+    framing = len(template.opening + template.separator + template.closing)
+    prefixes = _rolling_prefixes(turns.withColumn("size", F.length("role") + F.length("text") + framing))
     last_part = F.expr(f"(position - 1) DIV {part_turns}")
-    parts = _maximal(prefixes).select("conv_id", "copies", F.explode(F.sequence(F.lit(0), last_part)).alias("part"))
+    every_part = _maximal(prefixes).withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+    parts = every_part.select("conv_id", "copies", "part", (F.col("part") == last_part).alias("is_last"))
 
     # Hardly any turn lies beyond the first part, so this table is seldom large enough to make the texts move.
-    continued = prefixes.select(*_TURN, last_part.alias("part")).where("part > 0").hint("rebalance")
-    in_parts = lookup(turns, scratch_table(continued, "continued-turns"), _TURN).fillna(0, "part")
+    continued = prefixes.select(*_TURN, last_part.alias("part"), "offset").where("part > 0").hint("rebalance")
+    in_parts = lookup(turns, scratch_table(continued, "continued-turns"), _TURN).fillna(0, ["part", "offset"])
     release_shuffles(log.sparkSession)
     ordered = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns")
-    kept = in_parts.join(parts, ["conv_id", "part"]).groupBy("conv_id", "part", "copies").agg(ordered)
-    return kept.select("conv_id", "part", "copies", F.size("turns").alias("n_turns"), *_rendered(template))
+    kept = in_parts.join(parts, ["conv_id", "part"]).groupBy(parts.columns).agg(ordered, F.expr("min(offset) offset"))
+    n_turns = F.size("turns").alias("n_turns")
+    return kept.select("conv_id", "part", "copies", n_turns, *_rendered(template), "offset", "is_last")
+
+
+def join_parts(chats: DataFrame) -> DataFrame:
+    """One row for each transcript of :func:`format_chats`, which one task then has to hold whole."""
+    spans = "transform(trained_spans, span -> struct(int(span.start + offset) AS start, int(span.end + offset) AS end))"
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", F.expr(spans).alias("spans"))))
+    return chats.groupBy("conv_id", "copies").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.array_join(in_order["text"], "").alias("text"),
+        F.flatten(in_order["spans"]).alias("trained_spans"),
+        F.bool_or("has_markers").alias("has_markers"),
+    )
 
 
 def _digested(log: DataFrame) -> DataFrame:
@@ -75,12 +95,14 @@ def _digested(log: DataFrame) -> DataFrame:
 
 def _rolling_prefixes(turns: DataFrame) -> DataFrame:
     """The hash of a prefix is the XOR of the hashes of its turns with their positions, which ranges can share out."""
-    digests = scratch_table(turns.select(*_TURN).distinct(), "turn-digests")
+    digests = scratch_table(turns.select(*_TURN, "size").distinct(), "turn-digests")
     numbered = over_groups(digests, ["conv_id"], position=rows_up_to("turn", "digest"), length=rows_up_to())
     rolling = {
         lane: Over(F.bit_xor, F.xxhash64(F.lit(lane), "position", "digest"), ("position",)) for lane in _PREFIX_LANES
     }
-    return scratch_table(over_groups(scratch_table(numbered, "turn-positions"), ["conv_id"], **rolling), "prefixes")
+    positions = scratch_table(numbered, "turn-positions")
+    prefixes = over_groups(positions, ["conv_id"], **rolling, end=Over(F.sum, "size", ("position",)))
+    return scratch_table(prefixes.withColumn("offset", F.expr("end - size")).drop("end", "size"), "prefixes")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -105,8 +127,14 @@ def _rendered(template: ChatTemplate) -> list[Column]:
         spans = F.when(turn["role"] == template.trained_role, with_turn).otherwise(so_far["spans"])
         return F.struct(end.alias("length"), spans.alias("spans"))
 
+    def holds_marker(turn: Column) -> Column:
+        marks = [mark.strip() or mark for mark in (template.opening, template.closing)]
+        suspects = [("role", template.separator), *product(("role", "text"), marks)]
+        return reduce(or_, [turn[field].contains(mark) for field, mark in suspects if mark], F.lit(False))
+
     nothing = F.expr("struct(0 AS length, CAST(array() AS array<struct<start: int, end: int>>) AS spans)")
     return [
         F.array_join(F.transform("turns", lambda turn: F.concat(head(turn), body(turn))), "").alias("text"),
         F.aggregate("turns", nothing, advance)["spans"].alias("trained_spans"),
+        F.exists("turns", holds_marker).alias("has_markers"),
     ]

@@ -15,6 +15,7 @@ from tests.support import frame
 DOCUMENT = "doc_id bigint, text string"
 # The names of the operators' working columns, which a user's table may have as well.
 CLASHING = ["row", "rank", "key", "variant", "content", "tokens", "block", "root", "position", "bytes", "a.b"]
+PYTHON_STEPS = ("EvalPython", "InArrow", "InPandas")
 
 
 def prose(rng: random.Random, words: int) -> str:
