@@ -25,7 +25,7 @@ from courselens.llm.corpus import boxed, id_rank, unboxed, whole_text
 from courselens.llm.ragged import Ragged, bounded_slices
 from courselens.llm.suffixes import Geometry, Suffixes, anchored_suffixes, repeated_windows
 from courselens.operators.joins import lookup
-from courselens.operators.windows import number_rows
+from courselens.operators.windows import number_and_count
 from courselens.sources.scratch import release_shuffles, scratch_table
 
 # A finding is a span known to be repeated or, if it has a window, one that another bucket may show to be.
@@ -34,8 +34,8 @@ _PARCEL_SCHEMA = "target int, places binary, contexts binary"
 _DOCUMENT = ["rank", "variant"]
 _SAMPLES_PER_BUCKET = 64
 _WINDOWS_PER_SNIPPET = 128
-# Bounds the broadcast splitters, to 48 MiB for windows of 50 bytes. From some 8 TB of text on, buckets grow instead.
-_MAX_SPLITTERS = 1 << 21
+# The splitters that are broadcast at one time: 48 MiB for windows of 50 bytes, and enough for some 8 TB of text.
+_SPLITTERS_PER_PASS = 1 << 21
 _FAN_OUT = 512
 _WINDOWS_PER_BATCH = 1 << 17
 
@@ -115,22 +115,39 @@ def _character_edge(data: Column, offset: Column, direction: int) -> Column:
 
 
 def _sort_suffixes(texts: DataFrame, geometry: Geometry, bucket_suffixes: int) -> DataFrame:
-    """The stored findings of all buckets.
+    """The stored findings of all buckets, which are the same size at any scale; more text only takes more passes."""
+    splitters, total = _draw_splitters(texts, geometry, bucket_suffixes)
+    findings = []
+    for first in range(0, total + 1, _SPLITTERS_PER_PASS):
+        own = splitters.where(F.col("place").between(first, first + _SPLITTERS_PER_PASS)).toArrow().sort_by("place")
+        keys = Ragged.of_bytes(own["key"].combine_chunks()).values.reshape(-1, geometry.lead + 4)
+        # A pass also holds the splitters that bound it, and what lies beyond those belongs to its neighbours.
+        served = range(first > 0, len(keys) + (first + _SPLITTERS_PER_PASS > total))
+        findings.append(_sort_buckets(texts, geometry, bucket_suffixes, keys, served))
+    return reduce(DataFrame.union, findings)
+
+
+def _sort_buckets(
+    texts: DataFrame, geometry: Geometry, bucket_suffixes: int, splitter_keys: np.ndarray, served: range
+) -> DataFrame:
+    """The stored findings of some of the buckets between the given splitters.
 
     A task deals its suffixes to at most ``_FAN_OUT`` ranges, since smaller parcels would not compress. With more
     buckets than that, suffixes reach theirs in several hops, through ever narrower ranges. The ranges are then also
     taken in as many waves as there are hops, so that the shuffle files on disk at one time stay the same.
     """
     spark = texts.sparkSession
-    splitters = spark.sparkContext.broadcast(_draw_splitters(texts, geometry, bucket_suffixes))
+    splitters = spark.sparkContext.broadcast(splitter_keys)
     buckets = len(splitters.value) + 1
     hops = next(hops for hops in count(1) if _FAN_OUT**hops >= buckets)
     narrowing = math.ceil(buckets ** (1 / hops))
 
     def deal(read: _Reader, width: int, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bounds = _strings(splitters.value)
         for suffixes in _gathered(read(batches, geometry), bucket_suffixes):
-            homes = np.searchsorted(_strings(splitters.value), _strings(suffixes.range_keys()))
-            rows = np.flatnonzero(homes // narrowing ** (hops - 1) % hops == wave)
+            homes = np.searchsorted(bounds, _strings(suffixes.range_keys()))
+            in_wave = homes // narrowing ** (hops - 1) % hops == wave
+            rows = np.flatnonzero(in_wave & (served.start <= homes) & (homes < served.stop))
             # Any task of a range can pass suffixes on. Choosing it by the sender keeps a repeated task's output alike.
             starts = homes[rows] // width * width
             targets = starts + TaskContext.get().partitionId() % np.minimum(width, buckets - starts)
@@ -155,8 +172,8 @@ def _sort_suffixes(texts: DataFrame, geometry: Geometry, bucket_suffixes: int) -
     return reduce(DataFrame.union, findings)
 
 
-def _draw_splitters(texts: DataFrame, geometry: Geometry, bucket_suffixes: int) -> np.ndarray:
-    """Sorts the suffixes of snippets taken at even steps through all texts, and collects evenly spaced ones."""
+def _draw_splitters(texts: DataFrame, geometry: Geometry, bucket_suffixes: int) -> tuple[DataFrame, int]:
+    """Sorts the suffixes of snippets taken at even steps through all texts, and numbers evenly spaced ones from 1."""
     stride = max(_WINDOWS_PER_SNIPPET, _WINDOWS_PER_SNIPPET * bucket_suffixes // _SAMPLES_PER_BUCKET)
     size = _WINDOWS_PER_SNIPPET + geometry.window - 1
     first = F.pmod(F.xxhash64(*_DOCUMENT), F.lit(stride)) - _WINDOWS_PER_SNIPPET
@@ -171,9 +188,9 @@ def _draw_splitters(texts: DataFrame, geometry: Geometry, bucket_suffixes: int)
 
     snippets = texts.select("rank", F.posexplode(F.transform(starts, snippet)).alias("variant", "bytes"))
     sample = scratch_table(snippets.mapInArrow(keys, "key binary"), "suffix-sample")
-    step = max(min(_SAMPLES_PER_BUCKET, bucket_suffixes), -(-sample.count() // _MAX_SPLITTERS))
-    chosen = number_rows(sample, ["key"], "place").where(F.col("place") % step == 0).toArrow().sort_by("place")
-    return Ragged.of_bytes(chosen["key"].combine_chunks()).values.reshape(-1, geometry.lead + 4)
+    placed, size = number_and_count(sample, ["key"], "place")
+    step = min(_SAMPLES_PER_BUCKET, bucket_suffixes)
+    return placed.where(f"place % {step} = 0").selectExpr("key", f"place div {step} AS place"), size // step
 
 
 def _suffixes_of(batches: Iterator[pa.RecordBatch], geometry: Geometry) -> Iterator[Suffixes]:

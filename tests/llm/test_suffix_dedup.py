@@ -59,6 +59,15 @@ def test_many_buckets_are_reached_in_hops_and_waves(spark, monkeypatch, fan_out)
     assert_same_rows(find_repeats(documents(spark, rows), bucket_suffixes=50), _with_spans(rows, 50))
 
 
+def test_more_splitters_than_one_broadcast_holds_take_several_passes(spark, monkeypatch):
+    sort_buckets, passes = suffix_dedup._sort_buckets, []
+    monkeypatch.setattr(suffix_dedup, "_SPLITTERS_PER_PASS", 4)
+    monkeypatch.setattr(suffix_dedup, "_sort_buckets", lambda *given: passes.append(given[-1]) or sort_buckets(*given))
+    rows = _patchwork(7)
+    assert_same_rows(find_repeats(documents(spark, rows), bucket_suffixes=50), _with_spans(rows, 50))
+    assert len(passes) > 2 and set(map(len, passes[:-1])) == {4}
+
+
 def test_odd_rows(spark):
     rng = random.Random(5)
     long_text, first, second = prose(rng, 45_000), prose(rng, 20), prose(rng, 20)
@@ -70,8 +79,8 @@ def test_odd_rows(spark):
 
 def test_splitters_cut_through_a_passage_that_every_document_holds(spark):
     texts = spark.range(3000).selectExpr("id AS rank", "0L AS variant", "CAST(repeat('z', 50) AS binary) AS bytes")
-    splitters = suffix_dedup._draw_splitters(texts, Geometry(50), 300)
-    assert len(set(map(bytes, splitters))) >= 7
+    splitters, total = suffix_dedup._draw_splitters(texts, Geometry(50), 300)
+    assert total >= splitters.select("key").distinct().count() >= 7
 
 
 def test_removal_keeps_characters_whole_and_drops_emptied_documents(spark):
