@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
-import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import BinaryIO
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courselens.sources.listing import deal_out, list_files
+from courselens.sources.scratch import materialize, observing
+from courselens.sources.task_files import TaskFiles, visit_files
+
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _RECORD_END = b"\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
-_BATCH_BYTES = 4 << 20
+_RECORD_START = b"WARC/"
+_RECORD_HEAD = re.compile(rb"WARC/[\d.]+\r?\n(?:(?!WARC/)[^\r\n][^\n]*+\n)*+\r?\n")
+_AFTER_BLOCK = re.compile(rb"\r?\n\r?\n|\s*(?:WARC/|\Z)")
+GZIP_MAGIC = b"\x1f\x8b\x08"
+_READ_BYTES, _BATCH_BYTES = 64 << 10, 4 << 20
 
 
 @dataclass(frozen=True)
@@ -44,9 +49,9 @@ class Message:
         return next((value for key, value in self.headers if key.lower() == name), None)
 
     def declared_length(self) -> int | None:
-        """The ``Content-Length``, if it is a number that one row could hold."""
+        """The ``Content-Length``, if it is a number."""
         length = self.header("content-length") or ""
-        return int(length) if re.fullmatch("0*[0-9]{1,9}", length) else None
+        return int(length) if re.fullmatch("0*[0-9]{1,18}", length) else None
 
 
 def format_record(headers: dict[str, str | None], block: bytes) -> bytes:
@@ -70,20 +75,46 @@ def contradicts(declared: str | None, data: bytes) -> bool:
     return value.rstrip("=") not in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``record`` of everything in a folder of plain or gzipped archives of up to 2 GB each.
+def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30) -> DataFrame:
+    """The ``path`` and ``record`` of everything in a folder of plain or gzipped archives of any size.
 
-    A task holds one file as stored and unpacks it record by record. Where a file is damaged, the records before the
-    damage are followed by a null one.
+    A task streams each of its files and holds one record at a time. Every damaged stretch gives a null record, and
+    reading resumes at the next sound one. Of a record that is too long for a row, the row holds the beginning,
+    which shows itself to be cut short.
     """
-    schema = pa.schema([("path", pa.string()), ("record", pa.binary())])
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"]))
-        yield from in_batches(((name, record) for name, data in files for record in _records(data.as_py())), schema)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(split, "path string, record binary")
+    def split(files: TaskFiles, archive: dict) -> Iterator[dict]:
+        with files.open(archive["path"]) as file:
+            chunks = chain([lead := file.read(_READ_BYTES)], iter(lambda: file.read(_READ_BYTES), b""))
+            for record in _framed(gunzip(chunks) if lead.startswith(GZIP_MAGIC) else chunks, max_record_bytes):
+                yield {"record": record}
+
+    visible = list_files(spark, path).where(~F.col("relative_path").rlike(r"(?:\A|/)[._]"))
+    archives, totals = observing(visible, materialize, bytes=F.sum("length"))
+    return visit_files(deal_out(archives.select("path"), totals["bytes"] or 0), split, "record binary")
+
+
+def gunzip(chunks: Iterable[bytes]) -> Iterator[bytes | None]:
+    """Unpacks all members of gzip data in bounded pieces. Damage gives a None, and the next member is looked for."""
+    pending, member = b"", None
+    for chunk in chunks:
+        pending += chunk
+        while pending and (member or len(pending) >= len(GZIP_MAGIC)):
+            if not member and (start := pending.find(GZIP_MAGIC)):
+                pending = pending[start if start > 0 else 1 - len(GZIP_MAGIC) :]
+                yield None
+                continue
+            member = member or zlib.decompressobj(zlib.MAX_WBITS | 16)
+            try:
+                yield member.decompress(pending, _BATCH_BYTES)
+                pending, member = (member.unused_data, None) if member.eof else (member.unconsumed_tail, member)
+            except zlib.error:
+                pending, member = pending[1:], None
+                yield None
+    if member:
+        yield member.flush()
+        if not member.eof:
+            yield None
 
 
 def write_archives(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -106,26 +137,32 @@ def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.record_batch(list(zip(*held)), schema=schema)
 
 
-def _records(archive: bytes) -> Iterator[bytes | None]:
-    stream = io.BytesIO(archive)
-    try:
-        yield from _framed(gzip.GzipFile(fileobj=stream) if archive.startswith(_GZIP_MAGIC) else stream)
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
-        yield None
-
-
-def _framed(stream: BinaryIO) -> Iterator[bytes]:
-    """Goes by the declared lengths alone, since a block may itself hold what looks like a record."""
-    head: list[bytes] = []
-    for line in stream:
-        if line.strip():
-            head.append(line)
-        elif head:
-            header_bytes = b"".join([*head, line])
-            length = Message.parse(header_bytes).declared_length()
-            if length is None or not header_bytes.startswith(b"WARC/") or len(block := stream.read(length)) < length:
-                raise ValueError("not a whole record")
-            yield header_bytes + block + _RECORD_END
-            head = []
-    if head:
-        raise ValueError("the archive ends inside a header")
+def _framed(chunks: Iterator[bytes | None], max_bytes: int) -> Iterator[bytes | None]:
+    """Goes by the declared lengths as long as they hold, since a block may itself have what looks like a record."""
+    held, is_damaged = bytearray(), False
+
+    def fill(size: int) -> bool:
+        for chunk in chunks if len(held) < size else ():
+            held.extend(b"\0" if chunk is None else chunk)
+            if len(held) >= size:
+                break
+        return len(held) >= size
+
+    while fill(_BATCH_BYTES) or held.strip():
+        del held[: re.match(rb"\s*", held).end()]
+        head = _RECORD_HEAD.match(held)
+        length = head and Message.parse(bytes(head[0])).declared_length()
+        end = 0 if length is None else head.end() + length
+        fill(min(end, max_bytes) + len(_RECORD_END + _RECORD_START))
+        if len(held) > max_bytes < end or 0 < end <= len(held) and _AFTER_BLOCK.match(held, end):
+            yield bytes(held[: min(end, max_bytes)]) + _RECORD_END * (end <= max_bytes)
+            while end > len(held) and fill(1):
+                end -= (skipped := min(end, len(held)))
+                del held[:skipped]
+            is_damaged = False
+        else:
+            if not is_damaged:
+                yield None
+            following = held.find(_RECORD_START, 1)
+            end, is_damaged = following if following > 0 else max(1, len(held) - len(_RECORD_START)), True
+        del held[:end]

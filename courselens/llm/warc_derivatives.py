@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselens.llm.warc import Message, contradicts, digest_of, format_record, in_batches
-from courselens.llm.web_pages import Page, read_page
+from courselens.llm.web_pages import MAX_BODY_BYTES, Page, read_page
 
 _FIELDS = ("warc_type", "record_id", "refers_to", "target_uri", "source_digest", "block_digest", "problem")
 _CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 
 
-def build_derivatives(records: DataFrame) -> DataFrame:
+def build_derivatives(records: DataFrame, max_body_bytes: int = MAX_BODY_BYTES) -> DataFrame:
     """A ``metadata`` row for every response in ``record``, and a ``conversion`` row if it holds HTML or plain text.
 
     The metadata is JSON with all WARC and HTTP headers in their order, the digests, and the page's title, meta tags
@@ -32,6 +32,9 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     far as it goes and marked in ``problem``; one without an id gets one from its content. A null, or anything that
     is no record, gives a row with nothing but a ``problem``.
 
+    Args:
+        max_body_bytes: a packed body that inflates beyond this is taken for a bomb, and gets only its ``problem``.
+
     Returns:
         ``warc_type``, ``record_id``, ``refers_to``, ``target_uri``, the response's payload digest as
         ``source_digest``, the new record's ``block_digest``, ``problem``, and the serialised ``record``.
@@ -40,13 +43,13 @@ def build_derivatives(records: DataFrame) -> DataFrame:
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sources = (record.as_py() or b"" for batch in batches for record in batch["record"])
-        yield from in_batches((row for source in sources for row in _derivatives(source)), schema)
+        yield from in_batches((row for source in sources for row in _derivatives(source, max_body_bytes)), schema)
 
     columns = ", ".join(f"{name} string" for name in _FIELDS)
     return records.select(F.col("record").cast("binary")).mapInArrow(derive, f"{columns}, record binary")
 
 
-def _derivatives(data: bytes) -> Iterator[tuple]:
+def _derivatives(data: bytes, max_body_bytes: int) -> Iterator[tuple]:
     source = Message.parse(data)
     length = source.declared_length()
     if length is None or not source.first_line.startswith("WARC/"):
@@ -57,7 +60,7 @@ def _derivatives(data: bytes) -> Iterator[tuple]:
 
     block = source.body[:length]
     response = Message.parse(block) if block.startswith(b"HTTP/") else Message("", [], block)
-    page, problems = _inspect(source, block, response)
+    page, problems = _inspect(source, block, response, max_body_bytes)
     source_id = source.header("warc-record-id") or _record_id(digest_of(data), "response")
     payload_digest = source.header("warc-payload-digest") or digest_of(response.body)
     target, date = source.header("warc-target-uri"), source.header("warc-date")
@@ -85,7 +88,7 @@ def _derivatives(data: bytes) -> Iterator[tuple]:
         yield derived("conversion", text_id, page.text)
 
 
-def _inspect(source: Message, block: bytes, response: Message) -> tuple[Page | None, list[str]]:
+def _inspect(source: Message, block: bytes, response: Message, max_bytes: int) -> tuple[Page | None, list[str]]:
     faults = {
         "the record is cut short": len(block) < source.declared_length(),
         "wrong block digest": contradicts(source.header("warc-block-digest"), block),
@@ -93,9 +96,10 @@ def _inspect(source: Message, block: bytes, response: Message) -> tuple[Page | N
     }
     problems = [problem for problem, found in faults.items() if found]
     try:
-        return read_page(response) if response.first_line else None, problems
+        page = read_page(response, max_bytes) if response.first_line else None
     except ValueError as error:
         return None, [*problems, str(error)]
+    return page, problems + (page.problems if page else [])
 
 
 def _envelope(source: Message, block: bytes, response: Message, payload_digest: str, page: Page | None) -> dict:

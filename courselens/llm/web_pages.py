@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import codecs
 import html
 import re
 import zlib
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from courselens.llm.warc import Message
+from courselens.llm.warc import GZIP_MAGIC, Message, gunzip
+
+MAX_BODY_BYTES = 256 << 20
 
 _TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Whatever is left open runs to the end of the page, so that no part of a page is scanned twice.
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(script|style|template|title)(?=[\s/>]){_TAG_BODY}>?(.*?)(?:</\1\s*>|\Z)"
+    rf"|(script|style|template|title)(?=[\s/>]){_TAG_BODY}(?<!/)>?(.*?)(?:</\1(?=[\s/>])[^>]*+>?|(\Z))"
     rf"|(/?[a-z][^\s/>]*+)({_TAG_BODY})>?"
     r"|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE | re.ASCII)
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,8})[^\n]*\n")
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+_BINARY = re.compile(rb"[\x00-\x08\x0e-\x1a\x1c-\x1f]")
 # The elements that begin and end a line of text, and those that only stand apart from their neighbours.
 _BLOCKS = (
     "address article aside blockquote br dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li "
@@ -29,34 +35,43 @@ _BLOCKS = (
 _SEPARATORS = dict.fromkeys(_BLOCKS.split(), "\n") | {"td": " ", "th": " "}
 # The attribute in which an element names another resource.
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "form": "action", "iframe": "src", "img": "src", "link": "href"}
-_MAX_INFLATED_BYTES = 256 << 20
 
 
 @dataclass
 class Page:
-    """What a page says: its text with one line for each block, its title, its ``meta`` tags and its links."""
+    """What a page says: its text with one line for each block, its title, its ``meta`` tags and its links.
+
+    ``problems`` tells why the text may not be whole.
+    """
 
     text: str = ""
     title: str | None = None
     metas: list[dict[str, str]] = field(default_factory=list)
     links: list[dict[str, str]] = field(default_factory=list)
+    problems: list[str] = field(default_factory=list)
 
 
-def read_page(response: Message) -> Page | None:
+def read_page(response: Message, max_bytes: int = MAX_BODY_BYTES) -> Page | None:
     """The page in an HTML or plain-text response, and None for other media. An undecodable body is a ``ValueError``."""
     content_type = (response.header("content-type") or "text/html").lower()
     media_type = content_type.partition(";")[0].strip()
     if media_type not in ("text/html", "application/xhtml+xml", "text/plain"):
         return None
-    source = _decoded(_entity(response), content_type)
-    return Page(source) if media_type == "text/plain" else parse_html(source)
+    problems: list[str] = []
+    coding = (response.header("content-encoding") or "identity").lower()
+    is_chunked = "chunked" in (response.header("transfer-encoding") or "").lower()
+    body = _unchunked(response.body, problems) if is_chunked else response.body
+    source = _decoded(body if coding == "identity" else _unpacked(body, coding, max_bytes, problems), content_type)
+    page = Page(source) if media_type == "text/plain" else parse_html(source)
+    page.problems += problems
+    return page
 
 
 def parse_html(source: str) -> Page:
     """Reads markup of any quality. Comments, scripts and styles are not text, and white space is collapsed."""
     page, pieces = Page(), _MARKUP.split(source.replace("\n", " "))
     visible = [pieces[0]]
-    for hidden, content, tag, attributes, text in zip(*[pieces[start::5] for start in range(1, 6)]):
+    for hidden, content, unclosed, tag, attributes, text in zip(*[pieces[start::6] for start in range(1, 7)]):
         if tag:
             tag = tag.lower()
             visible.append(_SEPARATORS.get(tag.lstrip("/"), ""))
@@ -64,6 +79,8 @@ def parse_html(source: str) -> Page:
                 page.metas.append(_attributes(attributes))
             elif tag in _LINK_ATTRIBUTES and (url := _attributes(attributes).get(_LINK_ATTRIBUTES[tag])):
                 page.links.append({"path": f"{tag.upper()}@/{_LINK_ATTRIBUTES[tag]}", "url": url})
+        elif unclosed is not None:
+            page.problems.append(f"the rest of the page is inside an unclosed {hidden.lower()}")
         elif hidden and hidden.lower() == "title" and page.title is None:
             page.title = _plain(content)
         visible.append(text)
@@ -79,32 +96,60 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): html.unescape("".join(values)) for name, *values in _ATTRIBUTE.findall(source)}
 
 
-def _entity(response: Message) -> bytes:
-    """Undoes chunking and compression. Some crawlers undo them first and leave the headers, so the bytes decide."""
-    body, coding = response.body, (response.header("content-encoding") or "identity").lower()
-    if "chunked" in (response.header("transfer-encoding") or "").lower() and _CHUNK_SIZE.match(body):
-        chunks, position = [], 0
-        while (size := _CHUNK_SIZE.match(body, position)) and int(size[1], 16):
-            position = size.end() + int(size[1], 16)
-            chunks.append(body[size.end() : position])
-        body = b"".join(chunks)
-    if coding == "identity" or body.lstrip()[:1] in (b"<", b""):
-        return body
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        body = inflater.decompress(body, _MAX_INFLATED_BYTES)
-    except zlib.error as error:
-        raise ValueError(f"cannot undo the content encoding {coding}") from error
-    if inflater.unconsumed_tail:
-        raise ValueError(f"the body inflates to more than {_MAX_INFLATED_BYTES} bytes")
-    return body
+def _unchunked(body: bytes, problems: list[str]) -> bytes:
+    """Some crawlers undo the chunking and leave its header, so the bytes decide. What is no chunk is kept as it is."""
+    chunks, position = [], 0
+    while size := _CHUNK_SIZE.match(body, position):
+        end = size.end() + int(size[1], 16)
+        if end == size.end() and (chunks or not body[end:].strip()):
+            return b"".join(chunks)
+        # A first line such as 'Face' is a size only if another follows where it says, or if packed data does.
+        if not chunks and not _CHUNK_SIZE.match(body, end) and not _BINARY.search(body):
+            break
+        chunks.append(body[size.end() : end])
+        position = end
+    if chunks or size:
+        problems.append("the chunks break off")
+    return b"".join([*chunks, body[position:]])
+
+
+def _unpacked(body: bytes, coding: str, max_bytes: int, problems: list[str]) -> bytes:
+    """Likewise for compression."""
+    whole, is_damaged = bytearray(), False
+    for piece in gunzip([body]) if body.startswith(GZIP_MAGIC) else _inflated(body, coding, max_bytes):
+        whole += piece or b""
+        is_damaged |= piece is None
+        if len(whole) > max_bytes:
+            raise ValueError(f"the body inflates to more than {max_bytes} bytes")
+    if is_damaged:
+        problems.append("the packed body is damaged or cut short")
+    return bytes(whole)
+
+
+def _inflated(body: bytes, coding: str, max_bytes: int) -> Iterable[bytes | None]:
+    """'deflate' comes with and without its wrapper."""
+    is_text = not _BINARY.search(body) or body.lstrip().startswith((b"<", *_BYTE_ORDER_MARKS))
+    for window in (zlib.MAX_WBITS, -zlib.MAX_WBITS):
+        inflater = zlib.decompressobj(window)
+        try:
+            data = inflater.decompress(body, max_bytes + 1)
+        except zlib.error:
+            continue
+        if inflater.eof and not inflater.unused_data.strip():
+            return [data]
+        if data and not is_text and "deflate" in coding:
+            return [data, None]
+    if not is_text:
+        raise ValueError(f"cannot undo the content encoding {coding}")
+    return [body]
 
 
 def _decoded(body: bytes, content_type: str) -> str:
-    """By the charset that the header names, else by that near the top of the page, else as UTF-8."""
+    """By the byte-order mark, else by the charset in the header, else by that near the top, else as UTF-8."""
+    marked = next((charset for mark, charset in _BYTE_ORDER_MARKS.items() if body.startswith(mark)), None)
     named = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
-        text = body.decode(named[1] if named else "utf-8", "replace")
+        text = body.decode(marked or (named[1] if named else "utf-8"), "replace")
     except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
     return text.removeprefix("\ufeff")

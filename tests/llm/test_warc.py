@@ -6,15 +6,20 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import time
+import zlib
+from collections import Counter
 from email.parser import BytesHeaderParser
+from html.parser import HTMLParser
 
 import pytest
 
 from courselens.llm.warc import format_record, read_archives, write_archives
 from courselens.llm.warc_derivatives import build_derivatives
 from courselens.llm.web_pages import parse_html
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
+from tests.support import lay_out, table_rows
 
 PAGE = """<!DOCTYPE html><html><head><title>Caf&eacute;
  menu</title><meta name=robots content='all'><script>var end = "</p>";</script></head>
@@ -110,3 +115,73 @@ def test_archives_round_trip(spark, tmp_path, compression):
     (tmp_path / "crawl" / "damaged.warc").write_bytes(records[0] + records[1][:-20])
     found = [row.record for row in read_archives(spark, f"{tmp_path}/crawl").collect()]
     assert sorted(map(bytes, filter(None, found))) == sorted([*records, records[0]]) and found.count(None) == 1
+
+
+def test_what_crawlers_really_store_gives_its_whole_text_or_a_problem(spark):
+    text, plain = prose(random.Random(1), 3000), "Content-Type: text/plain\r\n"
+    data, xhtml = text.encode(), b'<head><script src="a.js"/></head><p>one<svg><title/></svg><p>two<style></style x>!'
+    packed, raw = gzip.compress(data), zlib.compress(data, wbits=-zlib.MAX_WBITS)
+    whole = {
+        "xhtml": (xhtml, "Content-Type: application/xhtml+xml", "one\ntwo!"),
+        "members": (packed * 2, f"{plain}Content-Encoding: gzip", text * 2),
+        "unchunked": (b"A note\n" + data, f"{plain}Transfer-Encoding: chunked", f"A note\n{text}"),
+        "utf-16": (PAGE.encode("utf-16"), "Content-Type: text/html; charset=utf-8", TEXT),
+        "wrapped": (zlib.compress(data), f"{plain}Content-Encoding: deflate", text),
+        "raw": (raw, f"{plain}Content-Encoding: deflate", text),
+        "unzipped": (data, f"{plain}Content-Encoding: gzip", text),
+    }
+    doubtful = {
+        "half": (packed[: len(packed) // 2], f"{plain}Content-Encoding: gzip", text[:5000]),
+        "raw half": (raw[: len(raw) // 2], f"{plain}Content-Encoding: deflate", text[:5000]),
+        "broken off": (b"3\r\none\r\nff\r\n two", f"{plain}Transfer-Encoding: chunked", "one two"),
+        "word or size": (b"Face\nit", f"{plain}Transfer-Encoding: chunked", "Face\nit"),
+        "unclosed": (b"seen<title>unseen", "Content-Type: text/html", "seen"),
+    }
+    rows = _derive(spark, [_response(name, *case[:2]) for name, case in (whole | doubtful).items()])
+    found = {row.refers_to: (_opened(row.record)[1], row.problem) for row in rows if row.warc_type == "conversion"}
+    assert {name: found[name] for name in whole} == {name: (case[2], None) for name, case in whole.items()}
+    assert all(found[name][0].startswith(case[2]) and found[name][1] for name, case in doubtful.items())
+
+    bomb = documents(spark, [(_response("bomb", packed, "Content-Encoding: gzip"),)], "record binary")
+    assert [row.problem for row in build_derivatives(bomb, 99).collect()] == ["the body inflates to more than 99 bytes"]
+
+
+def test_reading_resumes_after_any_damage(spark, tmp_path):
+    rng = random.Random(2)
+    records = [_response(f"<urn:x:{number}>", prose(rng, 400).encode()) for number in range(100)]
+    members, huge = list(map(gzip.compress, records)), _response("huge", b"x" * 9_000_000)
+    overlong = format_record({"WARC-Type": "response"}, b"").replace(b"Length: 0", b"Length: 12345678901")
+    archives = {
+        "junk.warc": b"junk line\r\n" + b"".join(records),
+        "cut.warc": b"".join([records[0][:-900], *records]),
+        "length.warc": b"".join([*records[:50], overlong, *records[50:]]),
+        "member.warc.gz": b"".join([*members[:50], members[0][:200] + bytes(300) + members[0][500:], *members[50:]]),
+        "huge.warc": b"".join([huge, *records]),
+    }
+    lay_out(tmp_path, archives)
+    rows = read_archives(spark, str(tmp_path), max_record_bytes=10**6).collect()
+    for name in archives:
+        found = Counter(row.record and bytes(row.record) for row in rows if row.path.endswith(name))
+        assert found == Counter([*records, huge[: 10**6] if name == "huge.warc" else None]), name
+
+
+class _VisibleText(HTMLParser):
+    def __init__(self, source: str) -> None:
+        super().__init__()
+        self.pieces, self._hidden_by = [], None
+        self.feed(source)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self._hidden_by = self._hidden_by or (tag if tag in ("script", "style", "template", "title") else None)
+
+    def handle_endtag(self, tag):
+        self._hidden_by = None if tag == self._hidden_by else self._hidden_by
+
+    def handle_data(self, data):
+        self.pieces += [] if self._hidden_by else data.split()
+
+
+def test_no_stored_page_loses_or_gains_a_character_against_the_standard_parser(sample_dir):
+    for _, _, source in table_rows(sample_dir, "pages"):
+        assert "".join(parse_html(source).text.split()) == "".join(_VisibleText(source).pieces)
