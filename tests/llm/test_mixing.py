@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from courselens.llm import queries
 from courselens.llm.mixing import MixTarget, mix_sources, source_weights
 from tests.brute_force import grouped
-from tests.llm.corpus import documents, with_extras
-from tests.support import assert_same_rows, executed_plan, frame
+from tests.llm.corpus import PYTHON_STEPS, documents, with_extras
+from tests.support import assert_same_rows, executed_plan, frame, table_rows
 
 SCHEMA = "doc_id bigint, text string, source string"
 SIZES = {"web": 900_000, "books": 90_000, "code": 9_000, None: 1_000}
@@ -68,3 +71,46 @@ def test_a_budget_in_given_tokens(spark):
     docs = spark.range(200).selectExpr("id AS doc_id", "'' AS text", "id % 2 AS source", "10 AS n_tokens")
     mixed = mix_sources(docs, MixTarget(budget_tokens=600), F.col("n_tokens"))
     assert Counter(row.source for row in mixed.collect()) == {0: 30, 1: 30}
+
+
+def _spark_hash(*values) -> int:
+    """Spark's xxhash64 of the seed 0 and of some longs and texts, each of which seeds the next."""
+    state = xxhash.xxh64_intdigest(bytes(4), 42)
+    for value in values:
+        data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
+def test_the_whole_table_against_a_plain_bisection_and_draw(spark, sample_dir, stored_plans):
+    rows = table_rows(sample_dir, "documents")
+    docs = [(_spark_hash(*row[:2]), row[0], len(row[1].encode().split()), row[3]) for row in rows]
+    sources = grouped(sorted(docs), lambda doc: doc[3])
+    sizes = {source: sum(doc[2] for doc in own) for source, own in sources.items()}
+    total = sum(sizes.values())
+
+    def weights(exponent):
+        normaliser = sum(size**exponent for size in sizes.values())
+        return {source: size**exponent / normaliser for source, size in sizes.items()}
+
+    def entropy(exponent):
+        return -sum(weight * math.log2(weight) for weight in weights(exponent).values())
+
+    low, high = 0.0, 1.0
+    for _ in range(24):
+        middle = (low + high) / 2
+        epochs = max(weight * total / sizes[source] for source, weight in weights(middle).items())
+        too_flat = entropy(middle) > 0.2 * entropy(1) + 0.8 * entropy(0) or epochs > 4
+        low, high = (middle, high) if too_flat else (low, middle)
+
+    expected = []
+    for source, own in sources.items():
+        quota, read = round(weights(high)[source] * total), 0
+        blocks = grouped(own, lambda doc: doc[0] % math.ceil(len(own) / 256))
+        for epoch, block in sorted(product(range(5), blocks), key=lambda pair: (pair[0], _spark_hash(source, *pair))):
+            for _, doc_id, tokens, _ in blocks[block]:
+                expected += [(doc_id, epoch, (read + tokens / 2) / quota)] * (read + tokens / 2 <= quota)
+                read += tokens
+    mixed = queries.temperature_mix(spark, sample_dir).select("doc_id", "epoch", "mix_order")
+    assert_same_rows(mixed, expected)
+    assert not any(step in plan for plan in (executed_plan(mixed), *stored_plans) for step in PYTHON_STEPS)
