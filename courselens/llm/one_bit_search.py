@@ -1,9 +1,10 @@
 """Nearest neighbours by inner product, from randomly rotated one-bit codes (RaBitQ; Gao and Long, 2024).
 
 A vector is centred and rotated, and only the signs of the result are kept, with three correction scalars. These
-give an unbiased estimate of any inner product and a bound on its error. A vector is scored exactly only if its
-estimate plus that bound could still reach the query's best matches so far. A task holds one block of queries and
-streams a shard of the index past it. It returns no more than ``k`` rows per query, however many vectors tie.
+give an unbiased estimate of any inner product, summed from one table lookup per byte of the code, and a bound on its
+error. A vector is scored exactly only if its estimate plus that bound could still reach the query's best matches so
+far. A task holds one block of queries and streams a shard of the index past it, the longest vectors first, so that a
+query can skip all groups that are too short to matter. It returns at most ``k`` rows per query, however many tie.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from courselens.llm.ragged import Ragged, joined_ranges
 from courselens.sources.scratch import scratch_table
 
-_INDEX_SCHEMA = "vec_id long, vector {}, code binary, scale double, shift double, slack double"
+_INDEX_SCHEMA = "vec_id long, vector {}, code binary, scale double, shift double, slack double, norm double"
 _MATCH_SCHEMA = "query_id long, vec_id long, score double"
-_QUERIES_AT_ONCE = 128
+# The estimates that are summed at one time, which should stay in the processor's cache.
+_QUERIES_AT_ONCE, _CODES_AT_ONCE = 64, 1024
+_PRODUCTS_AT_ONCE = 1 << 14
+_MAX_GROUP_ROWS = 4096
 _ROUNDING = 1e-9
-# How many times k vectors, those with the highest bounds, set the first score that others must be able to reach.
-_FIRST_RERANK = 3
-# A shard has to be long enough for that score to rule out most of it, and short enough to repeat after a failure.
+# A shard has to be long enough for its best matches to rule out most of it, and short enough to repeat on failure.
 _MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 1_000, 1_000_000
 
 
@@ -38,29 +40,46 @@ class Quantizer:
     rotation: np.ndarray
 
     def encode(self, vectors: np.ndarray) -> dict[str, np.ndarray]:
-        """Each vector's packed ``code``, and the ``scale``, ``shift`` and ``slack`` that :meth:`estimate` takes."""
+        """Each vector's ``norm`` and packed ``code``, and the ``scale``, ``shift`` and ``slack`` that correct it."""
         residuals = vectors - self.centre
         rotated = residuals @ self.rotation
         bits = rotated.shape[1]
         squares, sizes = (rotated**2).sum(axis=1), np.abs(rotated).sum(axis=1)
         scale = np.divide(squares, sizes, out=np.zeros(len(vectors)), where=sizes > 0)
         slack = np.sqrt(np.maximum(bits * scale**2 - squares, 0) / (bits - 1))
-        code = np.packbits(rotated > 0, axis=1)
-        return {"code": code, "scale": scale, "shift": residuals @ self.centre, "slack": slack}
+        code, norm = np.packbits(rotated > 0, axis=1), np.linalg.norm(vectors, axis=1)
+        return {"code": code, "scale": scale, "shift": residuals @ self.centre, "slack": slack, "norm": norm}
 
-    def estimate(self, queries: np.ndarray, coded: dict[str, np.ndarray], margin: float = 0.0) -> Iterator[np.ndarray]:
-        """For each query, its estimated inner products with the coded vectors, raised by ``margin`` standard errors.
 
-        The signs are rotated back once for all queries, so a pair costs one short product however long the code is.
-        """
-        signs = np.unpackbits(coded["code"], axis=1) * 2.0 - 1
-        decoded = signs @ self.rotation.T * coded["scale"][:, None]
-        terms = np.column_stack([decoded, coded["slack"], coded["shift"], np.ones(len(signs))]).T
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = queries[start : start + _QUERIES_AT_ONCE]
-            residuals = some - self.centre
-            margins = margin * np.linalg.norm(residuals, axis=1)
-            yield from np.column_stack([residuals, margins, np.ones(len(some)), some @ self.centre]) @ terms
+class Estimator:
+    """Estimates the inner products of some queries with coded vectors, without unpacking a code.
+
+    For each byte of a code and each of its 256 values, a table holds what those eight signs add for every query.
+    """
+
+    def __init__(self, quantizer: Quantizer, queries: np.ndarray, margin: float = 0.0) -> None:
+        """Estimates are raised by ``margin`` standard errors."""
+        residuals = queries - quantizer.centre
+        rotated = (residuals @ quantizer.rotation).T
+        whole = np.iinfo(np.int16 if len(rotated) <= 2048 else np.int32)
+        self._steps = np.abs(rotated).sum(axis=0) / (whole.max - len(rotated))
+        levels = np.rint(rotated / np.where(self._steps > 0, self._steps, 1)).astype(whole.dtype)
+        self._tables = np.zeros((len(rotated) // 8, 1, len(queries)), whole.dtype)
+        for bit in reversed(range(8)):
+            own = levels[bit::8, None]
+            self._tables = np.ascontiguousarray(np.concatenate([self._tables - own, self._tables + own], axis=1))
+        errors = margin * np.linalg.norm(residuals, axis=1)
+        self._terms = np.stack([errors, np.ones(len(queries)), queries @ quantizer.centre])
+
+    def __call__(self, coded: dict[str, np.ndarray]) -> np.ndarray:
+        """A row for each coded vector, with a column for each query."""
+        sums = np.zeros((len(coded["code"]), len(self._steps)), self._tables.dtype)
+        for table, values in zip(self._tables, coded["code"].T):
+            sums += table.take(values, axis=0)
+        estimates = sums * self._steps
+        estimates *= coded["scale"][:, None]
+        estimates += np.column_stack([coded["slack"], coded["shift"], np.ones(len(sums))]) @ self._terms
+        return estimates
 
 
 @dataclass(frozen=True)
@@ -138,7 +157,8 @@ def search(
         dealt(asked, "block", blocks, "shard", shards), allowMissingColumns=True
     )
     ordered = tiles.repartitionById(blocks * shards, F.col("block") * shards + F.col("shard"))
-    matches = ordered.sortWithinPartitions(F.isnotnull("code"), "vec_id").mapInArrow(scan, _MATCH_SCHEMA)
+    longest_first = ordered.sortWithinPartitions(F.desc_nulls_first("norm"), "vec_id")
+    matches = longest_first.mapInArrow(scan, _MATCH_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     return matches.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
@@ -149,29 +169,22 @@ class _QueryBlock:
     def __init__(self, quantizer: Quantizer, queries: pa.RecordBatch, k: int, confidence: float) -> None:
         self._quantizer, self._k, self._confidence = quantizer, k, confidence
         self._ids, self._vectors = queries["vec_id"].to_numpy(), _matrix(queries["vector"], len(quantizer.centre))
+        self._norms, self._rows_seen = np.linalg.norm(self._vectors, axis=1), 0
         self._best_ids, self._best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
 
     def compare(self, indexed: pa.RecordBatch) -> None:
-        """Reranks those of some indexed rows, ascending by id, that may beat a query's matches."""
+        """Reranks those of some indexed rows, by falling norm and then by id, that may beat a query's matches."""
         vectors = _matrix(indexed["vector"], len(self._quantizer.centre))
         # Copies tie, so only the first k can be anyone's matches, and one more if the query is among them.
         eligible = _first_copies(vectors, self._k + 1)
         indexed, vectors = indexed.take(eligible), vectors[eligible]
-        ids = indexed["vec_id"].to_numpy()
-        coded = {name: indexed[name].to_numpy() for name in ("scale", "shift", "slack")}
+        coded = {name: indexed[name].to_numpy() for name in ("vec_id", "scale", "shift", "slack", "norm")}
         coded["code"] = Ragged.of_bytes(indexed["code"]).values.reshape(len(indexed), -1)
-        first = min(_FIRST_RERANK * self._k, len(ids))
-        for query, upper_bounds in enumerate(self._quantizer.estimate(self._vectors, coded, self._confidence)):
-            is_open = ids != self._ids[query]
-            if np.isinf(self._best_scores[query, -1]):
-                promising = np.argpartition(upper_bounds, -first)[-first:]
-                promising = promising[is_open[promising]]
-                is_open[promising] = False
-                self._rerank(query, ids[promising], vectors[promising])
-            to_reach = self._best_scores[query, -1]
-            rows = np.flatnonzero(is_open & (upper_bounds >= to_reach - _ROUNDING * abs(to_reach)))
-            if len(rows):
-                self._rerank(query, ids[rows], vectors[rows])
+        everyone = np.arange(len(self._ids))
+        unsettled = everyone[self._norms * coded["norm"][0] >= self._to_reach(everyone)]
+        for first in range(0, len(unsettled), _QUERIES_AT_ONCE):
+            self._scan(unsettled[first : first + _QUERIES_AT_ONCE], coded, vectors)
+        self._rows_seen += len(vectors)
 
     def matches(self) -> pa.RecordBatch:
         """The best matches of all queries."""
@@ -179,11 +192,36 @@ class _QueryBlock:
         columns = [self._ids[found[0]], self._best_ids[found], self._best_scores[found]]
         return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
-    def _rerank(self, query: int, ids: np.ndarray, vectors: np.ndarray) -> None:
-        ids = np.concatenate([self._best_ids[query], ids])
-        scores = np.concatenate([self._best_scores[query], _inner_products(vectors, self._vectors[query])])
-        best = np.lexsort((ids, -scores))[: self._k]
-        self._best_ids[query], self._best_scores[query] = ids[best], scores[best]
+    def _scan(self, queries: np.ndarray, coded: dict[str, np.ndarray], vectors: np.ndarray) -> None:
+        """Takes the rows in groups that double in size at first, and raises the scores to reach after each group."""
+        upper_bounds, start = Estimator(self._quantizer, self._vectors[queries], self._confidence), 0
+        while start < len(vectors):
+            to_reach, found = self._to_reach(queries), []
+            if (self._norms[queries] * coded["norm"][start] < to_reach).all():
+                return
+            end = min(len(vectors), start + max(2 * self._k, self._rows_seen + start), start + _MAX_GROUP_ROWS)
+            for first in range(start, end, _CODES_AT_ONCE):
+                some = {name: values[first : min(first + _CODES_AT_ONCE, end)] for name, values in coded.items()}
+                rows, columns = np.divmod(np.flatnonzero(upper_bounds(some) >= to_reach), len(queries))
+                askers, rows = queries[columns], first + rows
+                scores = _inner_products(self._vectors, askers, vectors, rows)
+                is_match = (scores >= to_reach[columns]) & (coded["vec_id"][rows] != self._ids[askers])
+                found.append((askers[is_match], coded["vec_id"][rows[is_match]], scores[is_match]))
+            self._admit(*map(np.concatenate, zip(*found)))
+            start = end
+
+    def _to_reach(self, queries: np.ndarray) -> np.ndarray:
+        last = self._best_scores[queries, -1]
+        return last - _ROUNDING * np.abs(last)
+
+    def _admit(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        touched = np.unique(queries)
+        queries = np.concatenate([touched.repeat(self._k), queries])
+        ids = np.concatenate([self._best_ids[touched].ravel(), ids])
+        scores = np.concatenate([self._best_scores[touched].ravel(), scores])
+        order = np.lexsort((ids, -scores, queries))
+        best = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(self._k)]
+        self._best_ids[touched], self._best_scores[touched] = ids[best], scores[best]
 
 
 def _first_copies(vectors: np.ndarray, copies: int) -> np.ndarray:
@@ -194,9 +232,13 @@ def _first_copies(vectors: np.ndarray, copies: int) -> np.ndarray:
     return np.sort(np.concatenate([order[:copies], later[wholes[later] != wholes[order[:-copies]]]]))
 
 
-def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Sums from left to right, so that equal vectors tie exactly wherever they stand."""
-    return np.cumsum(vectors * query, axis=1)[:, -1]
+def _inner_products(queries: np.ndarray, askers: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sums every pair on its own, unlike a matrix product, so that equal vectors tie exactly wherever they stand."""
+    scores, step = np.empty(len(rows)), max(1, _PRODUCTS_AT_ONCE // vectors.shape[1])
+    for start in range(0, len(rows), step):
+        pairs = slice(start, start + step)
+        scores[pairs] = (queries.take(askers[pairs], axis=0) * vectors.take(rows[pairs], axis=0)).sum(axis=1)
+    return scores
 
 
 def _vector_type(vectors: DataFrame) -> str:

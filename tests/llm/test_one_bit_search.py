@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from courselens.llm import queries
-from courselens.llm.one_bit_search import Quantizer, build_index, search
+from courselens.llm import one_bit_search, queries
+from courselens.llm.one_bit_search import Estimator, Quantizer, build_index, search
 from tests.support import assert_same_rows, rows_of, table_rows
 
 
@@ -35,12 +35,32 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     vectors, asked = rng.normal(1, 2, (2000, 48)), rng.normal(1, 2, (40, 48))
     quantizer = Quantizer(vectors.mean(axis=0), np.linalg.qr(rng.normal(size=(128, 48)))[0].T)
     coded = quantizer.encode(vectors)
-    estimates, raised = (np.array(list(quantizer.estimate(asked, coded, margin))) for margin in (0, 1))
+    estimates, raised = (Estimator(quantizer, asked, margin)(coded).T for margin in (0, 1))
     misses = (estimates - asked @ vectors.T) / (raised - estimates)
     assert (raised > estimates).all()
     assert abs(misses.mean()) < 0.05 and 0.8 < misses.std() < 1.05 and (np.abs(misses) > 2.5).mean() < 0.02
 
 
+def test_lookups_equal_the_unpacked_signs_and_short_vectors_are_never_estimated(spark, monkeypatch):
+    rng = np.random.default_rng(10)
+    vectors = rng.normal(size=(6000, 16)) * rng.lognormal(0, 1.5, (6000, 1))
+    index = build_index(_vectors(spark, list(enumerate(vectors.tolist()))))
+    quantizer, stored = index.quantizer, index.rows.toArrow().sort_by([("norm", "descending")]).combine_chunks()
+    coded, asked = quantizer.encode(vectors[:50]), vectors[50:60]
+    signed = (np.unpackbits(coded["code"], axis=1) * 2.0 - 1) @ ((asked - quantizer.centre) @ quantizer.rotation).T
+    plain = signed * coded["scale"][:, None] + coded["shift"][:, None] + asked @ quantizer.centre
+    assert np.abs(Estimator(quantizer, asked)(coded) - plain).max() < np.abs(plain).max() / 500
+
+    estimate, estimated = Estimator.__call__, []
+    monkeypatch.setattr(Estimator, "__call__", lambda *given: estimated.extend(given[1]["norm"]) or estimate(*given))
+    block = one_bit_search._QueryBlock(quantizer, stored.to_batches()[0][3000:3020], 5, 2.5)
+    for batch in stored.to_batches(1000):
+        block.compare(batch)
+    exact = vectors[block._ids] @ vectors.T
+    assert len(estimated) < len(vectors) / 10
+    assert block.matches()["vec_id"].to_pylist() == np.argsort(-exact)[:, :5].ravel().tolist()
+
+
 def test_recall_over_many_tiles_with_uneven_lengths(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
     rng = np.random.default_rng(9)
