@@ -20,11 +20,15 @@ from courselens.llm.simhash import drop_near_duplicates
 from courselens.llm.suffix_dedup import remove_repeats
 from courselens.llm.toxicity import drop_toxic
 from courselens.session import cluster_session
-from courselens.sources.scratch import release_shuffles, scratch_table
+from courselens.sources import storage
+from courselens.sources.scratch import release_shuffles, scratch_folder, temporary_scratch
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that a model of the data folder's labels finds toxic. A null text is an empty one."""
+    """Drops the documents that a model of the data folder's labels finds toxic. A null text is an empty one.
+
+    A long text goes if any one passage of it is toxic, and never for its length.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -70,11 +74,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the folder's documents, storing what each one hands to the next as Parquet."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    """Applies all stages to the folder's documents, storing what each one hands to the next as Parquet.
+
+    Once a stage's output is stored, its working tables and the output of the stage before it are removed.
+    """
+    docs, handed_over = read_corpus(spark, sf_dir, "documents"), None
     *earlier, (_, last) = STAGES
     for name, stage in earlier:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
+        folder = storage.make_folder(spark, scratch_folder(spark, name))
+        with temporary_scratch(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(f"{folder}/documents")
+        if handed_over:
+            storage.discard_if_own(spark, handed_over)
+        docs, handed_over = spark.read.schema(kept.schema).parquet(f"{folder}/documents"), folder
+        del kept
         release_shuffles(spark)
     return last(spark, docs, sf_dir)
 
