@@ -47,6 +47,7 @@ def likeness(left: Column, right: Column) -> Column:
     """An estimate from 0 to 1 of the Jaccard similarity of the paragraphs, with a standard error of about 0.05.
 
     It is exactly 1 for equal fingerprints, those of two empty texts included, and 0 if only one text is empty.
+    A paragraph that differs in one character shares nothing, so an edited text of one paragraph is like any other.
     """
 
     def dot(a: Column, b: Column) -> Column:

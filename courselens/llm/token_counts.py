@@ -17,7 +17,8 @@ def token_count(text: Column, tokenizer_path: str | None = None) -> Column:
     """The number of tokens that a byte-level BPE tokenizer makes of a text, with no begin or end token.
 
     Null and empty texts have none. The string of a special token counts as one token, and bytes that are not
-    UTF-8 count as replacement characters. Only this process reads the tokenizer file.
+    UTF-8 count as replacement characters. Only this process reads the tokenizer file. A run of letters without a break
+    is counted exactly however long it is, but takes a pass over all of it for every different merge in it.
     """
     vocabulary = Vocabulary.load(tokenizer_path or default_tokenizer())
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+import struct
 from collections.abc import Iterable, Sequence
 from itertools import groupby
 
@@ -10,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courselens.llm.multiset_hash import LANES
 from tests.support import frame
 
 DOCUMENT = "doc_id bigint, text string"
@@ -39,6 +42,12 @@ def simhash_of(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
+def summed_lanes(text: str | None) -> list[int]:
+    digests = [hashlib.sha256(line.encode()).digest() for line in (text or "").splitlines() if line]
+    seeds = [xxhash.xxh64_intdigest(struct.pack("<i", lane), 42) for lane in range(LANES)]
+    return [sum(struct.unpack_from(">h", xxhash.xxh64_digest(digest, seed))[0] for digest in digests) for seed in seeds]
+
+
 def repeated_spans(rows: Sequence[tuple], size: int) -> list[list[tuple[int, int]]]:
     """For each row, the runs of bytes under a string of the given size that a smaller id has too."""
     ranked = [(float("inf") if doc_id is None else doc_id, (text or "").encode()) for doc_id, text, *_ in rows]

@@ -2,25 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-import struct
-
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from courselens.llm import multiset_hash
 from courselens.llm.multiset_hash import LANES, add, fingerprint, from_hex, likeness, subtract, to_hex
-from tests.llm.corpus import documents, with_extras
+from tests.llm.corpus import documents, summed_lanes, with_extras
 from tests.support import assert_same_rows, executed_plan, frame, rows_of
 
 
-def _summed(text: str | None) -> list[int]:
-    digests = [hashlib.sha256(line.encode()).digest() for line in (text or "").splitlines() if line]
-    seeds = [xxhash.xxh64_intdigest(struct.pack("<i", lane), 42) for lane in range(LANES)]
-    return [sum(struct.unpack_from(">h", xxhash.xxh64_digest(digest, seed))[0] for digest in digests) for seed in seeds]
-
-
 def _lines(numbers) -> str:
     return "\n".join(f"paragraph {number}" for number in numbers)
 
@@ -28,7 +18,7 @@ def _lines(numbers) -> str:
 def test_odd_rows_against_plain_sums(spark):
     rows = [(1, None), (2, ""), (None, "\n\n"), (3, "é\r\nb\n\nb"), (3, "é\r\nb\n\nb"), (4, _lines(range(2000)))]
     printed = multiset_hash.with_fingerprints(documents(spark, rows).withColumn("fingerprint", F.lit("replaced")))
-    assert_same_rows(printed, [(*row, _summed(row[1])) for row in with_extras(rows)])
+    assert_same_rows(printed, [(*row, summed_lanes(row[1])) for row in with_extras(rows)])
     assert "Python" not in executed_plan(printed)
     assert multiset_hash.with_fingerprints(documents(spark, [])).collect() == []
 
@@ -60,4 +50,5 @@ def test_likeness_follows_the_shared_paragraphs(spark):
 def test_a_corpus_has_one_fingerprint_however_it_is_cut(spark):
     rows = [(1, "a\nb"), (1, "c"), (2, "b"), (2, "c\na"), (2, None)]
     printed = multiset_hash.with_fingerprints(documents(spark, rows))
-    assert_same_rows(multiset_hash.combine_fingerprints(printed, ["doc_id"]), [(n, _summed("a\nb\nc")) for n in (1, 2)])
+    combined = multiset_hash.combine_fingerprints(printed, ["doc_id"])
+    assert_same_rows(combined, [(n, summed_lanes("a\nb\nc")) for n in (1, 2)])

@@ -38,6 +38,11 @@ def test_contractions_spaces_and_special_strings_at_the_edges_of_texts(encoder,
     assert _ids(encoder, texts) == list(map(library_ids, texts))
 
 
+def test_one_very_long_word(encoder, library_ids):
+    word = "".join(random.Random(2).choices("etaoinshrdlu", k=30_000))
+    assert _ids(encoder, [word]) == [library_ids(word)]
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.lists(st.none() | st.text(max_size=40), min_size=1))
 def test_any_unicode(encoder, library_ids, texts):
