@@ -42,7 +42,7 @@ OUTPUTS = {
 _DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 _LINK_TYPE = np.dtype("<u4")
 # The text that a task aligns at one time, that it hands to a tokenizer at one time, and what it remembers of words.
-_CHUNK_BYTES, _PASSAGE_BYTES, _MEMORY_BYTES = 2 << 20, 2 << 10, 64 << 20
+_CHUNK_BYTES, _PASSAGE_BYTES, _MEMORY_BYTES = 1 << 20, 2 << 10, 32 << 20
 
 
 @dataclass(frozen=True)
