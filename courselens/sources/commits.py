@@ -38,6 +38,11 @@ def live_commits(spark: SparkSession, folder: str) -> list[str]:
     return [_subfolder(folder, number) for number in sorted(int(marker[1]) for marker in markers) if number >= start]
 
 
+def holds_commits(spark: SparkSession, path: str) -> bool:
+    """Tells an output folder from raw files by its first names, so that a vast folder of those is not listed here."""
+    return any(_SUBFOLDER.search(name) or _MARKER.search(name) for name in storage.first_names(spark, path, 100))
+
+
 def current_release(spark: SparkSession, folder: str) -> str:
     """The subfolder holding the latest complete output of a job that replaces its output."""
     live = live_commits(spark, folder)

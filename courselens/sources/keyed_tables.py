@@ -1,8 +1,8 @@
 """Stored tables that jobs change a few keys at a time.
 
 Each commit is partitioned by a hash bucket of the key. A lookup reads only the buckets of the keys it asks for, and
-an upsert compacts only those that it writes to, so the work of a small batch does not grow with the rest of the
-table. A table has as many buckets as there were shuffle partitions when it was started.
+an upsert compacts only those that it writes to, which spares work as long as a batch has fewer keys than the table
+has buckets. A table has as many buckets as there were shuffle partitions when it was started.
 """
 
 from __future__ import annotations

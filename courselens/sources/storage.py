@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -34,15 +35,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry[:-1] for entry in listing.split(f"{qualified(spark, folder)}/")[1:]]
 
 
+def first_names(spark: SparkSession, folder: str, count: int) -> list[str]:
+    """Up to so many of the names in a folder, which may hold more than could be listed here."""
+    return [status.getPath().getName() for status in islice(_statuses(spark, folder), count)]
+
+
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """How a file begins, or the first file below a folder that Spark would read; nothing if there is none."""
-    file_system, location = _locate(spark, path)
-    for status in file_system.listStatus(location) if file_system.exists(location) else ():
+    """How a file begins, or the first file below a folder that Spark could read; nothing if there is none."""
+    for status in _statuses(spark, path):
         entry = status.getPath()
-        if entry.getName().startswith(("_", ".")):
+        if (name := entry.getName()).startswith(("_", ".")) or ":" in name:
             continue
         if status.isFile():
-            with closing(file_system.open(entry)) as stream:
+            with closing(_locate(spark, path)[0].open(entry)) as stream:
                 return bytes(stream.readNBytes(count))
         if found := first_bytes(spark, entry.toString(), count):
             return found
@@ -87,6 +92,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def _statuses(spark: SparkSession, path: str) -> Iterator:
+    """Remote stores hand these out a page at a time, so stopping early saves listing the rest."""
+    file_system, location = _locate(spark, path)
+    listing = file_system.listStatusIterator(location) if file_system.exists(location) else None
+    while listing is not None and listing.hasNext():
+        yield listing.next()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
