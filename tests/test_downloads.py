@@ -84,8 +84,10 @@ def test_a_running_stream_notices_a_hidden_file_that_arrives_alone(spark, tmp_pa
             time.sleep(0.2)
         lay_out(tmp_path, {"instructor=Bo/_b.csv": _sheet(7)})
         (tmp_path / "instructor=Bo").rename(tmp_path / "inbox" / "instructor=Bo")
-        while not _values(spark, tmp_path) and time.monotonic() < deadline:
-            time.sleep(0.5)
+        arrived_by = len(stream.recentProgress) + 2
+        while len(stream.recentProgress) < arrived_by and stream.isActive and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert stream.exception() is None
     finally:
         stream.stop()
     assert _values(spark, tmp_path) == [7]
