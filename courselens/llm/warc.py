@@ -154,8 +154,9 @@ def _framed(chunks: Iterator[bytes | None], max_bytes: int) -> Iterator[bytes |
         length = head and Message.parse(bytes(head[0])).declared_length()
         end = 0 if length is None else head.end() + length
         fill(min(end, max_bytes) + len(_RECORD_END + _RECORD_START))
-        if len(held) > max_bytes < end or 0 < end <= len(held) and _AFTER_BLOCK.match(held, end):
-            yield bytes(held[: min(end, max_bytes)]) + _RECORD_END * (end <= max_bytes)
+        is_oversized = min(end, len(held)) > max_bytes
+        if is_oversized or (0 < end <= len(held) and _AFTER_BLOCK.match(held, end)):
+            yield bytes(held[:max_bytes] if is_oversized else held[:end] + _RECORD_END)
             while end > len(held) and fill(1):
                 end -= (skipped := min(end, len(held)))
                 del held[:skipped]
