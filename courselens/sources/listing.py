@@ -1,6 +1,6 @@
 """Listing and reading folders on the executors.
 
-Spark's file sources keep every name on the driver, hide those that start with ``_`` or ``.``, and give no row for an
+Spark's file sources keep all names in one process, hide those that start with ``_`` or ``.``, and give no row for an
 empty file. Here a listing is a table like any other, and leaves nothing out. One task opens the folder itself; its
 subfolders are then dealt out, and so are theirs, so a subfolder with a large share of the tree is no single task's.
 """
