@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from courselens.sources import storage
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _HANDOVER_SECONDS = 3
 _Written = TypeVar("_Written")
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
@@ -73,6 +74,20 @@ def scratch_table(rows: DataFrame, label: str, compression: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Has Spark drop the shuffle files of each query in a block when it ends, not at some later garbage collection.
+
+    This suits steps that store their results. A frame that is run a second time has to shuffle again.
+    """
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def release_shuffles(spark: SparkSession, including_latest: bool = False) -> None:
     """Lets Spark free the shuffle files of finished steps now rather than at its next periodic garbage collection.
 
