@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
-from itertools import chain, count
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
+from pyspark import TaskContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ from courselens.llm.ragged import Ragged, bounded_slices
 from courselens.llm.suffixes import Geometry, Suffixes, anchored_suffixes, repeated_windows
 from courselens.operators.joins import lookup
 from courselens.operators.windows import number_and_count
-from courselens.sources.scratch import release_shuffles, scratch_table
+from courselens.sources import storage
+from courselens.sources.scratch import freeing_shuffles, scratch_folder, scratch_table
 
 # A finding is a span known to be repeated or, if it has a window, one that another bucket may show to be.
 _FINDINGS_SCHEMA = "rank long, variant long, start int, end int, window binary"
@@ -34,9 +36,19 @@ _PARCEL_SCHEMA = "target int, places binary, contexts binary"
 _DOCUMENT = ["rank", "variant"]
 _SAMPLES_PER_BUCKET = 64
 _WINDOWS_PER_SNIPPET = 128
-# The splitters that are broadcast at one time: 48 MiB for windows of 50 bytes, and enough for some 8 TB of text.
-_SPLITTERS_PER_PASS = 1 << 21
+# The most buckets that one shuffle serves, since smaller parcels would not compress.
 _FAN_OUT = 512
+# Into how many ranges more buckets are cut: enough that the shuffle of one adds little to the disk that all take, and
+# few enough that a task's file for each is not small.
+_MIN_RANGES, _MAX_RANGES = 16, 64
+# Parcels are compressed already, and so large that Parquet has to check its sizes after every row.
+_PARCEL_FILES = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 _WINDOWS_PER_BATCH = 1 << 17
 
 _Reader = Callable[[Iterator[pa.RecordBatch], Geometry], Iterator[Suffixes]]
@@ -63,10 +75,10 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int = 25
     if not unique_ids:
         texts = scratch_table(texts.distinct(), "texts")
 
-    findings = _sort_suffixes(texts, Geometry(min_bytes), bucket_suffixes)
+    with freeing_shuffles(docs.sparkSession):
+        findings = _sort_suffixes(texts, Geometry(min_bytes), bucket_suffixes)
+        across_buckets = scratch_table(_compare_across_boundaries(findings.where("window IS NOT NULL")), "findings")
     within_buckets = findings.where("window IS NULL").drop("window")
-    across_buckets = scratch_table(_compare_across_boundaries(findings.where("window IS NOT NULL")), "findings")
-    release_shuffles(docs.sparkSession)
 
     found = lookup(rows, _maximal_spans(within_buckets.unionByName(across_buckets)), _DOCUMENT)
     return unboxed(found.withColumn("spans", F.coalesce("spans", F.array())), "spans")
@@ -115,61 +127,78 @@ def _character_edge(data: Column, offset: Column, direction: int) -> Column:
 
 
 def _sort_suffixes(texts: DataFrame, geometry: Geometry, bucket_suffixes: int) -> DataFrame:
-    """The stored findings of all buckets, which are the same size at any scale; more text only takes more passes."""
+    """The stored findings of all buckets, which are the same size at any scale."""
     splitters, total = _draw_splitters(texts, geometry, bucket_suffixes)
-    findings = []
-    for first in range(0, total + 1, _SPLITTERS_PER_PASS):
-        own = splitters.where(F.col("place").between(first, first + _SPLITTERS_PER_PASS)).toArrow().sort_by("place")
-        keys = Ragged.of_bytes(own["key"].combine_chunks()).values.reshape(-1, geometry.lead + 4)
-        # A pass also holds the splitters that bound it, and what lies beyond those belongs to its neighbours.
-        served = range(first > 0, len(keys) + (first + _SPLITTERS_PER_PASS > total))
-        findings.append(_sort_buckets(texts, geometry, bucket_suffixes, keys, served))
-    return reduce(DataFrame.union, findings)
-
-
-def _sort_buckets(
-    texts: DataFrame, geometry: Geometry, bucket_suffixes: int, splitter_keys: np.ndarray, served: range
-) -> DataFrame:
-    """The stored findings of some of the buckets between the given splitters.
-
-    A task deals its suffixes to at most ``_FAN_OUT`` ranges, since smaller parcels would not compress. With more
-    buckets than that, suffixes reach theirs in several hops, through ever narrower ranges. The ranges are then also
-    taken in as many waves as there are hops, so that the shuffle files on disk at one time stay the same.
+    folder = scratch_folder(texts.sparkSession, "suffixes")
+    sort = _RangeSort(scratch_table(splitters, "splitters"), geometry, bucket_suffixes, folder)
+    sort.finish(texts, _suffixes_of, range(total + 1))
+    return texts.sparkSession.read.schema(_FINDINGS_SCHEMA).parquet(f"{folder}/findings", recursiveFileLookup=True)
+
+
+@dataclass(frozen=True)
+class _RangeSort:
+    """Takes suffixes to their buckets, and stores what each bucket finds below a folder.
+
+    Bucket n lies between the splitters at the places n and n + 1. If there are more buckets than one shuffle serves,
+    the suffixes are first stored by ranges of buckets, and each range is then finished in the same way on its own.
+    So the texts are cut into suffixes once, and no job has more than ``_FAN_OUT`` buckets or needs other splitters.
     """
-    spark = texts.sparkSession
-    splitters = spark.sparkContext.broadcast(splitter_keys)
-    buckets = len(splitters.value) + 1
-    hops = next(hops for hops in count(1) if _FAN_OUT**hops >= buckets)
-    narrowing = math.ceil(buckets ** (1 / hops))
-
-    def deal(read: _Reader, width: int, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = _strings(splitters.value)
-        for suffixes in _gathered(read(batches, geometry), bucket_suffixes):
-            homes = np.searchsorted(bounds, _strings(suffixes.range_keys()))
-            in_wave = homes // narrowing ** (hops - 1) % hops == wave
-            rows = np.flatnonzero(in_wave & (served.start <= homes) & (homes < served.stop))
-            # Any task of a range can pass suffixes on. Choosing it by the sender keeps a repeated task's output alike.
-            starts = homes[rows] // width * width
-            targets = starts + TaskContext.get().partitionId() % np.minimum(width, buckets - starts)
-            yield _parcels(suffixes, rows, targets)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = TaskContext.get().partitionId()
-        for suffixes in _gathered(_unpacked(batches, geometry), math.inf):
-            yield from _findings(suffixes, splitters.value[max(bucket - 1, 0) : bucket + 1, : geometry.lead])
-
-    def run(wave: int) -> DataFrame:
-        rows, read = texts, _suffixes_of
-        for hops_left in reversed(range(hops)):
-            parcels = rows.mapInArrow(partial(deal, read, narrowing**hops_left, wave), _PARCEL_SCHEMA)
-            rows, read = parcels.repartitionById(buckets, "target"), _unpacked
-        return scratch_table(rows.mapInArrow(compare, _FINDINGS_SCHEMA), "findings", "zstd")
-
-    findings = []
-    for wave in range(hops):
-        findings.append(run(wave))
-        release_shuffles(spark, including_latest=hops > 1)
-    return reduce(DataFrame.union, findings)
+
+    splitters: DataFrame
+    geometry: Geometry
+    bucket_suffixes: int
+    folder: str
+
+    def finish(self, rows: DataFrame, read: _Reader, buckets: range) -> None:
+        """Sorts the suffixes that ``read`` finds in the rows, which all belong to the given buckets."""
+        (self._sort_buckets if len(buckets) <= _FAN_OUT else self._finish_by_ranges)(rows, read, buckets)
+
+    def _sort_buckets(self, rows: DataFrame, read: _Reader, buckets: range) -> None:
+        geometry, (places, keys) = self.geometry, self._splitters_at(range(buckets.start, buckets.stop + 1))
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bucket = buckets[TaskContext.get().partitionId()]
+            for suffixes in _gathered(_unpacked(batches, geometry), math.inf):
+                yield from _findings(suffixes, keys[np.isin(places, (bucket, bucket + 1)), : geometry.lead])
+
+        parcels = self._dealt(rows, read, keys[(buckets.start < places) & (places < buckets.stop)])
+        findings = parcels.repartitionById(len(buckets), "target").mapInArrow(compare, _FINDINGS_SCHEMA)
+        findings.write.parquet(f"{self.folder}/findings/{buckets.start}", compression="zstd")
+
+    def _finish_by_ranges(self, rows: DataFrame, read: _Reader, buckets: range) -> None:
+        """Runs as many ranges at a time as it takes to give every core a bucket, and then removes their suffixes."""
+        spark = rows.sparkSession
+        width = math.ceil(len(buckets) / min(max(math.ceil(len(buckets) / _FAN_OUT), _MIN_RANGES), _MAX_RANGES))
+        parcels = self._dealt(rows, read, self._splitters_at(buckets[width::width])[1])
+        folder = f"{self.folder}/{buckets.start}..{buckets.stop}"
+
+        @inheritable_thread_target(spark)
+        def finish_range(target: int) -> None:
+            if storage.exists(spark, path := f"{folder}/parcels/target={target}"):
+                stored = spark.read.schema(parcels.drop("target").schema).parquet(path)
+                self.finish(stored, _unpacked, buckets[target * width : (target + 1) * width])
+
+        at_once = math.ceil(spark.sparkContext.defaultParallelism / width)
+        with storage.temporary_folder(spark, folder), ThreadPoolExecutor(at_once) as threads:
+            parcels.write.options(**_PARCEL_FILES).partitionBy("target").parquet(f"{folder}/parcels")
+            list(threads.map(finish_range, range(len(buckets[::width]))))
+
+    def _splitters_at(self, places: range) -> tuple[np.ndarray, np.ndarray]:
+        """The places and keys of those of some splitters that exist."""
+        wanted = self.splitters.where(F.col("place").between(places[0], places[-1]))
+        found = wanted.where((F.col("place") - places.start) % places.step == 0).toArrow().sort_by("place")
+        keys = Ragged.of_bytes(found["key"].combine_chunks()).values.reshape(-1, self.geometry.lead + 4)
+        return found["place"].to_numpy(), keys
+
+    def _dealt(self, rows: DataFrame, read: _Reader, keys: np.ndarray) -> DataFrame:
+        """The suffixes of the rows in parcels, whose ``target`` is the number of the keys that lie before them."""
+        geometry, enough, bounds = self.geometry, self.bucket_suffixes, _strings(keys)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for suffixes in _gathered(read(batches, geometry), enough):
+                yield _parcels(suffixes, np.searchsorted(bounds, _strings(suffixes.range_keys())))
+
+        return rows.mapInArrow(deal, _PARCEL_SCHEMA)
 
 
 def _draw_splitters(texts: DataFrame, geometry: Geometry, bucket_suffixes: int) -> tuple[DataFrame, int]:
@@ -216,12 +245,12 @@ def _gathered(parts: Iterator[Suffixes], enough: float) -> Iterator[Suffixes]:
             yield whole
 
 
-def _parcels(suffixes: Suffixes, rows: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each task that gets some of the given suffixes."""
+def _parcels(suffixes: Suffixes, targets: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each target that gets some of the suffixes."""
     order = np.argsort(targets, kind="stable")
     served, starts = np.unique(targets[order], return_index=True)
     compressor = zstandard.ZstdCompressor(level=2)
-    packed = [suffixes.take(some).packed(compressor) for some in np.split(rows[order], starts)[1:]]
+    packed = [suffixes.take(some).packed(compressor) for some in np.split(order, starts)[1:]]
     places, contexts = (pa.array([parcel[part] for parcel in packed], pa.binary()) for part in range(2))
     return pa.record_batch({"target": served.astype(np.int32), "places": places, "contexts": contexts})
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from os.path import commonprefix
 
 import numpy as np
@@ -16,7 +17,7 @@ from courselens.llm.multikey import multikey_quicksort
 from courselens.llm.suffix_dedup import find_repeats, remove_repeats
 from courselens.llm.suffixes import Geometry
 from tests.llm.corpus import documents, outside, prose, repeated_spans, with_extras
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, scratch_entries, table_rows
 
 
 def _patchwork(seed: int) -> list[tuple]:
@@ -52,20 +53,20 @@ def test_spans_do_not_depend_on_where_buckets_end(spark, size, bucket_suffixes):
     assert_same_rows(find_repeats(documents(spark, rows), size, bucket_suffixes), _with_spans(rows, size))
 
 
-@pytest.mark.parametrize("fan_out", [3, 5])
-def test_many_buckets_are_reached_in_hops_and_waves(spark, monkeypatch, fan_out):
-    monkeypatch.setattr(suffix_dedup, "_FAN_OUT", fan_out)
-    rows = _patchwork(fan_out)
+@pytest.mark.parametrize("fan_out, ranges", [(3, 2), (5, 4)])
+def test_many_buckets_are_reached_through_stored_ranges(spark, monkeypatch, stored_plans, fan_out, ranges):
+    splitters_at, fetched = suffix_dedup._RangeSort._splitters_at, []
+    monkeypatch.setattr(
+        suffix_dedup._RangeSort, "_splitters_at", lambda *given: fetched.append(given[1]) or splitters_at(*given)
+    )
+    for name, value in {"_FAN_OUT": fan_out, "_MIN_RANGES": ranges, "_MAX_RANGES": ranges}.items():
+        monkeypatch.setattr(suffix_dedup, name, value)
+    rows, before = _patchwork(fan_out), scratch_entries(spark)
     assert_same_rows(find_repeats(documents(spark, rows), bucket_suffixes=50), _with_spans(rows, 50))
 
-
-def test_more_splitters_than_one_broadcast_holds_take_several_passes(spark, monkeypatch):
-    sort_buckets, passes = suffix_dedup._sort_buckets, []
-    monkeypatch.setattr(suffix_dedup, "_SPLITTERS_PER_PASS", 4)
-    monkeypatch.setattr(suffix_dedup, "_sort_buckets", lambda *given: passes.append(given[-1]) or sort_buckets(*given))
-    rows = _patchwork(7)
-    assert_same_rows(find_repeats(documents(spark, rows), bucket_suffixes=50), _with_spans(rows, 50))
-    assert len(passes) > 2 and set(map(len, passes[:-1])) == {4}
+    widths = [int(width) for plan in stored_plans for width in re.findall(r"partition_id\(target#\d+\), (\d+)", plan)]
+    assert sum(widths) > 2 * fan_out and max(widths) <= fan_out and max(map(len, fetched)) <= fan_out + 1
+    assert not [path for entry in scratch_entries(spark) - before for path in entry.rglob("parcels")]
 
 
 def test_odd_rows(spark):
