@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from courselens.operators.joins import lookup
 from courselens.operators.windows import Over, over_groups, rows_up_to
-from courselens.sources.scratch import release_shuffles, scratch_table
+from courselens.sources.scratch import freeing_shuffles, scratch_table
 
 _TURN = ["conv_id", "turn", "digest"]
 _DIGEST_BYTES = 16
@@ -60,15 +60,16 @@ def format_chats(log: DataFrame, template: ChatTemplate = CHAT_ML, part_turns: i
     """
     turns = _digested(log)
     framing = len(template.opening + template.separator + template.closing)
-    prefixes = _rolling_prefixes(turns.withColumn("size", F.length("role") + F.length("text") + framing))
     last_part = F.expr(f"(position - 1) DIV {part_turns}")
+    with freeing_shuffles(log.sparkSession):
+        prefixes = _rolling_prefixes(turns.withColumn("size", F.length("role") + F.length("text") + framing))
+        # Hardly any turn lies beyond the first part, so this table is seldom large enough to make the texts move.
+        later_turns = prefixes.select(*_TURN, last_part.alias("part"), "offset").where("part > 0")
+        continued = scratch_table(later_turns.hint("rebalance"), "continued-turns")
     every_part = _maximal(prefixes).withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
     parts = every_part.select("conv_id", "copies", "part", (F.col("part") == last_part).alias("is_last"))
 
-    # Hardly any turn lies beyond the first part, so this table is seldom large enough to make the texts move.
-    continued = prefixes.select(*_TURN, last_part.alias("part"), "offset").where("part > 0").hint("rebalance")
-    in_parts = lookup(turns, scratch_table(continued, "continued-turns"), _TURN).fillna(0, ["part", "offset"])
-    release_shuffles(log.sparkSession)
+    in_parts = lookup(turns, continued, _TURN).fillna(0, ["part", "offset"])
     ordered = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns")
     kept = in_parts.join(parts, ["conv_id", "part"]).groupBy(parts.columns).agg(ordered, F.expr("min(offset) offset"))
     n_turns = F.size("turns").alias("n_turns")
