@@ -21,7 +21,7 @@ from courselens.llm.suffix_dedup import remove_repeats
 from courselens.llm.toxicity import drop_toxic
 from courselens.session import cluster_session
 from courselens.sources import storage
-from courselens.sources.scratch import release_shuffles, scratch_folder, temporary_scratch
+from courselens.sources.scratch import freeing_shuffles, scratch_folder, temporary_scratch
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,14 +82,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, (_, last) = STAGES
     for name, stage in earlier:
         folder = storage.make_folder(spark, scratch_folder(spark, name))
-        with temporary_scratch(spark):
+        with temporary_scratch(spark), freeing_shuffles(spark):
             kept = stage(spark, docs, sf_dir)
             kept.write.parquet(f"{folder}/documents")
         if handed_over:
             storage.discard_if_own(spark, handed_over)
         docs, handed_over = spark.read.schema(kept.schema).parquet(f"{folder}/documents"), folder
-        del kept
-        release_shuffles(spark)
     return last(spark, docs, sf_dir)
 
 
