@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import gc
 import re
 import tempfile
-import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,7 +18,6 @@ from courselens.sources import storage
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_HANDOVER_SECONDS = 3
 _Written = TypeVar("_Written")
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -88,17 +85,6 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEANUP_SETTING, before)
 
 
-def release_shuffles(spark: SparkSession, including_latest: bool = False) -> None:
-    """Lets Spark free the shuffle files of finished steps now rather than at its next periodic garbage collection.
-
-    The JVM hears only after a moment that Python has dropped a plan, so including the latest step means a short wait.
-    """
-    gc.collect()
-    if including_latest:
-        time.sleep(_HANDOVER_SECONDS)
-    spark._jvm.System.gc()
-
-
 def _shared_folder(spark: SparkSession) -> str:
     """This application's own subfolder of the session's checkpoint folder; only a local run may do without one."""
     context = spark.sparkContext
