@@ -9,6 +9,8 @@ corpus for review; it is no legal opinion.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import namedtuple
 from collections.abc import Collection, Iterator, Mapping
 
 import ahocorasick
@@ -71,6 +73,12 @@ NOTICES = {
     "all rights reserved": "all-rights-reserved",
 }
 
+# What shows that a notice grants a licence and does not just name one: the words before it, or how it begins.
+_GRANT_LEADS = (" under ", " under the ", " under a ", " terms of the ")
+_GRANT_WORDINGS = ("permission is hereby granted", "redistribution and use")
+# How many words may lie between the copyright line of a licence header and its grant.
+_HEADER_WORDS = 40
+
 # How sure one finding of each kind makes it that a document states its licence.
 _CERTAINTY = {"tag": 0.99, "notice": 0.8, "broken_tag": 0.5}
 _TAG = "spdx license identifier"
@@ -91,7 +99,8 @@ _FINDING = pa.struct(
         "terms": pa.string(),
     }
 )
-_SCAN = pa.struct({"n_words": pa.int64(), "findings": pa.list_(_FINDING)})
+_SCAN = pa.struct({"n_words": pa.int64(), "findings": pa.list_(_FINDING), "terms": pa.string()})
+_Finding = namedtuple("_Finding", [field.name for field in _FINDING])
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
@@ -100,8 +109,11 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     A word is a run of ASCII letters, digits and non-ASCII characters. A finding gives the number of its first
     ``word``, the bytes from ``start`` to ``end`` of its ``phrase``, its ``kind`` ('notice', 'tag', or 'broken_tag' if
     the expression does not parse), its ``labels`` and its ``terms``. Overlapping findings all count. The document's
-    ``labels`` are distinct and sorted, its ``terms`` the strictest, and its ``score`` the certainty, from 0 to 1,
-    that it states a licence at all.
+    ``labels`` are distinct and sorted, and its ``score`` is the certainty, from 0 to 1, that it states a licence.
+
+    Its ``terms`` are the strictest of its findings, but for the notices that another finding explains: a phrase that
+    begins a longer one, a licence that a tag's expression has already weighed, and the "all rights reserved" on the
+    copyright line of a software licence's header.
 
     Rows are scanned independently and whole, repeated ones and null ids included. A null or empty text, like any
     without a finding, has no labels, null terms and a score of 0.
@@ -109,8 +121,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     Args:
         notices: the phrases to look for, each with its label.
     """
-    findings, order = F.col("scan.findings"), F.lit(list(license_terms.TERMS))
-    strictest = F.array_max(F.transform(findings, lambda found: F.array_position(order, found["terms"])))
+    findings = F.col("scan.findings")
     doubts = F.create_map(*[F.lit(item) for kind, certainty in _CERTAINTY.items() for item in (kind, 1 - certainty)])
     # Saying the same again makes nothing surer.
     evidence = F.array_distinct(F.transform(findings, lambda found: found.dropFields("word", "start", "end")))
@@ -118,7 +129,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
         "n_words": F.col("scan.n_words"),
         "findings": findings,
         "labels": labels_of(findings),
-        "terms": F.get(order, strictest.cast("int") - 1),
+        "terms": F.col("scan.terms"),
         "score": 1 - F.aggregate(evidence, F.lit(1.0), lambda doubt, found: doubt * doubts[found["kind"]]),
     }
     return unboxed(boxed(docs, scan=_scan(F.make_valid_utf8("text"), notices)).withColumns(added), *added)
@@ -132,7 +143,7 @@ def labels_of(findings: Column) -> Column:
 def keep_licensed(
     docs: DataFrame, allowed: Collection[str] = ("public-domain", "permissive"), keep_unmarked: bool = True
 ) -> DataFrame:
-    """The rows, unchanged, whose strictest terms are allowed, and with ``keep_unmarked`` those that state none."""
+    """The rows, unchanged, whose terms are allowed, and with ``keep_unmarked`` those that state none."""
     if unknown := set(allowed) - set(license_terms.TERMS):
         raise ValueError(f"there are no terms {sorted(unknown)}; choose from {', '.join(license_terms.TERMS)}")
     scanned = scan_licenses(boxed(docs, text=F.col("text")))
@@ -166,7 +177,7 @@ def _scan_texts(texts: Ragged, automaton: ahocorasick.Automaton) -> pa.Array:
     line, line_starts = folded[is_kept].tobytes().decode("latin1"), running_totals(ends - starts + 1)
     first_words = np.searchsorted(starts, text_starts)
 
-    findings, next_tag = [[] for _ in range(len(texts))], len(data)
+    findings, grants, next_tag = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))], len(data)
     for last_space, (phrase, word_count, label) in reversed(list(automaton.iter(line))):
         word = line_starts.searchsorted(last_space + 1) - word_count
         owner = first_words.searchsorted(word, "right") - 1
@@ -177,9 +188,35 @@ def _scan_texts(texts: Ragged, automaton: ahocorasick.Automaton) -> pa.Array:
         else:
             meaning = "notice", [label], license_terms.terms_of(label)
         if meaning:
-            findings[owner].append((word - first_words[owner], start - origin, end - origin, phrase, *meaning))
-    listed = pa.array(map(sorted, findings), _SCAN["findings"].type)
-    return pa.StructArray.from_arrays([np.diff(first_words) - 1, listed], fields=_SCAN)
+            found = _Finding(word - first_words[owner], start - origin, end - origin, phrase, *meaning)
+            findings[owner].append(found)
+            if _is_grant(found, line.endswith(_GRANT_LEADS, 0, line_starts[word])):
+                grants[owner].append(found.word)
+    findings = list(map(sorted, findings))
+    terms = pa.array(map(_governing_terms, findings, map(sorted, grants)), pa.string())
+    listed = pa.array(findings, _SCAN["findings"].type)
+    return pa.StructArray.from_arrays([np.diff(first_words) - 1, listed, terms], fields=_SCAN)
+
+
+def _is_grant(found: _Finding, is_introduced: bool) -> bool:
+    """Creative Commons notices do not count: beside a reservation of all rights they credit some borrowed part."""
+    if found.terms in ("proprietary", "unknown"):
+        return False
+    is_worded_so = is_introduced or found.phrase.startswith(_GRANT_WORDINGS)
+    return found.kind == "tag" or (is_worded_so and not found.labels[0].startswith("cc"))
+
+
+def _governing_terms(findings: list[_Finding], grants: list[int]) -> str | None:
+    """The strictest terms of the findings that no other explains. They and the words of the grants are sorted."""
+    weighed = {label for found in findings if found.kind == "tag" for label in found.labels}
+
+    def is_explained(notice: _Finding) -> bool:
+        in_header = bisect_left(grants, notice.word - _HEADER_WORDS) < bisect_right(grants, notice.word + _HEADER_WORDS)
+        return notice.labels[0] in weighed or (notice.terms == "proprietary" and in_header)
+
+    longest = {found.word: found for found in findings}.values()
+    binding = [found.terms for found in longest if found.kind != "notice" or not is_explained(found)]
+    return max(binding, key=license_terms.TERMS.index, default=None)
 
 
 def _read_tag(data: bytes, start: int, end: int) -> tuple[str, list[str], str] | None:

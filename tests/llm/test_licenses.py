@@ -109,6 +109,29 @@ def test_tags_terms_and_scores_by_hand(spark):
     assert_same_rows(keep_licensed(docs, ["restricted"], keep_unmarked=False), with_extras([rows[4]]))
 
 
+def test_notices_that_another_finding_explains_do_not_tighten_the_terms(spark):
+    tag, reserved = "SPDX-License-Identifier:", "Copyright Ada. All rights reserved."
+    cases = {
+        f"{tag} CC-BY-NC-4.0 OR MIT": "permissive",
+        f"{tag} CC-BY-SA-4.0 OR CC0-1.0": "public-domain",
+        f"{tag} GPL-2.0 WITH Classpath-exception-2.0\nSee the GNU General Public License.": "weak-copyleft",
+        f"{tag} MIT\nParts are under the GNU General Public License.": "copyleft",
+        f"{tag} BSD-3-Clause\n{reserved}": "permissive",
+        f"{reserved}\n * Redistribution and use in source and binary forms are permitted": "permissive",
+        f"{reserved}\n# Licensed under the Apache License, Version 2.0": "permissive",
+        f"{reserved} Shared under the terms of the GNU General Public License.": "copyleft",
+        f"{reserved} We never use the MIT License.": "proprietary",
+        f"{reserved} The photograph is used under CC BY 4.0.": "proprietary",
+        f"{reserved} {'word ' * 50} One script is under the MIT License.": "proprietary",
+        f"{tag} LicenseRef-Proprietary\nOne script is under the MIT License.": "proprietary",
+        f"{tag} (MIT OR\n{reserved}": "unknown",
+        "It ends under the": None,
+        f"MIT License? {reserved}": "proprietary",
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(cases))).coalesce(1))
+    assert_same_rows(scanned.select("text", "terms"), cases.items())
+
+
 def test_own_notices_and_an_empty_table(spark):
     scanned = scan_licenses(documents(spark, [(1, "Licence ouverte, État")]), {"Ouverte / État": "etalab"})
     assert rows_of(scanned.select("labels", "terms")) == [(["etalab"], "unknown")]
