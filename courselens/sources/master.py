@@ -5,7 +5,7 @@ arrival numbers or, if they have none, their modification times. A row's ``src_s
 alone, so it does not matter in which batches, or in which order, rows are appended.
 
 Appended rows are partitioned by feed and range of arrival. To pass over what is there already, an append opens only
-the batches whose range overlaps its own, and new arrivals overlap none.
+the batches whose range overlaps its own. New arrivals overlap none, and late ones only the batches around them.
 """
 
 from __future__ import annotations
@@ -108,9 +108,14 @@ def _arrival(feed: str, number: Column, tiebreak: Column) -> Column:
 
 
 def _append(rows: DataFrame, folder: str, span: Span, number: Column, tiebreak: Column) -> int:
-    spark = rows.sparkSession
     checked = F.when(number.between(span.first, span.last), number).otherwise(F.raise_error(f"a row is outside {span}"))
-    rows = rows.withColumn("arrival", _arrival(span.feed, checked, tiebreak)).drop("modified_at")
+    pieces = arrivals.occupied_spans(rows, checked, _appended(folder), span)
+    rows = rows.withColumn("arrival", _arrival(span.feed, checked, tiebreak))
+    return sum(_append_new(rows.where(checked.between(piece.first, piece.last)), folder, piece) for piece in pieces)
+
+
+def _append_new(rows: DataFrame, folder: str, span: Span) -> int:
+    spark, rows = rows.sparkSession, rows.drop("modified_at")
     if arrivals.batches_within(spark, _appended(folder), span):
         first_records = read_arrivals(spark, folder, span).where("record_no = 1")
         present = first_records.selectExpr("src_seq - 1 AS arrival", "path")
