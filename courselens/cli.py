@@ -32,6 +32,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "the folder of the input tables"},
     "--master": {"required": True, "help": "the folder of the master table"},
     "--landing": {"required": True, "help": "the download folder"},
+    "--quiet-seconds": {"type": int, "default": 0, "help": "wait until a download has not changed for so long"},
     "--job": {"required": True, "help": "the folder for the stream's checkpoint and its account of the files"},
     "--output": {"required": True, "help": "the folder to publish in"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
@@ -89,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
         ("inventory", _inventory, "--pages", "--output"),
         ("manifest", _manifest, "--roster", "--start", "--stop", "--export-url", "--save"),
         ("ingest", _ingest, "--data", "--master", "--start", "--stop"),
-        ("watch", _watch, "--landing", "--master", "--job", "--every"),
+        ("watch", _watch, "--landing", "--master", "--job", "--every", "--quiet-seconds"),
         ("reconcile", _reconcile, "--landing", "--job", "--save"),
         ("import", _import, "--csv", "--master"),
         ("export", _export, "--master", "--output"),
@@ -194,7 +195,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the finished files of a download folder to the master table."""
-    downloads = landing.stream_landing_folder(spark, options.landing)
+    downloads = landing.stream_landing_folder(spark, options.landing, options.quiet_seconds)
     landing.start_landing_ingest(downloads, options.master, options.job, options.every).awaitTermination()
 
 

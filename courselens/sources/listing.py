@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
+from datetime import UTC, datetime, timedelta
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from courselens.sources.task_files import TaskFiles, visit_files
 
 # What one task should read, and how many bytes take as long to read as a file takes to open.
 _TASK_BYTES, _OPENING_BYTES = 64 * 2**20, 16 * 2**10
+_EPOCH = datetime.fromtimestamp(0, UTC)
 _WILDCARD = re.compile(r"\*|\?|\[[^\]/]+\]|\{[^}/]*\}")
 
 
@@ -34,10 +36,14 @@ def watch_files(spark: SparkSession, path: str) -> DataFrame:
     return _files_below(polls, path)
 
 
-def with_payloads(files: DataFrame, count: int, total_bytes: int) -> DataFrame:
-    """Adds the ``payload`` of each listed file, which is null if it has vanished since. The totals size the tasks."""
+def with_payloads(files: DataFrame, count: int, total_bytes: int, as_listed: bool = False) -> DataFrame:
+    """Adds the ``payload`` of each listed file, which is null if it has vanished since. The totals size the tasks.
+
+    Args:
+        as_listed: a file also counts as vanished if, once read, it no longer has the listed ``modified_at``.
+    """
     dealt = deal_out(files, total_bytes + count * _OPENING_BYTES, "path")
-    return visit_files(dealt, _read_payload, "payload binary")
+    return visit_files(dealt, _read_listed_version if as_listed else _read_payload, "payload binary")
 
 
 def deal_out(rows: DataFrame, total_bytes: int, *key: str) -> DataFrame:
@@ -88,4 +94,9 @@ def _read_payload(files: TaskFiles, file: dict) -> Iterator[dict]:
         yield {"payload": None}
 
 
+def _read_listed_version(files: TaskFiles, file: dict) -> Iterator[dict]:
+    (read,), listed = _read_payload(files, file), (file["modified_at"] - _EPOCH) // timedelta(microseconds=1)
+    yield read if [now["modified_at"] for now in files.entries(file["path"])] == [listed] else {"payload": None}
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -93,6 +93,41 @@ def test_a_running_stream_notices_a_hidden_file_that_arrives_alone(spark, tmp_pa
     assert _values(spark, tmp_path) == [7]
 
 
+def test_a_file_that_is_still_being_written_adds_no_rows_until_it_is_quiet(spark, tmp_path, monkeypatch):
+    own, open_files = tmp_path / "inbox" / "instructor=Ada", landing.with_payloads
+
+    def save(name: str, value: int, seconds_ago: int) -> None:
+        lay_out(own, {name: _sheet(value)})
+        os.utime(own / name, (0, time.time() - seconds_ago))
+
+    def ingest(quiet_seconds: int) -> list[int]:
+        arriving = landing.stream_landing_folder(spark, f"{tmp_path}/inbox", quiet_seconds)
+        landing.start_landing_ingest(arriving, f"{tmp_path}/master", f"{tmp_path}/job").awaitTermination()
+        return _values(spark, tmp_path)
+
+    for name, value, seconds_ago in [("quiet.csv", 5, 9000), ("stalled.csv", 1, 8000), ("fresh.csv", 7, 10)]:
+        save(name, value, seconds_ago)
+    with monkeypatch.context() as patch:
+        patch.setattr(landing, "with_payloads", lambda *a, **k: save("stalled.csv", 12, 5) or open_files(*a, **k))
+        assert ingest(3600) == [5]
+    assert ingest(1) == [5, 7, 12]
+    account = landing.read_download_account(spark, f"{tmp_path}/job").where("file_name = 'stalled.csv'")
+    assert_same_rows(account.select("outcome", "records"), [("vanished", 0), ("appended", 1)])
+
+
+def test_a_late_download_opens_none_of_the_batches_since(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "_MIN_SPARED_BATCHES", 2)
+    lay_out(tmp_path / "inbox", {f"{number}@Ada@a.csv": _sheet(number) for number in (20, 30)})
+    _ingest(spark, tmp_path, files_per_batch=1).awaitTermination()
+    lay_out(tmp_path / "inbox", {f"{number}@Ada@a.csv": _sheet(number) for number in (10, 40)})
+    read, opened = arrivals.read, []
+    with monkeypatch.context() as patch:
+        patch.setattr(arrivals, "read", lambda *given: opened.extend(given[1]) or read(*given))
+        _ingest(spark, tmp_path).awaitTermination()
+    assert not opened and _values(spark, tmp_path) == [10, 20, 30, 40]
+    assert landing.read_download_account(spark, f"{tmp_path}/job").count() == 4
+
+
 def test_only_files_whose_rows_are_in_the_master_are_listed_for_removal(spark, tmp_path):
     inbox, job = tmp_path / "inbox", f"{tmp_path}/job"
     ingested = {"instructor=Ada/1/_a.csv": _sheet(1), "instructor=Bo/1/a.csv": _sheet(2), "instructor=Bo/b.csv": b""}
