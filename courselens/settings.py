@@ -64,4 +64,5 @@ MAX_SHARD_ENTRIES = Limit("spark.courselens.maxShardEntries", 20_000)
 MAX_MANIFEST_ENTRIES = Limit("spark.courselens.maxManifestEntries", 1000)
 LOOKUP_GROUP_ROWS = Limit("spark.courselens.lookupGroupRows", 20_000)
 MAX_BATCH_BYTES = Limit("spark.courselens.maxBatchBytes", 256 * 2**30)
+REMEMBERED_POLLS = Limit("spark.courselens.rememberedPolls", 10_000)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -2,7 +2,8 @@
 
 Spark's file sources keep all names in one process, hide those that start with ``_`` or ``.``, and give no row for an
 empty file. Here a listing is a table like any other, and leaves nothing out. One task opens the folder itself; its
-subfolders are then dealt out, and so are theirs, so a subfolder with a large share of the tree is no single task's.
+entries are then dealt out, and so are theirs, so a subfolder with a large share of the tree is no single task's. Of a
+mounted folder that task only streams the names, and all tasks share the work of asking for sizes and times.
 """
 
 from __future__ import annotations
@@ -10,10 +11,9 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
-from datetime import UTC, datetime, timedelta
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselens.sources import storage
@@ -21,19 +21,18 @@ from courselens.sources.task_files import TaskFiles, visit_files
 
 # What one task should read, and how many bytes take as long to read as a file takes to open.
 _TASK_BYTES, _OPENING_BYTES = 64 * 2**20, 16 * 2**10
-_EPOCH = datetime.fromtimestamp(0, UTC)
 _WILDCARD = re.compile(r"\*|\?|\[[^\]/]+\]|\{[^}/]*\}")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``length``, ``modified_at`` and ``relative_path`` of every file at or below a path or pattern."""
-    return _files_below(spark.range(0, 1, 1, 1), path)
+    return _files_below(spark.range(0, 1, 1, 1).select(), path)
 
 
 def watch_files(spark: SparkSession, path: str) -> DataFrame:
-    """A stream whose every batch is the :func:`list_files` of that moment."""
+    """A stream whose every batch is the :func:`list_files` of that moment, with the number of its ``poll`` from 1."""
     polls = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return _files_below(polls, path)
+    return _files_below(polls.selectExpr("value + 1 AS poll"), path)
 
 
 def with_payloads(files: DataFrame, count: int, total_bytes: int, as_listed: bool = False) -> DataFrame:
@@ -51,10 +50,21 @@ def deal_out(rows: DataFrame, total_bytes: int, *key: str) -> DataFrame:
     return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES), *key)
 
 
+def in_blocks(files: DataFrame, origin: Column, total_bytes: int, max_bytes: int) -> DataFrame:
+    """Deals out one row, with ``block_no``, ``offset`` and ``limit``, for each block of a file from the origin on.
+
+    Blocks have an even size, so that they split no code unit of UTF-16. A file with nothing left has one empty block.
+    """
+    block_bytes = max_bytes + max_bytes % 2
+    offsets = F.sequence(origin, F.greatest(origin, F.col("length") - 1), F.lit(block_bytes).cast("long"))
+    numbered = files.select("*", F.posexplode(offsets).alias("block_no", "offset"))
+    return deal_out(numbered.withColumn("limit", F.least(F.col("offset") + block_bytes, "length")), total_bytes)
+
+
 def _files_below(requests: DataFrame, path: str) -> DataFrame:
     root, pattern = _root_and_pattern(requests.sparkSession, path)
     as_folder = [F.expr("bigint(NULL) AS length"), F.expr("timestamp(NULL) AS modified_at")]
-    entries = visit_files(requests.select(F.lit(root).alias("path"), *as_folder), _open_one_level)
+    entries = visit_files(requests.select("*", F.lit(root).alias("path"), *as_folder), _open_one_level)
     for visit in (_open_one_level, _open_all_levels):
         entries = visit_files(deal_out(entries, 0, "path"), visit)
     files = entries.withColumn("relative_path", F.substr("path", F.lit(len(root.rstrip("/")) + 2)))
@@ -79,7 +89,7 @@ def _as_regex(wildcard: str) -> str:
 
 
 def _open_one_level(files: TaskFiles, entry: dict) -> Iterator[dict]:
-    yield from files.entries(entry["path"]) if entry["length"] is None else [entry]
+    yield from files.skim(entry["path"]) if entry["length"] is None else [entry]
 
 
 def _open_all_levels(files: TaskFiles, entry: dict) -> Iterator[dict]:
@@ -95,8 +105,8 @@ def _read_payload(files: TaskFiles, file: dict) -> Iterator[dict]:
 
 
 def _read_listed_version(files: TaskFiles, file: dict) -> Iterator[dict]:
-    (read,), listed = _read_payload(files, file), (file["modified_at"] - _EPOCH) // timedelta(microseconds=1)
-    yield read if [now["modified_at"] for now in files.entries(file["path"])] == [listed] else {"payload": None}
+    (read,) = _read_payload(files, file)
+    yield read if files.is_as_listed(file) else {"payload": None}
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

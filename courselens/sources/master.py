@@ -69,9 +69,15 @@ def append_responses(rows: DataFrame, folder: str, span: Span) -> int:
     return _append(rows.withColumn("path", F.lit(None).cast("string")), folder, span, F.col("response_id"), F.lit(0))
 
 
-def append_downloads(rows: DataFrame, folder: str, span: Span) -> int:
-    """Likewise for downloads, which have a ``path``, a ``modified_at`` and perhaps a ``file_id`` that others share."""
-    return _append(rows, folder, span, download_number(span.feed), F.pmod(F.xxhash64("path", "modified_at"), _ROOM))
+def append_downloads(rows: DataFrame, folder: str, span: Span, in_pieces: bool = False) -> int:
+    """Likewise for downloads, which have a ``path``, a ``modified_at`` and perhaps a ``file_id`` that others share.
+
+    Args:
+        in_pieces: a download's rows may lie in several partitions. An interrupted append can then have left only some
+            of them, so each row is looked for, and not just the first of each download.
+    """
+    tiebreak = F.pmod(F.xxhash64("path", "modified_at"), _ROOM)
+    return _append(rows, folder, span, download_number(span.feed), tiebreak, in_pieces)
 
 
 def download_number(feed: str) -> Column:
@@ -107,18 +113,19 @@ def _arrival(feed: str, number: Column, tiebreak: Column) -> Column:
     return ((F.expr(f"{(FEEDS.index(feed) + 1) * 2**64}BD") + number) * _ROOM + tiebreak) * _ROOM
 
 
-def _append(rows: DataFrame, folder: str, span: Span, number: Column, tiebreak: Column) -> int:
+def _append(rows: DataFrame, folder: str, span: Span, number: Column, tiebreak: Column, by_row: bool = False) -> int:
     checked = F.when(number.between(span.first, span.last), number).otherwise(F.raise_error(f"a row is outside {span}"))
-    pieces = arrivals.occupied_spans(rows, checked, _appended(folder), span)
+    parts = arrivals.occupied_spans(rows, checked, _appended(folder), span)
     rows = rows.withColumn("arrival", _arrival(span.feed, checked, tiebreak))
-    return sum(_append_new(rows.where(checked.between(piece.first, piece.last)), folder, piece) for piece in pieces)
+    return sum(_append_new(rows.where(checked.between(part.first, part.last)), folder, part, by_row) for part in parts)
 
 
-def _append_new(rows: DataFrame, folder: str, span: Span) -> int:
+def _append_new(rows: DataFrame, folder: str, span: Span, by_row: bool) -> int:
     spark, rows = rows.sparkSession, rows.drop("modified_at")
     if arrivals.batches_within(spark, _appended(folder), span):
-        first_records = read_arrivals(spark, folder, span).where("record_no = 1")
-        present = first_records.selectExpr("src_seq - 1 AS arrival", "path")
+        present = read_arrivals(spark, folder, span).selectExpr("src_seq - record_no AS arrival", "path", "record_no")
+        if not by_row:
+            present = present.where("record_no = 1").drop("record_no")
         rows = lookup(rows, present, present.columns, "left_anti")
     new_rows = rows.withColumn("src_seq", F.expr("arrival + record_no")).drop("arrival")
     return arrivals.append(_with_every_column(new_rows), _appended(folder), span)

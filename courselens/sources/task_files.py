@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
+from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
@@ -19,6 +22,7 @@ from pyspark.sql.types import StructType
 _ATOMIC_UPLOADS = ("s3", "gcs")
 # What a task hands back to Spark at one time.
 _BATCH_ROWS, _BATCH_BYTES = 10_000, 4 * 2**20
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 class TaskFiles:
@@ -38,6 +42,24 @@ class TaskFiles:
             elif found.type == FileType.Directory:
                 yield {"path": full_path, "length": None, "modified_at": None}
 
+    def skim(self, path: str) -> Iterator[dict]:
+        """Like :meth:`entries`, but a mounted folder is streamed and none of its entries has a ``length`` yet.
+
+        There every length costs a request of its own, which is left to whichever task is dealt the entry.
+        """
+        store, location = self._locate(path)
+        if not (isinstance(store, LocalFileSystem) and os.path.isdir(location)):
+            yield from self.entries(path)
+            return
+        with suppress(FileNotFoundError), os.scandir(location) as names:
+            for found in names:
+                yield {"path": posixpath.join(path, found.name), "length": None, "modified_at": None}
+
+    def is_as_listed(self, file: dict) -> bool:
+        """Whether the file at a row's ``path`` still has the row's ``modified_at``."""
+        listed = (file["modified_at"] - _EPOCH) // timedelta(microseconds=1)
+        return [now["modified_at"] for now in self.entries(file["path"])] == [listed]
+
     def open(self, path: str) -> pa.NativeFile:
         """A file for reading at any offset. Its bytes come as they are stored, whatever its name ends in."""
         store, location = self._locate(path)

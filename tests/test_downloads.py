@@ -10,9 +10,11 @@ import pytest
 
 from courselens.cli import main
 from courselens.plans import downloads
+from courselens.settings import REMEMBERED_POLLS
 from courselens.sources import arrivals, commits, master
 from courselens.sources.files import read_pages
 from courselens.sources.listing import list_files, with_payloads
+from courselens.sources.task_files import TaskFiles
 from courselens.streaming import landing
 from tests.support import assert_same_rows, frame, lay_out, rows_of, scratch_entries
 
@@ -39,6 +41,14 @@ def test_a_listing_leaves_nothing_out(spark, tmp_path):
         assert_same_rows(list_files(spark, f"{tmp_path}/{path}").select("length"), [(size,) for size in found])
 
 
+def test_the_task_that_opens_a_flat_folder_leaves_its_files_to_the_others(spark, tmp_path):
+    lay_out(tmp_path, {f"{size}.csv": b"x" * size for size in range(300)})
+    (tmp_path / "dangling").symlink_to(tmp_path / "nowhere")
+    assert [entry["length"] for entry in TaskFiles().skim(str(tmp_path))] == [None] * 301
+    listed = list_files(spark, str(tmp_path)).select("relative_path", "length")
+    assert_same_rows(listed, [(f"{size}.csv", size) for size in range(300)])
+
+
 def test_a_file_that_has_vanished_has_no_payload(spark, tmp_path):
     listed = frame(spark, "path string", [(f"{tmp_path}/gone.csv",)])
     assert rows_of(with_payloads(listed, 1, 0).select("payload")) == [(None,)]
@@ -115,6 +125,22 @@ def test_a_file_that_is_still_being_written_adds_no_rows_until_it_is_quiet(spark
     assert_same_rows(account.select("outcome", "records"), [("vanished", 0), ("appended", 1)])
 
 
+def test_the_stream_forgets_cleared_files_and_repeats_none_that_stay(spark, tmp_path, configure):
+    configure({REMEMBERED_POLLS.setting: 1})
+    lay_out(tmp_path / "inbox", {"instructor=Ada/a.csv": _sheet(1), "instructor=Bo/a.csv": _sheet(2)})
+
+    def poll() -> int:
+        stream = _ingest(spark, tmp_path)
+        stream.awaitTermination()
+        return stream.lastProgress.stateOperators[0].numRowsTotal
+
+    assert poll() == 2
+    (tmp_path / "inbox" / "instructor=Bo").rename(tmp_path / "archive")
+    assert [poll() for _ in range(3)] == [2, 0, 1]
+    assert _values(spark, tmp_path) == [1, 2]
+    assert landing.read_download_account(spark, f"{tmp_path}/job").count() == 2
+
+
 def test_a_late_download_opens_none_of_the_batches_since(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(arrivals, "_MIN_SPARED_BATCHES", 2)
     lay_out(tmp_path / "inbox", {f"{number}@Ada@a.csv": _sheet(number) for number in (20, 30)})
