@@ -4,8 +4,9 @@ Tokenizer A is byte-level and B is SentencePiece; both see a text with a space b
 ends at the same byte, the two are *linked*, and the links cut both sequences into *groups* that cover equal bytes.
 
 No token reaches across the start of a word, so a task aligns each distinct word once and puts its texts together
-from those. And of two linked tokens one is a suffix of the other, so the vocabularies alone bound the number of
-different links, however large the corpus is. Counting and scoring them therefore shuffles no document.
+from those. A very long word, such as minified code or a book in a script without spaces, is taken a stretch at a time.
+And of two linked tokens one is a suffix of the other, so the vocabularies alone bound the number of different links,
+however large the corpus is. Counting and scoring them therefore shuffles no document.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from courselens.llm.corpus import boxed, default_tokenizer, unboxed
 from courselens.llm.ragged import Ragged, bounded_slices
-from courselens.llm.token_spans import ByteLevelTokens, PieceTokens, byte_spans
+from courselens.llm.token_spans import ByteLevelTokens, PieceTokens, byte_spans, windowed_spans
 
 OUTPUTS = {
     "n_a": "bigint",
@@ -43,6 +44,8 @@ _DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 _LINK_TYPE = np.dtype("<u4")
 # The text that a task aligns at one time, that it hands to a tokenizer at one time, and what it remembers of words.
 _CHUNK_BYTES, _PASSAGE_BYTES, _MEMORY_BYTES = 1 << 20, 2 << 10, 32 << 20
+# The new words whose tokens are grouped at one time. A longer word is cut into stretches of about this size.
+_STRETCH_BYTES = 128 << 10
 
 
 @dataclass(frozen=True)
@@ -111,10 +114,13 @@ def score_links(aligned: DataFrame, counts: DataFrame, tokenizers: TokenizerPair
 
     Adds, or replaces, ``n_links``, the ``n_best`` of them that are best for their B id, ties included, and the
     ``count_sum`` over all of them. A link that the counts lack counts 0. The counts are collected and sent to all
-    tasks, and have at most one row per linkable pair.
+    tasks, and have at most one row per linkable pair. Counts that other tokenizers made raise ``ValueError``.
     """
     known = counts.toArrow()
-    places = np.searchsorted(tokenizers.linkable, _packed(known["a_id"].to_numpy(), known["b_id"].to_numpy()))
+    pairs = _packed(known["a_id"].to_numpy(), known["b_id"].to_numpy())
+    if not np.isin(pairs, tokenizers.linkable).all():
+        raise ValueError("the counts hold pairs of ids that these tokenizers cannot link")
+    places = np.searchsorted(tokenizers.linkable, pairs)
     is_best, frequency = np.zeros(len(tokenizers.linkable), bool), np.zeros(len(tokenizers.linkable), np.int64)
     is_best[places], frequency[places] = known["is_best"].to_numpy(), known["links"].to_numpy()
     names = ("n_links", "n_best", "count_sum")
@@ -145,8 +151,8 @@ class _Aligner:
         is_lossy = self._known["is_lossy"].to_numpy(zero_copy_only=False)
         is_whole = Ragged(is_lossy[numbers.values], numbers.offsets).sums() == 0
         kept = Ragged.of_sizes(numbers.values[np.repeat(is_whole, numbers.sizes)], numbers.sizes * is_whole)
-        joined = [_joined(self._known[name].take(kept.values), kept.offsets, OUTPUTS[name]) for name in self._outputs]
-        return pa.StructArray.from_arrays(joined, self._outputs)
+        joined = {name: _joined(self._known[name].take(kept.values), kept.offsets) for name in self._outputs}
+        return pa.StructArray.from_arrays([_typed(joined[name], OUTPUTS[name]) for name in joined], self._outputs)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The place of each word among the known ones, which the new ones join. The earliest are never forgotten."""
@@ -154,12 +160,14 @@ class _Aligner:
             self._known = self._known[: len(self._known) // 2]
         encoded = pa.concat_arrays([self._known["word"], words]).dictionary_encode()
         places, new = encoded.indices.to_numpy()[len(self._known) :], encoded.dictionary[len(self._known) :]
-        slices = bounded_slices(pc.binary_length(new).to_numpy(), _CHUNK_BYTES)
+        slices = bounded_slices(pc.binary_length(new).to_numpy(), _STRETCH_BYTES)
         self._known = pa.concat_batches([self._known, *(self._align_words(new[rows]) for rows in slices)])
         return places
 
     def _align_words(self, words: pa.Array) -> pa.RecordBatch:
         text, sides = Ragged.of_bytes(words), (self._tokenizers.a, self._tokenizers.b)
+        if len(text.values) > _STRETCH_BYTES:
+            return self._align_long_word(words)
         passages = _passages(text) if all(side.splits_at_spaces for side in sides) else words.to_pylist()
         encoded, is_lossy = [], np.zeros(len(text), bool)
         for side in sides:
@@ -168,11 +176,29 @@ class _Aligner:
             spelt = Ragged(decoded.values, decoded.offsets[firsts]).to_binary()
             is_lossy |= pc.not_equal(spelt, words).to_numpy(zero_copy_only=False)
             encoded.append((Ragged(ids, firsts), ends))
-        (a, a_ends), (b, b_ends) = (_without(tokens, ends, is_lossy) for tokens, ends in encoded)
-
+        columns = self._grouped(text.offsets, [_without(tokens, ends, is_lossy) for tokens, ends in encoded])
+        return pa.record_batch({"word": words, "is_lossy": is_lossy, **columns})
+
+    def _align_long_word(self, word: pa.Array) -> pa.RecordBatch:
+        """Cuts one word where tokens of both kinds end, and groups the tokens of each stretch on their own."""
+        text, sides = word[0].as_py(), (self._tokenizers.a, self._tokenizers.b)
+        encoded = [windowed_spans(side, text) for side in sides]
+        is_lossy = any(_decoded(side.decoded, ids) != text for side, (ids, _) in zip(sides, encoded))
+        bounds = [0, 0] if is_lossy else _stretch_bounds(*(ends for _, ends in encoded))
+        stretches = [
+            pa.record_batch(self._grouped(np.array(stretch), [_within(*tokens, stretch) for tokens in encoded]))
+            for stretch in pairwise(bounds)
+        ]
+        stretches, all_of_them = pa.concat_batches(stretches), np.array([0, len(stretches)])
+        columns = {name: _joined(stretches[name], all_of_them) for name in self._outputs}
+        return pa.record_batch({"word": word, "is_lossy": [is_lossy], **columns})
+
+    def _grouped(self, offsets: np.ndarray, encoded: Sequence[tuple[Ragged, np.ndarray]]) -> dict:
+        """The outputs of the words between some byte offsets, from the ids and the ends of their A and B tokens."""
+        (a, a_ends), (b, b_ends) = encoded
         cuts, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        first_groups = np.searchsorted(cuts, text.offsets, "right")
-        word_starts = np.repeat(text.offsets[:-1], np.diff(first_groups))
+        first_groups = np.searchsorted(cuts, offsets, "right")
+        word_starts = np.repeat(offsets[:-1], np.diff(first_groups))
         links = np.searchsorted(self._tokenizers.linkable, _packed(a.values[a_last], b.values[b_last]))
         columns = {
             "n_a": a.sizes,
@@ -186,7 +212,7 @@ class _Aligner:
             "groups": _spelt_groups(a, a_last, b, b_last),
             "links": Ragged(links.astype(_LINK_TYPE), first_groups).to_binary(),
         }
-        return pa.record_batch({"word": words, "is_lossy": is_lossy, **{name: columns[name] for name in self._outputs}})
+        return {name: columns[name] for name in self._outputs}
 
 
 def _word_starts(texts: Ragged) -> np.ndarray:
@@ -220,6 +246,28 @@ def _without(tokens: Ragged, ends: np.ndarray, is_dropped: np.ndarray) -> tuple[
     return Ragged.of_sizes(tokens.values[is_kept], tokens.sizes * ~is_dropped), ends[is_kept]
 
 
+def _decoded(vocabulary: Ragged, ids: np.ndarray) -> bytes:
+    firsts = range(0, len(ids), _STRETCH_BYTES)
+    return b"".join(vocabulary.take(ids[first : first + _STRETCH_BYTES]).values.tobytes() for first in firsts)
+
+
+def _stretch_bounds(a_ends: np.ndarray, b_ends: np.ndarray) -> list[int]:
+    """Some of the bytes at which tokens of both kinds end, about ``_STRETCH_BYTES`` apart, from 0 to the last."""
+    is_a_end, is_link = np.zeros((2, a_ends[-1] + 1), bool)
+    is_a_end[a_ends] = True
+    is_link[b_ends] = is_a_end[b_ends]
+    bounds = [0]
+    while bounds[-1] < a_ends[-1]:
+        earliest = min(bounds[-1] + _STRETCH_BYTES, int(a_ends[-1]))
+        bounds.append(earliest + int(is_link[earliest:].argmax()))
+    return bounds
+
+
+def _within(ids: np.ndarray, ends: np.ndarray, stretch: tuple[int, int]) -> tuple[Ragged, np.ndarray]:
+    first, last = np.searchsorted(ends, np.array(stretch, ends.dtype), "right")
+    return Ragged.of_sizes(ids[first:last], np.array([last - first])), ends[first:last]
+
+
 def _spelt_groups(a: Ragged, a_last: np.ndarray, b: Ragged, b_last: np.ndarray) -> pa.Array:
     """The groups of each word as text, with a semicolon behind every group."""
     b_before = np.append(0, b_last + 1)[:-1]
@@ -233,16 +281,22 @@ def _spelt_groups(a: Ragged, a_last: np.ndarray, b: Ragged, b_last: np.ndarray)
     return Ragged(tokens.values, tokens.offsets[a.offsets + b.offsets]).to_binary()
 
 
-def _joined(per_word: pa.Array, first_words: np.ndarray, kind: str) -> pa.Array:
-    """One output of each text, from that of its words."""
-    if kind == "bigint":
-        return pa.array(Ragged(per_word.to_numpy(), first_words).sums())
-    if kind == "array<int>":
-        parts = Ragged.of_lists(per_word)
-        return _lists(parts.values, parts.offsets[first_words])
-    parts = Ragged.of_bytes(per_word)
-    texts = Ragged(parts.values, parts.offsets[first_words]).to_binary().cast(pa.binary())
-    return texts if kind == "binary" else pc.ascii_rtrim(texts.view(pa.string()), ";")
+def _joined(parts: pa.Array, first_parts: np.ndarray) -> pa.Array:
+    """One output of each text, from that of its parts: counts are summed, and lists and bytes laid end to end."""
+    if pa.types.is_integer(parts.type):
+        return pa.array(Ragged(parts.to_numpy(), first_parts).sums())
+    if pa.types.is_list(parts.type):
+        lists = Ragged.of_lists(parts)
+        return _lists(lists.values, lists.offsets[first_parts])
+    data = Ragged.of_bytes(parts)
+    return Ragged(data.values, data.offsets[first_parts]).to_binary()
+
+
+def _typed(output: pa.Array, kind: str) -> pa.Array:
+    """An output in the type that Spark expects. Groups lose the semicolon behind the last one."""
+    if kind == "string":
+        return pc.ascii_rtrim(output.cast(pa.binary()).view(pa.string()), ";")
+    return output.cast(pa.binary()) if kind == "binary" else output
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

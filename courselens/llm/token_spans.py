@@ -3,6 +3,10 @@
 Both libraries report spans in characters. Those are right wherever a token ends between characters. A token that
 ends inside one is reported as covering all of that character, or none of it, and its end is then worked out from the
 bytes that it decodes to.
+
+Both also need some hundred bytes of memory for each byte of a text, so a long one is encoded in overlapping windows.
+A sequence of tokens is the byte-pair encoding of its text exactly if every two neighbours are that of theirs. Two
+windows that have the same token in the same place can therefore be joined there without changing the result.
 """
 
 from __future__ import annotations
@@ -23,6 +27,10 @@ from courselens.llm.bpe import byte_letters
 from courselens.llm.ragged import Ragged, running_totals
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+# How far each window reaches beyond the one before, and how much text around a place decides whether it is split.
+_WINDOW_BYTES, _CONTEXT_BYTES = 32 << 10, 16
+# Stands before a window: the space that every text starts with, and a control character that merges with nothing.
+_LEAD_IN = b" \x01"
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,7 @@ class ByteLevelTokens:
     Attributes:
         decoded: the bytes of every id.
         splits_at_spaces: whether a text's tokens are those of its parts, if it is cut where spaces follow a word.
+        joins_windows: whether it merges pairs and splits by nearby text alone, so that windows can be joined.
     """
 
     def __init__(self, path: str) -> None:
@@ -60,6 +69,7 @@ class ByteLevelTokens:
         self.decoded = Ragged.of_bytes(pa.array([entries.get(number, b"") for number in range(max(entries) + 1)]))
         only_special = all(token["special"] for token in spec["added_tokens"])
         self.splits_at_spaces = splitter.get("use_regex", False) and only_special and not spec["normalizer"]
+        self.joins_windows = self.splits_at_spaces and spec["model"].get("type") == "BPE"
 
     def spans(self, text: str) -> CoarseSpans:
         """The tokens of a text."""
@@ -83,6 +93,7 @@ class PieceTokens:
         ]
         self.decoded = Ragged.of_bytes(pa.array(entries))
         self.splits_at_spaces = not any(map(re.compile(rb"[^ ] ").search, entries))
+        self.joins_windows = not _is_unigram(self._model)
 
     def spans(self, text: str) -> CoarseSpans:
         """The tokens of a text whose first character is the space that the model adds by itself."""
@@ -114,5 +125,50 @@ def byte_spans(tokens: ByteLevelTokens | PieceTokens, texts: Sequence[bytes]) ->
     return ids, starts, ends
 
 
+def windowed_spans(tokens: ByteLevelTokens | PieceTokens, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and ends that :func:`byte_spans` gives for one text, from encoding a window of it at a time.
+
+    If windows cannot be joined, or two of them share no token, the text is encoded whole.
+    """
+    runs = tokens.joins_windows and _joined_runs(tokens, text) or [byte_spans(tokens, [text])[::2]]
+    return tuple(np.concatenate(column, dtype=np.int32) for column in zip(*runs))
+
+
+def _joined_runs(tokens: ByteLevelTokens | PieceTokens, text: bytes) -> list[tuple[np.ndarray, np.ndarray]] | None:
+    """The ids and ends that each window contributes. A window starts at a token's end, to stay in step with repeats."""
+    sizes, runs = tokens.decoded.sizes, []
+    margin, limit = int(sizes.max()) + _CONTEXT_BYTES, _character_start(text, _WINDOW_BYTES)
+    ids, _, ends = byte_spans(tokens, [text[:limit]])
+    while limit < len(text):
+        start = _character_start(text, int(ends[ends <= limit - 6 * margin].max(initial=0)))
+        next_limit = _character_start(text, limit + _WINDOW_BYTES)
+        next_ids, _, next_ends = byte_spans(tokens, [_LEAD_IN + text[start:next_limit]])
+        next_ends += start - len(_LEAD_IN)
+        shared, own, other = np.intersect1d(ends, next_ends, return_indices=True)
+        is_inside = (shared - sizes[ids[own]] >= start + margin) & (shared <= limit - margin)
+        joints = np.flatnonzero(is_inside & (ids[own] == next_ids[other]))
+        if not len(joints):
+            return None
+        kept, skipped = own[joints[0]], other[joints[0]]
+        runs.append((ids[:kept], ends[:kept].astype(np.int32)))
+        ids, ends, limit = next_ids[skipped:], next_ends[skipped:], next_limit
+    return [*runs, (ids, ends)]
+
+
+def _character_start(text: bytes, position: int) -> int:
+    """The first byte of the character at a position; the text's end if it lies beyond."""
+    while position < len(text) and text[position] & 0xC0 == 0x80:
+        position -= 1
+    return min(position, len(text))
+
+
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank several encodings, and the library has no plainer way to tell a model's kind."""
+    try:
+        return bool(model.nbest_encode("a", nbest_size=2))
+    except RuntimeError:
+        return False
+
+
 def _columns(spans: Iterable[tuple[int, int]]) -> np.ndarray:
     return np.fromiter(chain.from_iterable(spans), np.int64).reshape(-1, 2).T
