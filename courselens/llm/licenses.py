@@ -116,7 +116,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     copyright line of a software licence's header.
 
     Rows are scanned independently and whole, repeated ones and null ids included. A null or empty text, like any
-    without a finding, has no labels, null terms and a score of 0.
+    without a finding, has no labels, null terms and a score of 0. Bytes that are not UTF-8 become replacement
+    characters, which are parts of words, and offsets count in the text so mended.
 
     Args:
         notices: the phrases to look for, each with its label.

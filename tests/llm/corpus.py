@@ -31,6 +31,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENT
     return frame(spark, schema, rows).repartition(3).withColumns({name: F.lit("mine") for name in CLASHING})
 
 
+def undecoded_documents(spark: SparkSession, rows: Iterable[tuple[int, bytes]]) -> DataFrame:
+    """Documents whose texts are the given bytes, be they UTF-8 or not."""
+    return documents(spark, rows, "doc_id bigint, text binary").withColumn("text", F.col("text").cast("string"))
+
+
 def with_extras(rows: Iterable[tuple]) -> list[tuple]:
     return [(*row, *["mine"] * len(CLASHING)) for row in rows]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from courselens.llm import queries
 from courselens.llm.infilling import Infilling, fill_in_middle, restore_text
 from courselens.llm.wavelet import WaveletMatrix
-from tests.llm.corpus import CLASHING, documents, prose
+from tests.llm.corpus import CLASHING, documents, prose, undecoded_documents
 from tests.support import assert_same_rows, physical_plan
 
 UNITS = {"character": r"(?s).", "word": r"(?a)(?=[\s\S])\S*[^\S\n]*\n?", "line": r"[^\n]*\n|[^\n]+"}
@@ -63,6 +63,15 @@ def test_odd_rows_equal_plain_slicing_and_are_restored(spark, how):
     assert infilled.columns[2 : 2 + len(CLASHING)] == CLASHING and infilled.where("cuts != 0").isEmpty()
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # Deliberately corrupted texts, made up for the test.
+    rows = list(enumerate([b"\x80start", b"in \xff\xfe between", b"cut short \xe4\xb8"] * 10))
+    infilled = fill_in_middle(undecoded_documents(spark, rows))
+    result = infilled.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output")
+    mended = [(doc_id, data.decode(errors="replace")) for doc_id, data in rows]
+    assert_same_rows(result, [(row[0], *_infilled(*row, Infilling())) for row in mended])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert fill_in_middle(documents(spark, [])).collect() == []
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courselens.llm import queries
 from courselens.llm.license_terms import TERMS, evaluate, label_of
 from courselens.llm.licenses import NOTICES, keep_licensed, scan_licenses
-from tests.llm.corpus import documents, with_extras
+from tests.llm.corpus import documents, undecoded_documents, with_extras
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 RANKS = {"CC0-1.0": 0, "MIT": 1, "GPL-2.0 WITH Classpath-exception-2.0": 2, "GPL-3.0+": 3, "CC-BY-NC-4.0": 4, "Odd": 6}
@@ -132,6 +132,13 @@ def test_notices_that_another_finding_explains_do_not_tighten_the_terms(spark):
     assert_same_rows(scanned.select("text", "terms"), cases.items())
 
 
+def test_bytes_that_are_not_utf8_are_parts_of_words(spark):
+    # Deliberately corrupted texts, made up for the test.
+    docs = undecoded_documents(spark, [(1, b"\xff MIT License"), (2, b"MIT \xff License"), (3, b"MIT License\x80")])
+    scanned = scan_licenses(docs).select("doc_id", "n_words", "labels", "findings.start")
+    assert_same_rows(scanned, [(1, 3, ["mit"], [4]), (2, 3, [], []), (3, 2, [], [])])
+
+
 def test_own_notices_and_an_empty_table(spark):
     scanned = scan_licenses(documents(spark, [(1, "Licence ouverte, État")]), {"Ouverte / État": "etalab"})
     assert rows_of(scanned.select("labels", "terms")) == [(["etalab"], "unknown")]
