@@ -34,6 +34,7 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "the download folder"},
     "--quiet-seconds": {"type": int, "default": 0, "help": "wait until a download has not changed for so long"},
     "--job": {"required": True, "help": "the folder for the stream's checkpoint and its account of the files"},
+    "--verify-in": {"help": "count each file's rows in this master table before calling it safe to delete"},
     "--output": {"required": True, "help": "the folder to publish in"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "--only": {"help": "one department, course or instructor instead of all"},
@@ -91,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
         ("manifest", _manifest, "--roster", "--start", "--stop", "--export-url", "--save"),
         ("ingest", _ingest, "--data", "--master", "--start", "--stop"),
         ("watch", _watch, "--landing", "--master", "--job", "--every", "--quiet-seconds"),
-        ("reconcile", _reconcile, "--landing", "--job", "--save"),
+        ("reconcile", _reconcile, "--landing", "--job", "--verify-in", "--save"),
         ("import", _import, "--csv", "--master"),
         ("export", _export, "--master", "--output"),
         ("refresh", _refresh, "--data", "--landing", "--output", *_SITE_OPTIONS, "--save"),
@@ -201,7 +202,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare a download folder with its account, and write the list of the files that are safe to delete."""
-    return downloads.summarise_clearing(downloads.plan_clearing(spark, options.landing, options.job))
+    return downloads.summarise_clearing(downloads.plan_clearing(spark, options.landing, options.job, options.verify_in))
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -11,9 +11,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courselens.sources import commits
+from courselens.sources import commits, master
+from courselens.sources.arrivals import Span
 from courselens.sources.listing import list_files
-from courselens.sources.scratch import observing
+from courselens.sources.scratch import materialize, observing, temporary_scratch
 from courselens.streaming import landing
 
 log = logging.getLogger(__name__)
@@ -21,13 +22,17 @@ log = logging.getLogger(__name__)
 _PARTIAL_SUFFIX = ".crdownload"
 
 
-def reconcile_downloads(spark: SparkSession, folder: str, job_folder: str) -> DataFrame:
+def reconcile_downloads(spark: SparkSession, folder: str, job_folder: str, verify_in: str | None = None) -> DataFrame:
     """Every file in the download folder, with its ``state``.
 
     That is 'partial' while the browser is writing it, 'other' if it is no CSV file, 'waiting' until it has been
     ingested, and then 'removable' if its rows are in the master or 'rejected' if they could not be used.
+
+    Args:
+        verify_in: the folder of the master. Without it the account is trusted. With it, each file's rows are counted
+            there, and it is 'incomplete' if some are missing, as after the master was restored from a backup.
     """
-    outcomes = landing.read_download_account(spark, job_folder).select(*landing.DOWNLOAD_KEY, "outcome")
+    outcomes = landing.read_download_account(spark, job_folder).select(*landing.DOWNLOAD_KEY, "outcome", "records")
     state = (
         F.when(F.col("path").endswith(_PARTIAL_SUFFIX), "partial")
         .when(~F.col("path").endswith(landing.FINISHED_SUFFIX), "other")
@@ -35,18 +40,20 @@ def reconcile_downloads(spark: SparkSession, folder: str, job_folder: str) -> Da
         .when(F.col("outcome") == "appended", "removable")
     )
     files = landing.label_downloads(list_files(spark, folder)).join(outcomes, list(landing.DOWNLOAD_KEY), "left")
-    return files.withColumn("state", state.otherwise("rejected")).drop("file_id")
+    states = files.withColumn("state", state.otherwise("rejected"))
+    return (_verified(states, verify_in) if verify_in else states).drop("file_id")
 
 
-def plan_clearing(spark: SparkSession, folder: str, job_folder: str) -> DataFrame:
+def plan_clearing(spark: SparkSession, folder: str, job_folder: str, verify_in: str | None = None) -> DataFrame:
     """Stores and returns :func:`reconcile_downloads`, in a new release of the job's ``clearing`` folder.
 
     Beside its ``states`` lie two lists of paths, relative to the download folder and each ended by a NUL byte: the
     removable ``files``, and the ``folders`` that would then be empty, the deepest first. The lists are for use at
     once, since a browser may save a new file under a listed name.
     """
-    is_removable, reconciled = F.col("state") == "removable", reconcile_downloads(spark, folder, job_folder)
-    with commits.commit(spark, f"{job_folder}/clearing", replace=True) as release:
+    is_removable = F.col("state") == "removable"
+    with temporary_scratch(spark), commits.commit(spark, f"{job_folder}/clearing", replace=True) as release:
+        reconciled = reconcile_downloads(spark, folder, job_folder, verify_in)
         _, totals = observing(
             reconciled, lambda rows: rows.write.parquet(f"{release}/states"), removable=F.count_if(is_removable)
         )
@@ -66,3 +73,11 @@ def summarise_clearing(states: DataFrame) -> DataFrame:
     totals = states.groupBy("instructor", "state").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
     all_removable = F.bool_and(F.col("state") == "removable").over(Window.partitionBy("instructor"))
     return totals.withColumn("folder_removable", all_removable)
+
+
+def _verified(states: DataFrame, master_folder: str) -> DataFrame:
+    """Opens only the batches of the master in whose ranges the files arrived."""
+    stored, ranges = observing(states, materialize, **master.download_ranges())
+    spans = [Span(feed, *ranges[feed]) for feed in master.DOWNLOAD_FEEDS if None not in ranges[feed]]
+    state = F.expr("if(state = 'removable' AND records_held < records, 'incomplete', state)")
+    return master.with_records_held(stored, master_folder, spans).withColumn("state", state)

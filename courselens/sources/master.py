@@ -10,6 +10,9 @@ the batches whose range overlaps its own. New arrivals overlap none, and late on
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ MASTER_SCHEMA = (
 )
 # The feeds, in order of precedence.
 FEEDS = RESPONSES, NUMBERED_DOWNLOADS, TIMED_DOWNLOADS = "responses", "numbered-downloads", "timed-downloads"
+DOWNLOAD_FEEDS = (NUMBERED_DOWNLOADS, TIMED_DOWNLOADS)
 # The room in a src_seq for the records of one document, and for documents that arrive under the same number.
 _ROOM = 10**9
 _VERBATIM_MARKER = "_verbatim"
@@ -76,8 +80,23 @@ def append_downloads(rows: DataFrame, folder: str, span: Span, in_pieces: bool =
         in_pieces: a download's rows may lie in several partitions. An interrupted append can then have left only some
             of them, so each row is looked for, and not just the first of each download.
     """
-    tiebreak = F.pmod(F.xxhash64("path", "modified_at"), _ROOM)
-    return _append(rows, folder, span, download_number(span.feed), tiebreak, in_pieces)
+    return _append(rows, folder, span, download_number(span.feed), _download_tiebreak(), in_pieces)
+
+
+def with_records_held(downloads: DataFrame, folder: str, spans: Iterable[Span]) -> DataFrame:
+    """Adds the ``records_held`` of each download: how many rows the master has from it. Only the spans are read."""
+    spark = downloads.sparkSession
+    arrived = [read_arrivals(spark, folder, span) for span in spans]
+    rows = reduce(DataFrame.union, arrived, empty_table(spark, MASTER_SCHEMA))
+    held = rows.groupBy(F.expr("src_seq - record_no AS arrival"), "path").agg(F.count("*").alias("records_held"))
+    arrival = F.coalesce(*[_arrival(feed, download_number(feed), _download_tiebreak()) for feed in DOWNLOAD_FEEDS])
+    counted = downloads.withColumn("arrival", arrival).join(held, ["arrival", "path"], "left")
+    return counted.select(*downloads.columns, F.zeroifnull("records_held").alias("records_held"))
+
+
+def download_ranges() -> dict[str, Column]:
+    """Aggregates downloads to their least and greatest arrival number in each feed; to nulls if it has none."""
+    return {feed: F.array(F.min(download_number(feed)), F.max(download_number(feed))) for feed in DOWNLOAD_FEEDS}
 
 
 def download_number(feed: str) -> Column:
@@ -108,6 +127,10 @@ def _appended(folder: str) -> str:
     return f"{folder}/appended"
 
 
+def _download_tiebreak() -> Column:
+    return F.pmod(F.xxhash64("path", "modified_at"), _ROOM)
+
+
 def _arrival(feed: str, number: Column, tiebreak: Column) -> Column:
     """The ``src_seq`` just before a document's first record."""
     return ((F.expr(f"{(FEEDS.index(feed) + 1) * 2**64}BD") + number) * _ROOM + tiebreak) * _ROOM

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import time
 from pathlib import Path
 
@@ -178,3 +179,20 @@ def test_only_files_whose_rows_are_in_the_master_are_listed_for_removal(spark, t
     _ingest(spark, tmp_path).awaitTermination()
     assert _values(spark, tmp_path) == [1, 2, 3, 4]
     assert downloads.reconcile_downloads(spark, str(inbox), job).where("state = 'waiting'").isEmpty()
+
+
+def test_a_file_whose_rows_a_restored_master_lacks_is_not_listed_for_removal(spark, tmp_path):
+    inbox, job, backup = tmp_path / "inbox", f"{tmp_path}/job", f"{tmp_path}/backup"
+    lay_out(inbox, {"1@Ada@early.csv": _sheet(1, 2), "instructor=Ada/early.csv": _sheet(3)})
+    _ingest(spark, tmp_path).awaitTermination()
+    shutil.copytree(tmp_path / "master", backup)
+    lay_out(inbox, {"1@Bo@late.csv": _sheet(4), "instructor=Bo/late.csv": _sheet(5), "instructor=Cy/a.csv": _sheet()})
+    _ingest(spark, tmp_path).awaitTermination()
+
+    held = downloads.reconcile_downloads(spark, str(inbox), job, f"{tmp_path}/master").select("state", "records_held")
+    assert_same_rows(held, [("removable", records) for records in (2, 1, 1, 1, 0)])
+    main(["reconcile", f"--landing={inbox}", f"--job={job}", f"--verify-in={backup}", f"--save={tmp_path}/summary"])
+    summary = spark.read.parquet(f"{tmp_path}/summary").select("instructor", "state", "files")
+    assert_same_rows(summary, [("Ada", "removable", 2), ("Bo", "incomplete", 2), ("Cy", "removable", 1)])
+    listed = "".join(map(Path.read_text, Path(commits.current_release(spark, f"{job}/clearing")).glob("files/part-*")))
+    assert listed.count("early") == 2 and "late" not in listed
