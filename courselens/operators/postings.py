@@ -12,10 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courselens.operators.joins import lookup, tiled_join
+from courselens.operators.joins import lookup, might_be_among
 from courselens.operators.search import GRAM_WIDTHS, RESULTS_SHOWN, distinct_queries, gram_width
+from courselens.settings import SHUFFLE_PARTITIONS
 from courselens.sources import clustered
-from courselens.sources.scratch import materialize
+from courselens.sources.scratch import materialize, scratch_table
+
+# An entry's found grams, each at its position. The gaps hold a byte that is no part of UTF-8, so no query spans one.
+_LAID_OUT = """aggregate(sort_array(found), X'', (laid, tile) ->
+    if(tile.position + length(tile.gram) <= length(laid), laid, rpad(laid, tile.position, X'FF') || tile.gram))"""
+_STRETCHES = """array_distinct(flatten(transform(proposals, tile -> transform(tile.shapes, shape ->
+    CAST(substring(laid, tile.position - shape.offset + 1, shape.size) AS string)))))"""
 
 
 class StoredIndex(NamedTuple):
@@ -46,27 +53,32 @@ def entry_postings(entries: DataFrame) -> DataFrame:
 def search_postings(index: StoredIndex, terms: DataFrame, k: int = RESULTS_SHOWN) -> DataFrame:
     """The rows of :func:`~courselens.operators.search.search_top_k`, from the postings of the terms' own tiles.
 
-    A query's rarest tile proposes where it may start, and each other tile is then looked up at just those places.
+    A query's rarest tile proposes where it may start. Queries that share that tile are not paired with its postings
+    one by one: the tile carries only their distinct *shapes*, an offset and a size. Each entry lays out the tiles found
+    in it and cuts the proposed stretches from them, and those that equal a query are its matches. An entry's work is
+    thus bounded by its own length, however many queries there are.
     """
-    tiles = materialize(_with_tiles(distinct_queries(terms)))
+    queries = distinct_queries(terms)
+    tiles = materialize(_with_tiles(queries))
     frequencies = lookup(tiles, clustered.matching(index.grams, tiles, "gram"), ["gram"]).fillna({"frequency": 0})
     rarest = frequencies.groupBy("query").agg(F.min(F.struct("frequency", "offset", "gram")).alias("tile"))
-    proposers = materialize(rarest.select("query", "tile.*").where("frequency > 0"))
-
-    postings = clustered.matching(index.postings, tiles, "gram")
-    starts = tiled_join(proposers, postings, ["gram"]).selectExpr("query", "entry_no", "position - offset AS start")
-    needed = _with_tiles(starts.where("start >= 0")).withColumn("position", F.expr("start + offset"))
-    matches = (
-        needed.join(postings, ["gram", "entry_no", "position"], "left_semi")
-        .repartition("query", "entry_no")
-        .groupBy("query", "entry_no", "start")
-        .agg(F.expr("count(*) = max(tile_count) AS is_whole"))
-        .where("is_whole")
-        .select("query", "entry_no")
-        .distinct()
+    shapes = F.expr("collect_set(struct(tile.offset, octet_length(query) AS size)) AS shapes")
+    proposers = scratch_table(rarest.where("tile.frequency > 0").groupBy("tile.gram").agg(shapes), "proposers")
+
+    proposal = F.when(F.isnotnull("shapes"), F.struct("position", "shapes"))
+    stretches = (
+        lookup(clustered.matching(index.postings, tiles, "gram"), proposers, ["gram"])
+        .repartition(SHUFFLE_PARTITIONS.of(terms.sparkSession), "entry_no")
+        .groupBy("entry_no")
+        .agg(F.collect_list(F.struct("position", "gram")).alias("found"), F.collect_list(proposal).alias("proposals"))
+        .withColumn("laid", F.expr(_LAID_OUT))
+        .selectExpr("entry_no", f"explode({_STRETCHES}) AS query")
     )
-    place = F.row_number().over(Window.partitionBy("query").orderBy("entry_no"))
-    hits = materialize(matches.select("query", place.alias("place"), "entry_no").where(f"place <= {k}"))
+    likely = might_be_among(*[rows.withColumn("hash", F.xxhash64("query")) for rows in (stretches, queries)], "hash")
+    # Spark applies this limit before the shuffle too, so a common stretch sends at most k rows per task.
+    place = F.row_number().over(Window.partitionBy("hash", "query").orderBy("entry_no"))
+    firsts = likely.select("query", place.alias("place"), "entry_no").where(f"place <= {k}")
+    hits = materialize(firsts.join(queries, "query", "left_semi"))
     return lookup(hits, clustered.matching(index.entries.drop("dept"), hits, "entry_no"), ["entry_no"])
 
 
@@ -77,10 +89,5 @@ def _with_tiles(rows: DataFrame) -> DataFrame:
         rows.withColumn("bytes", F.col("query").cast("binary"))
         .withColumn("width", gram_width(F.length("bytes")))
         .withColumn("offset", F.explode(offsets))
-        .selectExpr(
-            *rows.columns,
-            "offset",
-            "substring(bytes, offset + 1, width) AS gram",
-            "ceil(length(bytes) / width) AS tile_count",
-        )
+        .selectExpr(*rows.columns, "offset", "substring(bytes, offset + 1, width) AS gram")
     )
