@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from courselens.functions.names import department_of, has_department
 from courselens.functions.numbers import parse_number, ratio
+from courselens.operators.grouping import aggregate_in_slices
 from courselens.settings import DEFAULT_RULES, Rules
 
 GRADE_KEY = ("academic_year", "course", "measure_name", "instructor")
@@ -37,11 +38,9 @@ def valued_grades(grade_rows: DataFrame) -> DataFrame:
 
 def dedupe_grades(grade_rows: DataFrame) -> DataFrame:
     """The earliest value of every grade key. One that is no number still wins over later ones."""
-    return (
-        valued_grades(grade_rows)
-        .groupBy(*GRADE_KEY)
-        .agg(F.min("src_seq").alias("src_seq"), F.min_by("value", "src_seq").alias("value"))
-    )
+    valued = valued_grades(grade_rows).select(*GRADE_KEY, "src_seq", "value")
+    earliest = F.min("src_seq").alias("src_seq"), F.min_by("value", "src_seq").alias("value")
+    return aggregate_in_slices(valued, GRADE_KEY, PAIR_KEY, *earliest)
 
 
 def pivot_measures(valued: DataFrame) -> DataFrame:
