@@ -12,9 +12,11 @@ from courselens.functions.names import department_of, has_department
 from courselens.functions.numbers import parse_number, parse_percentage, round_to_millionths
 from courselens.functions.text import strip
 from courselens.operators.grades import GRADE_KEY, LETTER_MEASURES, valued_grades
-from courselens.operators.joins import join_back
+from courselens.operators.grouping import aggregate_in_slices
+from courselens.operators.joins import join_back, lookup, might_be_among
 from courselens.operators.surveys import ANSWERS, named_surveys, title_usage
 from courselens.settings import DEFAULT_RULES, Rules
+from courselens.sources.scratch import scratch_table
 
 FAULTY_FATES = ("no_value", "no_department", "no_instructor", "not_a_number")
 _PLAUSIBLE_TOTALS = (97, 103)
@@ -42,15 +44,17 @@ def grade_conflicts(grade_rows: DataFrame) -> DataFrame:
     """The grade keys whose rows disagree, with the value that is kept and the latest one.
 
     '12' and '12.0' agree, and so do all texts that are no number. A first pass over hashed keys finds the few
-    suspects, so that only their rows are examined in detail.
+    suspects, so that little more than their rows is shuffled whole, and only those are examined in detail.
     """
     valued = valued_grades(grade_rows).withColumn("key_hash", F.xxhash64(*GRADE_KEY))
     # NaN sorts above all numbers and equals itself, so it can stand for the non-numbers.
     comparable = F.coalesce("value", F.lit(float("nan")))
     varies = (F.min(comparable) < F.max(comparable)).alias("varies")
+    hashes = aggregate_in_slices(valued.select("key_hash", "value"), ["key_hash"], ["key_hash"], varies)
+    suspects = scratch_table(hashes.where("varies").select("key_hash"), "suspects")
     row = F.struct("src_seq", "measure_value")
     return (
-        join_back(valued, ["key_hash"], [varies], "varies", "src_seq", "left_semi")
+        lookup(might_be_among(valued, suspects, "key_hash"), suspects, ["key_hash"], "left_semi")
         .groupBy(*GRADE_KEY)
         .agg(
             F.count("*").alias("row_count"),

@@ -6,12 +6,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from courselens.operators import grades
+from courselens.operators import grades, quality
 from courselens.settings import MAX_TASK_ROWS
 from tests.support import assert_same_rows, counting_rows, frame, rows_of
 
 ROWS = [(n, f"year {n % 4}", f"MAT {n // 40}", "A Grades", "5", f"name {n // 4 % 10}") for n in range(20_000)]
 CLEAN = [(year, course, measure, name, n, 5.0) for n, year, course, measure, _, name in ROWS]
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def test_deduplication_adds_tasks_as_the_master_grows(spark, configure):
@@ -28,3 +29,12 @@ def test_the_copies_of_a_hot_grade_key_are_reduced_before_the_shuffle(spark, con
         cleaned = grades.dedupe_grades(frame(spark, "grade_rows", ROWS[:500] + copies))
         assert_same_rows(cleaned, [*CLEAN[:500], (None, None, "A Grades", None, -10_000, 10_000.0)])
     assert 0 < work["shuffled"] < 1000
+
+
+def test_only_the_rows_of_conflicting_keys_are_shuffled_a_second_time(spark, configure):
+    configure(NO_BROADCAST)
+    late = [(30_000, "year 0", "MAT 0", "A Grades", "6", "name 0"), (30_001, *ROWS[1][1:4], "5.0", "name 0")]
+    with counting_rows(spark) as work:
+        conflicts = quality.grade_conflicts(frame(spark, "grade_rows", ROWS + late))
+        assert_same_rows(conflicts, [("year 0", "MAT 0", "A Grades", "name 0", 2, 2, 0, "5", 30_000, "6")])
+    assert 0 < work["shuffled"] < 1.1 * len(ROWS)
