@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from courselens.functions.numbers import parse_number
 from courselens.operators import catalog, grades, hierarchy, tiers
 from courselens.operators.grades import GRADE_KEY, PAIR_KEY
-from courselens.operators.joins import lookup
+from courselens.operators.grouping import task_count
+from courselens.operators.joins import lookup, might_be_among
 from courselens.settings import DEFAULT_RULES, Rules
 from courselens.sources.csv_documents import with_source_order
 from courselens.sources.keyed_tables import KeyedTable
@@ -29,7 +30,8 @@ _GRADE_METRICS = ("dept", "gpa", "total_graded", "a_pct", "b_pct")
 
 def store_clean_grades(grade_rows: DataFrame, folder: str) -> None:
     """Stores the deduplicated master as the table into which :func:`merge_grades` merges."""
-    _clean_grades(grade_rows.sparkSession, folder).replace(grades.dedupe_grades(grade_rows).drop("src_seq"))
+    cleaned = grades.dedupe_grades(grade_rows).drop("src_seq")
+    _clean_grades(grade_rows.sparkSession, folder).replace(cleaned, sliced=True)
 
 
 def read_clean_grades(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,11 +76,13 @@ def upsert_pair_table(
     Returns the pair table with the ``action`` that this run took on each row: 'inserted', 'updated' or 'unchanged'.
     """
     spark = fetched_rows.sparkSession
-    touched = merge_grades(fetched_rows, grades_folder).select(*PAIR_KEY).distinct()
-    values = _clean_grades(spark, grades_folder).read(among=touched)
-    regraded = scratch_table(
-        grades.pair_gpa(grades.pivot_measures(values.withColumn("src_seq", F.lit(0))), rules), "regraded"
-    )
+    touched = scratch_table(merge_grades(fetched_rows, grades_folder).select(*PAIR_KEY).distinct(), "touched")
+    nearby = _clean_grades(spark, grades_folder).read_buckets(touched)
+    # One shuffle by pair serves the pivot and the totals, and only those totals are then matched exactly.
+    hashed = [rows.withColumn("pair_hash", F.xxhash64(*PAIR_KEY)) for rows in (nearby, touched)]
+    values = might_be_among(*hashed, "pair_hash").repartition(task_count(spark, nearby.count()), *PAIR_KEY)
+    totals = grades.pair_gpa(grades.pivot_measures(values.withColumn("src_seq", F.lit(0))), rules)
+    regraded = scratch_table(totals.join(touched, list(PAIR_KEY)), "regraded")
     stored = read_pair_table(spark, pairs_folder, among=regraded.select("course").distinct())
     changes = materialize(_changed_pairs(stored, regraded, rules))
     _pairs(spark, pairs_folder).upsert(changes.drop("action"))

@@ -49,10 +49,19 @@ class KeyedTable:
         touched = self._scan(self.versions(self._buckets_of(among)))
         return self._latest(lookup(touched, among, among.columns, "left_semi"))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Makes the rows the whole table."""
+    def read_buckets(self, keys: DataFrame) -> DataFrame:
+        """All current rows of the buckets in which the keys of a stored frame lie."""
+        return self._latest(self._scan(self.versions(self._buckets_of(keys))))
+
+    def replace(self, rows: DataFrame, sliced: bool = False) -> None:
+        """Makes the rows the whole table.
+
+        Args:
+            sliced: the rows come from :func:`~courselens.operators.grouping.aggregate_in_slices`, sliced by
+                ``bucket_by``. Each slice then lies within one bucket of a new table, and is written where it is.
+        """
         with commits.commit(self.spark, self.folder, replace=True) as path:
-            self._write(materialize(rows), path)
+            self._write(rows if sliced else materialize(rows), path, sliced)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Stores new versions of some keys, all or nothing, and returns them as stored."""
@@ -86,14 +95,16 @@ class KeyedTable:
                 self._write(self._latest(self._scan(layered)), path)
                 storage.create_marker(self.spark, f"{path}/{_COMPACTED_MARKER}")
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame, path: str, sliced: bool = False) -> None:
         """Ranges keep the files few, and share out a bucket that holds a hot course."""
         marker = f"{self.folder}/{_BUCKETS_MARKER}{self._bucket_count()}"
         if not storage.exists(self.spark, marker):
             storage.create_marker(self.spark, marker)
-        order = ["bucket", *self.bucket_by, *self.key]
-        ranges = rows.withColumn("bucket", self._bucket()).repartitionByRange(*order)
-        ranges.sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
+        rows = rows.withColumn("bucket", self._bucket())
+        if not sliced:
+            order = ["bucket", *self.bucket_by, *self.key]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.partitionBy("bucket").parquet(path)
 
     def _scan(self, versions: dict[int, list[str]]) -> DataFrame:
         paths = [path for paths in versions.values() for path in paths]

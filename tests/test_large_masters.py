@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from courselens.operators import grades, quality
+from courselens.plans import incremental
 from courselens.settings import MAX_TASK_ROWS
 from tests.support import assert_same_rows, counting_rows, frame, rows_of
 
@@ -38,3 +39,11 @@ def test_only_the_rows_of_conflicting_keys_are_shuffled_a_second_time(spark, con
         conflicts = quality.grade_conflicts(frame(spark, "grade_rows", ROWS + late))
         assert_same_rows(conflicts, [("year 0", "MAT 0", "A Grades", "name 0", 2, 2, 0, "5", 30_000, "6")])
     assert 0 < work["shuffled"] < 1.1 * len(ROWS)
+
+
+def test_the_clean_grades_are_stored_with_one_shuffle_and_one_file_per_task(spark, tmp_path):
+    with counting_rows(spark) as work:
+        incremental.store_clean_grades(frame(spark, "grade_rows", ROWS), str(tmp_path))
+    stored = incremental.read_clean_grades(spark, str(tmp_path))
+    assert_same_rows(stored, [(*row[:4], 5.0, None) for row in CLEAN])
+    assert 0 < work["shuffled"] < 1.1 * len(ROWS) and len(stored.inputFiles()) == 4
