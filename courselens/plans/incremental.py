@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from courselens.functions.numbers import parse_number
 from courselens.operators import catalog, grades, hierarchy, tiers
 from courselens.operators.grades import GRADE_KEY, PAIR_KEY
-from courselens.operators.grouping import task_count
-from courselens.operators.joins import lookup, might_be_among
+from courselens.operators.grouping import aggregate_in_slices, task_count
+from courselens.operators.joins import might_be_among
 from courselens.settings import DEFAULT_RULES, Rules
 from courselens.sources.csv_documents import with_source_order
 from courselens.sources.keyed_tables import KeyedTable
@@ -42,19 +42,25 @@ def read_clean_grades(spark: SparkSession, folder: str) -> DataFrame:
 def merge_grades(fetched_rows: DataFrame, folder: str) -> DataFrame:
     """Inserts the first fetched value of each key that is not stored yet, and returns all fetched keys.
 
-    Only the buckets of the fetched keys are read, and they are not shuffled as long as those keys are few.
+    Only the buckets of the fetched keys are read, and a Bloom filter drops most of their other keys. One aggregation
+    then both picks each key's first value and finds whether it is stored.
     """
-    earliest_valued = F.expr("if(measure_value IS NULL, NULL, src_seq)")
-    firsts = (
-        with_source_order(fetched_rows, "response_id")
-        .withColumn("value", parse_number(F.col("measure_value")))
-        .groupBy(*GRADE_KEY)
-        .agg(*[F.min_by(column, earliest_valued).alias(column) for column in ("value", "response_id")])
+    table = _clean_grades(fetched_rows.sparkSession, folder)
+    fetched = scratch_table(fetched_rows.select(*GRADE_KEY, "measure_value", "response_id", "record_no"), "fetched")
+    incoming = grades.valued_grades(fetched.dropna(subset=["response_id", "record_no"]))
+    hashed = [rows.withColumn("key_hash", F.xxhash64(*GRADE_KEY)) for rows in (table.read_buckets(incoming), incoming)]
+    held = might_be_among(*hashed, "key_hash").selectExpr(*GRADE_KEY, "true AS is_stored")
+    offered = with_source_order(incoming, "response_id").select(*GRADE_KEY, "src_seq", "value", "response_id")
+    firsts = aggregate_in_slices(
+        offered.unionByName(scratch_table(held, "held"), allowMissingColumns=True),
+        GRADE_KEY,
+        PAIR_KEY,
+        F.min_by("value", "src_seq").alias("value"),
+        F.min("response_id").alias("response_id"),
+        F.count("is_stored").alias("stored"),
     )
-    incoming = scratch_table(firsts.where("response_id IS NOT NULL"), "incoming")
-    keys, table = incoming.select(*GRADE_KEY), _clean_grades(incoming.sparkSession, folder)
-    table.upsert(lookup(incoming, table.read(among=keys).select(*GRADE_KEY), GRADE_KEY, "left_anti"))
-    return keys
+    table.upsert(firsts.where("stored = 0").drop("stored"))
+    return incoming.select(*GRADE_KEY).distinct()
 
 
 def store_pair_table(grade_rows: DataFrame, survey_rows: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> None:

@@ -47,3 +47,17 @@ def test_the_clean_grades_are_stored_with_one_shuffle_and_one_file_per_task(spar
     stored = incremental.read_clean_grades(spark, str(tmp_path))
     assert_same_rows(stored, [(*row[:4], 5.0, None) for row in CLEAN])
     assert 0 < work["shuffled"] < 1.1 * len(ROWS) and len(stored.inputFiles()) == 4
+
+
+def test_a_merge_leaves_the_stored_keys_out_of_its_shuffles(spark, tmp_path, configure):
+    configure(NO_BROADCAST)
+    nameless = (-1, None, "MAT 0", "A Grades", "7", None)
+    incremental.store_clean_grades(frame(spark, "grade_rows", [*ROWS, nameless]), str(tmp_path))
+    new = [(n, "MAT 0", None, "A Grades", value, None) for n, value in enumerate([None, "8", "9"])]
+    fetched = frame(spark, "grade_rows", [*ROWS[::200], nameless, *new]).withColumnRenamed("src_seq", "response_id")
+    with counting_rows(spark) as work:
+        incremental.merge_grades(fetched.withColumn("record_no", F.lit(1)), str(tmp_path))
+    added = [(None, "MAT 0", "A Grades", None, 7.0, None), ("MAT 0", None, "A Grades", None, 8.0, 1)]
+    merged = incremental.read_clean_grades(spark, str(tmp_path))
+    assert_same_rows(merged, [(*row[:4], 5.0, None) for row in CLEAN] + added)
+    assert 0 < work["shuffled"] < len(ROWS) / 10
