@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -62,6 +64,21 @@ def test_only_bare_and_file_paths_are_local_to_a_task(tmp_path):
     assert len(list(tmp_path.iterdir())) == 3
 
 
+def test_writers_of_one_folder_draft_apart_and_leave_only_whole_files(tmp_path, monkeypatch):
+    replace, drafted_in = os.replace, set()
+
+    def noted_replace(draft, target):
+        drafted_in.add(Path(draft).parent)
+        replace(draft, target)
+
+    monkeypatch.setattr(os, "replace", noted_replace)
+    TaskFiles().write(str(tmp_path), ["prof/a.html", "prof/é.html"], [b"a longer text", b""])
+    TaskFiles().write(str(tmp_path), ["prof/a.html", "prof/c.html"], [b"a", b"c"])
+    assert len(drafted_in) == 2 and list(tmp_path.iterdir()) == [tmp_path / "prof"]
+    written = {file.name: file.read_bytes() for file in (tmp_path / "prof").iterdir()}
+    assert written == {"a.html": b"a", "é.html": b"", "c.html": b"c"}
+
+
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_folder(spark, "label")
 
