@@ -88,19 +88,13 @@ def complete_releases(spark: SparkSession, site_folder: str) -> list[str]:
 def describe_site(spark: SparkSession, site_folder: str) -> DataFrame:
     """What a reader of the fixed address gets: each department's totals, beside the size of the whole sitemap."""
     release = f"{site_folder}/{_pointer(spark, site_folder)['release']}"
-    catalog = catalog_json.read_catalog_json(spark, _folder_of(release, "catalog"))
+    departments = catalog_json.describe_departments(spark, _folder_of(release, "catalog"))
     parts = sitemap_xml.describe_parts(spark, _folder_of(release, "sitemap"), DEFAULT_SITE.base_url)
-    courses = catalog.pairs.groupBy("dept", "course").agg(
-        F.count("*").alias("pairs"), F.sum(F.expr("coalesce(try_cast(total_graded AS bigint), 0)")).alias("graded")
-    )
-    totals = courses.groupBy("dept").agg(
-        F.count("*").alias("course_count"), F.sum("pairs").alias("pair_count"), F.sum("graded").alias("total_graded")
-    )
     whole_site = {
         "site_urls": F.lit(parts.agg(F.sum("url_count")).first()[0]).cast("long"),
         "releases_kept": F.lit(len(complete_releases(spark, site_folder))),
     }
-    return catalog.departments.selectExpr("dept", "gpa AS department_gpa").join(totals, "dept").withColumns(whole_site)
+    return departments.withColumns(whole_site)
 
 
 def _pointer(spark: SparkSession, site_folder: str) -> dict:
