publish_current_release: reuse survey sums and catalog tables

Symptom: Two catalogs of the same surveys each scanned and scored them, and every attempt to publish a catalog aggregated and tiered its four tables again.
Evidence: At sf0.1 on 3 executors the 156,550 survey rows were scanned twice and the tables were computed four times for two catalogs: 2,299,551 rows read, 141 stages, 47.7 MB shuffled.
Fix: sharing_surveys keeps the survey sums on disk while both catalogs are built, and releases.prepared stores a catalog's tables once for all attempts to publish it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3401 -> 3691 s, shuffle 7.81 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.67 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 12103 -> 7681 s, shuffle 52.23 -> 45.55 GB, spill 0.00 -> 0.00 GB, read 28.16 -> 27.94 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 4081 -> 3901 s, shuffle 10.45 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 5.44 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +45,21 @@ def build_catalog(grade_rows: DataFrame, survey_rows: DataFrame, rules: Rules =
     return catalog_of(hierarchy.titled_facts(grade_rows, survey_rows, rules), rules)
 
 
+@contextmanager
+def sharing_surveys(survey_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Iterator[None]:
+    """Lets all catalogs that a block builds from these surveys and rules share one scan and one aggregation of them.
+
+    The sums of each pair are cached on disk, and Spark finds them again in every plan of :func:`build_catalog`. Unlike
+    a checkpoint they stay partitioned by the pair, so joining them to the grades still adds no shuffle.
+    """
+    scored = surveys.score_surveys(survey_rows, rules, keep=["course_name"])
+    sums = surveys.titled_score_sums(scored).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        sums.unpersist()
+
+
 def catalog_of(titled_facts: DataFrame, rules: Rules = DEFAULT_RULES) -> Catalog:
     """Stores the facts and derives all four tables from them. Few facts are aggregated without a shuffle."""
     facts, small = materialize_sized(titled_facts)

@@ -10,6 +10,9 @@ from __future__ import annotations
 import logging
 import posixpath
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +36,23 @@ _ENTRANCES = {
 }
 
 
+class PreparedCatalog(NamedTuple):
+    """A catalog's ``tables`` as stored, and whether they are so ``small`` that together they fit one task."""
+
+    tables: Catalog
+    small: bool
+
+
+@contextmanager
+def prepared(catalog: Catalog) -> Iterator[PreparedCatalog]:
+    """Computes the catalog's tables once for all attempts to publish it within a block, and removes them afterwards."""
+    spark = catalog.pairs.sparkSession
+    with storage.temporary_folder(spark, scratch_folder(spark, "tables")) as folder:
+        yield PreparedCatalog(*publish.store_tables(catalog, folder))
+
+
 def publish_release(
-    catalog: Catalog,
+    catalog: Catalog | PreparedCatalog,
     site_folder: str,
     site: Site = DEFAULT_SITE,
     keep: int = 2,
@@ -47,12 +65,12 @@ def publish_release(
     """
     if keep < 1:
         raise ValueError("at least the current release has to be kept")
-    spark = catalog.pairs.sparkSession
+    is_prepared = isinstance(catalog, PreparedCatalog)
+    spark = (catalog.tables if is_prepared else catalog).pairs.sparkSession
     earlier = _release_numbers(spark, site_folder)
     name = f"release-{max(earlier.values(), default=0) + 1}"
     release = storage.make_folder(spark, f"{site_folder}/{name}")
-    with temporary_scratch(spark):
-        stored, small = publish.store_tables(catalog, scratch_folder(spark, "tables"))
+    with temporary_scratch(spark), nullcontext(catalog) if is_prepared else prepared(catalog) as (stored, small):
         catalog_json.write_catalog_json(stored, _folder_of(release, "catalog"), known_small=small)
         urls = links.sitemap_urls(stored.departments, stored.courses, stored.instructors, site)
         sitemap_xml.write_sitemap(urls, _folder_of(release, "sitemap"), site.base_url, urls_per_file)
